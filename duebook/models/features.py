@@ -1,7 +1,7 @@
 """Feature vectors for the linear models.
 
-Words and categories are hashed, so there is no vocabulary to collect or join and the model keeps a
-bounded size however many owners, projects and words there are.
+Words and categories are hashed into a fixed number of buckets. There is then no vocabulary to collect
+or join, and the models are small enough to be solved from sums that take one pass over the examples.
 """
 
 from collections.abc import Sequence
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from duebook.functions import ColumnOrName, as_column
 from duebook.functions.text import distinct_words
 
-_MOST_BUCKETS = 2**20
-
 
 def tokens(text: ColumnOrName, **categories: ColumnOrName) -> Column:
     """The words of a text and a `name=value` token for each known category, as a column named `tokens`."""
@@ -28,8 +26,7 @@ def log_days(days: Column, at_most: int = 365) -> Column:
     return F.log1p(F.least(F.greatest(days, F.lit(0)), F.lit(at_most)))
 
 
-def vectorizer(numbers: Sequence[str], example_count: int) -> PipelineModel:
-    """Turns `tokens` and the numeric columns into `features`, with hash buckets in proportion to the examples."""
-    buckets = min(2 ** (4 * example_count).bit_length(), _MOST_BUCKETS)
+def vectorizer(numbers: Sequence[str], buckets: int) -> PipelineModel:
+    """Turns `tokens` and the numeric columns into `features`."""
     hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=buckets, binary=True)
     return PipelineModel([hashing, VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features")])

@@ -9,41 +9,56 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import DAY_US, utc_date, utc_midnight
 from duebook.functions.tasks import is_done
 from duebook.models.features import log_days, tokens, vectorizer
+from duebook.operators.joins import lookup
 from duebook.operators.ranking import latest_per_key
-from duebook.storage.scratch import materialize_counting
+from duebook.storage.scratch import materialize
 
-# A word, owner or project gets half of its observed effect once it has this many examples.
+_NUMBERS = ("planned_days", "has_plan")
+_WORD_BUCKETS = 512
+
+# A word or an owner gets half of its observed effect once it has this many examples.
 _PRIOR_EXAMPLES = 20.0
 
 
 def predict_lead_times(tasks: DataFrame, cutoff: date) -> DataFrame:
     """The `predicted_days` of every task that was not done before `cutoff`, learned from those that were.
 
-    A ridge regression on the log lead time, so that title words, owner, project and the planned
-    duration each act as a factor. Lead times have a long tail, so the prediction aims at the median.
+    A ridge regression on the log lead time turns the title's words and the planned duration into factors.
+    Each owner's pace is then read from what that leaves unexplained, which works for any number of
+    owners. Lead times have a long tail, so the prediction aims at the median and not the mean.
     """
     planned = F.datediff("due_date", utc_date("created_at"))
-    numbers = {"planned_days": log_days(planned), "has_plan": planned.isNotNull().cast("double")}
-    inputs = [tokens("title", owner="owner_id", project="project_id"), *[v.alias(k) for k, v in numbers.items()]]
-
+    inputs = [
+        "id",
+        "owner_id",
+        tokens("title"),
+        log_days(planned).alias("planned_days"),
+        planned.isNotNull().cast("double").alias("has_plan"),
+    ]
     is_known = is_done() & (F.col("updated_at") < utc_midnight(F.lit(cutoff)))
     lead_days = (F.unix_micros("updated_at") - F.unix_micros("created_at")) / DAY_US
-    label = F.log1p(F.greatest(lead_days, F.lit(0.0))).alias("label")
-    examples, example_count = materialize_counting(tasks.where(is_known).select("id", *inputs, label))
+    examples = materialize(tasks.where(is_known).select(*inputs, F.log1p(F.greatest(lead_days, F.lit(0))).alias("label")))
 
-    candidates = latest_per_key(tasks.where(~is_known).select("id", *inputs), ["id"], [*numbers, "tokens"])
+    candidates = latest_per_key(tasks.where(~is_known).select(*inputs), ["id"], ["owner_id", *_NUMBERS, "tokens"])
     unknown = candidates.join(examples.select("id").distinct(), "id", "left_anti")
-    if example_count == 0:
-        return unknown.select("id", F.lit(0.0).alias("predicted_days"))
+    return _predicted(examples, unknown).select("id", F.expm1("prediction").alias("predicted_days"))
+
 
-    features = vectorizer(list(numbers), example_count)
-    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+def _predicted(examples: DataFrame, unknown: DataFrame) -> DataFrame:
+    count, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if lowest == highest:
-        return unknown.select("id", F.expm1(F.lit(lowest)).alias("predicted_days"))
+        return unknown.withColumn("prediction", F.lit(lowest or 0.0))
 
-    regression = LinearRegression(regParam=_PRIOR_EXAMPLES / example_count, standardization=False, solver="l-bfgs", tol=1e-4)
+    features = vectorizer(_NUMBERS, _WORD_BUCKETS)
+    regression = LinearRegression(regParam=_PRIOR_EXAMPLES / count, standardization=False, solver="normal")
     model = regression.fit(features.transform(examples))
-    residual = F.col("label") - F.col("prediction")
-    to_median = model.transform(features.transform(examples)).agg(F.percentile_approx(residual, 0.5)).first()[0]
-    predicted = F.least(F.greatest(F.col("prediction") + to_median, F.lit(lowest)), F.lit(highest))
-    return model.transform(features.transform(unknown)).select("id", F.expm1(predicted).alias("predicted_days"))
+
+    residual = (F.col("label") - F.col("prediction")).alias("residual")
+    residuals = materialize(model.transform(features.transform(examples)).select("owner_id", residual))
+    to_median = residuals.agg(F.percentile_approx("residual", 0.5)).first()[0]
+    paces = residuals.groupBy("owner_id").agg((F.sum("residual") / (F.count("*") + _PRIOR_EXAMPLES)).alias("pace"))
+
+    scored = model.transform(features.transform(unknown)).select("id", "owner_id", "prediction")
+    prediction = F.col("prediction") + F.coalesce("pace", F.lit(0.0)) + to_median
+    within_seen = F.least(F.greatest(prediction, F.lit(lowest)), F.lit(highest))
+    return lookup(scored, paces, ["owner_id"], "left").withColumn("prediction", within_seen)

@@ -2,9 +2,8 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import read_date, read_instant, utc_date
@@ -12,11 +11,12 @@ from duebook.functions.tasks import is_open
 from duebook.models.features import log_days, tokens, vectorizer
 from duebook.operators.days import distinct_days
 from duebook.operators.documents import sightings
-from duebook.storage.scratch import materialize, materialize_counting, scratch_path
+from duebook.storage.scratch import materialize
 
 _NUMBERS = ("idle_days", "age_days", "due_soon")
+_TOKEN_BUCKETS = 256
 
-# The precision of the prior on each weight, which keeps rare words and owners close to no effect.
+# The precision of the prior on each weight, which keeps rare words and statuses close to no effect.
 _PRIOR_PRECISION = 10.0
 
 
@@ -39,24 +39,15 @@ def score_overdue_risk(landings: DataFrame, scoring_day: date, days: int = 7) ->
     outcomes = now.select("id", F.coalesce(F.col("due_date") < scoring_day, F.lit(False)).alias("overdue_later"))
     went_wrong = F.isnotnull("overdue_later") & ((F.col("due_soon") == 0) | F.col("overdue_later"))
     examples = _open_tasks(landings, training_day, days).join(outcomes, "id", "left")
-    examples, example_count = materialize_counting(examples.withColumn("label", went_wrong.cast("double")))
-    if example_count == 0:
+    examples = materialize(examples.select("tokens", *_NUMBERS, went_wrong.cast("double").alias("label")))
+    count, base_rate = examples.agg(F.count("*"), F.avg("label")).first()
+    if base_rate in (None, 0, 1):
         return uninformed
 
-    features = vectorizer(_NUMBERS, example_count)
-    regression = LogisticRegression(
-        family="binomial", regParam=_PRIOR_PRECISION / example_count, standardization=False, tol=1e-4
-    )
-    model = _stored(regression.fit(features.transform(examples)), landings.sparkSession)
-    predictions = model.transform(features.transform(scored))
-    return predictions.select("id", "due_date", vector_to_array(F.col("probability"))[1].alias("risk"))
-
-
-def _stored(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
-    """The model as saved. A freshly fitted one holds the session, which cannot always be sent to tasks."""
-    path = scratch_path(spark, "risk-model")
-    model.write().session(spark).save(path)
-    return LogisticRegressionModel.read().session(spark).load(path)
+    features = vectorizer(_NUMBERS, _TOKEN_BUCKETS)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=_PRIOR_PRECISION / count, tol=0.01)
+    predictions = regression.fit(features.transform(examples)).transform(features.transform(scored))
+    return predictions.select("id", "due_date", F.col("prediction").alias("risk"))
 
 
 def _open_tasks(landings: DataFrame, day: date, days: int) -> DataFrame:
@@ -67,7 +58,7 @@ def _open_tasks(landings: DataFrame, day: date, days: int) -> DataFrame:
         landings.where(F.col("run_date") == day),
         "status",
         read_date("due_date").alias("due_date"),
-        tokens("title", status="status", owner="owner.id"),
+        tokens("title", status="status"),
         days_since("updated_at").alias("idle_days"),
         days_since("created_at").alias("age_days"),
     )

@@ -1,6 +1,7 @@
 """What the streaming jobs share: how they start, save their progress and are fed from a stored table."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,20 +13,13 @@ from duebook.session import session_settings
 from duebook.storage import files
 from duebook.storage.scratch import materialize, scratch_scope
 
-# State that grows with the number of tasks belongs on disk rather than in the executors' heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint under `root`, and resumes from there when started again."""
 
     input_schema: StructType
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -47,7 +41,7 @@ class StreamJob(ABC):
         """Start on any stream with `input_schema`. `trigger` is as for Spark's writer, by default all there is now."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_in_scope)
         writer = writer.option("checkpointLocation", f"{self.root}/checkpoint")
-        with session_settings(self.spark, _STATE_SETTINGS):
+        with session_settings(self.spark, self.settings):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def watch(self, inbox: str, max_files_per_batch: int = 10_000, **trigger) -> StreamingQuery:

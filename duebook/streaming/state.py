@@ -13,6 +13,14 @@ from duebook.storage.incremental import DELETED, UpsertTable
 from duebook.storage.scratch import materialize
 from duebook.streaming.job import StreamJob
 
+# State that grows with the number of tasks belongs on disk rather than in the executors' heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class CurrentState(StreamJob):
     """A table of each task's latest state.
@@ -23,6 +31,7 @@ class CurrentState(StreamJob):
 
     input_schema = schemas.TASK_CHANGES
     output_mode = "update"
+    settings = _STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
