@@ -13,76 +13,93 @@ from duebook.operators.documents import sightings
 # A date further ahead than this says no more than "not in sight", and is given as null.
 _FURTHEST_DAYS = 3650
 
+# Days older than this many half-lives weigh too little to be worth reading.
+_HALF_LIVES_READ = 5
+
 
 def forecast_finish(
-    landings: DataFrame, history: DataFrame, as_of: date, lookback_days: int = 42, coverage: float = 0.8
+    landings: DataFrame, history: DataFrame, as_of: date, half_life_days: int = 7, coverage: float = 0.8
 ) -> DataFrame:
     """For each project with open tasks in the latest landing up to `as_of`, its rates and likely finish.
 
-    Rates come from the landings and, for the days before the first landing, from the history. With
-    completions taken as a Poisson process, the time for n more of them is about log-normal, with a
-    variance of 1/n from chance and 1/c from having seen only c so far.
+    Rates come from the landings and, for the days before the first landing, from the history. Recent
+    days weigh more, because a project's pace drifts. With completions taken as a Poisson process, the
+    time for n more of them is about log-normal, with a variance of 1/n plus that of the estimated rate.
 
     `finish_earliest`, `finish_likely` and `finish_latest` tell when as many tasks will be done as are
     open now. `backlog_empty` also allows for new tasks, and is null unless they arrive more slowly.
     """
-    landings = landings.where(F.col("run_date").between(as_of - timedelta(days=lookback_days), as_of))
+    since = as_of - timedelta(days=_HALF_LIVES_READ * half_life_days)
+    landings = landings.where(F.col("run_date").between(since, as_of))
     first_landing, today = (day or as_of for day in landings.agg(F.min("run_date"), F.max("run_date")).first())
-    snapshot_date = F.col("snapshot_date")
-    history = history.where((snapshot_date >= today - timedelta(days=lookback_days)) & (snapshot_date < first_landing))
-
-    flows = _landed_flow(landings, first_landing, today).unionByName(_historic_flow(history), allowMissingColumns=True)
-    sums = [F.sum(name).alias(name) for name in ("open_tasks", "observed_days", "arrivals", "completions")]
-    projects = flows.groupBy("project_id").agg(*sums).where(F.col("open_tasks") > 0)
+    history = history.where((F.col("snapshot_date") >= since) & (F.col("snapshot_date") < first_landing))
+    flows = _landed_flow(landings, first_landing).unionByName(_historic_flow(history), allowMissingColumns=True)
 
-    open_tasks, completions = F.col("open_tasks"), F.col("completions")
-    arrival_rate, completion_rate = (F.try_divide(name, "observed_days") for name in ("arrivals", "completions"))
-    likely_days = F.try_divide(open_tasks, completion_rate)
-    spread = F.exp(NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(1 / open_tasks + 1 / F.greatest(completions, F.lit(1))))
-    shrinking = completion_rate > arrival_rate
+    open_tasks, arriving, completing = map(F.col, ("open_tasks", "arrivals_per_day", "completions_per_day"))
+    likely_days = F.try_divide(open_tasks, completing)
+    spread = F.exp(NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(1 / open_tasks + F.col("rate_variance")))
+    outlook = F.when(completing == 0, "stalled").when(completing > arriving, "shrinking").otherwise("not_shrinking")
 
     def after(days: Column) -> Column:
-        return F.when(days <= _FURTHEST_DAYS, F.date_add(F.lit(today), F.ceil(days).cast("int")))
+        return F.when(days <= _FURTHEST_DAYS, F.date_add(F.lit(today), F.ceil(days.cast("float")).cast("int")))
 
-    return projects.select(
+    return _rates(flows, today, half_life_days).select(
         "project_id",
         F.lit(today).alias("as_of"),
-        "open_tasks",
-        F.col("observed_days").cast("int").alias("observed_days"),
-        arrival_rate.alias("arrivals_per_day"),
-        completion_rate.alias("completions_per_day"),
+        open_tasks,
+        "observed_days",
+        arriving,
+        completing,
         after(likely_days / spread).alias("finish_earliest"),
         after(likely_days).alias("finish_likely"),
         after(likely_days * spread).alias("finish_latest"),
-        F.when(completions == 0, "stalled").when(shrinking, "shrinking").otherwise("not_shrinking").alias("outlook"),
-        after(F.when(shrinking, F.try_divide(open_tasks, completion_rate - arrival_rate))).alias("backlog_empty"),
+        F.when(completing.isNull(), "unknown").otherwise(outlook).alias("outlook"),
+        after(F.when(completing > arriving, F.try_divide(open_tasks, completing - arriving))).alias("backlog_empty"),
+    )
+
+
+def _rates(flows: DataFrame, today: date, half_life_days: int) -> DataFrame:
+    """Weighted daily rates. A flow row covers the `days` since the project's previous one; its first covers none."""
+    weight = F.when(F.isnotnull("days"), F.pow(0.5, F.datediff(F.lit(today), "day") / half_life_days))
+
+    def weighted(name: str, power: int = 1) -> Column:
+        return F.greatest(F.sum(weight**power * F.col(name)), F.lit(0.0))
+
+    projects = flows.groupBy("project_id").agg(
+        sum_where(F.col("day") == today, "open_tasks").alias("open_tasks"),
+        sum_where(F.isnotnull("days"), "days").cast("int").alias("observed_days"),
+        F.try_divide(weighted("arrivals"), weighted("days")).alias("arrivals_per_day"),
+        F.try_divide(weighted("completions"), weighted("days")).alias("completions_per_day"),
+        F.try_divide(weighted("completions", 2), weighted("completions") ** 2).alias("rate_variance"),
     )
+    return projects.where(F.col("open_tasks") > 0)
 
 
-def _landed_flow(landings: DataFrame, first_landing: date, today: date) -> DataFrame:
+def _landed_flow(landings: DataFrame, first_landing: date) -> DataFrame:
     """Task by task: a new or reopened task arrives, and one that is seen done for the first time completes."""
     states = sightings(landings, project_key("project.id"), "status").where(F.isnotnull("status"))
     states = states.withColumn("before", F.lag("status").over(Window.partitionBy("id").orderBy("run_date")))
-    is_later = F.col("run_date") > first_landing
-    watched_from = F.greatest(F.date_sub(F.min("run_date"), 1), F.lit(first_landing))
-    return states.groupBy("project_id").agg(
-        F.count_if(is_open() & (F.col("run_date") == today)).alias("open_tasks"),
-        F.datediff(F.lit(today), watched_from).alias("observed_days"),
-        F.count_if(is_later & (F.isnull("before") | (is_done("before") & is_open()))).alias("arrivals"),
-        F.count_if(is_later & is_done() & ~is_done("before")).alias("completions"),
+    days = states.groupBy("project_id", F.col("run_date").alias("day")).agg(
+        F.count_if(is_open()).alias("open_tasks"),
+        F.count_if(F.isnull("before") | (is_done("before") & is_open())).alias("arrivals"),
+        F.count_if(is_done() & ~is_done("before")).alias("completions"),
     )
+    is_new_project = F.col("day") > first_landing
+    return days.withColumn("days", F.coalesce(F.datediff("day", _previous("day")), F.when(is_new_project, 1)))
 
 
 def _historic_flow(history: DataFrame) -> DataFrame:
     """From counts alone: the growth of all tasks and of done tasks. Rows that were loaded twice count once."""
-    days = history.distinct().groupBy("project_id", "snapshot_date")
+    days = history.distinct().groupBy("project_id", F.col("snapshot_date").alias("day"))
     days = days.agg(F.sum("task_count").alias("tasks"), sum_where(is_done(), "task_count").alias("done"))
+    return days.select(
+        "project_id",
+        "day",
+        F.datediff("day", _previous("day")).alias("days"),
+        (F.col("tasks") - _previous("tasks")).alias("arrivals"),
+        (F.col("done") - _previous("done")).alias("completions"),
+    )
 
-    def growth(name: str) -> Column:
-        return F.greatest(F.max_by(name, "snapshot_date") - F.min_by(name, "snapshot_date"), F.lit(0))
 
-    return days.groupBy("project_id").agg(
-        F.datediff(F.max("snapshot_date"), F.min("snapshot_date")).alias("observed_days"),
-        growth("tasks").alias("arrivals"),
-        growth("done").alias("completions"),
-    )
+def _previous(name: str) -> Column:
+    return F.lag(name).over(Window.partitionBy("project_id").orderBy("day"))

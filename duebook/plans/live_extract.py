@@ -15,7 +15,7 @@ from datetime import date
 from functools import reduce
 from http import HTTPStatus
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook import schemas
@@ -60,7 +60,7 @@ def land_live(
             break
 
     last_tries = latest_per_key(fetched.drop("page"), PAGE_KEY, [F.isnull("failure"), "sweep"])
-    unanswered = last_tries.where(F.isnotnull("failure")).select(*PAGE_KEY, "attempts", "http_status", "failure")
+    unanswered = last_tries.where(_has_failed()).select(*PAGE_KEY, "attempts", "http_status", "failure")
     details = {
         "sweeps": len(swept),
         UNANSWERED_URLS: warehouse.set_aside(UNANSWERED_URLS, name, unanswered),
@@ -94,13 +94,17 @@ def _numbered_requests(first_pages: DataFrame) -> DataFrame:
     return numbered.select("listing_id", url.alias("url"), "sequence")
 
 
+def _has_failed() -> Column:
+    """A page past the end of a listing that shrank is rightly not found, which is no failure."""
+    is_gone = F.col("http_status").eqNullSafe(HTTPStatus.NOT_FOUND.value) & (F.col("sequence") > 1)
+    return F.isnotnull("failure") & ~is_gone
+
+
 def _doubtful_listings(fetched: DataFrame, listings: DataFrame, sweep_no: int) -> DataFrame:
     """Those of `listings` that may lack tasks, with `is_incomplete` set where they surely do."""
     declared = F.when(F.col("sweep") == sweep_no, F.col("page.count"))
-    # A page past the end of a listing that shrank is rightly not found.
-    is_gone = F.col("http_status").eqNullSafe(HTTPStatus.NOT_FOUND.value) & (F.col("sequence") > 1)
     urls = fetched.groupBy(*PAGE_KEY).agg(
-        F.bool_and(F.isnotnull("failure") & ~is_gone).alias("failed"),
+        F.bool_and(_has_failed()).alias("failed"),
         F.min(declared).alias("least_declared"),
         F.max(declared).alias("most_declared"),
     )

@@ -61,7 +61,8 @@ def _stage_effects(warehouse: Warehouse, name: str, winners: DataFrame, as_of: C
     """Stage each winner with its `effect` on the table. A winner without an `as_of` time has none."""
     stored = warehouse.current_state.read().groupBy("id").agg(F.max("updated_at").alias("stored_at"))
     effect = (
-        F.when(as_of.isNull() | (F.col("stored_at") > as_of), IGNORED)
+        F.when(as_of.isNull(), None)
+        .when(F.col("stored_at") > as_of, IGNORED)
         .when(F.isnull("stored_at"), F.when(deletes, IGNORED).otherwise(INSERTED))
         .otherwise(F.when(deletes, DELETED).otherwise(UPDATED))
     )
@@ -74,7 +75,7 @@ def _apply(warehouse: Warehouse, name: str, effects: DataFrame, quarantined: int
     arriving = effects.where(F.col("effect").isin(INSERTED, UPDATED)).select(*table.schema.names)
     table.replace(lookup(table.read(), displaced, ["id"], "left_anti").unionByName(arriving))
 
-    counts = dict.fromkeys((INSERTED, UPDATED, DELETED, IGNORED), 0) | dict(effects.groupBy("effect").count().collect())
-    counts["quarantined"] = quarantined
+    tallies = [F.count_if(F.col("effect") == effect).alias(effect) for effect in (INSERTED, UPDATED, DELETED, IGNORED)]
+    counts = {**effects.agg(*tallies).first().asDict(), "quarantined": quarantined}
     log.info("Merged %s into %s: %s", name, CURRENT_STATE.name, counts)
     return counts

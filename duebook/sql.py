@@ -22,8 +22,12 @@ _SHARED = (
 
 
 def statement(package: str, name: str) -> str:
-    """The statement `name` of a package, with the shared subqueries that it uses, ready to run."""
-    text = _read(package, name)
+    """The statement `name` of a package, ready to run."""
+    return with_shared_tables(_read(package, name))
+
+
+def with_shared_tables(text: str) -> str:
+    """A statement preceded by the shared subqueries that it uses."""
     used = []
     for shared in reversed(_SHARED):
         if re.search(rf"\b(FROM|JOIN) {shared}\b", "\n".join([text, *used])):
