@@ -1,9 +1,8 @@
 """Checks on the daily full extracts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook import schemas
 from duebook.functions.dates import read_date, read_instant
 from duebook.functions.numbers import sum_where
 from duebook.functions.text import comparable
@@ -50,9 +49,7 @@ def landing_profile(landings: DataFrame) -> DataFrame:
 
 def paging_drift(landings: DataFrame) -> DataFrame:
     """The tasks that a run read more than once, or skipped although earlier and later runs have them."""
-    # In JSON a null struct is left out and a struct of nulls is not, so the digest tells them apart.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*schemas.TASK_DOCUMENT.names)), 256)).alias("digest")
-    reads = landings.select("id", "run_date", digest).groupBy("id", "run_date")
+    reads = landings.select("id", "run_date", _document_digest().alias("digest")).groupBy("id", "run_date")
     reads = reads.agg(F.count("*").alias("reads"), F.count_distinct("digest").alias("variants"))
 
     # Each sighting also speaks for the landed days up to the task's next one.
@@ -70,5 +67,15 @@ def paging_drift(landings: DataFrame) -> DataFrame:
     )
 
 
+def _document_digest() -> Column:
+    """128 bits over the whole document, so that 16 bytes are shuffled in its place.
+
+    Spark's hashes skip nulls, so which fields are null is hashed as well.
+    """
+    fields = [*_ID_FIELDS, *_TEXT_FIELDS]
+    nulls = [F.isnull(path) for path in (*fields, "owner", "project")]
+    return F.struct(*[F.xxhash64(F.lit(seed), *nulls, *fields) for seed in (1, 2)])
+
+
 def _flat_name(path: str) -> str:
     return path.replace(".", "_")

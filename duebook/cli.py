@@ -129,10 +129,7 @@ def _export(spark: SparkSession, options: Options):
     warehouse, database = _warehouse(spark, options), Database.from_environment(spark, options.connections)
     if not warehouse.current_state.exists():
         raise SystemExit(f"There is no warehouse at {warehouse.root}")
-    return {
-        "tasks": export.export_current_state(database, warehouse.current_state.read()),
-        "history": export.export_history(database, warehouse.history.read(options.days)),
-    }
+    return export.export_tables(database, warehouse.current_state.read(), warehouse.history.read(options.days))
 
 
 def _dashboard(spark: SparkSession, options: Options):

@@ -18,5 +18,5 @@ def comparable(text: ColumnOrName) -> Column:
 
 
 def distinct_words(text: ColumnOrName) -> Column:
-    """The distinct lower-case words of the whole text, in any script."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    """The distinct words of the whole text, in any script."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))

@@ -54,13 +54,13 @@ def _open_tasks(landings: DataFrame, day: date, days: int) -> DataFrame:
     def days_since(time: str) -> Column:
         return log_days(F.datediff("run_date", utc_date(read_instant(time))))
 
-    described = sightings(
-        landings.where(F.col("run_date") == day),
-        "status",
-        read_date("due_date").alias("due_date"),
+    landed = landings.where(F.col("run_date") == day)
+    tasks = sightings(landed, "title", "status", "due_date", "created_at", "updated_at").where(is_open())
+    return tasks.withColumn("due_date", read_date("due_date")).select(
+        "id",
+        "due_date",
         tokens("title", status="status"),
         days_since("updated_at").alias("idle_days"),
         days_since("created_at").alias("age_days"),
+        F.when(F.datediff("due_date", "run_date").between(0, days - 1), 1.0).otherwise(0.0).alias("due_soon"),
     )
-    due_soon = F.when(F.datediff("due_date", "run_date").between(0, days - 1), 1.0).otherwise(0.0)
-    return described.where(is_open()).withColumn("due_soon", due_soon)

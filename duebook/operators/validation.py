@@ -1,6 +1,6 @@
 """Check rows against named rules, so that a bad row is set aside with its reason and never lost."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 VIOLATIONS = "violations"
 
 # Each rule's name, and the condition under which a row breaks it.
-Rules = Mapping[str, Column]
+Rules = dict[str, Column]
 
 
 def table_rules(schema: StructType, unsigned: Iterable[str]) -> Rules:

@@ -11,10 +11,10 @@ from duebook.storage.warehouse import CURRENT_STATE, HISTORY, TableSpec, Warehou
 def scratch_warehouse(spark: SparkSession, data_dir: str, *copied: TableSpec) -> Warehouse:
     """A new warehouse that starts with copies of the given tables of the data folder."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    tasks, history = warehouse.current_state, warehouse.history
     copiers = {
-        CURRENT_STATE.name: lambda: warehouse.current_state.replace(folder.current_state(spark, data_dir)),
-        HISTORY.name: lambda: warehouse.history.replace_days(folder.history(spark, data_dir)),
+        CURRENT_STATE.name: lambda: tasks.replace(folder.current_state(spark, data_dir), shuffle=False),
+        HISTORY.name: lambda: history.replace_days(folder.history(spark, data_dir), shuffle=False),
     }
-    if copied:
-        run_side_by_side(spark, *[copiers[table.name] for table in copied])
+    run_side_by_side(spark, *[copiers[table.name] for table in copied])
     return warehouse

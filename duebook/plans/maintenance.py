@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.frames import from_tuples
-from duebook.plans.loads import load_name
+from duebook.session import run_side_by_side
 from duebook.storage.warehouse import HISTORY, Warehouse
 
 log = logging.getLogger(__name__)
@@ -18,9 +19,9 @@ RECENT, WEEKLY, DROPPED = "recent", "weekly", "dropped"
 
 def drop_days(warehouse: Warehouse, days: Iterable[date]) -> None:
     """Remove the rows of the given days. A day that is not there is no error."""
-    for day in days:
-        warehouse.history.drop_day(day)
-        log.info("Dropped %s from %s", day, HISTORY.name)
+    days = sorted(set(days))
+    run_side_by_side(warehouse.spark, *[partial(warehouse.history.drop_day, day) for day in days])
+    log.info("Dropped from %s: %s", HISTORY.name, ", ".join(map(str, days)))
 
 
 def retention_actions(days: Sequence[date], recent_days: int) -> dict[date, str]:
@@ -46,21 +47,23 @@ def apply_retention(warehouse: Warehouse, recent_days: int = 28) -> DataFrame:
 def repair_repeats(warehouse: Warehouse) -> DataFrame:
     """Keep one of each set of wholly equal rows, as left by a retried load, and report each day's totals."""
     history = warehouse.history.read()
-    copies = history.groupBy(*history.columns).agg(F.count("*").alias("copies"))
-    findings = copies.groupBy("snapshot_date").agg(
-        F.sum("copies").alias("rows_before"),
-        F.sum(F.col("copies") * F.col("overdue_count")).alias("overdue_before"),
-        (F.max("copies") > 1).alias("rewritten"),
-    )
-    found = findings.collect()
-
-    damaged = [day.snapshot_date for day in found if day.rewritten]
-    if damaged:
-        repaired = warehouse.history.read(damaged).distinct()
-        warehouse.publish_history(warehouse.stage(HISTORY.name, f"repair-{load_name(damaged)}", repaired), damaged)
+    # Equal rows have equal hashes, so shuffling just the hashes finds every day that can have repeats.
+    days = history.groupBy("snapshot_date").agg(*_totals("before"), F.count_distinct(F.xxhash64("*")).alias("hashes"))
+    found = days.collect()
+    suspect = {day.snapshot_date: day.rows_before for day in found if day.hashes < day.rows_before}
+
+    damaged = []
+    if suspect:
+        staged = warehouse.stage(HISTORY.name, "repair", warehouse.history.read(suspect).distinct())
+        damaged = [day for day, rows in staged.groupBy("snapshot_date").count().collect() if rows < suspect[day]]
+        warehouse.history.replace_days(staged.where(F.col("snapshot_date").isin(damaged)))
         log.info("Repaired %d days of %s", len(damaged), HISTORY.name)
 
-    totals = [F.count("*").alias("rows_after"), F.sum("overdue_count").alias("overdue_after")]
-    after = warehouse.history.read().groupBy("snapshot_date").agg(*totals)
-    report = from_tuples(warehouse.spark, found, findings.schema).join(after, "snapshot_date")
-    return report.select("snapshot_date", "rows_before", "rows_after", "overdue_before", "overdue_after", "rewritten")
+    after = warehouse.history.read().groupBy("snapshot_date").agg(*_totals("after"))
+    report = from_tuples(warehouse.spark, found, days.schema).join(after, "snapshot_date")
+    rewritten = F.col("snapshot_date").isin(damaged).alias("rewritten")
+    return report.select("snapshot_date", "rows_before", "rows_after", "overdue_before", "overdue_after", rewritten)
+
+
+def _totals(when: str) -> list[Column]:
+    return [F.count("*").alias(f"rows_{when}"), F.sum("overdue_count").alias(f"overdue_{when}")]

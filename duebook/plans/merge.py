@@ -1,20 +1,22 @@
 """Update the current-state table task by task, from landings or from the change feed.
 
-Only each task's winning row is staged and joined to the table. A stored row that was edited later
-always stays, which makes both jobs safe to repeat and indifferent to the order of their input.
+The input is read once, and only each task's winning row is joined to the table. A stored row that was
+edited later always stays, which makes both jobs safe to repeat.
 """
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.changes import CHANGE_ORDER, DELETE, is_delete
+from duebook.operators.changes import CHANGE_ORDER, is_delete, winning_changes
 from duebook.operators.documents import current_state_rows
 from duebook.operators.joins import lookup
 from duebook.operators.ranking import latest_per_key
-from duebook.operators.validation import VIOLATIONS, is_valid, with_violations
+from duebook.operators.validation import is_valid, with_violations
 from duebook.storage.journal import Details
+from duebook.storage.scratch import materialize
 from duebook.storage.tables import WholeTable
 from duebook.storage.warehouse import CURRENT_STATE, Warehouse
 
@@ -22,15 +24,15 @@ log = logging.getLogger(__name__)
 
 INSERTED, UPDATED, DELETED, IGNORED = "inserted", "updated", "deleted", "ignored"
 
+_DELETE_SCHEMA = "id bigint, changed_at timestamp, change_id bigint"
+
 
 def upsert_landings(warehouse: Warehouse, landings: DataFrame, name: str = "upsert") -> Details:
     """Insert unknown tasks and replace known ones by their newest valid document. Nothing is deleted."""
     checked = with_violations(current_state_rows(landings, keep=["run_date", "read_no"]), CURRENT_STATE.rules())
-    quarantined = warehouse.set_aside(CURRENT_STATE.name, name, checked.where(~is_valid()))
-    valid = checked.where(is_valid()).drop(VIOLATIONS)
-    winners = latest_per_key(valid, ["id"], ["updated_at", "run_date", "read_no"])
-    effects = _stage_effects(warehouse, name, winners, F.col("updated_at"), deletes=F.lit(False))
-    return _apply(warehouse, name, effects, quarantined)
+    winners, quarantined = _stage_winners(warehouse, name, checked, ["updated_at", "run_date", "read_no"])
+    edits = winners.withColumns({"edited_at": F.col("updated_at"), "deletes": F.lit(False), "is_stale": F.lit(False)})
+    return _apply(warehouse, name, edits, quarantined)
 
 
 def merge_changes(warehouse: Warehouse, changes: DataFrame, name: str = "merge") -> Details:
@@ -39,43 +41,45 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame, name: str = "merge")
     Deletes are remembered between merges, so that an older edit arriving in a later merge cannot
     bring the task back.
     """
-    checked = with_violations(current_state_rows(changes, keep=["op", *CHANGE_ORDER]), CURRENT_STATE.rules())
-    usable = is_valid() | is_delete()
-    quarantined = warehouse.set_aside(CURRENT_STATE.name, name, checked.where(~usable))
-
-    past_deletes = WholeTable(
-        warehouse.spark, warehouse.table_path("deleted_tasks"), "id bigint, changed_at timestamp, change_id bigint"
+    rules = {rule: broken & ~is_delete() for rule, broken in CURRENT_STATE.rules().items()}
+    checked = with_violations(current_state_rows(changes, keep=["op", *CHANGE_ORDER]), rules)
+    winners, quarantined = _stage_winners(warehouse, name, checked, CHANGE_ORDER)
+
+    deletes = WholeTable(warehouse.spark, warehouse.table_path("deleted_tasks"), _DELETE_SCHEMA)
+    earlier_deletes = deletes.read()
+    version = F.struct(*CHANGE_ORDER)
+    edits = winners.join(earlier_deletes.select("id", version.alias("deleted_as_of")), "id", "left").withColumns(
+        {"edited_at": F.col("changed_at"), "deletes": is_delete(), "is_stale": F.col("deleted_as_of") > version}
     )
-    remembered = past_deletes.read().withColumns({"op": F.lit(DELETE), "is_new": F.lit(False)})
-    offered = checked.where(usable).drop(VIOLATIONS).withColumn("is_new", F.lit(True))
-    candidates = offered.unionByName(remembered, allowMissingColumns=True)
-    winners = latest_per_key(candidates, ["id"], [*CHANGE_ORDER, "is_new"])
-
-    effects = _stage_effects(warehouse, name, winners, F.when(F.col("is_new"), F.col("changed_at")), is_delete())
-    counts = _apply(warehouse, name, effects, quarantined)
-    past_deletes.replace(effects.where(is_delete()))
+    counts = _apply(warehouse, name, edits, quarantined)
+    deletes.replace(winning_changes(earlier_deletes.union(winners.where(is_delete()).select(*deletes.schema.names))))
     return counts
 
 
-def _stage_effects(warehouse: Warehouse, name: str, winners: DataFrame, as_of: Column, deletes: Column) -> DataFrame:
-    """Stage each winner with its `effect` on the table. A winner without an `as_of` time has none."""
-    stored = warehouse.current_state.read().groupBy("id").agg(F.max("updated_at").alias("stored_at"))
-    effect = (
-        F.when(as_of.isNull(), None)
-        .when(F.col("stored_at") > as_of, IGNORED)
-        .when(F.isnull("stored_at"), F.when(deletes, IGNORED).otherwise(INSERTED))
-        .otherwise(F.when(deletes, DELETED).otherwise(UPDATED))
-    )
-    return warehouse.stage(CURRENT_STATE.name, name, winners.join(stored, "id", "left").withColumn("effect", effect))
+def _stage_winners(warehouse: Warehouse, name: str, checked: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """Stage each task's last valid row and quarantine the bad ones, which ride along under keys of their own."""
+    keyed = checked.withColumn("bad_row", F.when(~is_valid(), F.struct(*order)))
+    staged = warehouse.stage(CURRENT_STATE.name, name, latest_per_key(keyed, ["id", "bad_row"], order).drop("bad_row"))
+    return staged.where(is_valid()), warehouse.set_aside(CURRENT_STATE.name, name, staged.where(~is_valid()))
 
 
-def _apply(warehouse: Warehouse, name: str, effects: DataFrame, quarantined: int) -> Details:
+def _apply(warehouse: Warehouse, name: str, edits: DataFrame, quarantined: int) -> Details:
+    """Write the table anew with one edit per task, unless that `is_stale` or the stored task is newer."""
     table = warehouse.current_state
+    stored = table.read()
+    effect = (
+        F.when(F.col("is_stale") | (F.col("stored_at") > F.col("edited_at")), IGNORED)
+        .when(F.isnull("stored_at"), F.when(F.col("deletes"), IGNORED).otherwise(INSERTED))
+        .otherwise(F.when(F.col("deletes"), DELETED).otherwise(UPDATED))
+    )
+    compared = edits.join(stored.groupBy("id").agg(F.max("updated_at").alias("stored_at")), "id", "left")
+    effects = materialize(compared.select(*stored.columns, effect.alias("effect")))
+
     displaced = effects.where(F.col("effect").isin(UPDATED, DELETED)).select("id")
-    arriving = effects.where(F.col("effect").isin(INSERTED, UPDATED)).select(*table.schema.names)
-    table.replace(lookup(table.read(), displaced, ["id"], "left_anti").unionByName(arriving))
+    arriving = effects.where(F.col("effect").isin(INSERTED, UPDATED)).drop("effect")
+    table.replace(lookup(stored, displaced, ["id"], "left_anti").unionByName(arriving))
 
-    tallies = [F.count_if(F.col("effect") == effect).alias(effect) for effect in (INSERTED, UPDATED, DELETED, IGNORED)]
+    tallies = [F.count_if(F.col("effect") == kind).alias(kind) for kind in (INSERTED, UPDATED, DELETED, IGNORED)]
     counts = {**effects.agg(*tallies).first().asDict(), "quarantined": quarantined}
-    log.info("Merged %s into %s: %s", name, CURRENT_STATE.name, counts)
+    log.info("Applied %s to %s: %s", name, CURRENT_STATE.name, counts)
     return counts

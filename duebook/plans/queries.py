@@ -223,8 +223,7 @@ def warehouse_export(spark: SparkSession, data_dir: str, database: Database | No
         database = Database.from_environment(spark) if URL_VARIABLE in os.environ else export.embedded_database(spark)
     tasks, history = folder.current_state(spark, data_dir), folder.history(spark, data_dir)
     for days in (None, distinct_days(history, "snapshot_date")[-1:]):
-        export.export_current_state(database, tasks)
-        export.export_history(database, history, days)
+        export.export_tables(database, tasks, history, days)
     return export.export_summary(database)
 
 

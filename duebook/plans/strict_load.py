@@ -2,24 +2,24 @@
 
 import logging
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import read_date, read_instant
 from duebook.operators.documents import current_state_rows
-from duebook.operators.validation import Rules, broken_rules, is_valid
+from duebook.operators.validation import VIOLATIONS, Rules, broken_rules
 from duebook.plans.loads import landed_on, refresh_history
+from duebook.session import run_side_by_side
+from duebook.storage.tables import in_storage_order
 from duebook.storage.warehouse import CURRENT_STATE, HISTORY, Warehouse
 
 log = logging.getLogger(__name__)
 
 REJECTED_DOCUMENTS = "rejected_documents"
 
-_HISTORY_VIOLATIONS = "history_violations"
-_CURRENT_STATE_VIOLATIONS = "current_state_violations"
-
 
 class Verdict(NamedTuple):
     """What became of one day's load into one table. `tasks_after` is read back from the table."""
@@ -68,36 +68,51 @@ def _current_state_rules() -> Rules:
 def load_strictly(warehouse: Warehouse, landings: DataFrame, name: str = "strict") -> list[Verdict]:
     """Load each landed day, oldest first, deciding for the two tables independently.
 
-    All days are staged and judged in one pass. The bad documents are quarantined under `name`
-    with the rules that they break for each table.
+    One pass judges all days and quarantines the bad documents under `name`, with the rules that they
+    break for each table. The days without any are staged and then published.
     """
-    violations = {
-        _HISTORY_VIOLATIONS: broken_rules(_history_rules()),
-        _CURRENT_STATE_VIOLATIONS: broken_rules(_current_state_rules()),
-    }
-    checked = current_state_rows(landings.withColumns(violations), keep=["run_date", "read_no", *violations])
-    staged = warehouse.stage(CURRENT_STATE.name, name, checked, by_day="run_date")
-    is_bad = [~is_valid(column) for column in violations]
-    warehouse.set_aside(REJECTED_DOCUMENTS, name, staged.where(is_bad[0] | is_bad[1]))
-    tallies = sorted(staged.groupBy("run_date").agg(F.count("*"), *map(F.count_if, is_bad)).collect())
-
-    refresh_history(warehouse, landings, [day for day, _, bad_for_history, _ in tallies if not bad_for_history])
-    reloaded = warehouse.history.read(day for day, *_ in tallies)
-    history_tasks = dict(reloaded.groupBy("snapshot_date").agg(F.sum("task_count")).collect())
-
-    warehouse.current_state.ensure()
-    current_tasks = warehouse.current_state.read().count()
+    rules = {HISTORY.name: _history_rules(), CURRENT_STATE.name: _current_state_rules()}
+    violations = F.struct(*[broken_rules(broken).alias(table) for table, broken in rules.items()])
+    is_bad = {table: F.col(VIOLATIONS)[table] != "" for table in rules}
+    breaks_any = broken_rules(_history_rules() | _current_state_rules()) != ""
+    warehouse.set_aside(REJECTED_DOCUMENTS, name, landings.where(breaks_any).withColumn(VIOLATIONS, violations))
+
+    findings = warehouse.quarantined(REJECTED_DOCUMENTS, name).select("run_date", VIOLATIONS)
+    tallies = landings.select("run_date").unionByName(findings, allowMissingColumns=True).groupBy("run_date")
+    bad_counts = [F.count_if(bad).alias(table) for table, bad in is_bad.items()]
+    days = sorted(tallies.agg(F.count_if(F.isnull(VIOLATIONS)).alias("documents"), *bad_counts).collect())
+
+    branches = [partial(load, warehouse, landings, days) for load in (_load_history, _load_current_state)]
+    return sorted(verdict for verdicts in run_side_by_side(warehouse.spark, *branches) for verdict in verdicts)
+
+
+def _load_history(warehouse: Warehouse, landings: DataFrame, days: list[Row]) -> list[Verdict]:
+    """Days of the history do not affect each other, so the accepted ones go in together."""
+    refresh_history(warehouse, landings, [day.run_date for day in days if not day[HISTORY.name]])
+    stored = warehouse.history.read(day.run_date for day in days)
+    tasks = dict(stored.groupBy("snapshot_date").agg(F.sum("task_count")).collect())
+    return [_verdict(day, HISTORY.name, tasks.get(day.run_date, 0)) for day in days]
+
+
+def _load_current_state(warehouse: Warehouse, landings: DataFrame, days: list[Row]) -> list[Verdict]:
+    """The accepted days are staged and sorted in one pass, so that publishing one is a plain copy."""
+    table = warehouse.current_state
+    accepted = [day.run_date for day in days if not day[CURRENT_STATE.name]]
+    documents = in_storage_order(landed_on(landings, accepted), ["run_date", *table.sort_key])
+    staged = warehouse.stage(CURRENT_STATE.name, "strict", current_state_rows(documents, keep=["run_date"]))
+
+    table.ensure()
+    tasks = table.read().count()
     verdicts = []
-    for day, documents, bad_for_history, bad_for_current_state in tallies:
-        if not bad_for_current_state:
-            warehouse.current_state.replace(landed_on(staged, [day]))
-            current_tasks = warehouse.current_state.read().count()
-        verdicts.append(_verdict(day, HISTORY.name, documents, bad_for_history, history_tasks.get(day, 0)))
-        verdicts.append(_verdict(day, CURRENT_STATE.name, documents, bad_for_current_state, current_tasks))
+    for day in days:
+        if day.run_date in accepted:
+            table.replace(landed_on(staged, [day.run_date]), shuffle=False)
+            tasks = table.read().count()
+        verdicts.append(_verdict(day, CURRENT_STATE.name, tasks))
     return verdicts
 
 
-def _verdict(day: date, table: str, documents: int, bad: int, tasks_after: int) -> Verdict:
-    outcome = "Rejected" if bad else "Accepted"
-    log.info("%s the load of %s into %s: %d of %d documents are bad", outcome, day, table, bad, documents)
-    return Verdict(day, table, documents, bad, bad == 0, tasks_after)
+def _verdict(day: Row, table: str, tasks_after: int) -> Verdict:
+    verdict = Verdict(day.run_date, table, day.documents, day[table], day[table] == 0, tasks_after)
+    log.info("%s", verdict)
+    return verdict

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_MOST_BRANCHES_AT_ONCE = 8
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; without `master`, spark-submit's choice holds."""
@@ -49,6 +51,6 @@ def run_side_by_side(spark: SparkSession, *branches: Callable[[], Any]) -> list[
 
     Every branch runs to its end even if another fails; the first failure is raised afterwards.
     """
-    with ThreadPoolExecutor(max_workers=len(branches)) as pool:
+    with ThreadPoolExecutor(max_workers=_MOST_BRANCHES_AT_ONCE) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(branch)) for branch in branches]
     return [future.result() for future in futures]

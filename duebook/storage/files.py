@@ -59,15 +59,21 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, so that readers see either all of it or no file."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
     folder, name = posixpath.split(path)
-    _, draft = _locate(spark, f"{folder}/_{name}.draft")
-    stream = file_system.create(draft, True)
+    draft = f"{folder}/_{name}.draft"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, True)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if not file_system.rename(draft, location):
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must still be free."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    if not file_system.rename(_locate(spark, draft)[1], location):
         raise OSError(f"Could not create {path}")

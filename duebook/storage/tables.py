@@ -15,15 +15,17 @@ from duebook.storage import files
 from duebook.storage.journal import Details, Journal
 
 
-def in_storage_order(rows: DataFrame, sort_key: Sequence[str]) -> DataFrame:
+def in_storage_order(rows: DataFrame, sort_key: Sequence[str], shuffle: bool = True) -> DataFrame:
     """Sort rows across files, so that filters on the leading key columns skip most of a table.
 
     The source partition breaks ties, which spreads the copies of a very frequent key over many tasks.
+    Rows that come from sorted storage need no `shuffle`, and are only sorted within each file.
     """
     if not sort_key:
         return rows
-    spread = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*sort_key, "_source")
-    return spread.drop("_source").sortWithinPartitions(*sort_key)
+    if shuffle:
+        rows = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*sort_key, "_source")
+    return rows.drop("_source").sortWithinPartitions(*sort_key)
 
 
 class DayTable:
@@ -55,9 +57,9 @@ class DayTable:
         stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return stored.select(*self.schema.names)
 
-    def replace_days(self, rows: DataFrame) -> None:
+    def replace_days(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Replace every day that occurs in `rows`. A failed write, like an empty one, changes nothing."""
-        ordered = in_storage_order(rows.select(*self.schema.names), [self.day_column, *self.sort_key])
+        ordered = in_storage_order(rows.select(*self.schema.names), [self.day_column, *self.sort_key], shuffle)
         writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.day_column).parquet(self.path)
 
@@ -111,12 +113,13 @@ class WholeTable:
         location = self.location()
         return self.spark.read.schema(self.schema).parquet(location) if location else no_rows(self.spark, self.schema)
 
-    def replace(self, rows: DataFrame, **details) -> None:
+    def replace(self, rows: DataFrame, shuffle: bool = True, **details) -> None:
         """Make `rows` the whole table, recording `details` in the same step. No rows leave it empty."""
         commit = self.commit()
         version = commit["version"] + 1 if commit else 0
         folder = self._folder(version)
-        in_storage_order(rows.select(*self.schema.names), self.sort_key).write.mode("overwrite").parquet(folder)
+        ordered = in_storage_order(rows.select(*self.schema.names), self.sort_key, shuffle)
+        ordered.write.mode("overwrite").parquet(folder)
         Journal(self.spark, folder).record(self._COMMIT, {"version": version, "details": details})
 
     def _folder(self, version: int) -> str:

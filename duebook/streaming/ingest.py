@@ -57,6 +57,7 @@ class SnapshotHistory(StreamJob):
     """
 
     input_schema = schemas.TASK_LANDINGS
+    columns_used = ("read_no", "run_date", "id", "status", "due_date", "owner", "project")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -65,7 +66,7 @@ class SnapshotHistory(StreamJob):
         self._pieces = DayLog(spark, f"{root}/pieces", checked, F.col("snapshot_date"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("run_date", "id", "status", "due_date", "owner", "project")
+        return stream.select(*self.columns_used)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self._pieces.append(with_violations(snapshot_counts(batch), HISTORY.rules()), batch_id)

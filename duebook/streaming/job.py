@@ -1,7 +1,9 @@
 """What the streaming jobs share: how they start, save their progress and are fed from a stored table."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from duebook.session import session_settings
+from duebook.session import run_side_by_side, session_settings
 from duebook.storage import files
 from duebook.storage.scratch import materialize, scratch_scope
 
@@ -45,23 +47,27 @@ class StreamJob(ABC):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def watch(self, inbox: str, max_files_per_batch: int = 10_000, **trigger) -> StreamingQuery:
-        """Start on the Parquet files that arrive in a folder."""
+        """Start on the Parquet files that arrive in a folder or below it."""
         reader = self.spark.readStream.schema(self.input_schema).option("maxFilesPerTrigger", max_files_per_batch)
-        return self.start(reader.parquet(inbox), **trigger)
+        return self.start(reader.parquet(inbox, recursiveFileLookup=True), **trigger)
 
     def replay(self, rows: DataFrame, arrival: Column, deliveries: int = 3) -> None:
         """Feed a whole stored table through the job in deliveries of similar size, ordered by the number `arrival`.
 
         The stream stops after each delivery and resumes from its checkpoint for the next.
         """
-        inbox = f"{self.root}/inbox"
-        files.make_folder(self.spark, inbox)
         shares = [number / deliveries for number in range(1, deliveries + 1)]
         cuts = rows.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+        parts = {}
         for after, through in pairwise([None, *cuts[:-1], None]):
-            delivery = rows if after is None else rows.where(arrival > after)
-            delivery = delivery if through is None else delivery.where(arrival <= through)
-            delivery.write.mode("append").parquet(inbox)
+            part = rows if after is None else rows.where(arrival > after)
+            parts[uuid.uuid4().hex] = part if through is None else part.where(arrival <= through)
+
+        outbox, inbox = f"{self.root}/outbox", f"{self.root}/inbox"
+        run_side_by_side(self.spark, *[partial(part.write.parquet, f"{outbox}/{name}") for name, part in parts.items()])
+        files.make_folder(self.spark, inbox)
+        for name in parts:
+            files.publish(self.spark, f"{outbox}/{name}", f"{inbox}/{name}")
             self.watch(inbox).awaitTermination()
 
     def keep(self, batch: DataFrame) -> DataFrame:

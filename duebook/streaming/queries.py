@@ -32,7 +32,7 @@ def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the snapshot history current as landings arrive in pieces."""
     job = SnapshotHistory(spark, scratch_path(spark, "stream"))
-    job.replay(folder.landings(spark, data_dir), F.col("read_no"))
+    job.replay(folder.landings(spark, data_dir).select(*SnapshotHistory.columns_used), F.col("read_no"))
     return job.read()
 
 
@@ -78,5 +78,6 @@ def stream_completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fed(job: StreamJob, data_dir: str) -> StreamJob:
-    job.replay(folder.changes(job.spark, data_dir), F.unix_micros("published_at"))
+    """Replay the feed in the order of publication. No job reads the descriptions, so they are not copied."""
+    job.replay(folder.changes(job.spark, data_dir).drop("description"), F.unix_micros("published_at"))
     return job

@@ -88,5 +88,5 @@ def test_stand_ins_differ_wherever_the_whole_texts_do(spark):
 
 
 def test_words_come_from_the_whole_text_in_any_script(spark):
-    sentence = "Fix fix\nCafé 計画 " + "... " * 10_000 + "end"
+    sentence = "fix fix\ncafé 計画 " + "... " * 10_000 + "end"
     assert evaluate(spark, text.distinct_words("x"), [sentence]) == {sentence: ["fix", "café", "計画", "end"]}
