@@ -7,6 +7,9 @@ from duebook.functions.dates import read_date, read_instant
 from duebook.functions.numbers import sum_where
 from duebook.functions.text import comparable
 from duebook.operators.days import LoadedDays
+from duebook.operators.documents import current_state_rows, snapshot_counts
+from duebook.operators.validation import VIOLATIONS, is_valid, with_violations
+from duebook.storage.warehouse import CURRENT_STATE, HISTORY, TableSpec
 
 _ID_FIELDS = ("id", "owner.id", "project.id")
 _TEXT_FIELDS = (
@@ -67,6 +70,19 @@ def paging_drift(landings: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_preview(landings: DataFrame) -> DataFrame:
+    """How many documents each table's load would set aside per run date, by the rules that they break."""
+
+    def set_aside(table: TableSpec, rows: DataFrame, documents: Column) -> DataFrame:
+        bad = with_violations(rows, table.rules()).where(~is_valid())
+        reasons = bad.groupBy("run_date", F.lit(table.name).alias("table_name"), VIOLATIONS)
+        return reasons.agg(documents.alias("document_count"))
+
+    groups = snapshot_counts(landings).withColumn("run_date", F.col("snapshot_date"))
+    tasks = current_state_rows(landings, keep=["run_date"])
+    return set_aside(HISTORY, groups, F.sum("task_count")).unionByName(set_aside(CURRENT_STATE, tasks, F.count("*")))
+
+
 def _document_digest() -> Column:
     """128 bits over the whole document, so that 16 bytes are shuffled in its place.
 

@@ -34,6 +34,11 @@ def paging_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return landings.paging_drift(folder.landings(spark, data_dir))
 
 
+def quarantine_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents each table's load would set aside per day, and why."""
+    return landings.quarantine_preview(folder.landings(spark, data_dir))
+
+
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats, delay and disorder in the change feed per day."""
     return feed.feed_lateness(folder.changes(spark, data_dir))
@@ -49,6 +54,16 @@ def branch_reconciliation(spark: SparkSession, data_dir: str, day: date = AS_OF)
     return tables.branch_differences(folder.current_state(spark, data_dir), folder.history(spark, data_dir), day)
 
 
+def history_load_audit(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
+    """The signs of a doubled, conflicting or partial load on each day of the history."""
+    return tables.history_load_audit(folder.history(spark, data_dir), tolerance)
+
+
+def repeated_task_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The task ids that the current-state table holds more than once."""
+    return tables.repeated_tasks(folder.current_state(spark, data_dir))
+
+
 def label_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard labels that merge several projects or cannot be selected."""
     return tables.label_collisions(folder.current_state(spark, data_dir))

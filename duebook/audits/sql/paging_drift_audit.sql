@@ -4,7 +4,8 @@ WITH day_reads AS (
     FROM task_landings
     GROUP BY run_date, id
 )
-SELECT run_date, id, CASE WHEN variant_count = 1 THEN 'repeated' ELSE 'conflicting' END AS issue, read_count, variant_count
+SELECT run_date, id, CASE WHEN variant_count = 1 THEN 'repeated' ELSE 'conflicting' END AS issue,
+    read_count, variant_count
 FROM day_reads
 WHERE read_count > 1
 UNION ALL

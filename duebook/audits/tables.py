@@ -2,10 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.tasks import is_overdue, project_key, project_label
+from duebook.functions.tasks import is_done, is_overdue, project_key, project_label
+from duebook.functions.text import comparable
+from duebook.operators.documents import SNAPSHOT_GROUP
 from duebook.operators.joins import lookup
 from duebook.reports.dashboard import selects_everything
 from duebook.storage.scratch import materialize
@@ -35,6 +37,41 @@ def branch_differences(tasks: DataFrame, history: DataFrame, day: date) -> DataF
     )
 
 
+def history_load_audit(history: DataFrame, tolerance: float = 0.1, neighbour_days: int = 3) -> DataFrame:
+    """The signs of a bad load on each day of the history, to tell which days to repair or load again.
+
+    `repeated_rows` are wholly equal copies, and `conflicting_rows` further rows of a group with other counts.
+    `impossible_rows` have more overdue tasks than tasks, fewer than none, or overdue tasks that are done.
+    A day is `off_level` if its tasks, copies aside, differ by more than `tolerance` from the median of the
+    days around it, as after a load that stopped midway.
+    """
+    tasks, overdue = F.col("task_count"), F.col("overdue_count")
+    rows = history.groupBy(*history.columns).agg(F.count("*").alias("copies"))
+    days = rows.groupBy("snapshot_date").agg(
+        F.sum("copies").alias("row_count"),
+        (F.sum("copies") - F.count("*")).alias("repeated_rows"),
+        (F.count("*") - F.count_distinct(*SNAPSHOT_GROUP[1:])).alias("conflicting_rows"),
+        F.count_if(~overdue.between(0, tasks) | (is_done() & (overdue > 0))).alias("impossible_rows"),
+        F.sum(tasks).alias("total_tasks"),
+    )
+    # Only one row per day reaches this window.
+    around = Window.orderBy(F.unix_date("snapshot_date")).rangeBetween(-neighbour_days, neighbour_days)
+    days = days.withColumn("usual_tasks", F.percentile("total_tasks", 0.5).over(around))
+    usual = F.col("usual_tasks")
+    return days.withColumn("off_level", F.abs(F.col("total_tasks") - usual) > tolerance * usual)
+
+
+def repeated_tasks(tasks: DataFrame) -> DataFrame:
+    """The ids that the current-state table holds more than once, and which every report therefore overcounts."""
+    values = [comparable(name) if name in ("title", "description") else F.col(name) for name in tasks.columns]
+    ids = tasks.groupBy("id").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(F.struct(*values)).alias("variant_count"),
+        F.max("updated_at").alias("last_updated_at"),
+    )
+    return ids.where(F.col("row_count") > 1)
+
+
 def label_collisions(tasks: DataFrame) -> DataFrame:
     """The projects behind each dashboard label that merges several of them or that the filter cannot select."""
     members = tasks.groupBy(project_label(), "project_id").agg(F.count("*").alias("task_count"))

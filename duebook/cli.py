@@ -186,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     warehouse, source, landings, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
-    warehouse.add_argument("--register", metavar="DATABASE", help="afterwards, point this catalog database at the tables")
+    warehouse.add_argument("--register", metavar="DATABASE", help="a catalog database to point at the tables")
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--pages", help="saved API responses in Parquet")
     origin.add_argument("--api", metavar="URL", help="the service; set DUEBOOK_API_EMAIL and DUEBOOK_API_PASSWORD")
@@ -223,7 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, warehouse, output)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch this often, such as '5 minutes'")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
     query = command("query", _query, output)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="a folder of <table>.parquet")

@@ -37,7 +37,8 @@ def predict_lead_times(tasks: DataFrame, cutoff: date) -> DataFrame:
     ]
     is_known = is_done() & (F.col("updated_at") < utc_midnight(F.lit(cutoff)))
     lead_days = (F.unix_micros("updated_at") - F.unix_micros("created_at")) / DAY_US
-    examples = materialize(tasks.where(is_known).select(*inputs, F.log1p(F.greatest(lead_days, F.lit(0))).alias("label")))
+    label = F.log1p(F.greatest(lead_days, F.lit(0))).alias("label")
+    examples = materialize(tasks.where(is_known).select(*inputs, label))
 
     candidates = latest_per_key(tasks.where(~is_known).select(*inputs), ["id"], ["owner_id", *_NUMBERS, "tokens"])
     unknown = candidates.join(examples.select("id").distinct(), "id", "left_anti")

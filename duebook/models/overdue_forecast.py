@@ -31,7 +31,8 @@ def forecast_overdue(
     for ahead in range(1, days + 1):
         quantiles.append(observed.get(ahead, quantiles[-1]))
 
-    projects = totals.where(F.col("snapshot_date") == origin).select("*", F.posexplode(F.lit(quantiles[1:])).alias("index", "moves"))
+    each_day = F.posexplode(F.lit(quantiles[1:])).alias("index", "moves")
+    projects = totals.where(F.col("snapshot_date") == origin).select("*", each_day)
     low, middle, high = (F.greatest(F.col("total") + F.col("moves")[i] * _unit(), F.lit(0.0)) for i in range(3))
     return projects.select(
         "project_id",

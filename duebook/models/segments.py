@@ -28,9 +28,12 @@ def segment_owners(tasks: DataFrame, as_of: date, segments: int = 4, seed: int =
     if not any(varies for _, _, varies in moments):
         return owners.withColumn("segment", F.lit(0))
 
-    scaled = [(trait - mean) / spread if varies else F.lit(0.0) for trait, (mean, spread, varies) in zip(traits, moments)]
+    scaled = [
+        (trait - mean) / spread if varies else F.lit(0.0) for trait, (mean, spread, varies) in zip(traits, moments)
+    ]
     points = owners.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbering = F.lit([sorted(centres).index(centre) for centre in centres])

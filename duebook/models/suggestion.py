@@ -40,4 +40,5 @@ def suggest_projects(tasks: DataFrame, cutoff: date) -> DataFrame:
 
 def _clue() -> Column:
     """A task's clues, one per row. All tasks share one, so that the largest project is the last resort."""
-    return F.explode(tokens(F.concat_ws(" ", "title", "description"), owner="owner_id", any=F.lit("task"))).alias("clue")
+    clues = tokens(F.concat_ws(" ", "title", "description"), owner="owner_id", any=F.lit("task"))
+    return F.explode(clues).alias("clue")

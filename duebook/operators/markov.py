@@ -60,7 +60,8 @@ def _iterate_by_joins(shares: DataFrame, chain: str, goal: str, horizons: Mappin
     result = shares.select(*state).distinct()
     chances = result.withColumn("chance", F.lit(0.0))
     for step in range(1, max(horizons.values()) + 1):
-        onward = lookup(shares, chances.select(chain, F.col("source").alias("target"), "chance"), [chain, "target"], "left")
+        by_target = chances.select(chain, F.col("source").alias("target"), "chance")
+        onward = lookup(shares, by_target, [chain, "target"], "left")
         chance = F.sum(F.col("share") * _worth(F.col("target"), goal, F.col("chance"))).alias("chance")
         chances = materialize(onward.groupBy(*state).agg(chance))
         for name, steps in horizons.items():

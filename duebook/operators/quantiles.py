@@ -8,23 +8,22 @@ from pyspark.sql import functions as F
 from duebook.functions.numbers import floor_divide
 from duebook.operators.joins import lookup
 
-# A window never holds more than 2^20 rows: the value ranges of one group within one wider range.
+# A window holds no more than about 2^20 rows: the value ranges of one group within one wider range.
 _BITS_PER_PASS = 20
 
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], value_bits: int = 64
-) -> DataFrame:
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """For each group with values, the value at position ceil(n * percent / 100), under the given names.
 
     Spark's own exact percentile gathers a group's values in one task. This narrows the search instead:
     it counts the values per range of their leading bits, finds the range that holds each position,
-    and looks only inside that range in the next pass. Counting is map-side, and each pass reads
-    `rows` again. Values that span fewer bits (`value_bits`) need fewer passes; the result is exact
-    even if they span more.
+    and looks only inside that range in the next pass. Counting is map-side. There is one pass over
+    `rows` for every 20 bits that the values span, so `rows` should be cheap to read again.
     """
     values = rows.where(F.isnotnull(value)).select(*keys, value)
-    shifts = range((value_bits - 1) // _BITS_PER_PASS * _BITS_PER_PASS, -1, -_BITS_PER_PASS)
+    lowest, highest = values.agg(F.min(value), F.max(value)).first()
+    spanned_bits = 1 if lowest == highest else (highest - lowest).bit_length()
+    shifts = reversed(range(0, spanned_bits, _BITS_PER_PASS))
     before = F.col("_through") - F.col("_size")
 
     found = None

@@ -4,6 +4,7 @@ The service only knows the present, so a past day must come from what was landed
 """
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,13 @@ from duebook.plans.loads import landed_on, load_name, refresh_history
 from duebook.storage.warehouse import Warehouse
 
 
+class Progress(NamedTuple):
+    """The days that one call replayed, and those that it left for the next."""
+
+    replayed: list[date]
+    pending: list[date]
+
+
 def backfill(
     warehouse: Warehouse,
     landings: DataFrame,
@@ -24,8 +32,8 @@ def backfill(
     last: date | None = None,
     days_per_step: int = 7,
     stop_after: int | None = None,
-) -> list[date]:
-    """Replay the landed days from `first` to `last`, by default all, and return those done in this call.
+) -> Progress:
+    """Replay the landed days from `first` to `last`, by default all, each from its own landing.
 
     Each step replays several days in one pass and then journals them. A call that stops, by failure or
     after `stop_after` days, is resumed by the next call for the same range.
@@ -44,7 +52,7 @@ def backfill(
             journal.record(str(day), {"load": load_name(days), "load_counts": counts})
     if chosen == pending:
         journal.finish()
-    return chosen
+    return Progress(chosen, pending[len(chosen) :])
 
 
 def catch_up(warehouse: Warehouse, landings: DataFrame) -> list[date]:
@@ -60,10 +68,9 @@ def rebuild_lost_day(landings: DataFrame, changes: DataFrame, lost_day: date) ->
     day_before = lost_day - timedelta(days=1)
     counted = ["id", "status", "due_date", F.col("owner").dropFields("full_name").alias("owner"), "project"]
     landed = landed_on(landings, [day_before]).select(*counted, "read_no")
-    that_day = (F.col("changed_at") >= utc_midnight(F.lit(day_before))) & (
-        F.col("changed_at") < utc_midnight(F.lit(lost_day))
-    )
-    edits = changes.where(that_day).select(*counted, "op", *CHANGE_ORDER)
+    start, end = utc_midnight(F.lit(day_before)), utc_midnight(F.lit(lost_day))
+    edits = changes.where((F.col("changed_at") >= start) & (F.col("changed_at") < end))
+    edits = edits.select(*counted, "op", *CHANGE_ORDER)
 
     # Landed rows have no edit time, so any edit outranks them.
     states = latest_per_key(landed.unionByName(edits, allowMissingColumns=True), ["id"], [*CHANGE_ORDER, "read_no"])

@@ -45,7 +45,8 @@ class OwnerDimension:
         commit = self._owners.commit()
         latest = max(newest, date.fromisoformat(commit["details"]["latest_run"])) if commit else newest
         if latest == newest:
-            tasks = seen.where(F.col("run_date") == latest).groupBy("owner_id").agg(F.count_distinct("id").alias("tasks"))
+            current = seen.where(F.col("run_date") == latest)
+            tasks = current.groupBy("owner_id").agg(F.count_distinct("id").alias("tasks"))
         else:
             tasks = self._owners.read().select("owner_id", F.col("current_tasks").alias("tasks"))
         owners = _owners(self._identities.read()).join(tasks, "owner_id", "left")

@@ -140,7 +140,7 @@ def history_backfill(
     """Replay the landed days into the history, stopping once and resuming, and return the history."""
     warehouse = scratch_warehouse(spark, data_dir, HISTORY)
     landings = folder.landings(spark, data_dir)
-    if len(backfill.backfill(warehouse, landings, first, last, stop_after=stop_after)) == stop_after:
+    if backfill.backfill(warehouse, landings, first, last, stop_after=stop_after).pending:
         backfill.backfill(warehouse, landings, first, last)
     return warehouse.history.read()
 

@@ -6,7 +6,8 @@ WITH days AS (
 SELECT snapshot_date,
     CASE
         WHEN recent THEN 'recent'
-        WHEN snapshot_date = max(snapshot_date) OVER (PARTITION BY recent, date_trunc('week', snapshot_date)) THEN 'weekly'
+        WHEN snapshot_date = max(snapshot_date) OVER (PARTITION BY recent, date_trunc('week', snapshot_date))
+            THEN 'weekly'
         ELSE 'dropped'
     END AS action,
     rows_before,

@@ -10,7 +10,9 @@ WITH starts AS (
         OR project_id IS DISTINCT FROM lag(project_id) OVER task
 ), versions AS (
     SELECT id, (row_number() OVER task)::INTEGER AS version_no, status, due_date, owner_id, project_id, valid_from,
-        coalesce(lead(valid_from) OVER task, (SELECT min(run_date) FROM task_landings WHERE run_date > last_seen)) AS valid_to
+        coalesce(
+            lead(valid_from) OVER task, (SELECT min(run_date) FROM task_landings WHERE run_date > last_seen)
+        ) AS valid_to
     FROM starts
     WINDOW task AS (PARTITION BY id ORDER BY valid_from)
 )

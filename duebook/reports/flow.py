@@ -34,10 +34,11 @@ def status_transitions(landings: DataFrame) -> DataFrame:
 
 def weekly_throughput(landings: DataFrame) -> DataFrame:
     """Completions per week and project, with how many were on time and exact lead time percentiles."""
-    completions = status_steps(landings, "due_date", "created_at", "updated_at").where(is_done() & is_open("from_status"))
+    # The dates travel as text, because only the few rows that turn out to be completions need them parsed.
+    steps = status_steps(landings, "due_date", "created_at", "updated_at")
     finished = utc_date(read_instant("updated_at"))
     completions = materialize(
-        completions.select(
+        steps.where(is_done() & is_open("from_status")).select(
             week_start("run_date").alias("week_start"),
             "project_id",
             (finished <= read_date("due_date")).alias("on_time"),
@@ -49,15 +50,16 @@ def weekly_throughput(landings: DataFrame) -> DataFrame:
         F.count("*").alias("completed_count"), F.count_if("on_time").alias("on_time_count")
     )
     percents = {"median_lead_days": 50, "p85_lead_days": 85}
-    return counts.join(exact_percentiles(completions, group, "lead_days", percents, value_bits=20), group, "left")
+    return counts.join(exact_percentiles(completions, group, "lead_days", percents), group, "left")
 
 
 def time_in_status(changes: DataFrame) -> DataFrame:
     """How long tasks stay in each status, per project. A stay that nothing has ended yet has no length."""
     state = F.struct(is_delete().alias("deleted"), "status").alias("state")
-    timeline = Timeline.of(distinct_changes(changes, "id", "changed_at", project_key("project.id"), state), "id", CHANGE_ORDER)
+    states = distinct_changes(changes, "id", "changed_at", project_key("project.id"), state)
     stays = (
-        timeline.look_around(earlier_max={"previous": F.struct(*CHANGE_ORDER, "state")})
+        Timeline.of(states, "id", CHANGE_ORDER)
+        .look_around(earlier_max={"previous": F.struct(*CHANGE_ORDER, "state")})
         .where(~F.col("state").eqNullSafe(F.col("previous.state")))
         .look_around(later_min={"ended_at": F.col("changed_at")})
         .rows.where(~F.col("state.deleted"))
@@ -75,7 +77,7 @@ def time_in_status(changes: DataFrame) -> DataFrame:
 
 
 def completion_survival(tasks: DataFrame, as_of: date) -> DataFrame:
-    """The Kaplan-Meier chance that a task is still open at each age, where unfinished tasks count for as long as seen."""
+    """The Kaplan-Meier chance that a task is still open at each age. Unfinished tasks count up to their age."""
     last_seen = F.when(is_done(), utc_date("updated_at")).otherwise(F.lit(as_of))
     ages = tasks.select(project_key(), "status", F.datediff(last_seen, utc_date("created_at")).alias("age_days"))
     ages = ages.where(F.col("age_days") >= 0).groupBy("project_id", "age_days")

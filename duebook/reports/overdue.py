@@ -17,9 +17,8 @@ _LOSSES = ("moved_out", "completed", "cleared", "vanished")
 
 def overdue_aging(landings: DataFrame) -> DataFrame:
     """Each project's overdue tasks in age bands, for every landed day."""
-    past_due = landings.select(
-        "run_date", project_key("project.id"), F.when(is_open(), F.datediff("run_date", read_date("due_date"))).alias("days")
-    )
+    days = F.when(is_open(), F.datediff("run_date", read_date("due_date"))).alias("days")
+    past_due = landings.select("run_date", project_key("project.id"), days)
     age = F.when(F.col("days") > 0, F.col("days"))
     return past_due.groupBy("run_date", "project_id").agg(
         F.count_if(age.between(1, 7)).alias("days_1_7"),
@@ -95,13 +94,14 @@ def overdue_bridge(landings: DataFrame) -> DataFrame:
         .when(F.lead("project_id").over(in_order) != F.col("project_id"), "moved_out")
     )
     judged = states.withColumns({"arrival": arrival, "departure": departure}).where(F.col("overdue"))
-    moves = judged.select("project_id", F.stack(F.lit(2), today, "arrival", after, "departure").alias("run_date", "move"))
+    both_moves = F.stack(F.lit(2), today, "arrival", after, "departure").alias("run_date", "move")
 
     def count_of(*kinds: str) -> Column:
         return F.count_if(F.col("move").isin(*kinds))
 
     return (
-        moves.where(F.isnotnull("move"))
+        judged.select("project_id", both_moves)
+        .where(F.isnotnull("move"))
         .groupBy("run_date", "project_id")
         .agg(
             count_of("stayed", *_LOSSES).alias("opening"),

@@ -58,8 +58,9 @@ def owner_overdue_streaks(history: DataFrame) -> DataFrame:
     days = history.where(F.col("overdue_count") != 0).groupBy(*pair, "snapshot_date")
     days = days.agg(F.sum("overdue_count").alias("overdue")).where(F.col("overdue") > 0)
 
-    # Along a streak both numbers rise by one, so their difference identifies it.
-    streak = loaded.count_through("snapshot_date") - F.row_number().over(Window.partitionBy(*pair).orderBy("snapshot_date"))
+    # Along a streak the day's number and the row's both rise by one, so their difference identifies it.
+    in_order = Window.partitionBy(*pair).orderBy("snapshot_date")
+    streak = loaded.count_through("snapshot_date") - F.row_number().over(in_order)
     streaks = days.withColumn("streak", streak).groupBy(*pair, "streak")
     return streaks.agg(
         F.min("snapshot_date").alias("start_date"),

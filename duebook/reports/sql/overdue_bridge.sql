@@ -3,7 +3,8 @@ WITH days AS (
     FROM (SELECT DISTINCT run_date FROM task_landings)
     QUALIFY previous_date IS NOT NULL
 ), tasks AS (
-    SELECT day, CASE WHEN a.overdue THEN a.project_key END AS was_in, CASE WHEN b.overdue THEN b.project_key END AS is_in,
+    SELECT day, CASE WHEN a.overdue THEN a.project_key END AS was_in,
+        CASE WHEN b.overdue THEN b.project_key END AS is_in,
         b.run_date IS NOT NULL AS present, b.status IS NOT DISTINCT FROM 'done' AS done
     FROM (FROM days JOIN sighted ON run_date = previous_date) AS a
     FULL JOIN (FROM days JOIN sighted ON run_date = day) AS b USING (day, id)

@@ -2,7 +2,8 @@ WITH boundaries AS (
     SELECT *
     FROM changed
     WINDOW task AS (PARTITION BY id ORDER BY changed_at, change_id)
-    QUALIFY op = 'delete' OR coalesce(lag(op) OVER task, 'delete') = 'delete' OR status IS DISTINCT FROM lag(status) OVER task
+    QUALIFY op = 'delete' OR coalesce(lag(op) OVER task, 'delete') = 'delete'
+        OR status IS DISTINCT FROM lag(status) OVER task
 ), stays AS (
     SELECT project_key, status,
         (epoch_us(lead(changed_at) OVER task) - epoch_us(changed_at)) / 3.6e9 AS stay_hours

@@ -47,10 +47,10 @@ def trend_calendar(history: DataFrame) -> DataFrame:
     """The overdue total on every calendar day, where a missed run shows as null beside the last known value."""
     totals = history.groupBy("snapshot_date").agg(F.sum("overdue_count").alias("carried_overdue"))
     # Only one row per day reaches these two windows.
-    last_covered = F.coalesce(F.date_sub(F.lead("snapshot_date").over(Window.orderBy("snapshot_date")), 1), "snapshot_date")
+    next_loaded = F.lead("snapshot_date").over(Window.orderBy("snapshot_date"))
     past_week = Window.orderBy(F.unix_date("calendar_date")).rangeBetween(-6, 0)
 
-    calendar = totals.withColumn("last_covered", last_covered)
+    calendar = totals.withColumn("last_covered", F.coalesce(F.date_sub(next_loaded, 1), "snapshot_date"))
     calendar = calendar.withColumn("calendar_date", F.explode(calendar_days("snapshot_date", "last_covered")))
     loaded = F.col("calendar_date") == F.col("snapshot_date")
     total = F.when(loaded, F.col("carried_overdue"))
@@ -78,7 +78,8 @@ def cumulative_flow(history: DataFrame) -> DataFrame:
             "last": F.coalesce(F.date_sub(F.lead("day").over(series), 1), F.max("day").over(project)),
         }
     )
-    filled = spans.withColumn("snapshot_date", F.explode(LoadedDays.of(history, "snapshot_date").between("first", "last")))
+    loaded = LoadedDays.of(history, "snapshot_date")
+    filled = spans.withColumn("snapshot_date", F.explode(loaded.between("first", "last")))
     task_count = F.when(F.col("snapshot_date") == F.col("day"), F.col("tasks")).otherwise(0)
     stacked = F.sum(task_count).over(Window.partitionBy("project_id", "snapshot_date").orderBy("status"))
     return filled.select(
@@ -97,7 +98,9 @@ def snapshot_subtotals(history: DataFrame) -> DataFrame:
         F.count_distinct("owner_id").alias("owner_count"),
     )
     level = F.coalesce(*[F.when(F.col("grouped_by") == ",".join(by), name) for name, by in SUBTOTAL_LEVELS.items()])
-    return totals.select("snapshot_date", level.alias("level"), *dimensions, "task_count", "overdue_count", "owner_count")
+    return totals.select(
+        "snapshot_date", level.alias("level"), *dimensions, "task_count", "overdue_count", "owner_count"
+    )
 
 
 def weekly_closing_counts(history: DataFrame) -> DataFrame:
@@ -108,7 +111,8 @@ def weekly_closing_counts(history: DataFrame) -> DataFrame:
 
     loaded_days = LoadedDays.of(history, "snapshot_date").between("week_start", F.date_add("week_start", 6))
     days = weeks.withColumn("day", F.explode(loaded_days))
-    tasks, overdue = (F.coalesce(F.try_element_at("totals", "day")[n], F.lit(0)) for n in ("task_count", "overdue_count"))
+    totals = F.try_element_at("totals", "day")
+    tasks, overdue = F.coalesce(totals["task_count"], F.lit(0)), F.coalesce(totals["overdue_count"], F.lit(0))
     return days.groupBy("week_start", "project_id").agg(
         F.count("*").cast("int").alias("days_loaded"),
         F.max("day").alias("closing_date"),

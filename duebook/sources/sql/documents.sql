@@ -8,7 +8,8 @@ WITH nested AS (
 ), formats AS (
     SELECT *,
         '\d{4}-\d\d?-\d\d?' AS date_format,
-        '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)' AS time_format
+        '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)'
+            AS time_format
     FROM nested
 ), typed AS (
     SELECT origin, read_no, run_date, change_id, op,

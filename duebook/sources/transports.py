@@ -45,9 +45,8 @@ class HttpTransport(Transport):
         self.pages_in_a_row = pages_in_a_row
 
     def dispatch(self, requests: DataFrame) -> DataFrame:
-        return requests.repartitionByRange(self.connections, "listing_id", "sequence").sortWithinPartitions(
-            "listing_id", "sequence"
-        )
+        page_ranges = requests.repartitionByRange(self.connections, "listing_id", "sequence")
+        return page_ranges.sortWithinPartitions("listing_id", "sequence")
 
 
 class ReplayTransport(Transport):
@@ -76,6 +75,7 @@ class ReplayTransport(Transport):
         self._saved = materialize(saved)
 
     def dispatch(self, requests: DataFrame) -> DataFrame:
+        # A shuffled join sizes the tasks by the bodies that they get, where a broadcast would go by the short urls.
         return requests.join(self._saved.drop("sequence").hint("merge"), PAGE_KEY, "left")
 
     def look_ahead(self, requests: DataFrame) -> DataFrame:

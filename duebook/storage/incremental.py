@@ -32,6 +32,7 @@ class UpsertTable:
         schema: StructType | str,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
+        sort_key: Sequence[str] = (),
         max_deltas: int = 16,
     ):
         self.spark = spark
@@ -39,7 +40,7 @@ class UpsertTable:
         self.keys = keys
         self.precedence = precedence
         self.max_deltas = max_deltas
-        self._base = WholeTable(spark, path, self.schema)
+        self._base = WholeTable(spark, path, self.schema, sort_key)
 
     def details(self) -> Details | None:
         """The details of the last write, or None before the first."""
@@ -50,9 +51,15 @@ class UpsertTable:
         count = len(journal.entries())
         return journal.get(str(count)) if count else commit["details"]
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that match a row of `among`, which has some of the key columns."""
+    def read(self, among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The rows, narrowed before the deltas are applied so that the rest is never shuffled.
+
+        `among` has some of the key columns and names the keys wanted. `where` is a condition that,
+        once true for a key, stays true for its later rows.
+        """
         rows, has_deltas = self._stored()
+        if where is not None:
+            rows = rows.where(where)
         if among is not None:
             rows = lookup(rows, among, among.columns, "left_semi")
         return self._resolved(rows) if has_deltas else rows.select(*self.schema.names)
@@ -62,15 +69,18 @@ class UpsertTable:
         return self._stored()[0].where(~F.col(DELETED)).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, **details) -> None:
-        """Store rows with distinct keys. One whose optional `deleted` column is true removes its key,
-        as does a row of `replacing` whose key is not among the new rows."""
+        """Store rows with distinct keys.
+
+        A row whose optional `deleted` column is true removes its key. So does each of the stored rows
+        in `replacing`, unless a new row has its key.
+        """
         is_deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         delta = rows.select(*self.schema.names, is_deleted.alias(DELETED))
         if not self._base.exists():
-            self._base.replace(delta.where(~F.col(DELETED)), **details)
+            self._base.replace(delta.where(~F.col(DELETED)), shuffle=False, **details)
             return
         if replacing is not None:
-            delta = delta.unionByName(replacing.select(*self.keys, F.lit(True).alias(DELETED)), allowMissingColumns=True)
+            delta = delta.unionByName(replacing.select(*self.schema.names, F.lit(True).alias(DELETED)))
 
         journal = self._journal()
         number = len(journal.entries()) + 1

@@ -33,7 +33,8 @@ class LandingZone:
         """
         observation = Observation()
         counted = records.observe(observation, F.count("*").alias("records"))
-        counted.write.mode("overwrite").parquet(self.folder(resource, run_date))
+        writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").parquet(self.folder(resource, run_date))
         return observation.get["records"]
 
     def read(self, resource: str, run_date: date, schema: StructType | None = None) -> DataFrame:

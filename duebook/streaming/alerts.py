@@ -16,6 +16,8 @@ from duebook.storage.scratch import materialize, scratch_scope
 from duebook.streaming.job import StreamJob
 
 _STATE_KEY = ["id", "changed_at"]
+_STATES = "id bigint, changed_at timestamp, change_id bigint, overdue_from timestamp, due_date date, owner_id bigint"
+_ALERTS = "id bigint, raised_at timestamp, cleared_at timestamp, due_date date, owner_id bigint"
 
 
 def overdue_periods(states: DataFrame) -> DataFrame:
@@ -48,19 +50,16 @@ class OverdueAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, horizon: date | None = None):
         super().__init__(spark, root)
         self.horizon = horizon
-        states = "id bigint, changed_at timestamp, change_id bigint, overdue_from timestamp, due_date date, owner_id bigint"
-        alerts = "id bigint, raised_at timestamp, cleared_at timestamp, due_date date, owner_id bigint"
-        self._states = UpsertTable(spark, f"{root}/states", states, _STATE_KEY, precedence=["change_id"])
-        self._alerts = UpsertTable(spark, f"{root}/alerts", alerts, ["id", "raised_at"])
+        self._states = UpsertTable(spark, f"{root}/states", _STATES, _STATE_KEY, precedence=["change_id"])
+        self._alerts = UpsertTable(spark, f"{root}/alerts", _ALERTS, ["id", "raised_at"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self.horizon:
             stream = stream.where(F.col("changed_at") < utc_midnight(F.lit(self.horizon)))
         can_be_overdue = ~is_delete() & is_open() & F.isnotnull("due_date")
         overdue_from = F.when(can_be_overdue, F.greatest("changed_at", utc_midnight(F.date_add("due_date", 1))))
-        return stream.withColumn("due_date", read_date("due_date")).select(
-            *_STATE_KEY, "change_id", overdue_from.alias("overdue_from"), "due_date", F.col("owner.id").alias("owner_id")
-        )
+        states = stream.withColumns({"due_date": read_date("due_date"), "owner_id": F.col("owner.id")})
+        return states.select(*_STATE_KEY, "change_id", overdue_from.alias("overdue_from"), "due_date", "owner_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         states = self.keep(latest_per_key(batch, _STATE_KEY, ["change_id"]))

@@ -15,6 +15,10 @@ from duebook.operators.ordering import Timeline
 from duebook.storage.incremental import DayLog, UpsertTable
 from duebook.streaming.job import StreamJob
 
+_CHANGE = "change_id bigint, id bigint, project_id bigint"
+_EVENTS = f"{_CHANGE}, changed_at timestamp, completes boolean"
+_MATCHES = f"{_CHANGE}, opened_at timestamp, done_at timestamp, seconds_to_done bigint"
+
 
 def match_completions(events: DataFrame, within_days: int) -> DataFrame:
     """Each creation with the first completion of its task that follows within the limit, or with nulls.
@@ -43,10 +47,8 @@ class CompletionTimes(StreamJob):
     def __init__(self, spark: SparkSession, root: str, within_days: int = 14):
         super().__init__(spark, root)
         self.within_days = within_days
-        task = "change_id bigint, id bigint, project_id bigint"
-        matches = f"{task}, opened_at timestamp, done_at timestamp, seconds_to_done bigint"
-        self._events = DayLog(spark, f"{root}/events", f"{task}, changed_at timestamp, completes boolean", utc_date("changed_at"))
-        self._matches = UpsertTable(spark, f"{root}/matches", matches, ["change_id"])
+        self._events = DayLog(spark, f"{root}/events", _EVENTS, utc_date("changed_at"))
+        self._matches = UpsertTable(spark, f"{root}/matches", _MATCHES, ["change_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         completes = (F.col("op") == UPDATE) & is_done()

@@ -35,17 +35,23 @@ class PageIngest(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         parsed = pages.with_page(pages.of_resource(stream, TASKS), schemas.TASK_DOCUMENT)
         failed = F.isnull("page")
-        return parsed.withColumns({"failure": F.when(failed, pages.failure_reason()), "body": F.when(failed, F.col("body"))})
+        return parsed.withColumns(
+            {
+                "documents": F.col("page.results"),
+                "failure": F.when(failed, pages.failure_reason()),
+                "body": F.when(failed, F.col("body")),
+            }
+        ).drop("page")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         responses = self.keep(batch)
-        self.warehouse.set_aside(UNUSABLE_RESPONSES, f"batch={batch_id}", responses.where(F.isnotnull("failure")).drop("page"))
-        usable = responses.where(F.isnull("failure")).select("url", "response_id", F.col("page.results").alias("documents"))
-        self._landing.upsert(latest_per_key(usable, ["url"], ["response_id"]))
+        unusable = responses.where(F.isnotnull("failure")).drop("documents")
+        self.warehouse.set_aside(UNUSABLE_RESPONSES, f"batch={batch_id}", unusable)
+        self._landing.upsert(latest_per_key(responses.where(F.isnull("failure")), ["url"], ["response_id"]))
 
     def read(self) -> DataFrame:
         """The whole documents, each with its `url`, `record_no` within the page, and `response_id`."""
-        records = self._landing.read().select("url", "response_id", F.posexplode("documents").alias("index", "document"))
+        records = self._landing.read().select("*", F.posexplode("documents").alias("index", "document"))
         return records.select("url", (F.col("index") + 1).alias("record_no"), "response_id", "document.*")
 
 
@@ -70,9 +76,12 @@ class SnapshotHistory(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self._pieces.append(with_violations(snapshot_counts(batch), HISTORY.rules()), batch_id)
-        self.warehouse.set_aside(HISTORY.name, f"batch={batch_id}", self._pieces.read(days, batch_id).where(~is_valid()))
+        bad_groups = self._pieces.read(days, batch_id).where(~is_valid())
+        self.warehouse.set_aside(HISTORY.name, f"batch={batch_id}", bad_groups)
+
+        groups = self._pieces.read(days).where(is_valid()).groupBy(*SNAPSHOT_GROUP)
         sums = [F.sum(name).alias(name) for name in ("task_count", "overdue_count")]
-        self.warehouse.history.replace_days(self._pieces.read(days).where(is_valid()).groupBy(*SNAPSHOT_GROUP).agg(*sums))
+        self.warehouse.history.replace_days(groups.agg(*sums))
 
     def read(self) -> DataFrame:
         """The history."""

@@ -2,7 +2,6 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from functools import partial
 from itertools import pairwise
 
@@ -21,7 +20,6 @@ class StreamJob(ABC):
 
     input_schema: StructType
     output_mode = "append"
-    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -33,17 +31,21 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one prepared batch. After a failure it is called again with the same batch."""
+        """Bring the tables up to date with one prepared batch. After a failure, the same batch comes again."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result as stored now."""
 
+    def state_settings(self) -> dict[str, str]:
+        """Settings for Spark's state store, which hold for this stream only."""
+        return {}
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start on any stream with `input_schema`. `trigger` is as for Spark's writer, by default all there is now."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_in_scope)
         writer = writer.option("checkpointLocation", f"{self.root}/checkpoint")
-        with session_settings(self.spark, self.settings):
+        with session_settings(self.spark, self.state_settings()):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def watch(self, inbox: str, max_files_per_batch: int = 10_000, **trigger) -> StreamingQuery:

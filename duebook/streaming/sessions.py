@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook import schemas
-from duebook.functions.dates import time_slot, utc_date
+from duebook.functions.dates import midnight_us, time_slot, utc_date
 from duebook.operators.joins import lookup
 from duebook.storage.incremental import DayLog, UpsertTable
 from duebook.storage.scratch import materialize
 from duebook.streaming.job import StreamJob
 
+_CHANGES = "owner_id bigint, changed_at timestamp, change_id bigint, id bigint"
+_SESSIONS = "owner_id bigint, session_start timestamp, session_end timestamp, change_count bigint, task_count bigint"
+
 
 def sessionize(changes: DataFrame, gap_us: int) -> DataFrame:
     """One row per owner and session, where a gap of more than `gap_us` starts a new one.
@@ -47,10 +50,9 @@ class OwnerSessions(StreamJob):
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, root)
         self.gap_us = gap // timedelta(microseconds=1)
-        changes = "owner_id bigint, changed_at timestamp, change_id bigint, id bigint"
-        sessions = "owner_id bigint, session_start timestamp, session_end timestamp, change_count bigint, task_count bigint"
-        self._changes = DayLog(spark, f"{root}/changes", changes, utc_date("changed_at"))
-        self._sessions = UpsertTable(spark, f"{root}/sessions", sessions, ["owner_id", "session_start"])
+        self._changes = DayLog(spark, f"{root}/changes", _CHANGES, utc_date("changed_at"))
+        keys = ["owner_id", "session_start"]
+        self._sessions = UpsertTable(spark, f"{root}/sessions", _SESSIONS, keys, sort_key=["session_end"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         owned = stream.where(F.isnotnull("owner.id"))
@@ -63,12 +65,15 @@ class OwnerSessions(StreamJob):
         arrived = _span_per_owner(self._changes.read(days, batch_id), "changed_at", "changed_at")
 
         # Whatever lies within a gap of the new changes may be altered by them, and nothing else can be.
-        nearby = lookup(self._sessions.read(among=arrived.select("owner_id")), arrived, ["owner_id"]).where(
+        is_recent = F.col("session_end") >= F.timestamp_micros(F.lit(midnight_us(days[0]) - self.gap_us))
+        recent = self._sessions.read(where=is_recent)
+        nearby = lookup(recent, arrived, ["owner_id"]).where(
             (F.unix_micros("first") - F.unix_micros("session_end") <= self.gap_us)
             & (F.unix_micros("session_start") - F.unix_micros("last") <= self.gap_us)
         )
-        altered = materialize(nearby.select("owner_id", "session_start", "session_end"))
-        spans = _span_per_owner(arrived.union(altered), "first", "last")
+        altered = materialize(nearby.drop("first", "last"))
+        periods = arrived.union(altered.select("owner_id", "session_start", "session_end"))
+        spans = _span_per_owner(periods, "first", "last")
 
         first_day, last_day = spans.agg(utc_date(F.min("first")), utc_date(F.max("last"))).first()
         around = self._changes.read(day for day in self._changes.days() if first_day <= day <= last_day)

@@ -9,7 +9,8 @@ WITH states AS (
     FROM states
     QUALIFY op <> 'delete' AND status <> 'done' AND due_date IS NOT NULL AND piece_start < piece_end
 ), marked AS (
-    SELECT *, piece_start IS DISTINCT FROM lag(piece_end) OVER (PARTITION BY id ORDER BY piece_start) AS opens FROM pieces
+    SELECT *, piece_start IS DISTINCT FROM lag(piece_end) OVER (PARTITION BY id ORDER BY piece_start) AS opens
+    FROM pieces
 )
 SELECT id, min(piece_start) AS raised_at, nullif(max(piece_end), TIMESTAMP '2026-07-16') AS cleared_at,
     first(due_date ORDER BY piece_start) AS due_date, first(owner_id ORDER BY piece_start) AS owner_id

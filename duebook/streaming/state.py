@@ -10,7 +10,7 @@ from duebook.operators.changes import CHANGE_ORDER, is_delete, winning_changes
 from duebook.operators.documents import owner_columns, project_columns
 from duebook.operators.joins import lookup
 from duebook.storage.incremental import DELETED, UpsertTable
-from duebook.storage.scratch import materialize
+from duebook.storage.scratch import is_local, materialize
 from duebook.streaming.job import StreamJob
 
 # State that grows with the number of tasks belongs on disk rather than in the executors' heap.
@@ -31,7 +31,6 @@ class CurrentState(StreamJob):
 
     input_schema = schemas.TASK_CHANGES
     output_mode = "update"
-    settings = _STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -41,6 +40,12 @@ class CurrentState(StreamJob):
         )
         self._tasks = UpsertTable(spark, f"{root}/tasks", schema, ["id"])
 
+    def state_settings(self) -> dict[str, str]:
+        if not is_local(self.spark):
+            return _STATE_ON_DISK
+        # Stateful shuffles are never coalesced, and each partition opens a store. One machine needs one per core.
+        return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         due_date = read_date("due_date").alias("due_date")
         state = F.struct(

@@ -1,4 +1,7 @@
-"""Small random tables in which edge cases are the rule. Every value, corrupt ones included, is made up for the tests."""
+"""Small random tables in which edge cases are the rule.
+
+Every value, corrupt ones included, is made up for the tests.
+"""
 
 import json
 from datetime import date, timedelta
@@ -8,7 +11,7 @@ from random import Random
 import pyarrow.parquet as pq
 
 from duebook import schemas
-from tests.builders import arrow_table, at, july, response
+from tests.builders import arrow_table, at, change, july, response
 
 SCHEMAS = {
     "api_pages": schemas.API_RESPONSES,
@@ -27,8 +30,10 @@ NAMES = ["Alpha", "alpha", "Alpha ", "(no project)", "__all__", "All projects",
 ODD_TEXTS = ["", "NaN", "null", 'two\nlines, "quoted" \\', "x" * 40_000, "x" * 39_999 + "y", "𝔘nicode "]
 ODD_DATES = ["", "soon", "2026-02-30", "2026-07", " 2026-07-01", "2026-07-01\n", "2026-07-01T00:00:00Z", "0000-01-01"]
 ODD_DATES += ["٢٠٢٦-٠٧-٠١", "0001-01-01", "1582-10-10", "9999-12-31"]
-ODD_TIMES = ["", "unknown", "2026-06-01T10:00:00", "2026-06-01 10:00:00Z", "2026-06-31T10:00:00Z", "2026-06-01T24:00:00Z"]
-ODD_TIMES += ["2026-06-01T10:00:00.1234567Z", "2026-06-01T10:00:00+18:01", "1969-12-31T23:59:59.5Z"]
+ODD_DAYS = [None, date(1900, 1, 1), date.max]
+ODD_TIMES = ["", "unknown", "2026-06-01T10:00:00", "2026-06-01 10:00:00Z", "2026-06-31T10:00:00Z"]
+ODD_TIMES += ["2026-06-01T24:00:00Z", "2026-06-01T10:00:00.1234567Z", "2026-06-01T10:00:00+18:01"]
+ODD_TIMES += ["1969-12-31T23:59:59.5Z"]
 
 BROKEN_BODIES = [None, "", "null", "[]", "<html>", '{"results":[{"id":1}', '{"results":[]} trailing', "{'results':[]}"]
 BROKEN_BODIES += ['{"results":[]}{"results":[]}', '[{"results":[]}]', "{}", '{"results":null}', '{"results":{}}']
@@ -86,13 +91,17 @@ class _Dice(Random):
             "email": self.mostly(self.choice(["a@team.example", "A@team.example"]), [None, ""], dirt),
             "full_name": self.choice(["Ada", "Bo", "", None]),
         }
-        project = {"id": self.mostly(self.key(3), [None, *ODD_IDS], dirt), "name": self.mostly(self.choice(NAMES), [None], dirt)}
+        project = {
+            "id": self.mostly(self.key(3), [None, *ODD_IDS], dirt),
+            "name": self.mostly(self.choice(NAMES), [None], dirt),
+        }
+        due_texts = [str(due), f"{due.year}-{due.month}-{due.day}", None]
         return {
             "id": self.mostly(self.key(30), ODD_IDS, dirt),
             "title": self.mostly(self.choice(["Fix login", "Write notes"]), [None, *ODD_TEXTS], dirt),
             "description": self.mostly("", [None, *ODD_TEXTS], dirt),
             "status": self.mostly(self.choice(STATUSES), [None, None, *ODD_STATUSES], dirt),
-            "due_date": self.mostly(self.choice([str(due), f"{due.year}-{due.month}-{due.day}", None]), ODD_DATES, dirt),
+            "due_date": self.mostly(self.choice(due_texts), ODD_DATES, dirt),
             "owner": owner,
             "project": self.mostly(self.mostly(project, [None], 0.15), [{"id": None, "name": None}], dirt / 2),
             "created_at": time(),
@@ -110,9 +119,10 @@ class _Dice(Random):
 
     def change(self, change_id: int) -> dict:
         changed_at = self.instant()
-        delay = timedelta(hours=self.choice([0, 0, 1, 90, 400, -2]), microseconds=self.choice([0, 1, self.randrange(10**7)]))
+        published_at = changed_at + timedelta(hours=self.choice([0, 0, 1, 90, 400, -2]))
+        published_at += timedelta(microseconds=self.choice([0, 1, self.randrange(10**7)]))
         op = self.choice(["create", "update", "update", "update", "delete", "Delete"])
-        return {"change_id": change_id, "op": op, "changed_at": changed_at, "published_at": changed_at + delay, **self.document()}
+        return change(change_id, op, changed_at, published_at=published_at, **self.document())
 
     def stored_task(self) -> dict:
         owner = self.mostly(self.key(40), ODD_IDS)
@@ -121,7 +131,7 @@ class _Dice(Random):
             "title": self.mostly("Fix login", ODD_TEXTS),
             "description": self.mostly("", ODD_TEXTS),
             "status": self.mostly(self.choice(STATUSES), ODD_STATUSES),
-            "due_date": self.mostly(july(1) + timedelta(days=self.randint(-20, 32)), [None, date(1900, 1, 1), date.max]),
+            "due_date": self.mostly(july(1) + timedelta(days=self.randint(-20, 32)), ODD_DAYS),
             "owner_id": owner,
             "owner_email": self.choice(["a@team.example", "A@team.example ", "～", "😀"]),
             "project_id": self.mostly(owner % 100 // 2 + self.mostly(0, [1]), [None, None, *ODD_IDS]),
@@ -158,7 +168,8 @@ class _Dice(Random):
         project = {"id": self.mostly(self.key(25), [None, *ODD_IDS]), "name": self.choice(NAMES)}
         project |= {"is_active": self.choice([True, False, None]), "owner_id": self.choice([None, 2**53 + 1])}
         record = self.document() if resource == "tasks" else project
-        unknown = {self.choice(["extra", "Status", "a.b", "NAME"]): self.choice([1, 1.5, "x", None, [1], {"a": 1}, True])}
+        any_value = self.choice([1, 1.5, "x", None, [1], {"a": 1}, True])
+        unknown = {self.choice(["extra", "Status", "a.b", "NAME"]): any_value}
         absent = self.mostly(None, list(record), 0.15)
         return {name: value for name, value in (record | self.mostly({}, [unknown], 0.3)).items() if name != absent}
 

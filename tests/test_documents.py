@@ -33,7 +33,8 @@ def test_only_a_wholly_missing_project_gets_the_placeholder(spark):
 
 def test_current_state_rows_are_flat_and_typed_and_keep_a_missing_project_null(spark):
     large = 2**53 + 1
-    filed = task(2, project={"id": large, "name": "Web"}, due_date="2026-07-01", updated_at="2026-06-02T13:00:00.9+03:00")
+    web = {"id": large, "name": "Web"}
+    filed = task(2, project=web, due_date="2026-07-01", updated_at="2026-06-02T13:00:00.9+03:00")
     created = datetime(2026, 6, 1, 10)
     assert tuples(current_state_rows(landings(spark, {DAY: [task(1), filed]}))) == [
         (1, "Task 1", "", "todo", None, *OWNER, None, None, created, created),

@@ -67,7 +67,8 @@ def test_urls_without_a_usable_response_are_reported_and_not_taken_for_empty(spa
 
     assert land_saved(responses, warehouse, DAY) == {"records": 2, UNANSWERED_URLS: 1}
     assert landed_ids(warehouse) == [2, 2]
-    assert tuples(warehouse.quarantined(UNANSWERED_URLS, f"tasks-{DAY}").select("url", "failure")) == [("b", "no_results")]
+    unanswered = warehouse.quarantined(UNANSWERED_URLS, f"tasks-{DAY}")
+    assert tuples(unanswered.select("url", "failure")) == [("b", "no_results")]
 
 
 def test_a_rerun_overwrites_its_own_landing_and_an_empty_one_keeps_the_schema(spark, warehouse):
@@ -81,8 +82,8 @@ def test_a_rerun_overwrites_its_own_landing_and_an_empty_one_keeps_the_schema(sp
 def test_an_inferred_schema_has_every_field_with_its_json_type(spark, warehouse):
     common = [{"id": number, "owner_id": None, "created_at": "2026-06-01T10:00:00Z"} for number in range(2000)]
     rare = {"id": -1, "owner_id": 2**53 + 1, "budget": 1.5, "is_active": True, "ID": "other"}
-    responses = saved(spark, response(1, "a", page(*common), resource=PROJECTS), response(2, "b", page(rare), resource=PROJECTS))
-    land_saved(responses, warehouse, DAY, PROJECTS)
+    responses = [response(1, "a", page(*common), resource=PROJECTS), response(2, "b", page(rare), resource=PROJECTS)]
+    land_saved(saved(spark, *responses), warehouse, DAY, PROJECTS)
     landed = warehouse.landing.read(PROJECTS, DAY)
     numbers = {"id": "bigint", "owner_id": "bigint", "budget": "double"}
     assert dict(landed.dtypes) == {**numbers, "is_active": "boolean", "created_at": "string", "ID_": "string"}
@@ -91,7 +92,8 @@ def test_an_inferred_schema_has_every_field_with_its_json_type(spark, warehouse)
 
 def test_a_scan_lands_every_record_in_order_across_waves(warehouse, tmp_path):
     tasks = [task(number) for number in range(23, 0, -1)]
-    assert land_scanned(service(tmp_path / "visits", lambda *_: tasks, pages_in_a_row=3), warehouse, DAY) == {"records": 23}
+    api = service(tmp_path / "visits", lambda *_: tasks, pages_in_a_row=3)
+    assert land_scanned(api, warehouse, DAY) == {"records": 23}
     assert landed_ids(warehouse) == list(range(23, 0, -1))
     assert {tally.read_text() for tally in (tmp_path / "visits").iterdir()} == {"|"}
 

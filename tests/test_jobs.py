@@ -25,7 +25,8 @@ from tests.comparison import assert_same_table, run_sql, tuples
 def loaded(spark, warehouse):
     """A warehouse with task 9, which was counted under owner 9 on two days."""
     warehouse.current_state.replace(frame(spark, [stored_task(9)], schemas.CURRENT_STATE))
-    warehouse.history.replace_days(frame(spark, [group(july(14), owner_id=9), group(DAY, owner_id=9)], schemas.SNAPSHOT))
+    groups = [group(july(14), owner_id=9), group(DAY, owner_id=9)]
+    warehouse.history.replace_days(frame(spark, groups, schemas.SNAPSHOT))
     return warehouse
 
 
@@ -96,16 +97,17 @@ def test_staged_project_ids_are_never_altered_to_fit(spark, loaded):
 
 def test_the_strict_gate_decides_per_table_and_reports_violations(spark, loaded):
     verdicts = load_strictly(loaded, landings(spark, {DAY: [task(1), task(2, title=None)]}))
-    assert [verdict[1:] for verdict in verdicts] == [(HISTORY.name, 2, 0, True, 2), (CURRENT_STATE.name, 2, 1, False, 1)]
+    assert verdicts == [(DAY, HISTORY.name, 2, 0, True, 2), (DAY, CURRENT_STATE.name, 2, 1, False, 1)]
     assert task_ids(loaded) == [9]
-    assert loaded.quarantined(REJECTED_DOCUMENTS, "strict").first().current_state_violations == "missing_title"
+    [rejected] = loaded.quarantined(REJECTED_DOCUMENTS, "strict").collect()
+    assert rejected.violations.asDict() == {HISTORY.name: "", CURRENT_STATE.name: "missing_title"}
 
 
 def test_a_resumed_backfill_does_not_redo_finished_days(spark, warehouse):
     landed = landings(spark, {july(day): [task(1)] for day in (1, 2, 4, 5)})
-    assert backfill.backfill(warehouse, landed, last=july(4), stop_after=2) == [july(1), july(2)]
+    assert backfill.backfill(warehouse, landed, last=july(4), stop_after=2) == ([july(1), july(2)], [july(4)])
     written = history_files(warehouse)
-    assert backfill.backfill(warehouse, landed, last=july(4)) == [july(4)]
+    assert backfill.backfill(warehouse, landed, last=july(4)) == ([july(4)], [])
     assert written < history_files(warehouse)
     assert counted(warehouse) == [(july(day), 1, 1) for day in (1, 2, 4)]
 
@@ -125,7 +127,8 @@ def test_upserting_in_parts_and_again_equals_upserting_once(spark, odd_folder):
     warehouse, landed = scratch_warehouse(spark, odd_folder, CURRENT_STATE), folder.landings(spark, odd_folder)
     for part in ("run_date < '2026-07-08'", "run_date >= '2026-07-08'", "true"):
         merge.upsert_landings(warehouse, landed.where(part))
-    assert_same_table(warehouse.current_state.read(), run_sql(odd_folder, statement("duebook.plans", "incremental_upsert")))
+    at_once = run_sql(odd_folder, statement("duebook.plans", "incremental_upsert"))
+    assert_same_table(warehouse.current_state.read(), at_once)
 
 
 def test_a_late_edit_in_a_later_merge_does_not_revive_a_deleted_task(spark, loaded):
@@ -133,7 +136,8 @@ def test_a_late_edit_in_a_later_merge_does_not_revive_a_deleted_task(spark, load
         counts = merge.merge_changes(loaded, frame(spark, list(changes), schemas.TASK_CHANGES))
         return {effect: count for effect, count in counts.items() if count}, task_ids(loaded)
 
-    first = [change(1, "delete", at(hours=2), 9, title=None), change(2, "create", at(), 1), change(3, "create", at(), -1)]
+    invalid_delete = change(1, "delete", at(hours=2), 9, title=None)
+    first = [invalid_delete, change(2, "create", at(), 1), change(3, "create", at(), -1)]
     assert merged(*first) == ({"deleted": 1, "inserted": 1, "quarantined": 1}, [1])
     assert merged(change(4, "update", at(hours=1), 9)) == ({"ignored": 1}, [1])
     assert merged(change(5, "update", at(hours=1), 1)) == ({"updated": 1}, [1])

@@ -42,7 +42,8 @@ def test_risk_ranks_the_tasks_that_end_up_overdue_higher_without_seeing_later_la
     assert_same_table(score_overdue_risk(known, defaults.RISK_SCORING_DAY), scores)
 
     scores = table(scores)
-    due = "SELECT id FROM sighted WHERE run_date = '2026-07-08' AND status <> 'done' AND due_date - run_date BETWEEN 0 AND 6"
+    due = """SELECT id FROM sighted
+        WHERE run_date = '2026-07-08' AND status <> 'done' AND due_date - run_date BETWEEN 0 AND 6"""
     assert sorted(scores.id) == sorted(facts(data, due).id)
     overdue = scores.id.isin(facts(data, "SELECT id FROM sighted WHERE run_date = '2026-07-15' AND overdue").id)
     area_under_curve = (scores.risk.rank()[overdue].mean() - (overdue.sum() + 1) / 2) / (~overdue).sum()
@@ -52,8 +53,8 @@ def test_risk_ranks_the_tasks_that_end_up_overdue_higher_without_seeing_later_la
 
 def test_lead_times_beat_the_median_without_seeing_the_outcome(spark, data):
     predicted = queries.lead_time_model(spark, data)
-    is_held_out = F.col("updated_at") >= at(days=-15)
-    blinded = folder.current_state(spark, data).withColumn("status", F.when(is_held_out, "todo").otherwise(F.col("status")))
+    known_status = F.when(F.col("updated_at") < at(days=-15), F.col("status")).otherwise("todo")
+    blinded = folder.current_state(spark, data).withColumn("status", known_status)
     assert_same_table(predict_lead_times(blinded, defaults.TRAINING_CUTOFF), predicted)
 
     done = facts(
@@ -88,10 +89,12 @@ def test_segments_are_compact_and_each_owner_is_in_the_nearest(spark, data):
     assert ((points - centres[owners.segment]) ** 2).sum() <= 0.45 * (points**2).sum()
 
 
-def test_fewer_kinds_of_owner_than_segments(spark):
-    rows = [stored_task(owner_id=owner) for owner in (1, 2, 3, 3)]
+@pytest.mark.parametrize("light_owners", [[1], [1, 2]])
+def test_fewer_kinds_of_owner_than_segments(spark, light_owners):
+    rows = [stored_task(owner_id=owner, due_date=date(2026, 1, 1)) for owner in light_owners]
+    rows += [stored_task(owner_id=3, status="done")] * 2
     segments = segment_owners(frame(spark, rows, schemas.CURRENT_STATE), defaults.AS_OF)
-    assert dict(segments.select("owner_id", "segment").collect()) == {1: 0, 2: 0, 3: 1}
+    assert dict(segments.select("owner_id", "segment").collect()) == {**dict.fromkeys(light_owners, 0), 3: 1}
 
 
 def test_overdue_ranges_hold_the_later_totals_without_seeing_them(spark, data):
@@ -133,7 +136,8 @@ def test_forecast_completion_rates_match_the_following_week(spark, data):
         WHERE a.run_date = '{as_of + timedelta(days=7)}' AND a.status = 'done' AND b.status IS DISTINCT FROM 'done'
         GROUP BY 1""",
     )
-    projects = table(queries.project_finish_forecast(spark, data, as_of)).merge(later, how="left").fillna({"completed": 0})
+    forecast = table(queries.project_finish_forecast(spark, data, as_of))
+    projects = forecast.merge(later, how="left").fillna({"completed": 0})
     expected = 7 * projects.completions_per_day
     assert expected.sum() == pytest.approx(projects.completed.sum(), rel=0.2)
     assert expected.corr(projects.completed) > 0.8
@@ -147,10 +151,11 @@ def test_forecast_completion_rates_match_the_following_week(spark, data):
         (queries.project_suggestion, "suggested_project_id IS NOT NULL AND confidence BETWEEN 0 AND 1"),
         (queries.owner_segments, "segment BETWEEN 0 AND 3"),
         (queries.overdue_forecast, "range_low >= 0 AND forecast_overdue BETWEEN range_low AND range_high"),
-        (queries.project_finish_forecast, "coalesce(as_of < finish_earliest AND finish_earliest <= finish_latest, true)"),
+        (queries.project_finish_forecast, "coalesce(finish_earliest BETWEEN as_of + 1 AND finish_latest, true)"),
     ],
 )
-def test_models_stay_sound_on_odd_and_empty_tables(spark, odd_folder, empty_folder, query, is_sound):
+def test_models_stay_sound_on_odd_tiny_and_empty_tables(spark, sample_data, odd_folder, empty_folder, query, is_sound):
+    assert all(sound for (sound,) in query(spark, str(sample_data / "sf0.001")).selectExpr(is_sound).collect())
     assert {sound for (sound,) in query(spark, odd_folder).selectExpr(is_sound).collect()} == {True}
     assert query(spark, empty_folder).isEmpty()
 

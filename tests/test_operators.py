@@ -51,19 +51,19 @@ def test_a_timeline_splits_a_hot_key_and_still_sees_across_its_slices(spark, man
     assert max(size for *_, size in timeline.rows.groupBy("key", "_slice").count().collect()) < len(rows) / 4
 
 
-@pytest.mark.parametrize("value_bits", [20, 64])
-def test_percentiles_are_exact(spark, value_bits):
+@pytest.mark.parametrize("bits", [8, 41, 63])
+def test_percentiles_are_exact(spark, bits):
     dice = Random(2)
     groups = {
-        "wide": [dice.randrange(-(2**63), 2**63) for _ in range(300)],
-        "dense": [2**41 + dice.randrange(50) for _ in range(300)],
+        "wide": [dice.randrange(-(2**bits), 2**bits) for _ in range(300)],
+        "dense": [2 ** (bits - 1) + dice.randrange(-25, 25) for _ in range(300)],
         "equal": [-7] * 40,
         "single": [3],
         None: [1, 2],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("no values", None)]
     percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
-    result = exact_percentiles(from_tuples(spark, rows, "name string, x bigint"), ["name"], "x", percents, value_bits)
+    result = exact_percentiles(from_tuples(spark, rows, "name string, x bigint"), ["name"], "x", percents)
     assert {name: found for name, *found in result.collect()} == {
         name: [sorted(values)[math.ceil(len(values) * percent / 100) - 1] for percent in percents.values()]
         for name, values in groups.items()
@@ -72,7 +72,8 @@ def test_percentiles_are_exact(spark, value_bits):
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = Random(3).sample(range(1000), 150)
-    edges = [*pairwise(chain), *[(-1, -n) for n in range(2, 100)], (2000, 2001), (2001, 2002), (2002, 2000), (3000, 3000)]
+    hub = [(-1, -spoke) for spoke in range(2, 100)]
+    edges = [*pairwise(chain), *hub, *pairwise([2000, 2001, 2002, 2000]), (3000, 3000)]
     members = defaultdict(set)
     for node, component in connected_components(from_tuples(spark, edges * 2, "a bigint, b bigint")).collect():
         members[component].add(node)
@@ -117,7 +118,8 @@ def test_large_markov_chains_get_the_same_chances_by_joins(spark):
 def test_loaded_days_step_over_gaps(spark):
     loaded = LoadedDays([july(8), july(10), july(7)])
     probes = from_tuples(spark, [(None,), *[(july(day),) for day in (1, 7, 8, 9, 10, 20)]], "day date")
-    lookups = [loaded.count_through("day"), loaded.before("day"), loaded.after("day"), loaded.between("day", F.lit(july(9)))]
+    through_the_ninth = loaded.between("day", F.lit(july(9)))
+    lookups = [loaded.count_through("day"), loaded.before("day"), loaded.after("day"), through_the_ninth]
     assert [tuple(row) for row in probes.select(*lookups).collect()] == [
         (None, None, None, None),
         (0, None, july(7), [july(7), july(8)]),

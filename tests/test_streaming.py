@@ -126,7 +126,8 @@ def test_an_empty_page_replaces_a_full_one_and_failures_are_quarantined(spark, t
     deliver(job, response(2, "a", page()), response(3, "a", "cut off"), response(4, "b", page(task(4))))
     deliver(job, response(1, "a", page(task(1))))
     assert tuples(job.read().select("url", "id")) == [("b", 4)]
-    assert tuples(job.warehouse.quarantined(UNUSABLE_RESPONSES, "batch=0").select("body", "failure")) == [("cut off", "bad_json")]
+    unusable = job.warehouse.quarantined(UNUSABLE_RESPONSES, "batch=0")
+    assert tuples(unusable.select("body", "failure")) == [("cut off", "bad_json")]
 
 
 def test_a_piece_of_a_landing_rewrites_only_its_own_day(spark, tmp_path):
