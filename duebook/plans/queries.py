@@ -220,7 +220,7 @@ def warehouse_export(spark: SparkSession, data_dir: str, database: Database | No
     The target is `database`, else the one named in the environment, else one inside this process.
     """
     if database is None:
-        database = Database.from_environment(spark) if URL_VARIABLE in os.environ else export.embedded_database(spark)
+        database = Database.from_environment(spark) if URL_VARIABLE in os.environ else Database.embedded(spark)
     tasks, history = folder.current_state(spark, data_dir), folder.history(spark, data_dir)
     for days in (None, distinct_days(history, "snapshot_date")[-1:]):
         export.export_tables(database, tasks, history, days)

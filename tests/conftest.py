@@ -18,6 +18,11 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with a half-hour offset and daylight saving exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # The tests run thousands of tiny jobs, on which compiling costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("local[*]", settings)
