@@ -5,7 +5,7 @@ there are, and tasks fetch them by number in parallel ranges. Edits during the r
 pages, with three effects:
 
 - A task is read twice. Only its newest state is landed.
-- The listing grows beyond the planned pages. `next` is followed from there to the end.
+- The listing grows beyond the planned pages. The last of them links onward, and the read goes on from there.
 - A task slides onto a page that was already read. The listing then ends up short of its declared
   count, or that count moves between pages, and it is swept again.
 """
@@ -22,7 +22,7 @@ from duebook import schemas
 from duebook.functions.dates import read_instant
 from duebook.operators.ranking import latest_per_key
 from duebook.plans.extract import UNANSWERED_URLS, extract_name, report_gaps
-from duebook.sources.rest import Api, first_requests, onward_requests
+from duebook.sources.rest import Api, first_requests, linked_requests
 from duebook.sources.transports import PAGE_KEY
 from duebook.storage.journal import Details, Journal
 from duebook.storage.landing import TASKS
@@ -33,9 +33,13 @@ log = logging.getLogger(__name__)
 
 INCOMPLETE_LISTINGS = "incomplete_listings"
 
-_SECOND_PAGE = r"\A(.*[?&]page=)2(&.*|)\z"
+_NUMBERED_URL = r"\A(.*[?&]page=)(\d{1,12})(&.*|)\z"
 _PAGES_PER_RANGE = 1000
 
+# A wave reaches at most this many times as far as pages are known to exist, in case a declared count is wrong.
+# The next wave goes on from there.
+_MOST_GROWTH = 1000
+
 
 def land_live(
     api: Api, starts: DataFrame, warehouse: Warehouse, run_date: date, sweeps: int = 2, require_complete: bool = False
@@ -53,7 +57,8 @@ def land_live(
 
     pending, swept = starts, []
     for sweep_no in range(1, sweeps + 1):
-        swept.append(_sweep(api, pending).withColumn("sweep", F.lit(sweep_no)))
+        sweep = api.crawl(first_requests(pending, follow=False), schemas.TASK_DOCUMENT, _next_requests)
+        swept.append(sweep.withColumn("sweep", F.lit(sweep_no)))
         fetched = reduce(DataFrame.unionByName, swept)
         pending, pending_count = materialize_counting(_doubtful_listings(fetched, pending, sweep_no))
         if pending_count == 0:
@@ -72,26 +77,29 @@ def land_live(
     return details
 
 
-def _sweep(api: Api, starts: DataFrame) -> DataFrame:
-    first = api.fetch(first_requests(starts), schemas.TASK_DOCUMENT)
-    numbered = api.fetch(_numbered_requests(first), schemas.TASK_DOCUMENT)
-    return api.follow(onward_requests(first.unionByName(numbered)), schemas.TASK_DOCUMENT, (first, numbered))
+def _next_requests(wave: DataFrame) -> DataFrame:
+    """Pages by number where the listing allows it, and by link for whatever those do not cover."""
+    wanted = _numbered_requests(wave).unionByName(linked_requests(wave)).groupBy(*PAGE_KEY)
+    return wanted.agg(F.min("sequence").alias("sequence"), F.bool_and("follow").alias("follow"))
 
 
-def _numbered_requests(first_pages: DataFrame) -> DataFrame:
-    """Requests for pages 2 to the last. Ranges are dealt out before they are expanded, so a huge listing is shared."""
-    plans = first_pages.where(F.col("next").rlike(_SECOND_PAGE)).select(
-        "listing_id",
-        F.regexp_extract("next", _SECOND_PAGE, 1).alias("prefix"),
-        F.regexp_extract("next", _SECOND_PAGE, 2).alias("suffix"),
-        F.ceil(F.try_divide("page.count", "size")).alias("last_page"),
+def _numbered_requests(wave: DataFrame) -> DataFrame:
+    """Requests for the pages from the furthest link to the declared end of each listing."""
+    prefix, number, suffix = (F.regexp_extract("next", _NUMBERED_URL, group) for group in (1, 2, 3))
+    link = F.struct(number.cast("long").alias("next_page"), prefix.alias("prefix"), suffix.alias("suffix"))
+    listings = wave.where(F.col("next").rlike(_NUMBERED_URL)).groupBy("listing_id")
+    listings = listings.agg(
+        F.max(link).alias("link"), F.ceil(F.try_divide(F.max("page.count"), F.max("size"))).alias("declared_pages")
     )
-    range_starts = F.sequence(F.lit(2).cast("long"), F.col("last_page"), F.lit(_PAGES_PER_RANGE).cast("long"))
-    ranges = plans.where(F.col("last_page") >= 2).withColumn("first_page", F.explode(range_starts))
+    last_page = F.least("declared_pages", F.col("link.next_page") * _MOST_GROWTH).alias("last_page")
+    plans = listings.where(F.col("declared_pages") >= F.col("link.next_page")).select("listing_id", "link.*", last_page)
+
+    # Ranges are dealt out before they are expanded, so that a huge listing is shared between tasks.
+    ranges = plans.withColumn("first_page", F.explode(F.sequence("next_page", "last_page", F.lit(_PAGES_PER_RANGE))))
     numbers = F.sequence("first_page", F.least(F.col("first_page") + (_PAGES_PER_RANGE - 1), "last_page"))
     numbered = ranges.repartition("listing_id", "first_page").withColumn("sequence", F.explode(numbers))
     url = F.concat("prefix", F.col("sequence").cast("string"), "suffix")
-    return numbered.select("listing_id", url.alias("url"), "sequence")
+    return numbered.select("listing_id", url.alias("url"), "sequence", F.lit(False).alias("follow"))
 
 
 def _has_failed() -> Column:

@@ -128,12 +128,12 @@ class Client:
 
     def _follow(self, listing_id: int, url: str, sequence: int, pages: int, saved=None) -> Iterator[dict]:
         visited = set()
-        while url and isinstance(url, str) and url not in visited and len(visited) < pages:
+        while isinstance(url, str) and url not in visited and len(visited) < pages:
             response, page, attempts = self._get(url, saved or ())
             place = {"listing_id": listing_id, "url": url, "sequence": sequence + len(visited)}
             yield {**place, "attempts": attempts, **response._asdict()}
             visited.add(url)
-            url = page.get("next")
+            url = page.get("next") or None
 
     def _get(self, url: str, saved: Sequence[Mapping]) -> tuple[Response, dict, int]:
         for attempt in self._tries():

@@ -4,8 +4,9 @@ Requests are rows of a DataFrame. Tasks fetch them, Spark parses the bodies, and
 is stored before anything reads it, so that a lost executor repeats only its own unfinished requests.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,33 +48,20 @@ class Api:
         """The start of the one listing that holds all of a resource."""
         return from_tuples(spark, [(1, f"{self.transport.base_url}/api/{resource}/")], "listing_id bigint, url string")
 
-    def fetch(self, requests: DataFrame, record: DataType, follow: bool = False) -> DataFrame:
-        """Fetch and store one wave. Each row has its parsed `page`, or else the reason as `failure`."""
-        transport = self.transport
-        client = Client(transport.send, transport.base_url, self.credentials, self.attempts, transport.backoff_seconds)
-        page_limit = F.lit(transport.pages_in_a_row if follow else 1).alias("pages")
-        dispatched = transport.dispatch(requests.select(*PAGE_KEY, "sequence", page_limit))
-        parsed = pages.with_page(dispatched.mapInArrow(client.fetch_batches, from_arrow_schema(FETCHED)), record)
-        described = {
-            "fetch_no": F.monotonically_increasing_id(),
-            "next": pages.next_url(),
-            "size": F.array_size("page.results"),
-            "failure": F.when(F.isnull("page"), pages.failure_reason()),
-        }
-        return materialize(parsed.withColumns(described).drop("body"))
+    def crawl(self, requests: DataFrame, record: DataType, plan: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Fetch the requests, then those that `plan` makes of the fetched wave, until it names no new page.
 
-    def follow(self, requests: DataFrame, record: DataType, fetched: tuple[DataFrame, ...] = ()) -> DataFrame:
-        """Fetch the requests and everything their `next` links lead to, except pages already `fetched`.
-
-        Returns those earlier waves and the new ones together, numbered in `wave`.
+        Each row has its `wave`, and its parsed `page` or else the reason as `failure`.
         """
-        waves = list(fetched)
-        while True:
-            requests, request_count = materialize_counting(_unfetched(requests, waves))
-            if waves and request_count == 0:
-                return _together(waves)
-            waves.append(self.fetch(_unfetched(self.transport.look_ahead(requests), waves), record, follow=True))
-            requests = onward_requests(waves[-1])
+        fetched = wave = self._fetch(self.transport.look_ahead(requests), record, 0)
+        for wave_no in count(1):
+            requests, request_count = materialize_counting(plan(wave).join(fetched, PAGE_KEY, "left_anti"))
+            if request_count == 0:
+                break
+            requests = self.transport.look_ahead(requests).join(fetched, PAGE_KEY, "left_anti")
+            wave = self._fetch(requests, record, wave_no)
+            fetched = fetched.unionByName(wave)
+        return fetched
 
     def scan(self, starts: DataFrame, record: DataType = schemas.TASK_DOCUMENT) -> Scan:
         """Read each listing from its `url` to the end, giving every `record` with its `page_no` and `record_no`.
@@ -81,7 +69,7 @@ class Api:
         A listing that breaks or loops gives no records at all: a part of it would pass for the whole.
         """
         starts = materialize(starts.select(*PAGE_KEY))
-        fetched = self.follow(first_requests(starts), record)
+        fetched = self.crawl(first_requests(starts, follow=True), record, linked_requests)
         answered = fetched.where(F.isnull("failure")).select(*PAGE_KEY, "next", "size", "sequence", "wave", "fetch_no")
         links = latest_per_key(answered, PAGE_KEY, ["wave", "fetch_no"])
         reached = materialize(walk_chains(links, starts, ["listing_id"]))
@@ -95,21 +83,28 @@ class Api:
         listings = chain_outcomes(reached, links, starts, ["listing_id"])
         return Scan(records.select("listing_id", record_no, "page_no", "record"), listings)
 
+    def _fetch(self, requests: DataFrame, record: DataType, wave_no: int) -> DataFrame:
+        transport = self.transport
+        client = Client(transport.send, transport.base_url, self.credentials, self.attempts, transport.backoff_seconds)
+        page_limit = F.when(F.col("follow"), transport.pages_in_a_row).otherwise(1).alias("pages")
+        dispatched = transport.dispatch(requests.select(*PAGE_KEY, "sequence", page_limit))
+        parsed = pages.with_page(dispatched.mapInArrow(client.fetch_batches, from_arrow_schema(FETCHED)), record)
+        described = {
+            "wave": F.lit(wave_no),
+            "fetch_no": F.monotonically_increasing_id(),
+            "next": pages.next_url(),
+            "size": F.array_size("page.results"),
+            "failure": F.when(F.isnull("page"), pages.failure_reason()),
+        }
+        return materialize(parsed.withColumns(described).drop("body"))
+
 
-def first_requests(starts: DataFrame) -> DataFrame:
+def first_requests(starts: DataFrame, follow: bool) -> DataFrame:
     """The request for the first page of each listing."""
-    return starts.select(*PAGE_KEY, F.lit(1).cast("long").alias("sequence"))
+    return starts.select(*PAGE_KEY, F.lit(1).cast("long").alias("sequence"), F.lit(follow).alias("follow"))
 
 
-def onward_requests(fetched: DataFrame) -> DataFrame:
-    """The requests for the pages that fetched pages link to."""
+def linked_requests(fetched: DataFrame) -> DataFrame:
+    """The requests that follow the `next` links of fetched pages."""
     linked = fetched.where(F.isnotnull("next")).groupBy("listing_id", F.col("next").alias("url"))
-    return linked.agg((F.min("sequence") + 1).alias("sequence"))
-
-
-def _together(waves: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, [wave.withColumn("wave", F.lit(no)) for no, wave in enumerate(waves)])
-
-
-def _unfetched(requests: DataFrame, waves: list[DataFrame]) -> DataFrame:
-    return requests.join(_together(waves), PAGE_KEY, "left_anti") if waves else requests
+    return linked.agg((F.min("sequence") + 1).alias("sequence"), F.lit(True).alias("follow"))

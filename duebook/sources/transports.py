@@ -16,7 +16,11 @@ PAGE_KEY = ["listing_id", "url"]
 
 
 class Transport(ABC):
-    """Carries requests, which are rows of `listing_id`, `url` and `sequence`, to a service."""
+    """Carries requests to a service.
+
+    A request is a row of `listing_id`, `url`, a `sequence` number that rises along the listing,
+    and whether to `follow` the page's links.
+    """
 
     base_url: str
     send: Send
@@ -30,7 +34,7 @@ class Transport(ABC):
         """Spread requests over tasks, together with whatever `send` needs for them."""
 
     def look_ahead(self, requests: DataFrame) -> DataFrame:
-        """The requests plus any pages known to lie further on in their listings, to be fetched in parallel."""
+        """The requests plus any pages that following them is known to lead to, so as to fetch those in parallel."""
         return requests
 
 
@@ -79,5 +83,7 @@ class ReplayTransport(Transport):
         return requests.join(self._saved.drop("sequence").hint("merge"), PAGE_KEY, "left")
 
     def look_ahead(self, requests: DataFrame) -> DataFrame:
-        known = lookup(self._saved.drop("saved"), requests.select("listing_id"), ["listing_id"], "left_semi")
-        return known.unionByName(requests).groupBy(*PAGE_KEY).agg(F.max("sequence").alias("sequence"))
+        followed = requests.where(F.col("follow")).select("listing_id")
+        known = lookup(self._saved.drop("saved"), followed, ["listing_id"], "left_semi")
+        wanted = known.unionByName(requests.drop("follow")).groupBy(*PAGE_KEY)
+        return wanted.agg(F.max("sequence").alias("sequence"), F.lit(False).alias("follow"))

@@ -10,14 +10,16 @@ from duebook import schemas
 from duebook.plans.extract import ABORTED_LISTINGS, UNANSWERED_URLS, IncompleteExtract, land_saved, land_scanned
 from duebook.plans.live_extract import INCOMPLETE_LISTINGS, land_live
 from duebook.plans.queries import extract_tasks, live_parallel_extract
+from duebook.sources import pages
 from duebook.sources.client import Credentials, Response
 from duebook.sources.rest import Api
-from duebook.sources.transports import HttpTransport
+from duebook.sources.transports import HttpTransport, ReplayTransport
 from duebook.storage.landing import PROJECTS, TASKS
 from tests.builders import DAY, frame, july, page, response, task
 from tests.comparison import tuples
 
 LISTING = "https://tasks.example/api/tasks/"
+LOGIN = Credentials("ada@team.example", "made-up-password")
 PAGE_SIZE = 5
 
 
@@ -45,7 +47,7 @@ def service(visits: Path, tasks_for, pages_in_a_row: int = 1000) -> Api:
 
     transport = HttpTransport("https://tasks.example", connections=3, backoff_seconds=0, pages_in_a_row=pages_in_a_row)
     transport.send = send
-    return Api(transport, Credentials("ada@team.example", "made-up-password"))
+    return Api(transport, LOGIN)
 
 
 def landed_ids(warehouse, day=DAY) -> list[int]:
@@ -133,6 +135,19 @@ def test_a_parallel_extract_follows_a_listing_that_grew_and_reports_a_dead_page(
     assert sorted(landed_ids(warehouse)) == [*range(5), *range(10, 28)]
 
 
+def test_a_parallel_extract_copes_with_a_wrong_count_and_with_unnumbered_links(spark, warehouse):
+    responses = saved(
+        spark,
+        response(1, "a", page(task(1), next_url="a?page=2", count=2**62)),
+        response(2, "a?page=2", page(task(2), task(None), task(None))),
+        response(3, "b", page(task(3), next_url="b?cursor=x", count=2), listing_id=2),
+        response(4, "b?cursor=x", page(task(4)), listing_id=2),
+    )
+    api = Api(ReplayTransport(responses), LOGIN)
+    report = land_live(api, pages.first_urls(responses, ["listing_id"]), warehouse, DAY, sweeps=1)
+    assert report == {"sweeps": 1, UNANSWERED_URLS: 0, INCOMPLETE_LISTINGS: 1, "records": 6}
+
+
 def test_the_parallel_replay_lands_each_saved_task_once(spark, sample_data):
     data = str(sample_data / "sf0.01")
     landed, everything = tuples(live_parallel_extract(spark, data)), tuples(extract_tasks(spark, data))
