@@ -13,7 +13,9 @@ from duebook.operators.joins import lookup
 from duebook.operators.ranking import latest_per_key
 from duebook.storage.scratch import materialize
 
-_NUMBERS = ("planned_days", "has_plan")
+# All that the model is told about a task.
+INPUTS = ("title", "owner_id", "created_at", "due_date")
+
 _WORD_BUCKETS = 512
 
 # A word or an owner gets half of its observed effect once it has this many examples.
@@ -21,45 +23,49 @@ _PRIOR_EXAMPLES = 20.0
 
 
 def predict_lead_times(tasks: DataFrame, cutoff: date) -> DataFrame:
-    """The `predicted_days` of every task that was not done before `cutoff`, learned from those that were.
+    """The `predicted_days` of every task that was not done before `cutoff`, learned from those that were."""
+    is_known = is_done() & (F.col("updated_at") < utc_midnight(F.lit(cutoff)))
+    finished = tasks.where(is_known)
+    candidates = latest_per_key(tasks.where(~is_known).select("id", *INPUTS), ["id"], INPUTS)
+    unknown = candidates.join(finished.select("id").distinct(), "id", "left_anti")
+    return LeadTimeModel(finished).predict(unknown).select("id", "predicted_days")
+
+
+class LeadTimeModel:
+    """Learns from finished tasks, each of which took from `created_at` to `updated_at`.
 
     A ridge regression on the log lead time turns the title's words and the planned duration into factors.
     Each owner's pace is then read from what that leaves unexplained, which works for any number of
     owners. Lead times have a long tail, so the prediction aims at the median and not the mean.
     """
-    planned = F.datediff("due_date", utc_date("created_at"))
-    inputs = [
-        "id",
-        "owner_id",
-        tokens("title"),
-        log_days(planned).alias("planned_days"),
-        planned.isNotNull().cast("double").alias("has_plan"),
-    ]
-    is_known = is_done() & (F.col("updated_at") < utc_midnight(F.lit(cutoff)))
-    lead_days = (F.unix_micros("updated_at") - F.unix_micros("created_at")) / DAY_US
-    label = F.log1p(F.greatest(lead_days, F.lit(0))).alias("label")
-    examples = materialize(tasks.where(is_known).select(*inputs, label))
 
-    candidates = latest_per_key(tasks.where(~is_known).select(*inputs), ["id"], ["owner_id", *_NUMBERS, "tokens"])
-    unknown = candidates.join(examples.select("id").distinct(), "id", "left_anti")
-    return _predicted(examples, unknown).select("id", F.expm1("prediction").alias("predicted_days"))
+    def __init__(self, finished: DataFrame):
+        lead_days = (F.unix_micros("updated_at") - F.unix_micros("created_at")) / DAY_US
+        label = F.log1p(F.greatest(lead_days, F.lit(0))).alias("label")
+        examples = materialize(_with_features(finished.where(lead_days.isNotNull()).select(*INPUTS, label)))
+        count, self._lowest, self._highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
 
+        self._regression = None
+        if self._lowest != self._highest:
+            ridge = LinearRegression(regParam=_PRIOR_EXAMPLES / count, standardization=False, solver="normal")
+            self._regression = ridge.fit(examples)
+            fitted, residual = self._regression.transform(examples), F.col("label") - F.col("prediction")
+            self._to_median = fitted.agg(F.percentile_approx(residual, 0.5)).first()[0]
+            pace = F.sum(residual) / (F.count("*") + _PRIOR_EXAMPLES)
+            self._paces = materialize(fitted.groupBy("owner_id").agg(pace.alias("pace")))
 
-def _predicted(examples: DataFrame, unknown: DataFrame) -> DataFrame:
-    count, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return unknown.withColumn("prediction", F.lit(lowest or 0.0))
+    def predict(self, tasks: DataFrame) -> DataFrame:
+        """Add `predicted_days`, which stays within the lead times that were seen."""
+        if self._regression is None:
+            return tasks.withColumn("predicted_days", F.expm1(F.lit(self._lowest or 0.0)))
+        scored = self._regression.transform(_with_features(tasks)).select(*tasks.columns, "prediction")
+        prediction = F.col("prediction") + F.coalesce("pace", F.lit(0.0)) + self._to_median
+        days = F.expm1(F.least(F.greatest(prediction, F.lit(self._lowest)), F.lit(self._highest)))
+        return lookup(scored, self._paces, ["owner_id"], "left").select(*tasks.columns, days.alias("predicted_days"))
 
-    features = vectorizer(_NUMBERS, _WORD_BUCKETS)
-    regression = LinearRegression(regParam=_PRIOR_EXAMPLES / count, standardization=False, solver="normal")
-    model = regression.fit(features.transform(examples))
 
-    residual = (F.col("label") - F.col("prediction")).alias("residual")
-    residuals = materialize(model.transform(features.transform(examples)).select("owner_id", residual))
-    to_median = residuals.agg(F.percentile_approx("residual", 0.5)).first()[0]
-    paces = residuals.groupBy("owner_id").agg((F.sum("residual") / (F.count("*") + _PRIOR_EXAMPLES)).alias("pace"))
-
-    scored = model.transform(features.transform(unknown)).select("id", "owner_id", "prediction")
-    prediction = F.col("prediction") + F.coalesce("pace", F.lit(0.0)) + to_median
-    within_seen = F.least(F.greatest(prediction, F.lit(lowest)), F.lit(highest))
-    return lookup(scored, paces, ["owner_id"], "left").withColumn("prediction", within_seen)
+def _with_features(tasks: DataFrame) -> DataFrame:
+    planned = F.datediff("due_date", utc_date("created_at"))
+    numbers = {"planned_days": log_days(planned), "has_plan": planned.isNotNull().cast("double")}
+    described = tasks.withColumns({"tokens": tokens("title"), **numbers})
+    return vectorizer(list(numbers), _WORD_BUCKETS).transform(described).select(*tasks.columns, "features")

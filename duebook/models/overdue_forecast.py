@@ -2,58 +2,85 @@
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.days import LoadedDays
+from duebook.reports.trends import daily_project_totals
 from duebook.storage.scratch import materialize
 
+# When rates are fitted, no move counts for more than this many units, so that a bad load cannot bend them.
+_LARGEST_FITTED_MOVE = 3.0
+
 
 def forecast_overdue(
     history: DataFrame, origin: date, days: int = 7, coverage: float = 0.8, lookback_days: int = 56
 ) -> DataFrame:
     """The forecast and range for the `days` after `origin`, for each project with rows on that day.
 
-    One project's series is short, jumps at deadlines and holds bad loads, so no trend is fitted to it.
-    Instead the moves that all projects made over the same number of days are pooled, in units of
-    the square root of their level as befits counts. Their median is the forecast move and their
-    quantiles bound the range.
+    Over any span, a share of a project's other open tasks becomes overdue and a share of its overdue
+    ones is cleared. One project's series is too short to tell those two rates, so they are fitted to all
+    projects together, with moves measured in the square root of the level as befits counts. The
+    quantiles of what they leave unexplained give the range.
     """
-    first_day = origin - timedelta(days=lookback_days)
-    totals = history.where(F.col("snapshot_date").between(first_day, origin)).groupBy("project_id", "snapshot_date")
-    totals = materialize(totals.agg(F.sum("overdue_count").alias("total")))
+    recent = history.where(F.col("snapshot_date").between(origin - timedelta(days=lookback_days), origin))
+    totals = materialize(daily_project_totals(recent))
+    moves = materialize(_scaled_moves(totals, LoadedDays.of(totals, "snapshot_date"), days))
+
+    rates = _by_span(_fitted_rates(moves), days, width=2)
+    expected_move = sum(rates[index] * stock for index, stock in enumerate(_stocks()))
     shares = [(1 - coverage) / 2, 0.5, (1 + coverage) / 2]
-    moves = _scaled_moves(totals, LoadedDays.of(totals, "snapshot_date"), days)
-    observed = dict(moves.groupBy("ahead").agg(F.percentile_approx("move", shares)).collect())
+    errors = moves.groupBy("ahead").agg(F.percentile_approx(F.col("move") - expected_move, shares))
+    quantiles = _by_span(dict(errors.collect()), days, width=3)
 
-    # A span that the history never shows takes the moves of the next shorter one.
-    quantiles = [[0.0, 0.0, 0.0]]
-    for ahead in range(1, days + 1):
-        quantiles.append(observed.get(ahead, quantiles[-1]))
+    def level(index: int) -> Column:
+        return F.greatest(F.col("overdue_count") + (expected_move + quantiles[index]) * _unit(), F.lit(0.0))
 
-    each_day = F.posexplode(F.lit(quantiles[1:])).alias("index", "moves")
-    projects = totals.where(F.col("snapshot_date") == origin).select("*", each_day)
-    low, middle, high = (F.greatest(F.col("total") + F.col("moves")[i] * _unit(), F.lit(0.0)) for i in range(3))
-    return projects.select(
+    projects = totals.where(F.col("snapshot_date") == origin)
+    return projects.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days)))).select(
         "project_id",
-        F.date_add("snapshot_date", F.col("index") + 1).alias("forecast_date"),
-        F.col("total").alias("last_overdue"),
-        middle.alias("forecast_overdue"),
-        low.alias("range_low"),
-        high.alias("range_high"),
+        F.date_add("snapshot_date", "ahead").alias("forecast_date"),
+        F.col("overdue_count").alias("last_overdue"),
+        level(1).alias("forecast_overdue"),
+        level(0).alias("range_low"),
+        level(2).alias("range_high"),
     )
 
 
 def _unit() -> Column:
-    return F.sqrt(F.abs("total") + 1)
+    return F.sqrt(F.abs("overdue_count") + 1)
+
+
+def _stocks() -> list[Column]:
+    """The tasks that can become overdue, and those that can be cleared."""
+    return [(F.col("open_count") - F.col("overdue_count")) / _unit(), F.col("overdue_count") / _unit()]
 
 
 def _scaled_moves(totals: DataFrame, loaded: LoadedDays, days: int) -> DataFrame:
     """Each total's `move` to every loaded day up to `days` `ahead`. A project without rows on that day has 0."""
     later_days = loaded.between(F.date_add("snapshot_date", 1), F.date_add("snapshot_date", days))
-    later = totals.select("project_id", F.col("snapshot_date").alias("later_date"), F.col("total").alias("later_total"))
+    later = totals.selectExpr("project_id", "snapshot_date AS later_date", "overdue_count AS later_count")
     spans = totals.withColumn("later_date", F.explode(later_days)).join(later, ["project_id", "later_date"], "left")
     return spans.select(
         F.datediff("later_date", "snapshot_date").alias("ahead"),
-        ((F.coalesce("later_total", F.lit(0)) - F.col("total")) / _unit()).alias("move"),
+        "open_count",
+        "overdue_count",
+        ((F.coalesce("later_count", F.lit(0)) - F.col("overdue_count")) / _unit()).alias("move"),
     )
+
+
+def _fitted_rates(moves: DataFrame) -> dict[int, list[float]]:
+    """Least squares for each span, solved from six sums."""
+    move = F.least(F.greatest("move", F.lit(-_LARGEST_FITTED_MOVE)), F.lit(_LARGEST_FITTED_MOVE))
+    equations = [F.array(*[F.sum(stock * term) for term in (*_stocks(), move)]) for stock in _stocks()]
+    sums = {ahead: np.array(rows) for ahead, *rows in moves.groupBy("ahead").agg(*equations).collect()}
+    return {ahead: np.linalg.lstsq(rows[:, :-1], rows[:, -1], rcond=1e-9)[0].tolist() for ahead, rows in sums.items()}
+
+
+def _by_span(observed: dict[int, list[float]], days: int, width: int) -> Column:
+    """The numbers for a row's `ahead`. A span that the history never shows takes those of the next shorter one."""
+    table = [[0.0] * width]
+    for ahead in range(1, days + 1):
+        table.append(observed.get(ahead, table[-1]))
+    return F.get(F.lit(table), "ahead")

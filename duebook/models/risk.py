@@ -3,64 +3,60 @@
 from datetime import date, timedelta
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import read_date, read_instant, utc_date
-from duebook.functions.tasks import is_open
-from duebook.models.features import log_days, tokens, vectorizer
+from duebook.functions.dates import utc_date
+from duebook.functions.tasks import is_done, is_open, is_overdue
+from duebook.models.features import log_days, vectorizer
+from duebook.models.lead_time import INPUTS, LeadTimeModel
 from duebook.operators.days import distinct_days
-from duebook.operators.documents import sightings
+from duebook.operators.documents import current_state_rows, sightings
 from duebook.storage.scratch import materialize
 
-_NUMBERS = ("idle_days", "age_days", "due_soon")
-_TOKEN_BUCKETS = 256
+_STATUS_BUCKETS = 128
 
-# The precision of the prior on each weight, which keeps rare words and statuses close to no effect.
-_PRIOR_PRECISION = 10.0
+# The precision of the prior on each weight, which keeps rare statuses close to no effect.
+_PRIOR_PRECISION = 3.0
 
 
 def score_overdue_risk(landings: DataFrame, scoring_day: date, days: int = 7) -> DataFrame:
     """The `risk` that each task open on `scoring_day` and due within `days` is overdue when they are over.
 
     A logistic regression learns from the landing that many days earlier, whose outcomes are known by the
-    scoring day. Later landings are never read. All open tasks serve as examples, since what keeps
-    a task unfinished is the same whenever it is due.
+    scoring day; later landings are never read. It weighs a task's status, its age, how long it has lain
+    untouched and how long such tasks take. Tasks that were due later serve as further examples, by whether
+    they stayed open. With nothing to learn from, every risk is one half.
     """
-    now = materialize(_open_tasks(landings, scoring_day, days))
-    scored = now.where(F.col("due_soon") == 1)
-    uninformed = scored.select("id", "due_date", F.lit(0.5).alias("risk"))
-
     earlier_days = distinct_days(landings.where(F.col("run_date") < scoring_day), "run_date")
-    if not earlier_days:
-        return uninformed
-    training_day = min(earlier_days, key=lambda day: abs(scoring_day - day - timedelta(days=days)))
-
-    outcomes = now.select("id", F.coalesce(F.col("due_date") < scoring_day, F.lit(False)).alias("overdue_later"))
-    went_wrong = F.isnotnull("overdue_later") & ((F.col("due_soon") == 0) | F.col("overdue_later"))
-    examples = _open_tasks(landings, training_day, days).join(outcomes, "id", "left")
-    examples = materialize(examples.select("tokens", *_NUMBERS, went_wrong.cast("double").alias("label")))
-    count, base_rate = examples.agg(F.count("*"), F.avg("label")).first()
-    if base_rate in (None, 0, 1):
-        return uninformed
-
-    features = vectorizer(_NUMBERS, _TOKEN_BUCKETS)
-    regression = GeneralizedLinearRegression(family="binomial", regParam=_PRIOR_PRECISION / count, tol=0.01)
-    predictions = regression.fit(features.transform(examples)).transform(features.transform(scored))
-    return predictions.select("id", "due_date", F.col("prediction").alias("risk"))
-
-
-def _open_tasks(landings: DataFrame, day: date, days: int) -> DataFrame:
-    def days_since(time: str) -> Column:
-        return log_days(F.datediff("run_date", utc_date(read_instant(time))))
-
-    landed = landings.where(F.col("run_date") == day)
-    tasks = sightings(landed, "title", "status", "due_date", "created_at", "updated_at").where(is_open())
-    return tasks.withColumn("due_date", read_date("due_date")).select(
-        "id",
-        "due_date",
-        tokens("title", status="status"),
-        days_since("updated_at").alias("idle_days"),
-        days_since("created_at").alias("age_days"),
-        F.when(F.datediff("due_date", "run_date").between(0, days - 1), 1.0).otherwise(0.0).alias("due_soon"),
-    )
+    training_day = min(earlier_days, key=lambda day: abs(scoring_day - day - timedelta(days=days)), default=None)
+    is_then, is_now = F.col("run_date") == F.lit(training_day), F.col("run_date") == scoring_day
+    both_days = current_state_rows(landings.where(is_then | is_now), keep=["run_date", "read_no"])
+    tasks = materialize(sightings(both_days, *INPUTS, "status", "updated_at"))
+
+    lead_times = LeadTimeModel(tasks.where(is_then & is_done()))
+    not_yet_due = tasks.where(is_open() & (F.col("due_date") >= F.col("run_date")))
+    described = materialize(_with_features(lead_times.predict(not_yet_due), days))
+    scored = described.where(is_now & F.col("due_soon"))
+
+    still_open = tasks.where(is_now & is_open()).select("id", is_overdue(scoring_day).alias("overdue_now"))
+    went_wrong = F.isnotnull("overdue_now") & (F.col("overdue_now") | ~F.col("due_soon"))
+    examples = described.where(is_then).join(still_open, "id", "left")
+    examples = materialize(examples.select("features", went_wrong.cast("double").alias("label")))
+    if examples.agg(F.avg("label")).first()[0] in (None, 0, 1):
+        return scored.select("id", "due_date", F.lit(0.5).alias("risk"))
+
+    regression = GeneralizedLinearRegression(family="binomial", regParam=_PRIOR_PRECISION / examples.count(), tol=0.01)
+    return regression.fit(examples).transform(scored).select("id", "due_date", F.col("prediction").alias("risk"))
+
+
+def _with_features(tasks: DataFrame, days: int) -> DataFrame:
+    numbers = {
+        "age_days": log_days(F.datediff("run_date", utc_date("created_at"))),
+        "idle_days": log_days(F.datediff("run_date", utc_date("updated_at"))),
+        "usual_days": log_days(F.col("predicted_days")),
+        "due_soon": F.datediff("due_date", "run_date") < days,
+    }
+    described = tasks.withColumns({"tokens": F.array("status"), **numbers})
+    vectors = vectorizer(list(numbers), _STATUS_BUCKETS).transform(described)
+    return vectors.select("id", "run_date", "due_date", "due_soon", "features")

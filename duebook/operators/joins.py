@@ -11,10 +11,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle and no later step relies on the join's partitioning. Neither holds when the table was just
-    grouped by the same keys, which is the usual case. Joining on the keys packed into one struct gives
-    the join shuffles of its own, so a hot key is always split, or the table is broadcast if it
-    measures small enough.
+    grouped by the same keys, which is the usual case. A null-safe join is partitioned by other
+    expressions than a grouping, so it gets shuffles of its own. A hot key is then always split,
+    unless the table measures small enough to be broadcast.
     """
-    values = [name for name in table.columns if name not in keys]
-    packed = table.select(F.struct(*keys).alias("_keys"), *values)
-    return rows.join(packed, F.struct(*keys) == F.col("_keys"), how).drop("_keys")
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
