@@ -12,9 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook import schemas
 from duebook.catalog import Query, named_queries
-from duebook.plans import backfill, daily_sync, export, extract, live_extract, loads, maintenance, merge
+from duebook.plans import (
+    backfill,
+    change_log,
+    daily_sync,
+    export,
+    extract,
+    live_extract,
+    loads,
+    maintenance,
+    merge,
+    strict_load,
+)
+from duebook.plans.owners import OwnerDimension
+from duebook.plans.versions import TaskVersions
 from duebook.reports import dashboard
 from duebook.session import build_session
+from duebook.sketches.distinct import overdue_summaries, overdue_summary_table
 from duebook.sources.client import Credentials
 from duebook.sources.rest import Api
 from duebook.sources.transports import HttpTransport
@@ -92,6 +106,22 @@ def _catch_up(spark: SparkSession, options: Options):
     return backfill.catch_up(_warehouse(spark, options), _landings(spark, options))
 
 
+def _strict_load(spark: SparkSession, options: Options):
+    """Load landed days all or nothing, rejecting a day's load for a single bad document."""
+    verdicts = strict_load.load_strictly(_warehouse(spark, options), _landings(spark, options, options.days))
+    return [verdict._asdict() for verdict in verdicts]
+
+
+def _derive(spark: SparkSession, options: Options):
+    """Bring the task versions, owners, change log and overdue summaries up to date with landed days."""
+    warehouse, everything = _warehouse(spark, options), _landings(spark, options)
+    chosen = _landings(spark, options, options.days)
+    OwnerDimension(warehouse).upsert(chosen)
+    overdue_summary_table(warehouse).replace_days(overdue_summaries(chosen))
+    change_log.write_change_log(warehouse, everything, options.days)
+    return TaskVersions(warehouse).merge(everything)
+
+
 def _upsert(spark: SparkSession, options: Options):
     """Upsert landed documents into the current-state table."""
     return merge.upsert_landings(_warehouse(spark, options), _landings(spark, options))
@@ -172,10 +202,11 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse(spark, options.warehouse)
 
 
-def _landings(spark: SparkSession, options: Options) -> DataFrame:
-    if options.landings:
-        return spark.read.schema(schemas.TASK_LANDINGS).parquet(options.landings)
-    return _warehouse(spark, options).landing.task_landings()
+def _landings(spark: SparkSession, options: Options, days: Sequence[date] | None = None) -> DataFrame:
+    if not options.landings:
+        return _warehouse(spark, options).landing.task_landings(days)
+    landings = spark.read.schema(schemas.TASK_LANDINGS).parquet(options.landings)
+    return loads.landed_on(landings, days) if days else landings
 
 
 def _summary(function: Callable) -> str:
@@ -210,6 +241,8 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--first", **day)
     replay.add_argument("--last", **day)
     command("catch-up", _catch_up, warehouse, landings)
+    for name, run in (("strict-load", _strict_load), ("derive", _derive)):
+        command(name, run, warehouse, landings).add_argument("--days", nargs="+", help="by default all", **day)
     command("upsert", _upsert, warehouse, landings)
     command("merge", _merge, warehouse).add_argument("path", help="the feed in Parquet")
     command("load-staged", _load_staged, warehouse).add_argument("path", help="the rows in Parquet")

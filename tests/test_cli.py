@@ -6,6 +6,10 @@ import pytest
 
 from duebook.catalog import named_queries
 from duebook.cli import main
+from duebook.operators.days import distinct_days
+from duebook.plans.change_log import change_log_table
+from duebook.sources import folder
+from tests.builders import july
 
 
 @pytest.fixture
@@ -31,6 +35,16 @@ def test_a_day_from_pages_to_the_dashboard(spark, run, warehouse, odd_folder, tm
     assert amounts["matrix"] == report["publish_current_state"]["rows"]
 
 
+def test_derived_tables_and_a_stream_from_given_files(spark, run, warehouse, odd_folder, tmp_path):
+    where = f"--warehouse {warehouse.root} --landings {odd_folder}/task_landings.parquet --days 2026-07-02"
+    assert [verdict["accepted"] for verdict in json.loads(run(f"strict-load {where}"))] == [True, True]
+    assert json.loads(run(f"derive {where}"))[-1] == "2026-07-15"
+    assert distinct_days(change_log_table(warehouse).read(), "run_date") == [july(2)]
+
+    folder.changes(spark, odd_folder).write.parquet(f"{tmp_path}/inbox")
+    assert "task_count" in run(f"stream project_status_counts --warehouse {warehouse.root} --inbox {tmp_path}/inbox")
+
+
 def test_a_named_query_takes_typed_parameters(run, odd_folder):
     shown = run(f"query overdue_outlook --data {odd_folder} --set as_of=2030-01-01 --set days=1")
     assert "2030-01-02" in shown and "2030-01-03" not in shown
