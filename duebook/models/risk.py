@@ -12,6 +12,7 @@ from duebook.models.features import log_days, vectorizer
 from duebook.models.lead_time import INPUTS, LeadTimeModel
 from duebook.operators.days import distinct_days
 from duebook.operators.documents import current_state_rows, sightings
+from duebook.session import small_splits
 from duebook.storage.scratch import materialize
 
 _STATUS_BUCKETS = 128
@@ -32,7 +33,8 @@ def score_overdue_risk(landings: DataFrame, scoring_day: date, days: int = 7) ->
     training_day = min(earlier_days, key=lambda day: abs(scoring_day - day - timedelta(days=days)), default=None)
     is_then, is_now = F.col("run_date") == F.lit(training_day), F.col("run_date") == scoring_day
     both_days = current_state_rows(landings.where(is_then | is_now), keep=["run_date", "read_no"])
-    tasks = materialize(sightings(both_days, *INPUTS, "status", "updated_at"))
+    with small_splits(landings.sparkSession):
+        tasks = materialize(sightings(both_days, *INPUTS, "status", "updated_at"))
 
     lead_times = LeadTimeModel(tasks.where(is_then & is_done()))
     not_yet_due = tasks.where(is_open() & (F.col("due_date") >= F.col("run_date")))

@@ -109,22 +109,25 @@ def _has_failed() -> Column:
 
 
 def _doubtful_listings(fetched: DataFrame, listings: DataFrame, sweep_no: int) -> DataFrame:
-    """Those of `listings` that may lack tasks, with `is_incomplete` set where they surely do."""
+    """Those of `listings` that may lack tasks, with `is_incomplete` set where that is more than a doubt."""
     declared = F.when(F.col("sweep") == sweep_no, F.col("page.count"))
     urls = fetched.groupBy(*PAGE_KEY).agg(
         F.bool_and(_has_failed()).alias("failed"),
+        F.bool_and(F.isnotnull("failure")).alias("missing"),
         F.min(declared).alias("least_declared"),
         F.max(declared).alias("most_declared"),
     )
     reads = urls.groupBy("listing_id").agg(
         F.count_if("failed").alias("failed_pages"),
+        F.count_if("missing").alias("missing_pages"),
         F.min("least_declared").alias("least_declared"),
         F.max("most_declared").alias("most_declared"),
     )
     ids = fetched.select("listing_id", F.explode_outer("page.results.id").alias("id"))
     tasks = ids.groupBy("listing_id").agg(F.count_distinct("id").alias("tasks_read"))
 
-    is_short = F.coalesce(F.col("tasks_read") < F.col("least_declared"), F.lit(False))
+    # Without a declared count, nothing shows that a page which was not found lay past the end.
+    is_short = F.coalesce(F.col("tasks_read") < F.col("least_declared"), F.col("missing_pages") > 0)
     judged = listings.select(*PAGE_KEY).join(reads, "listing_id").join(tasks, "listing_id")
     judged = judged.withColumn("is_incomplete", (F.col("failed_pages") > 0) | is_short)
     return judged.where(F.col("is_incomplete") | (F.col("least_declared") != F.col("most_declared")))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -22,6 +22,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _MOST_BRANCHES_AT_ONCE = 8
+_SPLITS_PER_CORE = 12
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -46,6 +47,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Cut scans into many more tasks than there are cores, for a block that reads a few days of a table.
+
+    If the table is not stored by day, Spark shares out all its bytes, and the wanted days fall to a
+    task or two. Large tables are not affected, since their splits are at the maximum size either way.
+    """
+    tasks = _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    return session_settings(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
+
+
 def run_side_by_side(spark: SparkSession, *branches: Callable[[], Any]) -> list[Any]:
     """Run independent branches at once and return their results in order.
 

@@ -100,6 +100,18 @@ def test_a_scan_lands_every_record_in_order_across_waves(warehouse, tmp_path):
     assert {tally.read_text() for tally in (tmp_path / "visits").iterdir()} == {"|"}
 
 
+def test_a_task_that_dies_midway_is_run_again_and_doubles_nothing(warehouse, tmp_path):
+    tasks = [task(number) for number in range(12)]
+
+    def tasks_for(page_no, visit_no):
+        if (page_no, visit_no) == (3, 1):
+            raise RuntimeError("executor lost")
+        return tasks
+
+    land_scanned(service(tmp_path / "visits", tasks_for), warehouse, DAY)
+    assert landed_ids(warehouse) == list(range(12))
+
+
 def test_a_scan_that_breaks_lands_nothing(warehouse, tmp_path):
     tasks = [task(number) for number in range(23)]
     with pytest.raises(IncompleteExtract):
@@ -148,6 +160,13 @@ def test_a_parallel_extract_copes_with_a_wrong_count_and_with_unnumbered_links(s
     assert report == {"sweeps": 1, UNANSWERED_URLS: 0, INCOMPLETE_LISTINGS: 1, "records": 6}
 
 
+def test_a_link_that_leads_nowhere_is_a_gap_unless_the_count_proves_otherwise(spark, warehouse):
+    responses = saved(spark, response(1, "a", page(task(1), next_url="nowhere")))
+    api, starts = Api(ReplayTransport(responses), LOGIN), pages.first_urls(responses, ["listing_id"])
+    with pytest.raises(IncompleteExtract):
+        land_live(api, starts, warehouse, DAY, sweeps=1, require_complete=True)
+
+
 def test_the_parallel_replay_lands_each_saved_task_once(spark, sample_data):
     data = str(sample_data / "sf0.01")
     landed, everything = tuples(live_parallel_extract(spark, data)), tuples(extract_tasks(spark, data))
