@@ -23,36 +23,33 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     values = rows.where(F.isnotnull(value)).select(*keys, value)
     lowest, highest = values.agg(F.min(value), F.max(value)).first()
     spanned_bits = 1 if lowest == highest else (highest - lowest).bit_length()
-    shifts = reversed(range(0, spanned_bits, _BITS_PER_PASS))
-    before = F.col("_through") - F.col("_size")
+    widest, *narrower = reversed(range(0, spanned_bits, _BITS_PER_PASS))
+
+    def counted(candidates: DataFrame, by: Sequence[str], shift: int) -> DataFrame:
+        return candidates.groupBy(*by, F.shiftright(value, shift).alias("_range")).agg(F.count("*").alias("_size"))
 
-    found = None
-    for shift in shifts:
-        value_range = F.shiftright(value, shift).alias("_range")
-        if found is None:
-            scope = [*keys]
-            ranges = values.groupBy(*scope, value_range).agg(F.count("*").alias("_size"))
-            ranges = ranges.withColumn("_total", F.sum("_size").over(Window.partitionBy(*scope)))
-            ranges = ranges.withColumn("_wanted", _positions(percents))
-        else:
-            scope = [*keys, "_wider"]
-            candidates = values.withColumn("_wider", F.shiftright(value, shift + _BITS_PER_PASS))
-            candidates = lookup(candidates, found.withColumnRenamed("_range", "_wider"), scope)
-            ranges = candidates.groupBy(*scope, "_wanted", value_range).agg(F.count("*").alias("_size"))
-
-        ranges = ranges.withColumn("_through", F.sum("_size").over(Window.partitionBy(*scope).orderBy("_range")))
-        inside = F.filter("_wanted", lambda wanted: wanted["position"].between(before + 1, F.col("_through")))
-        rebased = F.transform(inside, lambda wanted: wanted.withField("position", wanted["position"] - before))
-        found = ranges.select(*keys, "_range", rebased.alias("_wanted")).where(F.size("_wanted") > 0)
+    ranges = counted(values, keys, widest).withColumn("_total", F.sum("_size").over(Window.partitionBy(*keys)))
+    positions = [
+        F.struct(F.lit(name).alias("name"), floor_divide(F.col("_total") * percent + 99, 100).alias("position"))
+        for name, percent in percents.items()
+    ]
+    found = _ranges_with_positions(ranges.withColumn("_wanted", F.array(*positions)), keys)
 
+    scope = [*keys, "_wider"]
+    for shift in narrower:
+        searched = found.select(*keys, F.col("_range").alias("_wider"), "_wanted")
+        inside = lookup(values.withColumn("_wider", F.shiftright(value, shift + _BITS_PER_PASS)), searched, scope)
+        found = _ranges_with_positions(counted(inside, [*scope, "_wanted"], shift), scope)
+
+    # The last pass has ranges of a single value.
     results = [F.max(F.when(F.array_contains("_wanted.name", name), F.col("_range"))).alias(name) for name in percents]
     return found.groupBy(*keys).agg(*results)
 
 
-def _positions(percents: Mapping[str, int]) -> Column:
-    return F.array(
-        *[
-            F.struct(F.lit(name).alias("name"), floor_divide(F.col("_total") * percent + 99, 100).alias("position"))
-            for name, percent in percents.items()
-        ]
-    )
+def _ranges_with_positions(ranges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Keep the ranges that hold a wanted position of their scope, with those positions counted within the range."""
+    through = F.sum("_size").over(Window.partitionBy(*scope).orderBy("_range"))
+    before = F.col("_through") - F.col("_size")
+    held = F.filter("_wanted", lambda wanted: wanted["position"].between(before + 1, F.col("_through")))
+    recounted = F.transform(held, lambda wanted: wanted.withField("position", wanted["position"] - before))
+    return ranges.withColumn("_through", through).withColumn("_wanted", recounted).where(F.size("_wanted") > 0)
