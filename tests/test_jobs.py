@@ -9,6 +9,7 @@ from duebook import schemas
 from duebook.plans import backfill, change_log, loads, maintenance, merge
 from duebook.plans.copies import scratch_warehouse
 from duebook.plans.daily_sync import STAGES, RunStopped, sync_day
+from duebook.plans.dry_run import dry_run
 from duebook.plans.extract import land_saved
 from duebook.plans.owners import OwnerDimension
 from duebook.plans.strict_load import REJECTED_DOCUMENTS, load_strictly
@@ -81,6 +82,19 @@ def test_a_rerun_with_an_empty_extract_keeps_the_history_and_empties_the_tasks(s
     assert (task_ids(warehouse), counted(warehouse)) == ([], [(DAY, 1, 1)])
 
 
+def test_a_dry_run_reports_what_an_extract_would_do(spark, odd_folder):
+    responses = frame(spark, [response(1, "a", page(task(1), task(2)))], schemas.API_RESPONSES)
+    tasks, groups = folder.current_state(spark, odd_folder).count(), folder.history(spark, odd_folder).count()
+    assert tuples(dry_run(responses, odd_folder, DAY).drop("column_names")) == [
+        ("existing", HISTORY.name, groups, groups + 1),
+        ("existing", "landing", 0, 2),
+        ("existing", CURRENT_STATE.name, tasks, 2),
+        ("fresh", HISTORY.name, 0, 1),
+        ("fresh", "landing", 0, 2),
+        ("fresh", CURRENT_STATE.name, 0, 2),
+    ]
+
+
 def test_a_failed_transform_leaves_the_old_table(spark, loaded):
     with pytest.raises(Exception, match="lost"):
         loads.reload_current_state(loaded, failing(landings(spark, {DAY: [task(1)]}), "title"), DAY)
