@@ -1,4 +1,4 @@
-"""Structured Streaming jobs. Their results depend on neither arrival order, batching nor restarts.
+"""Structured Streaming jobs. Restarts never change their results, nor, without a cutoff, does arrival order.
 
 A change may be days late, and a watermark would drop it. So a job that needs a task's or an hour's
 past keeps that past in a slim table and, for each batch, recomputes just the part that the batch touches.

@@ -1,6 +1,7 @@
 """Hourly counts of changes per project, either corrected forever or closed after a lateness limit."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,23 @@ from duebook.functions.dates import HOUR_US, utc_date, utc_hour
 from duebook.functions.tasks import project_key
 from duebook.operators.changes import CREATE, DELETE, UPDATE
 from duebook.operators.joins import lookup
+from duebook.session import run_side_by_side
 from duebook.storage.incremental import DayLog, UpsertTable
+from duebook.storage.tables import WholeTable
 from duebook.streaming.job import StreamJob
 
 _GROUP = ["hour_start", "project_id"]
 _MEASURES = ("change_count", "create_count", "update_count", "delete_count", "task_count")
+
 _CHANGES = "hour_start timestamp, project_id bigint, id bigint, change_id bigint, op string"
+_TIMED_CHANGES = f"{_CHANGES}, changed_at timestamp, published_at timestamp"
+_COUNTS = "hour_start timestamp, project_id bigint, " + ", ".join(f"{name} bigint" for name in _MEASURES)
+
+
+def hourly_changes(deliveries: DataFrame) -> DataFrame:
+    """Each delivery with its `hour_start` and `project_id`, and without its document."""
+    hour = utc_hour("changed_at").alias("hour_start")
+    return deliveries.select(hour, project_key("project.id"), "id", "change_id", "op", "changed_at", "published_at")
 
 
 def hourly_counts(changes: DataFrame) -> DataFrame:
@@ -36,72 +48,92 @@ class HourlyActivity(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema = "hour_start timestamp, project_id bigint, " + ", ".join(f"{name} bigint" for name in _MEASURES)
-        self._counted = DayLog(spark, f"{root}/counted", _CHANGES, utc_date("hour_start"))
-        self._counts = UpsertTable(spark, f"{root}/counts", schema, _GROUP)
+        self._changes = DayLog(spark, f"{root}/changes", _CHANGES, utc_date("hour_start"))
+        self._counts = UpsertTable(spark, f"{root}/counts", _COUNTS, _GROUP)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        hour = utc_hour("changed_at").alias("hour_start")
-        return stream.select(hour, project_key("project.id"), "id", "change_id", "op", "changed_at", "published_at")
+        return hourly_changes(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._count(batch, batch_id)
+        days = self._changes.append(batch, batch_id)
+        touched = self._changes.read(days, batch_id).select(*_GROUP).distinct()
+        self._counts.upsert(hourly_counts(lookup(self._changes.read(days), touched, _GROUP, "left_semi")))
 
     def read(self) -> DataFrame:
         """The counts of every hour and project with a change."""
         return self._counts.read()
 
-    def _count(self, changes: DataFrame, batch_id: int, **details) -> None:
-        days = self._counted.append(changes, batch_id)
-        touched = self._counted.read(days, batch_id).select(*_GROUP).distinct()
-        recounted = hourly_counts(lookup(self._counted.read(days), touched, _GROUP, "left_semi"))
-        self._counts.upsert(recounted, batch_id=batch_id, **details)
 
-
-class ActivityWithCutoff(HourlyActivity):
+class ActivityWithCutoff(StreamJob):
     """Hourly counts that become final once the feed has moved `lateness` past the end of their hour.
 
-    A batch then recounts only open hours, so its work stays bounded however long the job runs.
-    Changes for a closed hour are diverted to a table of their own. That is why the job keeps the
-    cutoff itself: Spark's watermark would discard them without telling which they were.
+    The job's whole state is the changes of the hours still open, so it stays bounded however long the
+    job runs. An hour is counted once, as it closes, and changes that come for it later are diverted to
+    a table of their own. That is why the job keeps the watermark itself: Spark's would discard them
+    without telling which they were.
     """
 
+    input_schema = schemas.TASK_CHANGES
+
     def __init__(self, spark: SparkSession, root: str, lateness: timedelta = timedelta(hours=6)):
         super().__init__(spark, root)
         self.lateness_us = lateness // timedelta(microseconds=1)
-        schema = f"{_CHANGES}, changed_at timestamp, published_at timestamp"
-        self._diverted = DayLog(spark, f"{root}/diverted", schema, utc_date("hour_start"))
+        day = utc_date("hour_start")
+        self._open = WholeTable(spark, f"{root}/open", _TIMED_CHANGES)
+        self._closed = DayLog(spark, f"{root}/closed", _COUNTS, day)
+        self._counted_ids = DayLog(spark, f"{root}/counted_ids", "change_id bigint", day)
+        self._diverted = DayLog(spark, f"{root}/diverted", _TIMED_CHANGES, day)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return hourly_changes(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        progress = self._counts.details() or {}
-        if progress.get("batch_id") == batch_id:
+        last_batch, cutoff = self._progress()
+        if last_batch == batch_id:
             return
-        cutoff = progress.get("cutoff_us")
-        changes = self.keep(batch).withColumn("is_late", _is_closed(cutoff))
+        arrived, is_late = self.keep(batch), _is_closed(cutoff)
         # An edit stamped far in the future must not close the hours up to it, so its publication caps it.
-        clock, late_days = changes.agg(
+        clock, late_days = arrived.agg(
             F.max(F.unix_micros(F.least("changed_at", "published_at"))),
-            F.collect_set(F.when(F.col("is_late"), utc_date("hour_start"))),
+            F.collect_set(F.when(is_late, utc_date("hour_start"))),
         ).first()
-
-        if late_days:
-            counted = self._counted.read(set(late_days) & set(self._counted.days())).select("change_id").distinct()
-            self._diverted.append(changes.where("is_late").distinct().join(counted, "change_id", "left_anti"), batch_id)
         if clock is not None:
             reached = (clock - self.lateness_us) // HOUR_US * HOUR_US
             cutoff = reached if cutoff is None else max(cutoff, reached)
-        self._count(changes.where(~F.col("is_late")), batch_id, cutoff_us=cutoff)
+
+        pending = self._open.read().unionByName(arrived.where(~is_late))
+        closing = pending.where(_is_closed(cutoff))
+        run_side_by_side(
+            self.spark,
+            lambda: self._closed.append(hourly_counts(closing), batch_id),
+            lambda: self._counted_ids.append(closing, batch_id),
+        )
+        if late_days:
+            self._divert(arrived.where(is_late), late_days, batch_id)
+        self._open.replace(pending.where(~_is_closed(cutoff)), batch_id=batch_id, cutoff_us=cutoff)
 
     def diverted(self) -> DataFrame:
         """The changes that came too late to be counted, each once."""
         return self._diverted.read(self._diverted.days()).distinct()
 
     def read(self) -> DataFrame:
-        """The counts, with each group's `diverted_count` and whether its hour `is_closed`. No change is in both."""
+        """The counts, final where the hour `is_closed`, beside each group's `diverted_count`. No change is in both."""
+        is_closed = _is_closed(self._progress()[1])
+        counts = self._closed.read(self._closed.days()).where(is_closed).unionByName(hourly_counts(self._open.read()))
         late = self.diverted().select(*_GROUP, F.lit(1).alias("diverted_count"))
         sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*_MEASURES, "diverted_count")]
-        groups = self._counts.read().unionByName(late, allowMissingColumns=True).groupBy(*_GROUP).agg(*sums)
-        return groups.withColumn("is_closed", _is_closed((self._counts.details() or {}).get("cutoff_us")))
+        groups = counts.unionByName(late, allowMissingColumns=True).groupBy(*_GROUP)
+        return groups.agg(*sums).withColumn("is_closed", is_closed)
+
+    def _divert(self, late: DataFrame, days: Iterable[date], batch_id: int) -> None:
+        """A second delivery of a change that was counted in time is not late, only repeated."""
+        counted = self._counted_ids.read(set(days) & set(self._counted_ids.days()))
+        self._diverted.append(late.distinct().join(counted.distinct(), "change_id", "left_anti"), batch_id)
+
+    def _progress(self) -> tuple[int | None, int | None]:
+        """The last finished batch, and the instant before which all hours are closed."""
+        commit = self._open.commit()
+        return (commit["details"]["batch_id"], commit["details"]["cutoff_us"]) if commit else (None, None)
 
 
 def _is_closed(cutoff_us: int | None) -> Column:

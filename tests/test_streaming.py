@@ -103,6 +103,14 @@ def test_a_closed_hour_never_changes(spark, tmp_path):
     assert tuples(job.diverted().select("change_id")) == [(4,)]
 
 
+def test_batches_that_close_no_hour_or_bring_only_a_repeat(spark, tmp_path):
+    job = ActivityWithCutoff(spark, str(tmp_path))
+    first = change(1, "create", at())
+    for batch in ([], [first], [change(2, "update", at(days=1))], [first]):
+        deliver(job, *batch)
+    assert tuples(job.read().select("is_closed", "change_count", "diverted_count")) == [(False, 1, 0), (True, 1, 0)]
+
+
 def test_an_alert_is_raised_by_the_clock_alone_and_withdrawn_by_a_late_change(spark, tmp_path):
     job = OverdueAlerts(spark, str(tmp_path))
     deliver(job, change(1, "create", at(), 1, due_date="2026-07-02"))
