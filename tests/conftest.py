@@ -9,6 +9,20 @@ from duebook.session import build_session, session_settings
 from duebook.storage.warehouse import Warehouse
 from tests import odd_data
 
+# The tests run thousands of tiny jobs, on which compiling, large buffers and checksum files only cost time.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+TINY_JOBS = {
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    "spark.driver.memory": "4g",
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,12 +32,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with a half-hour offset and daylight saving exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
-        # The tests run thousands of tiny jobs, on which compiling costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.driver.memory": "4g",
-        "spark.sql.codegen.cache.maxEntries": "4000",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.ui.retainedExecutions": "10",
+        **TINY_JOBS,
     }
     # As on a cluster, a task that fails is run again.
     session = build_session("local[*, 2]", settings)
