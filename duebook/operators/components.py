@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from duebook.operators.joins import lookup
 from duebook.storage.scratch import materialize, materialize_counting
 
+_ORDERED_PASSES = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges `(a, b)`, giving rows of `(node, component)`.
@@ -20,6 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node merges into the neighbour with the lowest hash, itself included. A new hash
     per pass shrinks the graph by a constant factor, so even a single long chain takes a logarithmic
     number of passes. A hub costs nothing extra, since its neighbours are reduced map-side.
+    The first passes rank the nodes by their own order, which collapses a star around its least node at once.
     """
     remaining, edge_count = materialize_counting(_simplified(edges))
     merges = []
@@ -44,7 +47,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    rank_a, rank_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
+    rank_a, rank_b = (F.col(end) if seed < _ORDERED_PASSES else F.xxhash64(F.lit(seed), end) for end in "ab")
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("target"),

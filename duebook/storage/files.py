@@ -59,12 +59,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, so that readers see either all of it or no file."""
+    write_new_bytes(spark, path, text.encode())
+
+
+def write_new_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, so that readers see either all of it or no file."""
     folder, name = posixpath.split(path)
     draft = f"{folder}/_{name}.draft"
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     publish(spark, draft, path)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -33,9 +33,15 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder. It can be deleted once the application has ended."""
+    return f"{shared_folder(spark)}/duebook-{spark.sparkContext.applicationId}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/duebook-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path in the current scratch scope, or else in this application's part of the shared folder."""
+    folder = _scope_folder.get() or application_folder(spark)
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -56,12 +62,20 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     planner the true size, so that it broadcasts the rows only if they really are small.
     """
     spark = spark or rows.sparkSession
-    scope = _scope_folder.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_path(spark, "step")
+    path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a computation in several steps, and free what those steps materialized."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize rows and, in the same pass, count all of them or those that meet a condition."""
     observation = Observation()
