@@ -212,14 +212,15 @@ def _likeness(members: DataFrame) -> DataFrame:
             paths = batch["path"].dictionary_encode()
             sketches = from_binary(batch["sketch"], np.uint8)[0].reshape(len(batch), -1)
             bits = np.unpackbits(sketches, axis=1, count=minwise.HASHES)
-            for node, rows in groups_of(paths.indices.to_numpy()):
-                path, size = pa.repeat(paths.dictionary[node], minwise.HASHES), np.full(minwise.HASHES, len(rows))
-                yield path, np.arange(minwise.HASHES), size, 2 * bits[rows].sum(axis=0, dtype=np.int64) - size
-
-    leans = map_batches(members.select("path", "sketch"), count_bits, "path long, bit long, size long, lean long")
-    size, lean = F.sum("size").cast("double"), F.sum("lean").cast("double")
-    bits = leans.groupBy("path", "bit").agg(((lean * lean - size) / (size * size - size)).alias("agreement"))
-    return bits.groupBy("path").agg(F.avg("agreement").alias("likeness"))
+            nodes = [rows for _, rows in groups_of(paths.indices.to_numpy())]
+            leans = [2 * bits[rows].sum(axis=0, dtype=float) - len(rows) for rows in nodes]
+            yield paths.dictionary, list(map(len, nodes)), leans
+
+    leans = map_batches(members.select("path", "sketch"), count_bits, "path long, size double, leans array<double>")
+    totals = F.expr(f"array({', '.join(f'sum(leans[{bit}])' for bit in range(minwise.HASHES))})")
+    square, size = F.aggregate("leans", F.lit(0.0), lambda total, lean: total + lean**2) / minwise.HASHES, F.col("size")
+    nodes = leans.groupBy("path").agg(F.sum("size").alias("size"), totals.alias("leans"))
+    return nodes.select("path", ((square - size) / (size * size - size)).alias("likeness"))
 
 
 def _suspect_groups(least_agreement: int, batches: Batches) -> Iterator[Columns]:
