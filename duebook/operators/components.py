@@ -13,6 +13,9 @@ from duebook.storage.scratch import materialize, materialize_counting
 
 _ORDERED_PASSES = 3
 
+# Once no more edges than this are left, a pass runs in one partition, where it needs none of its five shuffles.
+_FEW_EDGES = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges `(a, b)`, giving rows of `(node, component)`.
@@ -29,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         if edge_count == 0:
             break
-        merge = materialize(_lowest_neighbours(remaining, seed))
+        remaining = _gathered(remaining, edge_count)
+        merge = _gathered(materialize(_lowest_neighbours(remaining, seed)), edge_count)
         merges.append(merge)
         remaining, edge_count = materialize_counting(_simplified(_moved(_moved(remaining, "a", merge), "b", merge)))
 
@@ -41,6 +45,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _gathered(rows: DataFrame, edge_count: int) -> DataFrame:
+    return rows.coalesce(1) if edge_count <= _FEW_EDGES else rows
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ends.distinct()
