@@ -32,8 +32,8 @@ _shipping = threading.Lock()
 
 
 def whole_text() -> Column:
-    """The `text` column, with null as empty and with replacement characters for bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
+    """The `text` column, with null as empty."""
+    return F.coalesce("text", F.lit(""))
 
 
 def texts_of(docs: DataFrame, *others: ColumnOrName) -> DataFrame:
@@ -43,7 +43,7 @@ def texts_of(docs: DataFrame, *others: ColumnOrName) -> DataFrame:
 
 def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with a bounded amount of `text`. A longer text makes a slice of its own."""
-    for batch in batches:
+    for batch in map(_with_valid_text, batches):
         bounds = bounds_of(pc.binary_length(batch["text"]).to_numpy())
         first = 0
         while first < len(batch):
@@ -111,6 +111,16 @@ def ship_library(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(path)
 
 
+def _with_valid_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace bytes that are not UTF-8. Arrow finds them many times faster than Spark does."""
+    try:
+        batch["text"].validate(full=True)
+    except pa.ArrowInvalid:
+        repaired = [text.decode(errors="replace") for text in batch["text"].cast(pa.binary()).to_pylist()]
+        return batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(repaired))
+    return batch
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [_as_array(column, field.type) for column, field in zip(columns, schema, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
