@@ -12,10 +12,14 @@ AS_OF = date(2026, 6, 30)
 FIRST_LANDING = date(2026, 7, 1)
 LATEST_LANDING = date(2026, 7, 15)
 LOST_LANDING = date(2026, 7, 9)
+LAST_TWO_LANDINGS = (date(2026, 7, 14), LATEST_LANDING)
 
 # The day whose API responses are saved but not yet landed.
 RUN_DATE = date(2026, 7, 16)
 
+# The day on which the sweeps over the changing listings were recorded.
+SWEEP_DATE = date(2026, 7, 17)
+
 # The history days that are to be removed.
 DAYS_TO_DROP = (date(2026, 7, 1), date(2026, 6, 6))
 
@@ -23,3 +27,4 @@ DAYS_TO_DROP = (date(2026, 7, 1), date(2026, 6, 6))
 TRAINING_CUTOFF = date(2026, 6, 16)
 FORECAST_ORIGIN = date(2026, 6, 23)
 RISK_SCORING_DAY = date(2026, 7, 8)
+BACKTEST_DAY = date(2025, 6, 11)

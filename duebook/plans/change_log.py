@@ -45,8 +45,7 @@ def write_change_log(warehouse: Warehouse, landings: DataFrame, run_dates: Seque
 
     table = change_log_table(warehouse)
     table.replace_days(entries)
-    for quiet_day in previous.keys() - distinct_days(entries, "run_date"):
-        table.drop_day(quiet_day)
+    table.drop_days(previous.keys() - distinct_days(entries, "run_date"))
 
 
 def landing_differences(landings: DataFrame, loaded: LoadedDays) -> DataFrame:

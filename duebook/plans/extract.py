@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from duebook import schemas
+from duebook.operators.ordering import with_position
+from duebook.session import own_session
 from duebook.sources import pages
 from duebook.sources.rest import Api
 from duebook.storage.journal import Details
 from duebook.storage.landing import TASKS
-from duebook.storage.scratch import materialize, scratch_path
+from duebook.storage.scratch import materialize_measuring, scratch_path
 from duebook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,12 +39,16 @@ def land_saved(
 
     Repeated records stay. With `require_complete`, a single such url stops the job before it lands anything.
     """
-    best = materialize(pages.best_responses(pages.of_resource(responses, resource), _record_type(resource)))
+    best, extent = materialize_measuring(
+        pages.best_responses(pages.of_resource(responses, resource), _record_type(resource)),
+        first=F.coalesce(F.min("response_id"), F.lit(0)),
+        last=F.coalesce(F.max("response_id"), F.lit(0)),
+        page_size=F.greatest(F.max(F.array_size("page.results")), F.lit(1)),
+    )
     unanswered = best.where(F.isnotnull("failure")).drop("page")
     missed = warehouse.set_aside(UNANSWERED_URLS, extract_name(resource, run_date), unanswered)
     report_gaps(missed, f"urls of {resource} never answered usably", require_complete)
-    records = best.select(F.explode("page.results").alias("record"))
-    return {"records": _land(records, warehouse, run_date, resource), UNANSWERED_URLS: missed}
+    return {"records": _land(_in_read_order(best, **extent), warehouse, run_date, resource), UNANSWERED_URLS: missed}
 
 
 def land_scanned(api: Api, warehouse: Warehouse, run_date: date, resource: str = TASKS) -> Details:
@@ -50,7 +56,7 @@ def land_scanned(api: Api, warehouse: Warehouse, run_date: date, resource: str =
     scan = api.scan(api.whole_listing(warehouse.spark, resource), _record_type(resource))
     aborted = warehouse.set_aside(ABORTED_LISTINGS, extract_name(resource, run_date), scan.aborted())
     report_gaps(aborted, f"listings of {resource} were aborted", require_complete=True)
-    return {"records": _land(scan.records.orderBy("listing_id", "record_no"), warehouse, run_date, resource)}
+    return {"records": _land(scan.records.withColumnRenamed("record_no", "read_no"), warehouse, run_date, resource)}
 
 
 def report_gaps(count: int, what: str, require_complete: bool = False) -> None:
@@ -66,8 +72,18 @@ def _record_type(resource: str) -> DataType:
     return schemas.TASK_DOCUMENT if resource == TASKS else StringType()
 
 
+def _in_read_order(best: DataFrame, first: int, last: int, page_size: int) -> DataFrame:
+    """Each `record` with a `read_no` that follows the responses. Only ids too far apart for arithmetic need a sort."""
+    if (last - first + 1) * page_size < 2**63:
+        numbered = best.withColumn("position", F.col("response_id") - first)
+    else:
+        numbered = with_position(best, ["response_id"])
+    records = numbered.select("position", F.posexplode("page.results").alias("index", "record"))
+    return records.select((F.col("position") * page_size + F.col("index")).alias("read_no"), "record")
+
+
 def _land(records: DataFrame, warehouse: Warehouse, run_date: date, resource: str) -> int:
-    typed = records.select("record.*") if resource == TASKS else _with_inferred_schema(records)
+    typed = records.select("read_no", "record.*") if resource == TASKS else _with_inferred_schema(records)
     return warehouse.landing.write(resource, run_date, typed)
 
 
@@ -77,9 +93,7 @@ def _with_inferred_schema(records: DataFrame) -> DataFrame:
     # Inside JSON strings line breaks are escaped, so the ones replaced here are mere indentation.
     records.select(F.translate(F.coalesce("record", F.lit("{}")), "\r\n", "  ")).write.text(lines)
 
-    exact = records.sparkSession.newSession()
-    exact.conf.set("spark.sql.caseSensitive", "true")
-    typed = exact.read.json(lines)
+    typed = own_session(records.sparkSession, {"spark.sql.caseSensitive": "true"}).read.json(lines)
     if not typed.columns:
         # Parquet cannot store a table without columns.
         return typed.select(F.lit(None).cast("long").alias("id"))

@@ -3,13 +3,11 @@
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.frames import from_tuples
-from duebook.session import run_side_by_side
 from duebook.storage.warehouse import HISTORY, Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,7 +18,7 @@ RECENT, WEEKLY, DROPPED = "recent", "weekly", "dropped"
 def drop_days(warehouse: Warehouse, days: Iterable[date]) -> None:
     """Remove the rows of the given days. A day that is not there is no error."""
     days = sorted(set(days))
-    run_side_by_side(warehouse.spark, *[partial(warehouse.history.drop_day, day) for day in days])
+    warehouse.history.drop_days(days)
     log.info("Dropped from %s: %s", HISTORY.name, ", ".join(map(str, days)))
 
 

@@ -59,6 +59,11 @@ API_RESPONSES = StructType(
     ]
 )
 
+# One recorded request of several sweeps over the task listings, which are counted from 1.
+API_SWEEPS = StructType(
+    [*(field for field in API_RESPONSES if field.name != "resource"), _required("sweep_no", IntegerType())]
+)
+
 # The daily full extracts. Within a run, a higher read_no was read later.
 TASK_LANDINGS = StructType([_required("read_no", LongType()), _required("run_date", DateType()), *TASK_DOCUMENT])
 

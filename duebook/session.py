@@ -1,8 +1,7 @@
 """Build a Spark session for the jobs, and run independent jobs side by side on it."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -31,30 +30,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, then put back what the session had."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some settings, so that a job never changes those of its neighbours."""
+    if not settings:
+        return spark
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for key, value in {**dict(inherited), **settings}.items():
+        session.conf.set(key, value)
+    return session
 
 
-def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
-    """Cut scans into many more tasks than there are cores, for a block that reads a few days of a table.
+def small_splits(spark: SparkSession) -> SparkSession:
+    """A session that cuts scans into many more tasks than there are cores, for reading a few days of a table.
 
     If the table is not stored by day, Spark shares out all its bytes, and the wanted days fall to a
     task or two. Large tables are not affected, since their splits are at the maximum size either way.
     """
     tasks = _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
-    return session_settings(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
+    return own_session(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
 
 
 def run_side_by_side(spark: SparkSession, *branches: Callable[[], Any]) -> list[Any]:

@@ -3,58 +3,62 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook import schemas
 from duebook.frames import no_rows
 from duebook.storage import files
+from duebook.storage.measured import write_measuring
+from duebook.storage.tables import AlternatingFolder
 
 TASKS = "tasks"
 PROJECTS = "projects"
 
 
+class MissingLanding(LookupError):
+    """A day was never landed to its end. Reading it as empty would empty the current-state table."""
+
+
 class LandingZone:
-    """Parquet folders named `<resource>/run_date=<day>`."""
+    """Parquet folders named `<resource>/run_date=<day>`. Tasks are stored with the `read_no` that orders them."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def folder(self, resource: str, run_date: date) -> str:
-        """Where one extract is landed."""
-        return f"{self.path}/{resource}/run_date={run_date.isoformat()}"
-
     def write(self, resource: str, run_date: date, records: DataFrame) -> int:
         """Land an extract in place of that day's earlier one, and return its number of records.
 
-        No records still leave a readable landing with the schema.
+        The earlier one stays until this one is complete. No records still leave a readable landing with the schema.
         """
-        observation = Observation()
-        counted = records.observe(observation, F.count("*").alias("records"))
-        writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self.folder(resource, run_date))
-        return observation.get["records"]
+        return write_measuring(records, self._folder(resource, run_date).publish, count=F.count("*"))["count"]
 
     def read(self, resource: str, run_date: date, schema: StructType | None = None) -> DataFrame:
-        """One landed extract, under a declared schema or the one it was landed with."""
+        """The records of one extract, under a declared schema or the one they were landed with."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.folder(resource, run_date))
+        records = reader.parquet(self._location(resource, run_date))
+        return records.drop("read_no") if resource == TASKS else records
 
     def run_dates(self, resource: str) -> list[date]:
         """The dates whose landing was written to its end, oldest first."""
         names = files.list_names(self.spark, f"{self.path}/{resource}")
         days = [date.fromisoformat(name.removeprefix("run_date=")) for name in names if name.startswith("run_date=")]
-        return [day for day in days if files.exists(self.spark, f"{self.folder(resource, day)}/_SUCCESS")]
+        return [day for day in days if self._folder(resource, day).exists()]
 
     def task_landings(self, run_dates: Iterable[date] | None = None) -> DataFrame:
-        """Landed tasks with their `run_date`, and a `read_no` that follows their order in the day's files."""
-        folders = [self.folder(TASKS, day) for day in (self.run_dates(TASKS) if run_dates is None else run_dates)]
+        """The landed tasks of the given days, by default all, with their `run_date` and `read_no`."""
+        folders = [self._location(TASKS, day) for day in (self.run_dates(TASKS) if run_dates is None else run_dates)]
         if not folders:
             return no_rows(self.spark, schemas.TASK_LANDINGS)
-        schema = StructType([*schemas.TASK_DOCUMENT, schemas.TASK_LANDINGS["run_date"]])
-        landed = self.spark.read.schema(schema).option("basePath", f"{self.path}/{TASKS}").parquet(*folders)
-        file_no = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("long")
-        read_no = F.shiftleft(file_no, 40) + F.col("_metadata.row_index")
-        return landed.select(read_no.alias("read_no"), "run_date", *schemas.TASK_DOCUMENT.names)
+        reader = self.spark.read.schema(schemas.TASK_LANDINGS).option("basePath", f"{self.path}/{TASKS}")
+        return reader.parquet(*folders).select(*schemas.TASK_LANDINGS.names)
+
+    def _folder(self, resource: str, run_date: date) -> AlternatingFolder:
+        return AlternatingFolder(self.spark, f"{self.path}/{resource}/run_date={run_date.isoformat()}")
+
+    def _location(self, resource: str, run_date: date) -> str:
+        if location := self._folder(resource, run_date).location():
+            return location
+        raise MissingLanding(f"There is no finished landing of {resource} for {run_date}")

@@ -5,11 +5,13 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.storage import files
+from duebook.storage.measured import write_measuring
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -76,9 +78,14 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize rows and take aggregates of them in the same pass."""
+    path = scratch_path(rows.sparkSession, "step")
+    measures = write_measuring(rows, lambda observed: observed.write.parquet(path), **aggregates)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measures
+
+
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize rows and, in the same pass, count all of them or those that meet a condition."""
-    observation = Observation()
-    counter = F.count("*") if condition is None else F.count_if(condition)
-    stored = materialize(rows.observe(observation, counter.alias("rows")))
-    return stored, observation.get["rows"]
+    stored, measures = materialize_measuring(rows, count=F.count("*") if condition is None else F.count_if(condition))
+    return stored, measures["count"]

@@ -3,7 +3,7 @@
 Each table expects one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,8 @@ from duebook.frames import as_schema, no_rows
 from duebook.storage import files
 from duebook.storage.journal import Details, Journal
 
+_LEAVE_NO_FILE = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def in_storage_order(rows: DataFrame, sort_key: Sequence[str], shuffle: bool = True) -> DataFrame:
     """Sort rows across files, so that filters on the leading key columns skip most of a table.
@@ -39,6 +41,7 @@ class DayTable:
         self.schema = as_schema(schema)
         self.day_column = day_column
         self.sort_key = sort_key
+        self.on_change: Callable[[], None] = lambda: None
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -48,6 +51,13 @@ class DayTable:
         """Create the table if it is absent; existing rows stay."""
         files.make_folder(self.spark, self.path)
 
+    def days(self) -> list[date]:
+        """The days that have rows, oldest first."""
+        prefix = f"{self.day_column}="
+        names = [name for name in files.list_names(self.spark, self.path) if name.startswith(prefix)]
+        filled = [name for name in names if files.total_bytes(self.spark, f"{self.path}/{name}")]
+        return [date.fromisoformat(name.removeprefix(prefix)) for name in filled]
+
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows stored now, of all days or only of the given ones."""
         folders = [self.path] if days is None else [self._folder(day) for day in days]
@@ -62,20 +72,25 @@ class DayTable:
         ordered = in_storage_order(rows.select(*self.schema.names), [self.day_column, *self.sort_key], shuffle)
         writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.day_column).parquet(self.path)
+        self.on_change()
 
-    def drop_day(self, day: date) -> None:
-        """Overwrite a day with no rows, so that no reader finds them. An absent day is left absent."""
-        if files.exists(self.spark, self._folder(day)):
-            no_rows(self.spark, self.schema).drop(self.day_column).write.mode("overwrite").parquet(self._folder(day))
+    def drop_days(self, days: Iterable[date]) -> None:
+        """Overwrite days with no rows, which leaves no file in their folders. An absent day is left absent."""
+        nothing = no_rows(self.spark, self.schema).write.mode("overwrite").partitionBy(self.day_column)
+        nothing = nothing.options(**_LEAVE_NO_FILE)
+        folders = [self._folder(day) for day in set(days) if files.exists(self.spark, self._folder(day))]
+        for folder in folders:
+            nothing.parquet(folder)
+        self.on_change()
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.day_column}={day.isoformat()}"
 
 
-class WholeTable:
-    """A table that every load replaces completely.
+class AlternatingFolder:
+    """A folder whose content is replaced completely or not at all.
 
-    Overwriting a folder in place loses the old rows before the new ones exist. So loads alternate
+    Overwriting a folder in place loses the old rows before the new ones exist. So writes alternate
     between two folders and end by recording a version in the one they wrote. Readers take the higher
     version: they never see half a load, and a load may be computed from the rows that it replaces.
     """
@@ -83,11 +98,10 @@ class WholeTable:
     _SLOTS = ("blue", "green")
     _COMMIT = "_commit"
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, sort_key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.schema = as_schema(schema)
-        self.sort_key = sort_key
+        self.on_change: Callable[[], None] = lambda: None
 
     def commit(self) -> Details | None:
         """The `version` and `details` of the latest load, or None before the first."""
@@ -100,9 +114,29 @@ class WholeTable:
         return self._folder(commit["version"]) if commit else None
 
     def exists(self) -> bool:
-        """Whether the table has been created."""
+        """Whether a load was ever finished."""
         return self.commit() is not None
 
+    def publish(self, rows: DataFrame, **details) -> None:
+        """Write the rows beside the current ones, then make them current and record `details` in one step."""
+        commit = self.commit()
+        version = commit["version"] + 1 if commit else 0
+        rows.write.mode("overwrite").parquet(self._folder(version))
+        Journal(self.spark, self._folder(version)).record(self._COMMIT, {"version": version, "details": details})
+        self.on_change()
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{self._SLOTS[version % 2]}"
+
+
+class WholeTable(AlternatingFolder):
+    """A table that every load replaces completely."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, sort_key: Sequence[str] = ()):
+        super().__init__(spark, path)
+        self.schema = as_schema(schema)
+        self.sort_key = sort_key
+
     def ensure(self) -> None:
         """Create the table if it is absent; existing rows stay."""
         if not self.exists():
@@ -115,12 +149,4 @@ class WholeTable:
 
     def replace(self, rows: DataFrame, shuffle: bool = True, **details) -> None:
         """Make `rows` the whole table, recording `details` in the same step. No rows leave it empty."""
-        commit = self.commit()
-        version = commit["version"] + 1 if commit else 0
-        folder = self._folder(version)
-        ordered = in_storage_order(rows.select(*self.schema.names), self.sort_key, shuffle)
-        ordered.write.mode("overwrite").parquet(folder)
-        Journal(self.spark, folder).record(self._COMMIT, {"version": version, "details": details})
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{self._SLOTS[version % 2]}"
+        self.publish(in_storage_order(rows.select(*self.schema.names), self.sort_key, shuffle), **details)

@@ -3,8 +3,9 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +13,8 @@ from duebook import schemas
 from duebook.operators.validation import VIOLATIONS, Rules, is_valid, table_rules, with_violations
 from duebook.storage.journal import RunJournal
 from duebook.storage.landing import LandingZone
+from duebook.storage.measured import write_measuring
+from duebook.storage.sql_catalog import Registrations
 from duebook.storage.tables import DayTable, WholeTable
 
 
@@ -56,12 +59,11 @@ class Load:
         Staging a load again replaces both folders, so a rerun quarantines nothing twice.
         """
         checked = with_violations(rows, self.table.rules())
-        observation = Observation()
-        counts = [F.count_if(is_valid()).alias("accepted"), F.count_if(~is_valid()).alias("quarantined")]
-        checked.observe(observation, *counts).write.mode("overwrite").parquet(self.path)
+        tallies = {"accepted": F.count_if(is_valid()), "quarantined": F.count_if(~is_valid())}
+        counts = write_measuring(checked, partial(_overwrite, self.path), **tallies)
         self._schema = checked.schema
         self.warehouse.set_aside(self.table.name, self.name, self._staged().where(~is_valid()))
-        return observation.get
+        return counts
 
     def accepted(self) -> DataFrame:
         """The staged rows that broke no rule."""
@@ -83,6 +85,9 @@ class Warehouse:
             spark, self.table_path(CURRENT_STATE.name), CURRENT_STATE.schema, CURRENT_STATE.sort_key
         )
         self.history = DayTable(spark, self.table_path(HISTORY.name), HISTORY.schema, "snapshot_date", HISTORY.sort_key)
+        self._registrations = Registrations(spark, f"{self.root}/catalog")
+        self.current_state.on_change = partial(self._registrations.follow_whole, CURRENT_STATE.name, self.current_state)
+        self.history.on_change = partial(self._registrations.follow_days, HISTORY.name, self.history)
 
     def table_path(self, table: str) -> str:
         """The folder of a table."""
@@ -104,10 +109,8 @@ class Warehouse:
 
     def set_aside(self, source: str, load: str, rows: DataFrame) -> int:
         """Make `rows` the quarantine of one load, and return their number."""
-        observation = Observation()
-        counted = rows.observe(observation, F.count("*").alias("rows"))
-        counted.write.mode("overwrite").parquet(self._quarantine_path(source, load))
-        return observation.get["rows"]
+        write = partial(_overwrite, self._quarantine_path(source, load))
+        return write_measuring(rows, write, count=F.count("*"))["count"]
 
     def quarantined(self, source: str, load: str) -> DataFrame:
         """What one load set aside, with the reasons."""
@@ -125,22 +128,16 @@ class Warehouse:
         self.history.replace_days(groups)
 
     def register(self, database: str) -> None:
-        """Create both tables if absent and point the catalog's `database` at their latest loads, for SQL users."""
+        """Create both tables if absent and enter them in the catalog's `database`, which follows every later change."""
         self.current_state.ensure()
         self.history.ensure()
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-        current_state, history = f"{database}.{CURRENT_STATE.name}", f"{database}.{HISTORY.name}"
-        self._point(current_state, CURRENT_STATE, self.current_state.location())
-        self._point(history, HISTORY, self.history.path, "PARTITIONED BY (snapshot_date)")
-        self.spark.catalog.recoverPartitions(history)
-
-    def _point(self, name: str, table: TableSpec, location: str, partitioning: str = "") -> None:
-        columns = table.schema.toNullable().toDDL()
-        quoted = "'" + location.replace("\\", "\\\\").replace("'", "\\'") + "'"
-        create = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet {partitioning}"
-        self.spark.sql(f"{create} LOCATION {quoted}", {"name": name})
-        self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {quoted}", {"name": name})
-        self.spark.catalog.refreshTable(name)
+        self._registrations.add(database)
+        self.current_state.on_change()
+        self.history.on_change()
 
     def _quarantine_path(self, source: str, load: str) -> str:
         return f"{self.root}/quarantine/{source}/{load}"
+
+
+def _overwrite(path: str, rows: DataFrame) -> None:
+    rows.write.mode("overwrite").parquet(path)

@@ -2,7 +2,7 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from duebook.session import run_side_by_side, session_settings
+from duebook.session import own_session, run_side_by_side
 from duebook.storage import files
 from duebook.storage.scratch import materialize, scratch_scope
 
@@ -41,17 +41,21 @@ class StreamJob(ABC):
         """Settings for Spark's state store, which hold for this stream only."""
         return {}
 
+    @cached_property
+    def stream_session(self) -> SparkSession:
+        """The session from which to read the job's stream. It has the settings for the state store."""
+        return own_session(self.spark, self.state_settings())
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start on any stream with `input_schema`. `trigger` is as for Spark's writer, by default all there is now."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_in_scope)
         writer = writer.option("checkpointLocation", f"{self.root}/checkpoint")
-        with session_settings(self.spark, self.state_settings()):
-            return writer.trigger(**(trigger or {"availableNow": True})).start()
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def watch(self, inbox: str, max_files_per_batch: int = 10_000, **trigger) -> StreamingQuery:
         """Start on the Parquet files that arrive in a folder or below it."""
-        reader = self.spark.readStream.schema(self.input_schema).option("maxFilesPerTrigger", max_files_per_batch)
-        return self.start(reader.parquet(inbox, recursiveFileLookup=True), **trigger)
+        reader = self.stream_session.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+        return self.start(reader.schema(self.input_schema).parquet(inbox, recursiveFileLookup=True), **trigger)
 
     def replay(self, rows: DataFrame, arrival: Column, deliveries: int = 3) -> None:
         """Feed a whole stored table through the job in deliveries of similar size, ordered by the number `arrival`.

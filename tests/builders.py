@@ -1,6 +1,8 @@
 """Short ways to write down input rows. All names and addresses are made up for the tests."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -26,14 +28,14 @@ def at(**after_july_first) -> datetime:
 def task(task_id: int = 1, **fields) -> dict:
     return {
         "id": task_id,
-        "title": f"Task {task_id}",
+        "title": f"Chore number {task_id}",
         "description": "",
         "status": "todo",
         "due_date": None,
         "owner": {"id": 1, "email": "ada@team.example", "full_name": "Ada"},
         "project": None,
-        "created_at": "2026-06-01T10:00:00Z",
-        "updated_at": "2026-06-01T10:00:00Z",
+        "created_at": "2026-05-27T08:15:00Z",
+        "updated_at": "2026-06-03T16:40:00Z",
         **fields,
     }
 
@@ -79,3 +81,15 @@ def landings(spark: SparkSession, tasks_by_day: dict[date, list[dict]]) -> DataF
 def failing(rows: DataFrame, column: str) -> DataFrame:
     """The same rows, but any task that computes the text column fails."""
     return rows.withColumn(column, F.when(F.spark_partition_id() >= 0, F.raise_error("lost")).cast("string"))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings that the session does not have for the length of a block."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)

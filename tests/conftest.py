@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from duebook.session import build_session, session_settings
+from duebook.session import build_session
 from duebook.storage.warehouse import Warehouse
 from tests import odd_data
+from tests.builders import session_settings
 
 # The tests run thousands of tiny jobs, on which compiling, large buffers and checksum files only cost time.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -43,6 +44,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -15,7 +15,9 @@ from tests.builders import arrow_table, at, change, july, response
 
 SCHEMAS = {
     "api_pages": schemas.API_RESPONSES,
+    "api_sweeps": schemas.API_SWEEPS,
     "task_landings": schemas.TASK_LANDINGS,
+    "weekly_landings": schemas.TASK_LANDINGS,
     "task_changes": schemas.TASK_CHANGES,
     "staged_tasks": schemas.STAGED_TASKS,
     "raw_tasks": schemas.CURRENT_STATE,

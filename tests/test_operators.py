@@ -16,8 +16,7 @@ from duebook.operators.joins import lookup
 from duebook.operators.markov import hitting_chances
 from duebook.operators.ordering import Timeline, with_position
 from duebook.operators.quantiles import exact_percentiles
-from duebook.session import session_settings
-from tests.builders import july
+from tests.builders import july, session_settings
 from tests.comparison import assert_same_table, tuples
 
 
