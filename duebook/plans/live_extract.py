@@ -6,11 +6,13 @@ pages, with three effects:
 
 - A task is read twice. Only its newest state is landed.
 - The listing grows beyond the planned pages. The last of them links onward, and the read goes on from there.
-- A task slides onto a page that was already read. The listing then ends up short of its declared
-  count, or that count moves between pages, and it is swept again.
+- A task slides onto a page that was already read. Counts need not show that, since a deletion and a
+  creation cancel out. So a listing is swept again, and counts as complete only once a whole sweep has
+  found no older task that the sweeps before it missed. Any listing that never gets there is reported.
 """
 
 import logging
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 from http import HTTPStatus
@@ -20,13 +22,14 @@ from pyspark.sql import functions as F
 
 from duebook import schemas
 from duebook.functions.dates import read_instant
+from duebook.operators.joins import lookup
 from duebook.operators.ranking import latest_per_key
 from duebook.plans.extract import UNANSWERED_URLS, extract_name, report_gaps
 from duebook.sources.rest import Api, first_requests, linked_requests
 from duebook.sources.transports import PAGE_KEY
 from duebook.storage.journal import Details, Journal
 from duebook.storage.landing import TASKS
-from duebook.storage.scratch import materialize_counting
+from duebook.storage.scratch import materialize, materialize_counting
 from duebook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,9 +45,9 @@ _MOST_GROWTH = 1000
 
 
 def land_live(
-    api: Api, starts: DataFrame, warehouse: Warehouse, run_date: date, sweeps: int = 2, require_complete: bool = False
+    api: Api, starts: DataFrame, warehouse: Warehouse, run_date: date, sweeps: int = 4, require_complete: bool = False
 ) -> Details:
-    """Land each task of the listings in `starts` once, and report what is still missing after the last sweep.
+    """Land each task of the listings in `starts` once, and report the listings in doubt after the last sweep.
 
     A run date is landed once: running again returns the first report and sends no request, because
     the service would answer with a later state.
@@ -55,13 +58,16 @@ def land_live(
         log.info("The extract %s is already landed", name)
         return landed
 
-    pending, swept = starts, []
+    pending, swept, verdicts = materialize(starts.select(*PAGE_KEY)), [], []
     for sweep_no in range(1, sweeps + 1):
-        sweep = api.crawl(first_requests(pending, follow=False), schemas.TASK_DOCUMENT, _next_requests)
+        service = replace(api, transport=api.transport.for_sweep(sweep_no))
+        sweep = service.crawl(first_requests(pending, follow=False), schemas.TASK_DOCUMENT, _next_requests)
         swept.append(sweep.withColumn("sweep", F.lit(sweep_no)))
         fetched = reduce(DataFrame.unionByName, swept)
-        pending, pending_count = materialize_counting(_doubtful_listings(fetched, pending, sweep_no))
-        if pending_count == 0:
+        judged, doubtful = materialize_counting(_judged_sweep(fetched, pending, sweep_no), F.isnotnull("doubt"))
+        verdicts.append(judged)
+        pending = judged.where(F.isnotnull("doubt"))
+        if doubtful == 0:
             break
 
     last_tries = latest_per_key(fetched.drop("page"), PAGE_KEY, [F.isnull("failure"), "sweep"])
@@ -69,10 +75,11 @@ def land_live(
     details = {
         "sweeps": len(swept),
         UNANSWERED_URLS: warehouse.set_aside(UNANSWERED_URLS, name, unanswered),
-        INCOMPLETE_LISTINGS: warehouse.set_aside(INCOMPLETE_LISTINGS, name, pending.where("is_incomplete")),
+        INCOMPLETE_LISTINGS: warehouse.set_aside(INCOMPLETE_LISTINGS, name, pending.drop("is_whole", "is_still")),
     }
-    report_gaps(details[INCOMPLETE_LISTINGS], "listings of tasks are incomplete", require_complete)
-    details["records"] = warehouse.landing.write(TASKS, run_date, _newest_documents(fetched))
+    report_gaps(details[INCOMPLETE_LISTINGS], "listings of tasks may be incomplete", require_complete)
+    current = _without_outdated(fetched, reduce(DataFrame.union, verdicts))
+    details["records"] = warehouse.landing.write(TASKS, run_date, _newest_documents(current))
     journal.record(name, details)
     return details
 
@@ -108,35 +115,61 @@ def _has_failed() -> Column:
     return F.isnotnull("failure") & ~is_gone
 
 
-def _doubtful_listings(fetched: DataFrame, listings: DataFrame, sweep_no: int) -> DataFrame:
-    """Those of `listings` that may lack tasks, with `is_incomplete` set where that is more than a doubt."""
-    declared = F.when(F.col("sweep") == sweep_no, F.col("page.count"))
-    urls = fetched.groupBy(*PAGE_KEY).agg(
-        F.bool_and(_has_failed()).alias("failed"),
-        F.bool_and(F.isnotnull("failure")).alias("missing"),
-        F.min(declared).alias("least_declared"),
-        F.max(declared).alias("most_declared"),
-    )
-    reads = urls.groupBy("listing_id").agg(
-        F.count_if("failed").alias("failed_pages"),
-        F.count_if("missing").alias("missing_pages"),
-        F.min("least_declared").alias("least_declared"),
-        F.max("most_declared").alias("most_declared"),
+def _judged_sweep(fetched: DataFrame, listings: DataFrame, sweep_no: int) -> DataFrame:
+    """For each listing of the latest sweep, the `doubt` that remains, if any.
+
+    The sweep `is_whole` if it read every page. It also `is_still` if nothing can have moved during it:
+    the count stayed the same although no new task turned up, so none was deleted either.
+    """
+    reads = fetched.where(F.col("sweep") == sweep_no).groupBy("listing_id")
+    reads = reads.agg(
+        F.count_if(_has_failed()).alias("failed_pages"),
+        F.count("failure").alias("missing_pages"),
+        F.coalesce(F.sum("size"), F.lit(0)).alias("records_read"),
+        F.min("page.count").alias("least_declared"),
+        F.max("page.count").alias("most_declared"),
     )
-    ids = fetched.select("listing_id", F.explode_outer("page.results.id").alias("id"))
-    tasks = ids.groupBy("listing_id").agg(F.count_distinct("id").alias("tasks_read"))
+    judged = listings.select(*PAGE_KEY).join(reads, "listing_id")
+    judged = judged.join(_discoveries(fetched, sweep_no), "listing_id", "left").fillna(0, ["new_tasks", "missed_tasks"])
 
     # Without a declared count, nothing shows that a page which was not found lay past the end.
-    is_short = F.coalesce(F.col("tasks_read") < F.col("least_declared"), F.col("missing_pages") > 0)
-    judged = listings.select(*PAGE_KEY).join(reads, "listing_id").join(tasks, "listing_id")
-    judged = judged.withColumn("is_incomplete", (F.col("failed_pages") > 0) | is_short)
-    return judged.where(F.col("is_incomplete") | (F.col("least_declared") != F.col("most_declared")))
+    is_short = F.coalesce(F.col("records_read") < F.col("least_declared"), F.col("missing_pages") > 0)
+    gap = F.when(F.col("failed_pages") > 0, "failed_page").when(is_short, "short")
+    is_unconfirmed = F.lit(sweep_no == 1) | (F.col("missed_tasks") > 0)
+    is_unmoved = F.coalesce(F.col("least_declared") == F.col("most_declared"), F.lit(False))
+    verdict = {
+        "sweep": F.lit(sweep_no),
+        "doubt": F.coalesce(gap, F.when(is_unconfirmed, "unconfirmed")),
+        "is_whole": gap.isNull(),
+        "is_still": gap.isNull() & is_unmoved & (F.col("new_tasks") == 0),
+    }
+    return judged.withColumns(verdict)
+
+
+def _discoveries(fetched: DataFrame, sweep_no: int) -> DataFrame:
+    """The tasks that a listing's latest sweep saw first. One was missed unless it is younger than all seen before."""
+    records = fetched.select("listing_id", "sweep", F.explode("page.results").alias("record"))
+    tasks = records.groupBy("listing_id", "record.id").agg(
+        (F.min("sweep") == sweep_no).alias("is_new"), F.min(read_instant("record.created_at")).alias("created_at")
+    )
+    youngest = tasks.where(~F.col("is_new")).groupBy("listing_id").agg(F.max("created_at").alias("youngest"))
+    is_younger = F.coalesce(F.col("created_at") > F.col("youngest"), F.lit(False))
+    new = lookup(tasks.where("is_new"), youngest, ["listing_id"], "left").groupBy("listing_id")
+    return new.agg(F.count("*").alias("new_tasks"), F.count_if(~is_younger).alias("missed_tasks"))
+
+
+def _without_outdated(fetched: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Leave out the sweeps before a still one or before the last two whole ones: what only they saw was deleted."""
+    whole = F.sort_array(F.collect_list(F.when(F.col("is_whole"), F.col("sweep"))), asc=False)
+    still = F.max(F.when(F.col("is_still"), F.col("sweep")))
+    current = verdicts.groupBy("listing_id").agg(F.greatest(still, F.get(whole, 1), F.lit(1)).alias("since"))
+    return lookup(fetched, current, ["listing_id"]).where(F.col("sweep") >= F.col("since"))
 
 
 def _newest_documents(fetched: DataFrame) -> DataFrame:
-    """The latest edit of each task. Documents without an id cannot be matched, so they all stay."""
-    reads = fetched.select("sweep", "wave", "fetch_no", F.posexplode("page.results").alias("index", "document"))
-    read = F.struct("sweep", "wave", "fetch_no", "index")
-    keyed = reads.select("document.*", read.alias("read"), F.when(F.isnull("document.id"), read).alias("unmatched"))
+    """The latest edit of each task. Documents without an id can only be matched by their place in the listing."""
+    reads = fetched.select(*PAGE_KEY, "sweep", "wave", "fetch_no", F.posexplode("page.results").alias("index", "task"))
+    read, place = F.struct("sweep", "wave", "fetch_no", "index"), F.struct(*PAGE_KEY, "index")
+    keyed = reads.select("task.*", read.alias("read"), F.when(F.isnull("task.id"), place).alias("unmatched"))
     newest = latest_per_key(keyed, ["id", "unmatched"], [read_instant("updated_at"), "read"])
-    return newest.select(*schemas.TASK_DOCUMENT.names)
+    return newest.select(F.monotonically_increasing_id().alias("read_no"), *schemas.TASK_DOCUMENT.names)

@@ -4,15 +4,14 @@ import json
 import os
 import sys
 import time
-import urllib.error
-import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from http import HTTPStatus
-from http.client import HTTPException
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from itertools import islice
 from typing import NamedTuple
-from urllib.parse import urlsplit
+from urllib.parse import urljoin, urlsplit, urlunsplit
+from urllib.request import getproxies, proxy_bypass
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -36,6 +35,7 @@ FETCHED = pa.schema(
 )
 
 _PAGES_PER_BATCH = 256
+_MOST_REDIRECTS = 5
 _REPLAY_TOKEN = "replayed-session"
 
 
@@ -79,21 +79,59 @@ class LoginError(RuntimeError):
     """The service gave no access token."""
 
 
-def send_over_http(base_url: str, request: Request) -> Response:
-    """Send a request to the live service. Links to any other origin are refused, to keep the token from it."""
-    if urlsplit(request.url)[:2] != urlsplit(base_url)[:2]:
-        return Response(HTTPStatus.MISDIRECTED_REQUEST.value, None)
-    data = None if request.body is None else request.body.encode()
-    call = urllib.request.Request(request.url, data, method=request.method)
-    for name, value in request.headers.items():
-        call.add_unredirected_header(name, value)
-    try:
-        with urllib.request.urlopen(call, timeout=request.timeout) as answer:
-            return Response(answer.status, answer.read().decode())
-    except urllib.error.HTTPError as error:
-        return Response(error.code, None)
-    except (OSError, HTTPException, UnicodeDecodeError):
-        return Response(None, None)
+class HttpSender:
+    """Sends a task's requests to the live service over one connection, which is opened on first use.
+
+    Links and redirects to any other origin are refused, to keep the token from it.
+    """
+
+    def __init__(self, base_url: str):
+        self._origin = urlsplit(base_url)
+        self._connection: HTTPConnection | None = None
+
+    def __call__(self, request: Request) -> Response:
+        url = request.url
+        for _ in range(_MOST_REDIRECTS + 1):
+            if urlsplit(url)[:2] != self._origin[:2]:
+                return Response(HTTPStatus.MISDIRECTED_REQUEST.value, None)
+            try:
+                status, location, body = self._exchange(request, url)
+                if not (location and status // 100 == 3):
+                    return Response(status, body.decode() if status // 100 == 2 else None)
+            except (OSError, HTTPException, UnicodeError):
+                self._disconnect()
+                return Response(None, None)
+            url = urljoin(url, location)
+        return Response(status, None)
+
+    def _exchange(self, request: Request, url: str) -> tuple[int, str | None, bytes]:
+        was_idle = self._connection is not None
+        self._connection = self._connection or self._connect(request.timeout)
+        target = urlunsplit(urlsplit(url)._replace(scheme="", netloc="", fragment=""))
+        try:
+            self._connection.request(request.method, target, request.body, dict(request.headers))
+            answer = self._connection.getresponse()
+        except ConnectionError:
+            if not was_idle:
+                raise
+            # The service may close a connection that lay idle, which is no failure of this request.
+            self._disconnect()
+            return self._exchange(request, url)
+        return answer.status, answer.getheader("Location"), answer.read()
+
+    def _connect(self, timeout: float) -> HTTPConnection:
+        scheme, host = self._origin[:2]
+        proxy = None if proxy_bypass(host) else getproxies().get(scheme)
+        kind = HTTPSConnection if scheme == "https" else HTTPConnection
+        connection = kind(urlsplit(proxy).netloc if proxy else host, timeout=timeout)
+        if proxy:
+            connection.set_tunnel(host)
+        return connection
+
+    def _disconnect(self) -> None:
+        if self._connection:
+            self._connection.close()
+        self._connection = None
 
 
 def send_to_replay(request: Request) -> Response:

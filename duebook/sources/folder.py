@@ -24,6 +24,16 @@ def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "api_pages", schemas.API_RESPONSES)
 
 
+def api_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recording of several reads of the task listings while their tasks changed."""
+    return _read(spark, data_dir, "api_sweeps", schemas.API_SWEEPS)
+
+
+def weekly_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly full extracts that follow projects to their end."""
+    return _read(spark, data_dir, "weekly_landings", schemas.TASK_LANDINGS)
+
+
 def landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily full extracts of task documents."""
     return _read(spark, data_dir, "task_landings", schemas.TASK_LANDINGS)

@@ -4,6 +4,7 @@ A response is usable if its status is 200 and its body is one whole JSON object
 array. Nothing else is ever taken for an empty page, since an empty extract empties the task table.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,16 +18,21 @@ UNREAD_RECORD = StructType([StructField("_", StringType())])
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# A field name that no body can know.
+_MARK = f"mark_{secrets.token_hex(12)}"
+
 
 def _whole_object(text: Column, schema: StructType) -> Column:
     """The text as a struct; null unless all of it is one JSON object that fits the schema."""
-    # Spark stops reading after the first value. Embedding the text before an end mark shows whether more followed.
-    wrapper = StructType().add("values", ArrayType(schema)).add("end", BooleanType()).add("error", StringType())
-    parsed = F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"end":true}')), wrapper, _STRICT_JSON)
+    # Spark stops reading after the first value. So the text is put in an array, where a mark must come right after it.
+    element = StructType([*schema, StructField(_MARK, BooleanType())])
+    wrapper = StructType().add(_MARK, ArrayType(element)).add("error", StringType())
+    wrapped_text = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+    parsed = F.from_json(wrapped_text, wrapper, _STRICT_JSON)
 
     def unwrap(wrapped: Column) -> Column:
-        is_whole = wrapped["end"] & wrapped["error"].isNull() & (F.size(wrapped["values"]) == 1)
-        return F.when(is_whole, F.get(wrapped["values"], 0))
+        is_whole = F.get(wrapped[_MARK], 1)[_MARK] & wrapped["error"].isNull()
+        return F.when(is_whole, F.get(wrapped[_MARK], 0).dropFields(_MARK))
 
     # Handing the value to a function parses it once, rather than once for each field that is looked at.
     return F.get(F.transform(F.array(parsed), unwrap), 0)

@@ -22,7 +22,7 @@ from duebook.operators.ranking import latest_per_key
 from duebook.sources import pages
 from duebook.sources.client import FETCHED, Client, Credentials
 from duebook.sources.transports import PAGE_KEY, Transport
-from duebook.storage.scratch import materialize, materialize_counting
+from duebook.storage.scratch import materialize, materialize_counting, scratch_path
 
 
 class Scan(NamedTuple):
@@ -51,17 +51,19 @@ class Api:
     def crawl(self, requests: DataFrame, record: DataType, plan: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Fetch the requests, then those that `plan` makes of the fetched wave, until it names no new page.
 
-        Each row has its `wave`, and its parsed `page` or else the reason as `failure`.
+        Each row has its `wave`, and its parsed `page` or else the reason as `failure`. All waves lie in one
+        folder and are read by one scan, so the plan does not grow with their number.
         """
-        fetched = wave = self._fetch(self.transport.look_ahead(requests), record, 0)
-        for wave_no in count(1):
-            requests, request_count = materialize_counting(plan(wave).join(fetched, PAGE_KEY, "left_anti"))
+        spark = requests.sparkSession
+        folder, requests = scratch_path(spark, "waves"), self.transport.look_ahead(requests)
+        for wave_no in count():
+            wave = self._fetch(requests, record)
+            wave.write.parquet(f"{folder}/wave={wave_no}")
+            fetched = spark.read.schema(wave.withColumn("wave", F.lit(wave_no)).schema).parquet(folder)
+            planned = plan(fetched.where(F.col("wave") == wave_no))
+            requests, request_count = materialize_counting(planned.join(fetched, PAGE_KEY, "left_anti"))
             if request_count == 0:
-                break
-            requests = self.transport.look_ahead(requests).join(fetched, PAGE_KEY, "left_anti")
-            wave = self._fetch(requests, record, wave_no)
-            fetched = fetched.unionByName(wave)
-        return fetched
+                return fetched
 
     def scan(self, starts: DataFrame, record: DataType = schemas.TASK_DOCUMENT) -> Scan:
         """Read each listing from its `url` to the end, giving every `record` with its `page_no` and `record_no`.
@@ -83,20 +85,19 @@ class Api:
         listings = chain_outcomes(reached, links, starts, ["listing_id"])
         return Scan(records.select("listing_id", record_no, "page_no", "record"), listings)
 
-    def _fetch(self, requests: DataFrame, record: DataType, wave_no: int) -> DataFrame:
+    def _fetch(self, requests: DataFrame, record: DataType) -> DataFrame:
         transport = self.transport
         client = Client(transport.send, transport.base_url, self.credentials, self.attempts, transport.backoff_seconds)
         page_limit = F.when(F.col("follow"), transport.pages_in_a_row).otherwise(1).alias("pages")
         dispatched = transport.dispatch(requests.select(*PAGE_KEY, "sequence", page_limit))
         parsed = pages.with_page(dispatched.mapInArrow(client.fetch_batches, from_arrow_schema(FETCHED)), record)
         described = {
-            "wave": F.lit(wave_no),
             "fetch_no": F.monotonically_increasing_id(),
             "next": pages.next_url(),
             "size": F.array_size("page.results"),
             "failure": F.when(F.isnull("page"), pages.failure_reason()),
         }
-        return materialize(parsed.withColumns(described).drop("body"))
+        return parsed.withColumns(described).drop("body")
 
 
 def first_requests(starts: DataFrame, follow: bool) -> DataFrame:

@@ -1,19 +1,20 @@
 """The ways to reach the task service: over HTTP, or through its saved responses."""
 
 from abc import ABC, abstractmethod
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import lookup
-from duebook.operators.ranking import latest_per_key
+from duebook.operators.ranking import top_per_group
 from duebook.sources import pages
-from duebook.sources.client import Send, send_over_http, send_to_replay
+from duebook.sources.client import HttpSender, Send, send_to_replay
 from duebook.storage.scratch import materialize
 
 PAGE_KEY = ["listing_id", "url"]
 
+_REPLAY_URL = "https://replay.invalid"
+
 
 class Transport(ABC):
     """Carries requests to a service.
@@ -37,13 +38,17 @@ class Transport(ABC):
         """The requests plus any pages that following them is known to lead to, so as to fetch those in parallel."""
         return requests
 
+    def for_sweep(self, sweep_no: int) -> "Transport":
+        """The transport for one of several reads of the same listings, counted from 1."""
+        return self
+
 
 class HttpTransport(Transport):
     """The live service. `connections` is the number of requests that it has to serve at once."""
 
     def __init__(self, base_url: str, connections: int = 16, backoff_seconds: float = 1.0, pages_in_a_row: int = 1000):
         self.base_url = base_url.rstrip("/")
-        self.send = partial(send_over_http, self.base_url)
+        self.send = HttpSender(self.base_url)
         self.connections = connections
         self.backoff_seconds = backoff_seconds
         self.pages_in_a_row = pages_in_a_row
@@ -57,33 +62,62 @@ class ReplayTransport(Transport):
     """Saved responses in place of the service, to rerun an extract or to test one without a network.
 
     A url answers with its latest usable response. With `replay_failures`, a url that also has a saved
-    failure gives that first. Each request is joined to its own answers, so no task holds a listing.
+    failure gives that first. The answers are chosen by their ids, so a body is moved only to its request.
     """
 
-    base_url = "https://replay.invalid"
+    base_url = _REPLAY_URL
     send = staticmethod(send_to_replay)
 
     def __init__(self, responses: DataFrame, replay_failures: bool = False):
-        judged = pages.with_page(responses, pages.UNREAD_RECORD).select(
-            *PAGE_KEY, "response_id", F.isnotnull("page").alias("usable"), "http_status", "body"
-        )
-        answer = F.struct("http_status", "body")
-        if replay_failures:
-            latest = [F.max_by(answer, F.when(F.col("usable") == kind, F.col("response_id"))) for kind in (False, True)]
-            saved = judged.groupBy(*PAGE_KEY).agg(
-                F.min("response_id").alias("sequence"), F.array_compact(F.array(*latest)).alias("saved")
-            )
-        else:
-            best = latest_per_key(judged, PAGE_KEY, ["usable", "response_id"])
-            saved = best.select(*PAGE_KEY, F.col("response_id").alias("sequence"), F.array(answer).alias("saved"))
-        self._saved = materialize(saved)
+        is_usable, response_id = F.isnotnull("page"), F.col("response_id")
+        failure, success = (F.max(F.when(is_usable == kind, response_id)) for kind in (False, True))
+        chosen = {"answer_id": F.coalesce(success, failure), "failure_id": failure}
+        urls = pages.with_page(responses, pages.UNREAD_RECORD).groupBy(*PAGE_KEY)
+        self._chosen = materialize(urls.agg(*[choice.alias(name) for name, choice in chosen.items()]))
+        self._tries = ["failure_id", "answer_id"] if replay_failures else ["answer_id"]
+        self._responses = responses
 
     def dispatch(self, requests: DataFrame) -> DataFrame:
-        # A shuffled join sizes the tasks by the bodies that they get, where a broadcast would go by the short urls.
-        return requests.join(self._saved.drop("sequence").hint("merge"), PAGE_KEY, "left")
+        answered = requests.join(self._chosen, PAGE_KEY, "left")
+        for name in self._tries:
+            answers = self._responses.select(F.col("response_id").alias(name), _answer().alias(f"{name}_answer"))
+            # A shuffled join sizes the tasks by the bodies that they get, where a broadcast would go by the short urls.
+            answered = answered.join(answers.hint("merge"), name, "left")
+        saved = F.array_compact(F.array(*[f"{name}_answer" for name in self._tries]))
+        return answered.select(*requests.columns, saved.alias("saved"))
 
     def look_ahead(self, requests: DataFrame) -> DataFrame:
         followed = requests.where(F.col("follow")).select("listing_id")
-        known = lookup(self._saved.drop("saved"), followed, ["listing_id"], "left_semi")
+        known = self._chosen.select(*PAGE_KEY, F.col("answer_id").alias("sequence"))
+        known = lookup(known, followed, ["listing_id"], "left_semi")
         wanted = known.unionByName(requests.drop("follow")).groupBy(*PAGE_KEY)
         return wanted.agg(F.max("sequence").alias("sequence"), F.lit(False).alias("follow"))
+
+
+class SweepReplayTransport(Transport):
+    """A recording of several sweeps over changing listings in place of the service.
+
+    A request gets the first `tries` answers that its url had in that sweep, in turn, and without any it times out.
+    """
+
+    base_url = _REPLAY_URL
+    send = staticmethod(send_to_replay)
+
+    def __init__(self, responses: DataFrame, sweep_no: int = 1, tries: int = 3):
+        self._responses = responses
+        self._sweep_no = sweep_no
+        self._tries = tries
+
+    def for_sweep(self, sweep_no: int) -> Transport:
+        return SweepReplayTransport(self._responses, sweep_no, self._tries)
+
+    def dispatch(self, requests: DataFrame) -> DataFrame:
+        sweep = self._responses.where(F.col("sweep_no") == self._sweep_no)
+        tries = top_per_group(sweep, PAGE_KEY, ["response_id"], self._tries)
+        in_turn = F.sort_array(F.collect_list(F.struct("place", _answer().alias("answer"))))["answer"]
+        answered = requests.join(tries.hint("merge"), PAGE_KEY, "left")
+        return answered.groupBy(*requests.columns).agg(in_turn.alias("saved"))
+
+
+def _answer() -> Column:
+    return F.struct("http_status", "body")

@@ -1,14 +1,13 @@
 """The API client against scripted answers. The login and the tokens are made up for the tests."""
 
-import io
 import json
-import urllib.error
-import urllib.request
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
 
-from duebook.sources.client import Client, Credentials, LoginError, Request, Response, send_over_http
+from duebook.sources import client
+from duebook.sources.client import Client, Credentials, HttpSender, LoginError, Request, Response
 from tests.builders import page
 
 BASE = "https://tasks.example"
@@ -73,21 +72,53 @@ def test_a_refused_login_fails_without_naming_the_credentials():
     assert LOGIN.password not in str(raised.value)
 
 
-def test_http_requests_carry_the_timeout_and_stay_on_the_services_origin(monkeypatch):
-    calls = []
-
-    def open_url(call, timeout):
-        calls.append((call.full_url, call.get_header("Authorization"), timeout))
-        if call.full_url.endswith("slow"):
-            raise TimeoutError
-        if call.full_url.endswith("busy"):
-            raise urllib.error.HTTPError(call.full_url, 503, "busy", {}, None)
-        answer = io.BytesIO("é".encode())
-        answer.status = 200
-        return answer
-
-    monkeypatch.setattr(urllib.request, "urlopen", open_url)
-    urls = [f"{BASE}/fine", f"{BASE}/slow", f"{BASE}/busy", "https://elsewhere.example/", "http://tasks.example/"]
-    answers = [send_over_http(BASE, Request("GET", url, {"Authorization": "Bearer t"})) for url in urls]
-    assert answers == [(200, "é"), (None, None), (503, None), (421, None), (421, None)]
-    assert calls == [(url, "Bearer t", 10) for url in urls[:3]]
+@pytest.fixture
+def connections(monkeypatch) -> list:
+    """The connections that get opened. They reach no network, and answer by the path that is asked for."""
+    opened = []
+
+    class Connection:
+        def __init__(self, host, timeout):
+            self.host, self.timeout, self.calls, self.is_stale = host, timeout, [], False
+            opened.append(self)
+
+        def request(self, method, target, body, headers):
+            if self.is_stale:
+                raise ConnectionResetError
+            self.calls.append((target, headers["Authorization"]))
+
+        def getresponse(self):
+            target, _ = self.calls[-1]
+            if target == "/slow":
+                raise TimeoutError
+            answers = {"/busy": (503, None), "/moved": (301, "/fine"), "/away": (302, "https://elsewhere.example/")}
+            status, location = answers.get(target, (200, None))
+            return SimpleNamespace(status=status, getheader=lambda _: location, read="é".encode)
+
+        def close(self):
+            self.is_stale = True
+
+    monkeypatch.setattr(client, "HTTPSConnection", Connection)
+    monkeypatch.setattr(client, "getproxies", dict)
+    return opened
+
+
+def get(send: HttpSender, url: str) -> Response:
+    return send(Request("GET", url, {"Authorization": "Bearer t"}))
+
+
+def test_http_requests_share_a_connection_carry_the_timeout_and_stay_on_the_services_origin(connections):
+    send, paths = HttpSender(BASE), ["/fine?page=2", "/busy", "/moved", "/away", "/slow"]
+    urls = [*(BASE + path for path in paths), "https://elsewhere.example/", "http://tasks.example/"]
+    answers = [get(send, url) for url in urls]
+    assert answers == [(200, "é"), (503, None), (200, "é"), (421, None), (None, None), (421, None), (421, None)]
+    [connection] = connections
+    assert (connection.host, connection.timeout) == ("tasks.example", 10)
+    assert connection.calls == [(path, "Bearer t") for path in [*paths[:3], "/fine", *paths[3:]]]
+
+
+def test_a_connection_that_the_service_closed_is_opened_again(connections):
+    send = HttpSender(BASE)
+    get(send, f"{BASE}/fine")
+    connections[0].is_stale = True
+    assert (get(send, f"{BASE}/fine"), len(connections)) == ((200, "é"), 2)
