@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from duebook.operators.changes import CHANGE_ORDER, is_delete, winning_changes
 from duebook.operators.documents import current_state_rows
-from duebook.operators.joins import lookup
 from duebook.operators.ranking import latest_per_key
 from duebook.operators.validation import is_valid, with_violations
 from duebook.storage.journal import Details
-from duebook.storage.scratch import materialize
-from duebook.storage.tables import WholeTable
+from duebook.storage.scratch import materialize_measuring
+from duebook.storage.tables import WholeTable, in_storage_order
 from duebook.storage.warehouse import CURRENT_STATE, Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,6 +25,9 @@ INSERTED, UPDATED, DELETED, IGNORED = "inserted", "updated", "deleted", "ignored
 
 _DELETE_SCHEMA = "id bigint, changed_at timestamp, change_id bigint"
 
+# About 80 MB of ids. If more tasks are displaced, the table is joined to them by a shuffle.
+_MAX_BROADCAST_IDS = 10_000_000
+
 
 def upsert_landings(warehouse: Warehouse, landings: DataFrame, name: str = "upsert") -> Details:
     """Insert unknown tasks and replace known ones by their newest valid document. Nothing is deleted."""
@@ -73,13 +75,19 @@ def _apply(warehouse: Warehouse, name: str, edits: DataFrame, quarantined: int)
         .otherwise(F.when(F.col("deletes"), DELETED).otherwise(UPDATED))
     )
     compared = edits.join(stored.groupBy("id").agg(F.max("updated_at").alias("stored_at")), "id", "left")
-    effects = materialize(compared.select(*stored.columns, effect.alias("effect")))
-
-    displaced = effects.where(F.col("effect").isin(UPDATED, DELETED)).select("id")
-    arriving = effects.where(F.col("effect").isin(INSERTED, UPDATED)).drop("effect")
-    table.replace(lookup(stored, displaced, ["id"], "left_anti").unionByName(arriving))
+    tallies = {kind: F.count_if(F.col("effect") == kind) for kind in (INSERTED, UPDATED, DELETED, IGNORED)}
+    effects, counts = materialize_measuring(compared.select(*stored.columns, effect.alias("effect")), **tallies)
+    table.replace(merged_rows(stored, effects, counts[UPDATED] + counts[DELETED]), shuffle=False)
 
-    tallies = [F.count_if(F.col("effect") == kind).alias(kind) for kind in (INSERTED, UPDATED, DELETED, IGNORED)]
-    counts = {**effects.agg(*tallies).first().asDict(), "quarantined": quarantined}
+    counts["quarantined"] = quarantined
     log.info("Applied %s to %s: %s", name, CURRENT_STATE.name, counts)
     return counts
+
+
+def merged_rows(stored: DataFrame, effects: DataFrame, displaced_count: int) -> DataFrame:
+    """The stored rows that no edit displaces, straight from their files, and the arriving rows in key order."""
+    displaced = effects.where(F.col("effect").isin(UPDATED, DELETED)).select("id")
+    if displaced_count <= _MAX_BROADCAST_IDS:
+        displaced = F.broadcast(displaced)
+    arriving = effects.where(F.col("effect").isin(INSERTED, UPDATED)).drop("effect")
+    return stored.join(displaced, "id", "left_anti").unionByName(in_storage_order(arriving, CURRENT_STATE.sort_key))

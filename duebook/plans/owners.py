@@ -5,10 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.storage.tables import WholeTable
+from duebook.operators.days import distinct_days
+from duebook.storage.scratch import materialize_measuring
+from duebook.storage.tables import DayTable, WholeTable
 from duebook.storage.warehouse import Warehouse
 
 _IDENTITY = ("owner_id", "email", "full_name")
+_DAILY = "owner_id bigint, email string, full_name string, last_seen date, last_read bigint"
 _IDENTITIES = "owner_id bigint, email string, full_name string, first_seen date, last_seen date, last_read bigint"
 _OWNERS = (
     "owner_id bigint, email string, full_name string, email_count bigint, first_seen date, last_seen date, "
@@ -21,10 +24,12 @@ class OwnerDimension:
 
     Beside it lies every email and name an owner was ever seen with, because a count of distinct emails
     cannot be updated from the count alone. That table only takes minima and maxima, so landings may be
-    upserted in any order and more than once.
+    upserted in any order. A day that is landed again may take a value back; the table is then summed
+    anew from a small record of each day.
     """
 
     def __init__(self, warehouse: Warehouse):
+        self._daily = DayTable(warehouse.spark, warehouse.table_path("owner_days"), _DAILY, "last_seen", [])
         self._identities = WholeTable(warehouse.spark, warehouse.table_path("owner_identities"), _IDENTITIES)
         self._owners = WholeTable(warehouse.spark, warehouse.table_path("owners"), _OWNERS)
 
@@ -33,28 +38,38 @@ class OwnerDimension:
         return self._owners.read()
 
     def upsert(self, landings: DataFrame) -> None:
-        """Take in one or more whole landings."""
-        newest = landings.agg(F.max("run_date")).first()[0]
-        if newest is None:
+        """Take in one or more whole landings. A day that was upserted before is replaced."""
+        days = distinct_days(landings, "run_date")
+        if not days:
             return
         seen = landings.where(F.isnotnull("owner.id")).select(
             F.col("owner.id").alias("owner_id"), "owner.email", "owner.full_name", "run_date", "read_no", "id"
         )
-        self._identities.replace(_merged_identities(self._identities.read(), seen))
-
-        commit = self._owners.commit()
-        latest = max(newest, date.fromisoformat(commit["details"]["latest_run"])) if commit else newest
-        if latest == newest:
+        latest = max(self._record_identities(seen, days))
+        if latest in days:
             current = seen.where(F.col("run_date") == latest)
             tasks = current.groupBy("owner_id").agg(F.count_distinct("id").alias("tasks"))
         else:
             tasks = self._owners.read().select("owner_id", F.col("current_tasks").alias("tasks"))
         owners = _owners(self._identities.read()).join(tasks, "owner_id", "left")
-        self._owners.replace(owners.withColumn("current_tasks", F.coalesce("tasks", F.lit(0))), latest_run=str(latest))
+        self._owners.replace(owners.withColumn("current_tasks", F.coalesce("tasks", F.lit(0))))
+
+    def _record_identities(self, seen: DataFrame, days: list[date]) -> set[date]:
+        """Store what these days show, and return all days that have been upserted."""
+        daily = seen.groupBy(*_IDENTITY, F.col("run_date").alias("last_seen")).agg(F.max("read_no").alias("last_read"))
+        daily, found = materialize_measuring(daily, days=F.collect_set("last_seen"))
+        self._daily.replace_days(daily, shuffle=False)
+        self._daily.drop_days(set(days) - set(found["days"]))
+
+        commit = self._identities.commit()
+        earlier = set(map(date.fromisoformat, commit["details"]["days"])) if commit else set()
+        stored = self._identities.read()
+        parts = (stored, daily) if earlier.isdisjoint(days) else (stored.limit(0), self._daily.read())
+        self._identities.replace(_merged_identities(*parts), days=sorted(map(str, earlier.union(days))))
+        return earlier.union(days)
 
 
-def _merged_identities(stored: DataFrame, seen: DataFrame) -> DataFrame:
-    daily = seen.groupBy(*_IDENTITY, F.col("run_date").alias("last_seen")).agg(F.max("read_no").alias("last_read"))
+def _merged_identities(stored: DataFrame, daily: DataFrame) -> DataFrame:
     known = stored.unionByName(daily.withColumn("first_seen", F.col("last_seen")))
     merged = known.groupBy(*_IDENTITY).agg(
         F.min("first_seen").alias("first_seen"), F.max(F.struct("last_seen", "last_read")).alias("last")

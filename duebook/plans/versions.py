@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import read_date
-from duebook.operators.days import LoadedDays
+from duebook.operators.days import LoadedDays, distinct_days
 from duebook.operators.documents import sightings
-from duebook.storage.scratch import materialize
+from duebook.storage.scratch import materialize_measuring
 from duebook.storage.tables import DayTable, WholeTable
 from duebook.storage.warehouse import Warehouse
 
 TRACKED = ("status", "due_date", "owner_id", "project_id")
 
+_SIGHTINGS = "id bigint, run_date date, status string, due_date date, owner_id bigint, project_id bigint"
 _SCHEMA = (
     "id bigint, version_no int, status string, due_date date, owner_id bigint, project_id bigint, "
     "valid_from date, valid_to date"
@@ -24,48 +25,57 @@ class TaskVersions:
     """One row per period in which a task's tracked values stayed the same.
 
     A version that has a successor never changes again, so it is filed under the day it ended.
-    A merge reads and rewrites only each task's last version, however long the history has grown.
+    A merge of later days reads and rewrites only each task's last version, however long the history has
+    grown. Each day's tracked values are kept too, so that a late or repeated day needs no other landing.
     """
 
     def __init__(self, warehouse: Warehouse):
         path = warehouse.table_path("task_versions")
+        self._sightings = DayTable(warehouse.spark, f"{path}/sightings", _SIGHTINGS, "run_date", ["id"])
         self._superseded = DayTable(warehouse.spark, f"{path}/superseded", _SCHEMA, "valid_to", ["id"])
         self._last = WholeTable(warehouse.spark, f"{path}/last", _SCHEMA)
 
-    def merged_through(self) -> date | None:
-        """The latest run date in the table."""
+    def merged_days(self) -> list[date]:
+        """The run dates in the table, oldest first."""
         commit = self._last.commit()
-        return date.fromisoformat(commit["details"]["merged_through"]) if commit else None
+        return [date.fromisoformat(day) for day in commit["details"]["days"]] if commit else []
 
     def merge(self, landings: DataFrame) -> list[date]:
-        """Take in the landings after `merged_through` and return their dates. Earlier ones change nothing."""
-        if through := self.merged_through():
-            landings = landings.where(F.col("run_date") > through)
-        loaded = LoadedDays.of(landings, "run_date")
-        if loaded.days:
-            versions = materialize(extend_versions(self._last.read(), landings, loaded))
-            self._superseded.replace_days(versions.where(F.col("is_superseded")))
-            self._last.replace(versions.where(~F.col("is_superseded")), merged_through=str(loaded.days[-1]))
-        return loaded.days
+        """Take in whole landings and return their dates. A day that was merged before is replaced."""
+        days, merged = distinct_days(landings, "run_date"), self.merged_days()
+        if not days:
+            return days
+        self._sightings.replace_days(_tracked_values(landings), shuffle=False)
+        all_days = sorted({*merged, *days})
+        goes_on = not merged or days[0] > merged[-1]
+        start, redone = (self._last.read(), days) if goes_on else (self._last.read().limit(0), all_days)
+
+        versions, found = materialize_measuring(
+            extend_versions(start, self._sightings.read(redone), LoadedDays(redone)),
+            ends=F.collect_set(F.when(F.col("is_superseded"), F.col("valid_to"))),
+        )
+        self._superseded.replace_days(versions.where(F.col("is_superseded")))
+        self._superseded.drop_days(set(redone) - set(found["ends"]))
+        self._last.replace(versions.where(~F.col("is_superseded")), days=list(map(str, all_days)))
+        return days
 
     def read(self) -> DataFrame:
         """All versions. `valid_to` is exclusive, and null for those in the latest landing."""
         return self._superseded.read().unionByName(self._last.read()).withColumn("is_current", F.isnull("valid_to"))
 
 
-def extend_versions(last_versions: DataFrame, landings: DataFrame, loaded: LoadedDays) -> DataFrame:
-    """Continue each task's last version through later landings.
+def _tracked_values(landings: DataFrame) -> DataFrame:
+    ids = F.col("owner.id").alias("owner_id"), F.col("project.id").alias("project_id")
+    return sightings(landings, "status", read_date("due_date").alias("due_date"), *ids)
+
+
+def extend_versions(last_versions: DataFrame, later_sightings: DataFrame, loaded: LoadedDays) -> DataFrame:
+    """Continue each task's last version through its sightings on later days.
 
     A sighting counts as a period up to the next landed day, and successive periods with equal values
     are fused. A task that paging skipped for a day therefore keeps its version.
     """
-    values = [
-        "status",
-        read_date("due_date").alias("due_date"),
-        F.col("owner.id").alias("owner_id"),
-        F.col("project.id").alias("project_id"),
-    ]
-    sighted = sightings(landings, *values).select(
+    sighted = later_sightings.select(
         "id", *TRACKED, F.col("run_date").alias("valid_from"), loaded.after("run_date").alias("valid_to")
     )
     stored = last_versions.withColumn("valid_to", F.coalesce("valid_to", F.lit(loaded.days[0])))

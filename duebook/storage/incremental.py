@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
@@ -12,17 +13,26 @@ from duebook.operators.joins import lookup
 from duebook.operators.ranking import latest_per_key
 from duebook.storage import files
 from duebook.storage.journal import Details, Journal
-from duebook.storage.tables import WholeTable
+from duebook.storage.measured import write_measuring
+from duebook.storage.tables import WholeTable, in_storage_order
 
 DELETED = "deleted"
 
+# Deltas are folded into the table once they have this share of its bytes.
+_FOLDED_SHARE = 0.2
+
+# A batch with up to so many keys is looked up by so many ranges of them. A larger one touches most pages anyway.
+_MOST_PRUNING_KEYS = 10_000
+_PRUNING_RANGES = 32
+
 
 class UpsertTable:
     """A table with one row per key, which takes each batch as a small delta beside its rows.
 
-    Readers take the last row written for a key, or the one that is greatest in `precedence`. After
-    `max_deltas` writes the deltas are folded into the table. A write counts only once it is journaled,
-    together with the caller's `details`, so a job's progress can never get ahead of its data.
+    Readers take the last row written for a key, or the one that is greatest in `precedence`. Once there
+    are `max_deltas`, they are merged into one, or into the table if they have grown large beside it. A write
+    counts only once it is journaled, together with the caller's `details`, so a job's progress can never
+    get ahead of its data.
     """
 
     def __init__(
@@ -44,23 +54,21 @@ class UpsertTable:
 
     def details(self) -> Details | None:
         """The details of the last write, or None before the first."""
-        commit = self._base.commit()
-        if commit is None:
-            return None
-        journal = self._journal()
-        count = len(journal.entries())
-        return journal.get(str(count)) if count else commit["details"]
+        return self._state()["details"]
 
     def read(self, among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The rows, narrowed before the deltas are applied so that the rest is never shuffled.
 
-        `among` has some of the key columns and names the keys wanted. `where` is a condition that,
-        once true for a key, stays true for its later rows.
+        `among` has some of the key columns and names the keys wanted. If it has the integer that the table
+        is sorted by, only the pages around those keys are read. `where` is a condition that, once true for
+        a key, stays true for its later rows.
         """
         rows, has_deltas = self._stored()
         if where is not None:
             rows = rows.where(where)
         if among is not None:
+            for name in set(self._base.sort_key[:1]).intersection(among.columns):
+                rows = rows.where(_near_keys(among, name))
             rows = lookup(rows, among, among.columns, "left_semi")
         return self._resolved(rows) if has_deltas else rows.select(*self.schema.names)
 
@@ -82,28 +90,65 @@ class UpsertTable:
         if replacing is not None:
             delta = delta.unionByName(replacing.select(*self.schema.names, F.lit(True).alias(DELETED)))
 
+        if self._add_delta(delta, self._state()["deltas"], details) < self.max_deltas:
+            return
+        delta_bytes = sum(files.total_bytes(self.spark, folder) for folder in self._delta_folders())
+        folder_bytes = files.total_bytes(self.spark, self._base.location())
+        if delta_bytes >= _FOLDED_SHARE * (folder_bytes - files.total_bytes(self.spark, self._journal().path)):
+            self._base.replace(self.read(), **details)
+        else:
+            self._add_delta(self._latest(self._deltas(self._delta_folders())).drop("delta"), [], details)
+
+    def _add_delta(self, rows: DataFrame, beside: list[int], details: Details) -> int:
+        """Write a delta that counts together with those `beside` it, and return how many there are now."""
         journal = self._journal()
         number = len(journal.entries()) + 1
-        delta.write.mode("overwrite").parquet(f"{journal.path}/delta={number}")
-        journal.record(str(number), details)
-        if number >= self.max_deltas:
-            self._base.replace(self.read(), **details)
+        ordered = in_storage_order(rows, self._base.sort_key, shuffle=False)
+        ordered.write.mode("overwrite").parquet(f"{journal.path}/delta={number}")
+        journal.record(str(number), {"deltas": [*beside, number], "details": details})
+        return len(beside) + 1
 
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self._base.location()}/_deltas")
 
+    def _state(self) -> Details:
+        """The numbers of the `deltas` that count, and the `details` of the last write."""
+        commit = self._base.commit()
+        if commit is None:
+            return {"deltas": [], "details": None}
+        journal = self._journal()
+        return journal.get(str(len(journal.entries()))) or {"deltas": [], "details": commit["details"]}
+
+    def _delta_folders(self) -> list[str]:
+        path = self._journal().path
+        return [f"{path}/delta={number}" for number in self._state()["deltas"]]
+
+    def _deltas(self, folders: list[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add(DELETED, BooleanType()).add("delta", LongType())
+        return self.spark.read.schema(schema).option("basePath", folders[0].rpartition("/")[0]).parquet(*folders)
+
     def _stored(self) -> tuple[DataFrame, bool]:
         rows = self._base.read().withColumns({DELETED: F.lit(False), "delta": F.lit(0)})
-        journal = self._journal() if self._base.exists() else None
-        folders = [f"{journal.path}/delta={number}" for number in journal.entries()] if journal else []
-        if not folders:
-            return rows, False
-        schema = StructType(list(self.schema)).add(DELETED, BooleanType()).add("delta", LongType())
-        return rows.unionByName(self.spark.read.schema(schema).option("basePath", journal.path).parquet(*folders)), True
+        folders = self._delta_folders()
+        return (rows.unionByName(self._deltas(folders)), True) if folders else (rows, False)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, [*self.precedence, "delta", ~F.col(DELETED)])
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
-        latest = latest_per_key(rows, self.keys, [*self.precedence, "delta", ~F.col(DELETED)])
-        return latest.where(~F.col(DELETED)).select(*self.schema.names)
+        return self._latest(rows).where(~F.col(DELETED)).select(*self.schema.names)
+
+
+def _near_keys(among: DataFrame, name: str) -> Column:
+    """A few constant ranges that hold all of a small batch's keys, cut at the widest gaps between them."""
+    if among.schema[name].dataType != LongType():
+        return F.lit(True)
+    keys = among.select(name).limit(_MOST_PRUNING_KEYS + 1).toArrow()[name].to_pylist()
+    if not keys or None in keys or len(keys) > _MOST_PRUNING_KEYS:
+        return F.lit(bool(keys))
+    gaps = sorted(pairwise(sorted(set(keys))), key=lambda gap: gap[0] - gap[1])[: _PRUNING_RANGES - 1]
+    ends = sorted([min(keys), max(keys), *(end for gap in gaps for end in gap)])
+    return F.expr(" OR ".join(f"{name} >= {low} AND {name} <= {high}" for low, high in zip(ends[::2], ends[1::2])))
 
 
 class DayLog:
@@ -117,11 +162,13 @@ class DayLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> list[date]:
         """File a batch's rows, and return the days that got some."""
-        observation = Observation()
+
+        def write(filed: DataFrame) -> None:
+            writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("log_day", "batch").parquet(self.path)
+
         filed = rows.select(*self.schema.names, self.day.alias("log_day"), F.lit(batch_id).alias("batch"))
-        writer = filed.observe(observation, F.collect_set("log_day").alias("days")).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy("log_day", "batch").parquet(self.path)
-        return sorted(observation.get["days"])
+        return sorted(write_measuring(filed, write, days=F.collect_set("log_day"))["days"])
 
     def days(self) -> list[date]:
         """The days that have rows."""

@@ -17,6 +17,7 @@ from duebook.streaming.job import StreamJob
 
 _STATE_KEY = ["id", "changed_at"]
 _STATES = "id bigint, changed_at timestamp, change_id bigint, overdue_from timestamp, due_date date, owner_id bigint"
+_TIMERS = "due_us bigint, id bigint"
 _ALERTS = "id bigint, raised_at timestamp, cleared_at timestamp, due_date date, owner_id bigint"
 
 
@@ -41,8 +42,9 @@ class OverdueAlerts(StreamJob):
     """Raises an alert when a task becomes overdue, clears it when that ends, and corrects both after late changes.
 
     The job's clock is the latest edit seen. Each batch revisits the tasks that it changed and those whose
-    due date the clock has just passed, so an alert needs no change to its own task. Changes from the
-    start of the `horizon` day on are ignored.
+    due date the clock has just passed, so an alert needs no change to its own task. Such timers are stored
+    in order of time and all else in order of task, so a batch reads only the pages that concern it. Changes
+    from the start of the `horizon` day on are ignored.
     """
 
     input_schema = schemas.TASK_CHANGES
@@ -50,8 +52,9 @@ class OverdueAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, horizon: date | None = None):
         super().__init__(spark, root)
         self.horizon = horizon
-        self._states = UpsertTable(spark, f"{root}/states", _STATES, _STATE_KEY, precedence=["change_id"])
-        self._alerts = UpsertTable(spark, f"{root}/alerts", _ALERTS, ["id", "raised_at"])
+        self._states = UpsertTable(spark, f"{root}/states", _STATES, _STATE_KEY, ["change_id"], sort_key=["id"])
+        self._alerts = UpsertTable(spark, f"{root}/alerts", _ALERTS, ["id", "raised_at"], sort_key=["id"])
+        self._timers = UpsertTable(spark, f"{root}/timers", _TIMERS, ["due_us", "id"], sort_key=["due_us"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self.horizon:
@@ -66,6 +69,8 @@ class OverdueAlerts(StreamJob):
         latest_edit = states.agg(F.max(F.unix_micros("changed_at"))).first()[0]
         if latest_edit is not None:
             self._states.upsert(states)
+            timers = states.select(F.unix_micros("overdue_from").alias("due_us"), "id")
+            self._timers.upsert(timers.where(F.col("due_us") > latest_edit).distinct())
             self._revise(states.select("id"), latest_edit)
 
     def advance_to(self, day: date) -> None:
@@ -80,8 +85,8 @@ class OverdueAlerts(StreamJob):
     def _revise(self, tasks: DataFrame, clock_us: int) -> None:
         if progress := self._alerts.details():
             clock_us = max(clock_us, progress["clock_us"])
-            just_passed = [F.timestamp_micros(F.lit(micros)) for micros in (progress["clock_us"] + 1, clock_us)]
-            tasks = tasks.union(self._states.written().where(F.col("overdue_from").between(*just_passed)).select("id"))
+            just_passed = F.col("due_us").between(progress["clock_us"] + 1, clock_us)
+            tasks = tasks.union(self._timers.written().where(just_passed).select("id"))
         tasks = materialize(tasks.distinct())
         raised = overdue_periods(self._states.read(among=tasks)).where(F.unix_micros("raised_at") <= clock_us)
         self._alerts.upsert(raised, replacing=self._alerts.read(among=tasks), clock_us=clock_us)

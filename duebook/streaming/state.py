@@ -78,7 +78,7 @@ class ProjectStatusCounts(StreamJob):
         counts = "project_name string, status string, task_count bigint"
         placements = f"id bigint, changed_at timestamp, change_id bigint, {counts}"
         self._counts = UpsertTable(spark, f"{root}/counts", counts, self._GROUP)
-        self._placements = UpsertTable(spark, f"{root}/placements", placements, ["id", *self._GROUP])
+        self._placements = UpsertTable(spark, f"{root}/placements", placements, ["id", *self._GROUP], sort_key=["id"])
 
     def start_from(self, tasks: DataFrame) -> None:
         """Take the stored current-state table as the starting point, unless the job already has one."""

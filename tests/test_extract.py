@@ -10,13 +10,14 @@ from duebook import schemas
 from duebook.plans.extract import ABORTED_LISTINGS, UNANSWERED_URLS, IncompleteExtract, land_saved, land_scanned
 from duebook.plans.live_extract import INCOMPLETE_LISTINGS, land_live
 from duebook.plans.queries import extract_tasks, live_parallel_extract
-from duebook.sources import pages
+from duebook.plans.versions import TaskVersions
+from duebook.sources import folder, pages
 from duebook.sources.client import Credentials, Response
-from duebook.sources.rest import Api
-from duebook.sources.transports import HttpTransport, ReplayTransport
+from duebook.sources.rest import Api, first_requests, linked_requests
+from duebook.sources.transports import HttpTransport, ReplayTransport, SweepReplayTransport
 from duebook.storage.landing import PROJECTS, TASKS
 from tests.builders import DAY, frame, july, page, response, task
-from tests.comparison import tuples
+from tests.comparison import run_sql, tuples
 
 LISTING = "https://tasks.example/api/tasks/"
 LOGIN = Credentials("ada@team.example", "made-up-password")
@@ -81,8 +82,19 @@ def test_a_rerun_overwrites_its_own_landing_and_an_empty_one_keeps_the_schema(sp
     assert warehouse.landing.read(TASKS, DAY).schema == schemas.TASK_DOCUMENT
 
 
+@pytest.mark.parametrize("response_ids", [(9, 10), (-(2**63), 2**63 - 1)])
+def test_the_later_response_holds_the_later_read(spark, warehouse, response_ids):
+    earlier = response(response_ids[0], "page=9", page(task(2), task(1)))
+    later = response(response_ids[1], "page=10", page(task(1, status="done")))
+    land_saved(saved(spark, later, earlier), warehouse, DAY)
+    assert landed_ids(warehouse) == [2, 1, 1]
+    versions = TaskVersions(warehouse)
+    versions.merge(warehouse.landing.task_landings())
+    assert tuples(versions.read().select("id", "status")) == [(1, "done"), (2, "todo")]
+
+
 def test_an_inferred_schema_has_every_field_with_its_json_type(spark, warehouse):
-    common = [{"id": number, "owner_id": None, "created_at": "2026-06-01T10:00:00Z"} for number in range(2000)]
+    common = [{"id": number, "owner_id": None, "created_at": "2026-05-27T08:15:00Z"} for number in range(2000)]
     rare = {"id": -1, "owner_id": 2**53 + 1, "budget": 1.5, "is_active": True, "ID": "other"}
     responses = [response(1, "a", page(*common), resource=PROJECTS), response(2, "b", page(rare), resource=PROJECTS)]
     land_saved(saved(spark, *responses), warehouse, DAY, PROJECTS)
@@ -100,6 +112,14 @@ def test_a_scan_lands_every_record_in_order_across_waves(warehouse, tmp_path):
     assert {tally.read_text() for tally in (tmp_path / "visits").iterdir()} == {"|"}
 
 
+def test_all_waves_of_a_crawl_are_one_scan(spark, tmp_path):
+    tasks = [task(number) for number in range(14)]
+    api = service(tmp_path / "visits", lambda *_: tasks, pages_in_a_row=1)
+    fetched = api.crawl(first_requests(api.whole_listing(spark, TASKS), True), schemas.TASK_DOCUMENT, linked_requests)
+    assert tuples(fetched.select("wave", "size")) == [(0, 5), (1, 5), (2, 4)]
+    assert fetched._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_a_task_that_dies_midway_is_run_again_and_doubles_nothing(warehouse, tmp_path):
     tasks = [task(number) for number in range(12)]
 
@@ -130,8 +150,8 @@ def test_a_parallel_extract_recovers_a_task_that_slid_onto_a_page_already_read(s
 
     api = service(tmp_path / "visits", tasks_for)
     report = land_live(api, api.whole_listing(spark, TASKS), warehouse, DAY, require_complete=True)
-    assert report == {"sweeps": 2, UNANSWERED_URLS: 0, INCOMPLETE_LISTINGS: 0, "records": 21}
-    assert sorted(landed_ids(warehouse)) == list(range(21))
+    assert report == {"sweeps": 3, UNANSWERED_URLS: 0, INCOMPLETE_LISTINGS: 0, "records": 20}
+    assert sorted(landed_ids(warehouse)) == list(range(1, 21))
     assert tuples(warehouse.landing.read(TASKS, DAY).where("status = 'done'").select("id")) == [(3,)]
 
     unreachable = service(tmp_path / "later", lambda *_: None)
@@ -139,6 +159,37 @@ def test_a_parallel_extract_recovers_a_task_that_slid_onto_a_page_already_read(s
     assert not any((tmp_path / "later").iterdir())
 
 
+def test_a_deletion_and_a_creation_that_keep_the_count_hide_no_task(spark, warehouse, tmp_path):
+    before = [task(number) for number in range(20)]
+    after = [*before[1:], task(20, created_at="2026-07-15T06:00:00Z")]
+
+    def extract(sweeps: int) -> dict:
+        api = service(tmp_path / f"visits-{sweeps}", lambda *visit: before if visit == (1, 1) else after)
+        return land_live(api, api.whole_listing(spark, TASKS), warehouse, DAY, sweeps, require_complete=True)
+
+    with pytest.raises(IncompleteExtract):
+        extract(sweeps=2)
+    assert tuples(warehouse.quarantined(INCOMPLETE_LISTINGS, f"tasks-{DAY}").select("doubt")) == [("unconfirmed",)]
+    assert extract(sweeps=4)["sweeps"] == 3
+    assert sorted(landed_ids(warehouse)) == list(range(1, 21))
+
+
+def test_recorded_sweeps_land_the_lasting_tasks_of_every_listing_that_is_not_reported(spark, warehouse, sample_data):
+    data = str(sample_data / "sf0.01")
+    recording = folder.api_sweeps(spark, data)
+    starts = recording.where(~F.col("url").contains("&page=")).select("listing_id", "url").distinct()
+    land_live(Api(SweepReplayTransport(recording), LOGIN), starts, warehouse, DAY)
+    doubted = {row.listing_id for row in warehouse.quarantined(INCOMPLETE_LISTINGS, f"tasks-{DAY}").collect()}
+    lasting = """WITH records AS (
+            SELECT listing_id, sweep_no, unnest(json_extract(body, '$.results[*]')) AS record
+            FROM api_sweeps WHERE http_status = 200 AND json_valid(body))
+        SELECT listing_id, (record->>'id')::BIGINT AS id FROM records
+        WHERE sweep_no = (SELECT max(sweep_no) FROM api_sweeps) AND (record->>'created_at') BETWEEN '2' AND '2026-07-16'"""
+    expected = {task_id for listing_id, task_id in tuples(run_sql(data, lasting)) if listing_id not in doubted}
+    landed = landed_ids(warehouse)
+    assert expected and expected <= set(landed) and len(landed) == len(set(landed))
+
+
 def test_a_parallel_extract_follows_a_listing_that_grew_and_reports_a_dead_page(spark, warehouse, tmp_path):
     tasks = [task(number) for number in range(28)]
     api = service(tmp_path / "visits", lambda page_no, _: {1: tasks[:15], 2: None}.get(page_no, tasks))
@@ -156,15 +207,15 @@ def test_a_parallel_extract_copes_with_a_wrong_count_and_with_unnumbered_links(s
         response(4, "b?cursor=x", page(task(4)), listing_id=2),
     )
     api = Api(ReplayTransport(responses), LOGIN)
-    report = land_live(api, pages.first_urls(responses, ["listing_id"]), warehouse, DAY, sweeps=1)
-    assert report == {"sweeps": 1, UNANSWERED_URLS: 0, INCOMPLETE_LISTINGS: 1, "records": 6}
+    report = land_live(api, pages.first_urls(responses, ["listing_id"]), warehouse, DAY, sweeps=2)
+    assert report == {"sweeps": 2, UNANSWERED_URLS: 0, INCOMPLETE_LISTINGS: 1, "records": 6}
 
 
 def test_a_link_that_leads_nowhere_is_a_gap_unless_the_count_proves_otherwise(spark, warehouse):
     responses = saved(spark, response(1, "a", page(task(1), next_url="nowhere")))
     api, starts = Api(ReplayTransport(responses), LOGIN), pages.first_urls(responses, ["listing_id"])
     with pytest.raises(IncompleteExtract):
-        land_live(api, starts, warehouse, DAY, sweeps=1, require_complete=True)
+        land_live(api, starts, warehouse, DAY, sweeps=2, require_complete=True)
 
 
 def test_the_parallel_replay_lands_each_saved_task_once(spark, sample_data):

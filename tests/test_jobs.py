@@ -8,14 +8,15 @@ import pytest
 from duebook import schemas
 from duebook.plans import backfill, change_log, loads, maintenance, merge
 from duebook.plans.copies import scratch_warehouse
-from duebook.plans.daily_sync import STAGES, RunStopped, sync_day
+from duebook.plans.daily_sync import STAGES, RunStopped, sync_day, sync_saved_pages
 from duebook.plans.dry_run import dry_run
-from duebook.plans.extract import land_saved
+from duebook.plans.extract import IncompleteExtract, land_saved
 from duebook.plans.owners import OwnerDimension
 from duebook.plans.strict_load import REJECTED_DOCUMENTS, load_strictly
 from duebook.plans.versions import TaskVersions
 from duebook.sources import folder
 from duebook.sql import statement
+from duebook.storage.landing import TASKS
 from duebook.storage.tables import WholeTable
 from duebook.storage.warehouse import CURRENT_STATE, HISTORY
 from tests.builders import DAY, at, change, failing, frame, group, july, landings, page, response, stored_task, task
@@ -76,6 +77,22 @@ def test_a_branch_that_fails_while_writing_harms_neither_table(spark, loaded, mo
     assert (task_ids(loaded), history_files(loaded)) == ([1], written)
 
 
+def test_a_drill_fails_inside_the_write_and_the_restart_finishes_it(spark, loaded):
+    with pytest.raises(RunStopped):
+        sync_day(loaded, DAY, extract_of(spark, task(1)), drill=True)
+    begun = {folder.name for folder in Path(loaded.current_state.path).iterdir()}
+    assert (begun, task_ids(loaded)) == ({"blue", "green"}, [9])
+    sync_day(loaded, DAY, unreachable)
+    assert task_ids(loaded) == [1]
+
+
+def test_by_default_a_url_without_an_answer_aborts_the_run_and_changes_nothing(spark, loaded, odd_folder):
+    before = history_files(loaded)
+    with pytest.raises(IncompleteExtract):
+        sync_saved_pages(spark, DAY, folder.api_responses_path(odd_folder), loaded.root)
+    assert (loaded.landing.run_dates(TASKS), task_ids(loaded), history_files(loaded)) == ([], [9], before)
+
+
 def test_a_rerun_with_an_empty_extract_keeps_the_history_and_empties_the_tasks(spark, warehouse):
     sync_day(warehouse, DAY, extract_of(spark, task(1)))
     sync_day(warehouse, DAY, extract_of(spark))
@@ -160,11 +177,23 @@ def test_a_late_edit_in_a_later_merge_does_not_revive_a_deleted_task(spark, load
 
 def test_versions_merged_in_steps_equal_a_full_rebuild(spark, warehouse, odd_folder):
     versions, landed = TaskVersions(warehouse), folder.landings(spark, odd_folder)
-    for through in (1, 7, 7, 8, 15):
-        versions.merge(landed.where(f"run_date <= '{july(through)}'"))
+    for first, last in ((1, 1), (2, 7), (8, 8), (9, 15)):
+        versions.merge(landed.where(f"day(run_date) BETWEEN {first} AND {last}"))
     assert_same_table(versions.read(), run_sql(odd_folder, statement("duebook.plans", "task_versions")))
 
 
+@pytest.mark.parametrize("day", [july(8), july(15)])
+def test_a_late_day_and_one_that_is_landed_again_equal_a_full_rebuild(spark, warehouse, odd_folder, day):
+    versions, owners, landed = TaskVersions(warehouse), OwnerDimension(warehouse), folder.landings(spark, odd_folder)
+    mistaken = [task(1, status="mistaken", owner={"id": 1, "email": "typo@team.example"}), task(owner={"id": 4040})]
+    first = landed.where(f"run_date NOT IN ('{day}', '{july(2)}')").unionByName(landings(spark, {day: mistaken}))
+    for part in (first, loads.landed_on(landed, [day]), loads.landed_on(landed, [july(2)])):
+        versions.merge(part)
+        owners.upsert(part)
+    assert_same_table(versions.read(), run_sql(odd_folder, statement("duebook.plans", "task_versions")))
+    assert_same_table(owners.read(), run_sql(odd_folder, statement("duebook.plans", "owner_dimension")))
+
+
 def test_owners_upserted_out_of_order_equal_a_full_rebuild(spark, warehouse, odd_folder):
     owners, landed = OwnerDimension(warehouse), folder.landings(spark, odd_folder)
     for part in ("run_date >= '2026-07-07'", "run_date <= '2026-07-08'"):

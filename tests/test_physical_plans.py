@@ -4,11 +4,13 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from duebook import schemas
 from duebook.operators.documents import current_state_rows, sightings, snapshot_counts
 from duebook.plans.backfill import rebuild_lost_day
 from duebook.plans.loads import landed_on
+from duebook.plans.merge import merged_rows
 from duebook.sources import folder, pages
 from tests.builders import DAY
 
@@ -52,3 +54,15 @@ def test_rebuilding_a_day_reads_one_day_of_each_input(spark, landed, odd_folder)
     plan = plan_of(rebuild_lost_day(landed, folder.changes(spark, odd_folder), date(2026, 7, 9)))
     assert "EqualTo(run_date,2026-07-08)" in plan
     assert "GreaterThanOrEqual(changed_at" in plan and "LessThan(changed_at" in plan
+
+
+def test_a_merge_shuffles_only_the_arriving_rows(spark, odd_folder):
+    stored = folder.current_state(spark, odd_folder)
+    effects = folder.current_state(spark, odd_folder).withColumn("effect", F.col("status"))
+    steps = operators(merged_rows(stored, effects, displaced_count=10))
+    assert [step for step in steps if re.search("Exchange|Join|Union", step)] == [
+        "BroadcastExchange",
+        "BroadcastHashJoin",
+        "Exchange",
+        "Union",
+    ]

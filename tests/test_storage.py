@@ -1,16 +1,21 @@
 """Tables, journals and scratch space, checked through the files that they leave."""
 
+import threading
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from duebook import schemas
 from duebook.frames import from_tuples
-from duebook.storage import scratch
+from duebook.session import own_session
+from duebook.storage import measured, scratch
 from duebook.storage.incremental import DayLog, UpsertTable
-from tests.builders import DAY, failing, frame, group, july, stored_task
+from duebook.storage.landing import TASKS, MissingLanding
+from duebook.storage.warehouse import Warehouse
+from tests.builders import DAY, failing, frame, group, july, landings, stored_task, task
 from tests.comparison import tuples
 
 
@@ -47,12 +52,24 @@ def test_rows_of_another_date_are_refused(spark, warehouse):
 
 
 def test_a_dropped_day_is_gone_for_readers_of_the_folder_too(spark, warehouse):
-    warehouse.history.replace_days(groups(spark, group(DAY)))
+    history = warehouse.history
+    history.replace_days(groups(spark, group(july(14)), group(DAY)))
     for day in (DAY, DAY, july(1)):
-        warehouse.history.drop_day(day)
-    assert warehouse.history.read().isEmpty()
-    assert spark.read.parquet(warehouse.history.path).isEmpty()
-    assert pq.read_table(warehouse.history.path).num_rows == 0
+        history.drop_days([day])
+    assert history.days() == [july(14)]
+    assert not any(Path(f"{history.path}/snapshot_date={DAY}").iterdir())
+    assert history.read().count() == spark.read.parquet(history.path).count() == pq.read_table(history.path).num_rows == 1
+
+
+def test_a_failed_landing_keeps_the_earlier_one_and_never_reads_as_empty(spark, warehouse):
+    documents = landings(spark, {DAY: [task(1)]}).drop("run_date")
+    warehouse.landing.write(TASKS, DAY, documents)
+    for day in (DAY, july(16)):
+        with pytest.raises(Exception, match="lost"):
+            warehouse.landing.write(TASKS, day, failing(documents, "title"))
+    assert tuples(warehouse.landing.task_landings().select("run_date", "id")) == [(DAY, 1)]
+    with pytest.raises(MissingLanding):
+        warehouse.landing.task_landings([july(16)])
 
 
 def test_both_tables_are_stored_in_key_order_and_share_out_a_hot_key(spark, warehouse, many_partitions):
@@ -79,14 +96,20 @@ def test_a_whole_table_is_replaced_completely_or_not_at_all(spark, warehouse):
     assert table.read().isEmpty()
 
 
-def test_registered_tables_follow_the_latest_load(spark, warehouse):
-    counts = "SELECT (SELECT count(*) FROM work.raw_tasks), (SELECT count(*) FROM work.daily_task_snapshot)"
-    warehouse.register("work")
-    assert tuple(spark.sql(counts).first()) == (0, 0)
-    warehouse.current_state.replace(tasks(spark, 1, 2))
-    warehouse.history.replace_days(groups(spark, group(DAY)))
+def test_tables_that_were_registered_once_follow_every_load_and_drop(spark, warehouse):
+    def seen() -> tuple:
+        counts = [spark.table(f"work.{table}").count() for table in ("raw_tasks", "daily_task_snapshot")]
+        return *counts, spark.sql("SHOW PARTITIONS work.daily_task_snapshot").count()
+
     warehouse.register("work")
-    assert tuple(spark.sql(counts).first()) == (2, 1)
+    assert seen() == (0, 0, 0)
+    later_job = Warehouse(spark, warehouse.root)
+    for size in (1, 2, 3):
+        later_job.current_state.replace(tasks(spark, *range(size)))
+        later_job.history.replace_days(groups(spark, group(july(size)), group(july(size), owner_id=2)))
+        assert seen() == (size, 2 * size, size)
+    later_job.history.drop_days([july(2)])
+    assert seen() == (3, 4, 2)
 
 
 def test_a_journal_resumes_an_unfinished_run_and_repeats_a_finished_one(warehouse):
@@ -113,6 +136,45 @@ def test_upserts_and_deletes_survive_compaction_and_failed_writes(spark, tmp_pat
     assert tuples(table.read()) == [(1, "kept")]
 
 
+def scanned_rows(rows) -> int:
+    """Run a query and count the rows that its scans hand on."""
+    rows.collect()
+    pending, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        name, children = node.nodeName(), node.children()
+        pending += [children.apply(number) for number in range(children.size())]
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            pending.append(node.plan() if name.endswith("QueryStage") else node.executedPlan())
+        total += node.metrics().apply("numOutputRows").value() if name.startswith("Scan") else 0
+    return total
+
+
+def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], sort_key=["id"], max_deltas=2)
+    table.upsert(spark.range(400_000, numPartitions=2).withColumn("value", F.xxhash64("id")))
+    base = data_files(str(tmp_path))
+    for row in [(7, 1, False), (300_000, 2, True), (7, 3, False), (8, 4, False)]:
+        table.upsert(from_tuples(spark, [row], "id bigint, value bigint, deleted boolean"))
+    assert [file for file in data_files(str(tmp_path)) if "_deltas" not in file.parts] == base
+
+    wanted = table.read(among=from_tuples(spark, [(7,), (8,), (300_000,)], "id bigint"))
+    assert 0 < scanned_rows(wanted) < 50_000
+    assert (tuples(wanted), table.read().count()) == ([(7, 3), (8, 4)], 399_999)
+
+
+def test_a_count_that_spark_never_reports_is_taken_again(spark, monkeypatch):
+    monkeypatch.setattr(measured, "_PATIENCE_SECONDS", 0.1)
+    monkeypatch.setattr(Observation, "get", property(lambda _: threading.Event().wait()))
+    assert scratch.materialize_counting(spark.range(3))[1] == 3
+
+
+def test_a_jobs_own_session_inherits_settings_and_changes_none(spark, many_partitions):
+    before = spark.conf.getAll
+    own = own_session(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert (spark.conf.getAll, own.conf.getAll) == (before, before | {"spark.sql.shuffle.partitions": "3"})
+
+
 def test_a_logged_batch_that_is_written_again_counts_once(spark, tmp_path):
     log = DayLog(spark, str(tmp_path), "day date", F.col("day"))
     rows = from_tuples(spark, [(july(1),), (july(2),)], log.schema)
