@@ -7,8 +7,10 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook import schemas
 from duebook.catalog import Query, named_queries
@@ -32,10 +34,10 @@ from duebook.sketches.distinct import overdue_summaries, overdue_summary_table
 from duebook.sources.client import Credentials
 from duebook.sources.rest import Api
 from duebook.sources.transports import HttpTransport
-from duebook.storage.database import Database
+from duebook.storage.database import Database, TableDefinition
 from duebook.storage.landing import TASKS
 from duebook.storage.scratch import scratch_scope
-from duebook.storage.warehouse import Warehouse
+from duebook.storage.warehouse import CURRENT_STATE, Warehouse
 from duebook.streaming import activity, alerts, completions, ingest, sessions, state
 
 Options = argparse.Namespace
@@ -90,10 +92,10 @@ def _extract(spark: SparkSession, options: Options):
         responses = spark.read.schema(schemas.API_RESPONSES).parquet(options.pages)
         return extract.land_saved(responses, warehouse, run_date, resource, require_complete=not options.allow_gaps)
     api = Api(HttpTransport(options.api, options.connections), Credentials.from_environment())
-    if resource != TASKS or options.connections == 1:
+    if resource != TASKS or not options.sweeps:
         return extract.land_scanned(api, warehouse, run_date, resource)
     starts = api.whole_listing(spark, TASKS)
-    return live_extract.land_live(api, starts, warehouse, run_date, require_complete=not options.allow_gaps)
+    return live_extract.land_live(api, starts, warehouse, run_date, options.sweeps, not options.allow_gaps)
 
 
 def _backfill(spark: SparkSession, options: Options):
@@ -119,7 +121,9 @@ def _derive(spark: SparkSession, options: Options):
     OwnerDimension(warehouse).upsert(chosen)
     overdue_summary_table(warehouse).replace_days(overdue_summaries(chosen))
     change_log.write_change_log(warehouse, everything, options.days)
-    return TaskVersions(warehouse).merge(everything)
+    versions = TaskVersions(warehouse)
+    settled = set(versions.merged_days()) - set(options.days) if options.days else set()
+    return versions.merge(everything.where(~F.col("run_date").isin(list(settled))))
 
 
 def _upsert(spark: SparkSession, options: Options):
@@ -156,12 +160,18 @@ def _repair(spark: SparkSession, options: Options):
 
 def _export(spark: SparkSession, options: Options):
     """Export both tables to the database in DUEBOOK_DB_URL."""
-    warehouse, database = _warehouse(spark, options), Database.from_environment(spark, options.connections)
+    warehouse, database = _warehouse(spark, options), _database(spark, options)
     if not warehouse.current_state.exists():
         raise SystemExit(f"There is no warehouse at {warehouse.root}")
     return export.export_tables(database, warehouse.current_state.read(), warehouse.history.read(options.days))
 
 
+def _load_database(spark: SparkSession, options: Options):
+    """Load one landed day straight into the database in DUEBOOK_DB_URL, or resume that load."""
+    landings = _landings(spark, options, [options.run_date])
+    return export.load_day(_database(spark, options), _warehouse(spark, options), landings, options.run_date)
+
+
 def _dashboard(spark: SparkSession, options: Options):
     """Give the dashboard's datasets, or the matrix of one project."""
     warehouse = _warehouse(spark, options)
@@ -170,6 +180,14 @@ def _dashboard(spark: SparkSession, options: Options):
     return dashboard.dashboard_datasets(warehouse.history.read(), warehouse.current_state.read())
 
 
+def _database_dashboard(spark: SparkSession, options: Options):
+    """Give the same from the database in DUEBOOK_DB_URL."""
+    database = _database(spark, options)
+    if options.project is not None:
+        return dashboard.status_matrix(database.read(CURRENT_STATE.name, "id"), options.project)
+    return dashboard.database_datasets(database)
+
+
 def _stream(spark: SparkSession, options: Options):
     """Run a streaming job on the files in a folder, once or at an interval."""
     warehouse = _warehouse(spark, options)
@@ -202,6 +220,12 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse(spark, options.warehouse)
 
 
+def _database(spark: SparkSession, options: Options) -> Database:
+    declared = json.loads(Path(options.definitions).read_text(encoding="utf-8")) if options.definitions else {}
+    definitions = {table: TableDefinition(**statements) for table, statements in declared.items()}
+    return Database.from_environment(spark, options.connections, definitions)
+
+
 def _landings(spark: SparkSession, options: Options, days: Sequence[date] | None = None) -> DataFrame:
     if not options.landings:
         return _warehouse(spark, options).landing.task_landings(days)
@@ -215,14 +239,17 @@ def _summary(function: Callable) -> str:
 
 def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    warehouse, source, landings, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, source, landings, database, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
-    warehouse.add_argument("--register", metavar="DATABASE", help="a catalog database to point at the tables")
+    warehouse.add_argument("--register", metavar="DATABASE", help="a catalog database that follows the tables")
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--pages", help="saved API responses in Parquet")
     origin.add_argument("--api", metavar="URL", help="the service; set DUEBOOK_API_EMAIL and DUEBOOK_API_PASSWORD")
     source.add_argument("--run-date", required=True, **day)
-    source.add_argument("--connections", type=int, default=1, help="above 1, fetch task pages in parallel by number")
+    source.add_argument("--connections", type=int, default=16, help="the most requests that are open at once")
+    source.add_argument("--sweeps", type=int, help="read task pages in parallel up to so often; land each task once")
+    database.add_argument("--connections", type=int, default=8)
+    database.add_argument("--definitions", help="a JSON file with each table's create and clearing statements")
     source.add_argument("--allow-gaps", action="store_true", help="land the rest when some pages never answered")
     landings.add_argument("--landings", help="landings in Parquet, in place of the warehouse's own")
     output.add_argument("--output", help="a new folder to write all rows to, in place of showing the first")
@@ -249,10 +276,12 @@ def _parser() -> argparse.ArgumentParser:
     command("drop-days", _drop_days, warehouse).add_argument("days", nargs="+", **day)
     command("retain", _retain, warehouse, output).add_argument("--recent-days", type=int, default=28)
     command("repair", _repair, warehouse, output)
-    bulk = command("export", _export, warehouse)
+    bulk = command("export", _export, warehouse, database)
     bulk.add_argument("--days", nargs="+", help="the history days to export; by default all", **day)
-    bulk.add_argument("--connections", type=int, default=8)
-    command("dashboard", _dashboard, warehouse, output).add_argument("--project", help="a value of the project filter")
+    daily = command("load-database", _load_database, warehouse, landings, database)
+    daily.add_argument("--run-date", required=True, **day)
+    for name, run, tables in (("dashboard", _dashboard, warehouse), ("database-dashboard", _database_dashboard, database)):
+        command(name, run, tables, output).add_argument("--project", help="a value of the project filter")
     stream = command("stream", _stream, warehouse, output)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")

@@ -4,11 +4,11 @@ Each runs its job in a new warehouse in the shared scratch folder, on copies of
 changes, and returns what it reads back. The data folder itself is never written to.
 """
 
-import os
 import secrets
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +20,15 @@ from duebook.operators.documents import flag_overdue, owner_columns, project_col
 from duebook.plans import backfill, change_log, export, extract, loads, maintenance, merge, strict_load
 from duebook.plans.copies import scratch_warehouse
 from duebook.plans.daily_sync import RunStopped, sync_saved_pages
-from duebook.plans.live_extract import land_live
+from duebook.plans.live_extract import INCOMPLETE_LISTINGS, land_live
 from duebook.plans.owners import OwnerDimension
 from duebook.plans.versions import TaskVersions
+from duebook.session import small_splits
 from duebook.sources import folder, pages
 from duebook.sources.client import Credentials
 from duebook.sources.rest import Api
-from duebook.sources.transports import ReplayTransport
-from duebook.storage.database import URL_VARIABLE, Database
+from duebook.sources.transports import ReplayTransport, SweepReplayTransport
+from duebook.storage.database import Database
 from duebook.storage.landing import PROJECTS, TASKS
 from duebook.storage.warehouse import CURRENT_STATE, HISTORY, Warehouse
 
@@ -74,10 +75,21 @@ def rest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_parallel_extract(spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE) -> DataFrame:
     """Extract by parallel page ranges against a replay that includes the saved failures; each task lands once."""
     warehouse = scratch_warehouse(spark, data_dir)
-    land_live(*_replayed_api(spark, data_dir, replay_failures=True), warehouse, run_date)
+    land_live(*_replayed_api(spark, data_dir, replay_failures=True), warehouse, run_date, sweeps=2)
     return _flat_landing(warehouse, run_date)
 
 
+def swept_extract(spark: SparkSession, data_dir: str, run_date: date = defaults.SWEEP_DATE) -> DataFrame:
+    """Extract from a recording of listings that change while they are read, sweeping until each is confirmed."""
+    return _flat_landing(_swept_warehouse(spark, data_dir, run_date), run_date)
+
+
+def swept_extract_doubts(spark: SparkSession, data_dir: str, run_date: date = defaults.SWEEP_DATE) -> DataFrame:
+    """The listings that the sweeps could not confirm as complete, and why."""
+    warehouse = _swept_warehouse(spark, data_dir, run_date)
+    return warehouse.quarantined(INCOMPLETE_LISTINGS, extract.extract_name(TASKS, run_date))
+
+
 def overdue_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed task, flagged as overdue or not on its run date."""
     return flag_overdue(folder.landings(spark, data_dir))
@@ -90,33 +102,37 @@ def daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sync(spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE) -> DataFrame:
-    """Do the daily run from the saved pages, and return the history."""
+    """Do the daily run from the saved pages, again with gaps allowed if they abort it, and return the history."""
     warehouse = scratch_warehouse(spark, data_dir, HISTORY, CURRENT_STATE)
-    sync_saved_pages(spark, run_date, folder.api_responses_path(data_dir), warehouse.root)
+    sync = partial(sync_saved_pages, spark, run_date, folder.api_responses_path(data_dir), warehouse.root)
+    try:
+        sync()
+    except extract.IncompleteExtract:
+        sync(allow_gaps=True)
     return warehouse.history.read()
 
 
 def daily_sync_restart(spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE) -> DataFrame:
     """Stop the daily run in the middle of its current-state load, restart it, and return that table."""
     warehouse = scratch_warehouse(spark, data_dir, HISTORY, CURRENT_STATE)
-    saved_pages = folder.api_responses_path(data_dir)
+    sync = partial(sync_saved_pages, spark, run_date, folder.api_responses_path(data_dir), warehouse.root)
     with suppress(RunStopped):
-        sync_saved_pages(spark, run_date, saved_pages, warehouse.root, stop_before="publish_current_state")
-    sync_saved_pages(spark, run_date, saved_pages, warehouse.root)
+        sync(allow_gaps=True, drill=True)
+    sync(allow_gaps=True)
     return warehouse.current_state.read()
 
 
 def snapshot_day_refresh(spark: SparkSession, data_dir: str, snapshot_date: date = defaults.FIRST_LANDING) -> DataFrame:
     """Replace one day of the history from that day's landing, and return the history."""
     warehouse = scratch_warehouse(spark, data_dir, HISTORY)
-    loads.refresh_history(warehouse, folder.landings(spark, data_dir), [snapshot_date])
+    loads.refresh_history(warehouse, folder.landings(small_splits(spark), data_dir), [snapshot_date])
     return warehouse.history.read()
 
 
 def current_state_reload(spark: SparkSession, data_dir: str, run_date: date = defaults.LATEST_LANDING) -> DataFrame:
     """Replace the current-state table from one landing, and return it."""
     warehouse = scratch_warehouse(spark, data_dir, CURRENT_STATE)
-    loads.reload_current_state(warehouse, folder.landings(spark, data_dir), run_date)
+    loads.reload_current_state(warehouse, folder.landings(small_splits(spark), data_dir), run_date)
     return warehouse.current_state.read()
 
 
@@ -219,19 +235,75 @@ def warehouse_export(spark: SparkSession, data_dir: str, database: Database | No
 
     The target is `database`, else the one named in the environment, else one inside this process.
     """
-    if database is None:
-        database = Database.from_environment(spark) if URL_VARIABLE in os.environ else Database.embedded(spark)
+    database = database or Database.named_or_embedded(spark)
     tasks, history = folder.current_state(spark, data_dir), folder.history(spark, data_dir)
     for days in (None, distinct_days(history, "snapshot_date")[-1:]):
         export.export_tables(database, tasks, history, days)
     return export.export_summary(database)
 
 
+def warehouse_daily_load(
+    spark: SparkSession, data_dir: str, run_date: date = defaults.FIRST_LANDING, database: Database | None = None
+) -> DataFrame:
+    """Load one landing into a database that holds both tables, failing once and retrying, and return its totals."""
+    database = database or Database.named_or_embedded(spark)
+    export.export_tables(database, folder.current_state(spark, data_dir), folder.history(spark, data_dir))
+    load = partial(export.load_day, database, scratch_warehouse(spark, data_dir), folder.landings(spark, data_dir))
+    with suppress(RunStopped):
+        load(run_date, drill=True)
+    load(run_date)
+    return export.load_summary(database, run_date)
+
+
+def catalog_tables(
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: Sequence[date] = defaults.LAST_TWO_LANDINGS,
+    dropped_day: date = defaults.FIRST_LANDING,
+) -> DataFrame:
+    """Register both tables once, load days and drop one, and return what SQL reads by name after each step."""
+    warehouse, landings = scratch_warehouse(spark, data_dir, HISTORY, CURRENT_STATE), folder.landings(spark, data_dir)
+    database = f"duebook_{secrets.token_hex(8)}"
+    steps = [
+        partial(warehouse.register, database),
+        *[partial(loads.load_both, warehouse, landings, run_date) for run_date in run_dates],
+        partial(maintenance.drop_days, warehouse, [dropped_day]),
+    ]
+    readings = []
+    for step_no, step in enumerate(steps, start=1):
+        step()
+        readings += [(step_no, *reading) for reading in _catalog_readings(spark, database)]
+    return from_tuples(spark, readings, "step_no int, table_name string, task_count bigint, day_count bigint")
+
+
+def _catalog_readings(spark: SparkSession, database: str) -> list[tuple]:
+    """Each table's tasks, of the history on its latest day, and the days that the catalog lists."""
+    tasks, history = f"{database}.{CURRENT_STATE.name}", f"{database}.{HISTORY.name}"
+    latest = spark.sql(f"SELECT sum(task_count) FROM {history} GROUP BY snapshot_date ORDER BY snapshot_date DESC")
+    return [
+        (CURRENT_STATE.name, spark.sql(f"SELECT count(*) FROM {tasks}").first()[0], None),
+        (HISTORY.name, (latest.first() or [0])[0], len(spark.sql(f"SHOW PARTITIONS {history}").collect())),
+    ]
+
+
+def _replay_login() -> Credentials:
+    """A replay accepts any login."""
+    return Credentials("reader@replay.invalid", secrets.token_urlsafe())
+
+
 def _replayed_api(spark: SparkSession, data_dir: str, replay_failures: bool) -> tuple[Api, DataFrame]:
-    """The API over the saved task responses, which accept any login, and the start of each listing."""
+    """The API over the saved task responses, and the start of each listing."""
     responses = pages.of_resource(folder.api_responses(spark, data_dir), TASKS)
-    login = Credentials("reader@replay.invalid", secrets.token_urlsafe())
-    return Api(ReplayTransport(responses, replay_failures), login), pages.first_urls(responses, ["listing_id"])
+    api = Api(ReplayTransport(responses, replay_failures), _replay_login())
+    return api, pages.first_urls(responses, ["listing_id"])
+
+
+def _swept_warehouse(spark: SparkSession, data_dir: str, run_date: date) -> Warehouse:
+    warehouse, recording = scratch_warehouse(spark, data_dir), folder.api_sweeps(spark, data_dir)
+    first_pages = recording.withColumn("url", F.regexp_replace("url", r"&page=\d+\z", ""))
+    api = Api(SweepReplayTransport(recording), _replay_login())
+    land_live(api, pages.first_urls(first_pages, ["listing_id"]), warehouse, run_date)
+    return warehouse
 
 
 def _flat_landing(warehouse: Warehouse, run_date: date) -> DataFrame:

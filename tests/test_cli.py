@@ -1,6 +1,7 @@
 """The command line, from saved pages to the dashboard."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -45,6 +46,14 @@ def test_derived_tables_and_a_stream_from_given_files(spark, run, warehouse, odd
     assert "task_count" in run(f"stream project_status_counts --warehouse {warehouse.root} --inbox {tmp_path}/inbox")
 
 
+def test_an_extract_leaves_no_scratch_files(spark, run, warehouse, odd_folder):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    source = f"--run-date 2026-07-16 --pages {odd_folder}/api_pages.parquet --allow-gaps"
+    assert json.loads(run(f"extract --warehouse {warehouse.root} {source} --resource projects"))["records"] > 0
+    assert set(shared.glob("*/*")) == before
+
+
 def test_a_named_query_takes_typed_parameters(run, odd_folder):
     shown = run(f"query overdue_outlook --data {odd_folder} --set as_of=2030-01-01 --set days=1")
     assert "2030-01-02" in shown and "2030-01-03" not in shown
