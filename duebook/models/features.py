@@ -21,7 +21,7 @@ def tokens(text: ColumnOrName, **categories: ColumnOrName) -> Column:
     return F.concat(distinct_words(F.coalesce(text, F.lit(""))), F.array_compact(F.array(*named))).alias("tokens")
 
 
-def log_days(days: Column, at_most: int = 365) -> Column:
+def log_days(days: Column, at_most: int) -> Column:
     """A number of days on a log scale; 0 if unknown. The bounds keep dates that are decades off from dominating."""
     return F.log1p(F.least(F.greatest(days, F.lit(0)), F.lit(at_most)))
 

@@ -1,48 +1,55 @@
 """Forecast when each project will have worked off its open tasks."""
 
-from datetime import date, timedelta
+from datetime import date
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook import schemas
+from duebook.frames import no_rows
 from duebook.functions.numbers import sum_where
 from duebook.functions.tasks import is_done, is_open, project_key
 from duebook.operators.documents import sightings
 
-# A date further ahead than this says no more than "not in sight", and is given as null.
-_FURTHEST_DAYS = 3650
-
-# Days older than this many half-lives weigh too little to be worth reading.
-_HALF_LIVES_READ = 5
+TARGETS = ("finish", "backlog_empty")
 
 
 def forecast_finish(
-    landings: DataFrame, history: DataFrame, as_of: date, half_life_days: int = 7, coverage: float = 0.8
+    landings: DataFrame,
+    history: DataFrame,
+    as_of: date,
+    half_life_days: int = 7,
+    coverage: float = 0.8,
+    pace_drift: float = 0.3,
 ) -> DataFrame:
     """For each project with open tasks in the latest landing up to `as_of`, its rates and likely finish.
 
-    Rates come from the landings and, for the days before the first landing, from the history. Recent
-    days weigh more, because a project's pace drifts. With completions taken as a Poisson process, the
-    time for n more of them is about log-normal, with a variance of 1/n plus that of the estimated rate.
+    Rates come from all landings and, for the days before the first landing, from the history. Recent
+    days weigh more, because a project's pace drifts. Arrivals and completions are taken as Poisson
+    processes, so the time to work off n tasks is about log-normal. Its variance has three parts: chance,
+    the error of the rates, and the `pace_drift`, by which the log of the pace may yet move.
 
-    `finish_earliest`, `finish_likely` and `finish_latest` tell when as many tasks will be done as are
-    open now. `backlog_empty` also allows for new tasks, and is null unless they arrive more slowly.
+    Each target has an `_earliest`, a `_likely` and a `_latest` date. `finish` is when as many tasks will be
+    done as are open now. `backlog_empty` also allows for new tasks, and is null unless they arrive more
+    slowly than tasks are done. A date beyond the year 9999 is given as the last day of that year.
     """
-    since = as_of - timedelta(days=_HALF_LIVES_READ * half_life_days)
-    landings = landings.where(F.col("run_date").between(since, as_of))
+    landings = landings.where(F.col("run_date") <= as_of)
     first_landing, today = (day or as_of for day in landings.agg(F.min("run_date"), F.max("run_date")).first())
-    history = history.where((F.col("snapshot_date") >= since) & (F.col("snapshot_date") < first_landing))
+    history = history.where(F.col("snapshot_date") < first_landing)
     flows = _landed_flow(landings, first_landing).unionByName(_historic_flow(history), allowMissingColumns=True)
 
     open_tasks, arriving, completing = map(F.col, ("open_tasks", "arrivals_per_day", "completions_per_day"))
-    likely_days = F.try_divide(open_tasks, completing)
-    spread = F.exp(NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(1 / open_tasks + F.col("rate_variance")))
     outlook = F.when(completing == 0, "stalled").when(completing > arriving, "shrinking").otherwise("not_shrinking")
+    deviations = NormalDist().inv_cdf((1 + coverage) / 2)
 
-    def after(days: Column) -> Column:
-        return F.when(days <= _FURTHEST_DAYS, F.date_add(F.lit(today), F.ceil(days.cast("float")).cast("int")))
+    def dates(target: str, pace: Column, events: Column, pace_variance: Column) -> list[Column]:
+        variance = F.try_divide(events, pace * open_tasks) + F.try_divide(pace_variance, pace**2) + pace_drift**2
+        factors = {"earliest": -deviations, "likely": 0.0, "latest": deviations}
+        spans = {end: F.try_divide(open_tasks, pace) * F.exp(sign * F.sqrt(variance)) for end, sign in factors.items()}
+        return [F.when(pace > 0, _after(today, days)).alias(f"{target}_{end}") for end, days in spans.items()]
 
+    arrival_variance, completion_variance = F.col("arrivals_variance"), F.col("completions_variance")
     return _rates(flows, today, half_life_days).select(
         "project_id",
         F.lit(today).alias("as_of"),
@@ -50,14 +57,47 @@ def forecast_finish(
         "observed_days",
         arriving,
         completing,
-        after(likely_days / spread).alias("finish_earliest"),
-        after(likely_days).alias("finish_likely"),
-        after(likely_days * spread).alias("finish_latest"),
         F.when(completing.isNull(), "unknown").otherwise(outlook).alias("outlook"),
-        after(F.when(completing > arriving, F.try_divide(open_tasks, completing - arriving))).alias("backlog_empty"),
+        *dates("finish", completing, completing, completion_variance),
+        *dates("backlog_empty", completing - arriving, completing + arriving, completion_variance + arrival_variance),
     )
 
 
+def backtest_finish(landings: DataFrame, as_of: date, half_life_days: int = 14) -> DataFrame:
+    """Forecast from the landings up to `as_of`, and hold each project's ranges against the later ones.
+
+    There is a row per project and `target` with a range. The target was reached after `not_before` and by
+    `reached_by`, which is null if it never was. `outcome` is `early`, `within` or `late`, or `undecided`
+    if the landings end before the range does.
+    """
+    forecast = forecast_finish(landings, no_rows(landings.sparkSession, schemas.SNAPSHOT), as_of, half_life_days)
+    ends = ("earliest", "likely", "latest")
+    ranges = [F.struct(F.lit(one).alias("target"), *[F.col(f"{one}_{end}").alias(end) for end in ends]) for one in TARGETS]
+    targets = forecast.select("project_id", "as_of", F.col("open_tasks").alias("backlog"), F.inline(F.array(*ranges)))
+
+    done = F.sum("completions").over(Window.partitionBy("project_id").orderBy("day"))
+    later = _landed_flow(landings, as_of).where(F.col("day") > as_of).withColumn("done", done)
+    is_reached = (F.col("open_tasks") == 0) | ((F.col("target") == "finish") & (F.col("done") >= F.col("backlog")))
+    compared = targets.where(F.isnotnull("likely")).join(later, "project_id", "left").groupBy(*targets.columns)
+    last_miss = F.min(F.when(is_reached, F.date_sub("day", "days")))
+    compared = compared.agg(
+        F.coalesce(last_miss, F.max("day"), "as_of").alias("not_before"),
+        F.min(F.when(is_reached, F.col("day"))).alias("reached_by"),
+    )
+    outcome = (
+        F.when(F.col("not_before") >= F.col("latest"), "late")
+        .when(F.col("reached_by") < F.col("earliest"), "early")
+        .when(F.isnotnull("reached_by"), "within")
+    )
+    return compared.withColumn("outcome", outcome.otherwise("undecided"))
+
+
+def _after(today: date, days: Column) -> Column:
+    """Single precision rounds away the error that would lift a whole number of days to the next one."""
+    within_calendar = F.least(F.greatest(days, F.lit(1.0)), F.lit((date.max - today).days))
+    return F.date_add(F.lit(today), F.ceil(within_calendar.cast("float")).cast("int"))
+
+
 def _rates(flows: DataFrame, today: date, half_life_days: int) -> DataFrame:
     """Weighted daily rates. A flow row covers the `days` since the project's previous one; its first covers none."""
     weight = F.when(F.isnotnull("days"), F.pow(0.5, F.datediff(F.lit(today), "day") / half_life_days))
@@ -70,7 +110,8 @@ def _rates(flows: DataFrame, today: date, half_life_days: int) -> DataFrame:
         sum_where(F.isnotnull("days"), "days").cast("int").alias("observed_days"),
         F.try_divide(weighted("arrivals"), weighted("days")).alias("arrivals_per_day"),
         F.try_divide(weighted("completions"), weighted("days")).alias("completions_per_day"),
-        F.try_divide(weighted("completions", 2), weighted("completions") ** 2).alias("rate_variance"),
+        F.try_divide(weighted("arrivals", 2), weighted("days") ** 2).alias("arrivals_variance"),
+        F.try_divide(weighted("completions", 2), weighted("days") ** 2).alias("completions_variance"),
     )
     return projects.where(F.col("open_tasks") > 0)
 

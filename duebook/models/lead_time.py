@@ -37,12 +37,15 @@ class LeadTimeModel:
     A ridge regression on the log lead time turns the title's words and the planned duration into factors.
     Each owner's pace is then read from what that leaves unexplained, which works for any number of
     owners. Lead times have a long tail, so the prediction aims at the median and not the mean.
+    No planned duration counts for more than `longest_days`.
     """
 
-    def __init__(self, finished: DataFrame):
+    def __init__(self, finished: DataFrame, longest_days: int = 365):
+        self._longest_days = longest_days
         lead_days = (F.unix_micros("updated_at") - F.unix_micros("created_at")) / DAY_US
         label = F.log1p(F.greatest(lead_days, F.lit(0))).alias("label")
-        examples = materialize(_with_features(finished.where(lead_days.isNotNull()).select(*INPUTS, label)))
+        examples = finished.where(lead_days.isNotNull()).select(*INPUTS, label)
+        examples = materialize(_with_features(examples, longest_days))
         count, self._lowest, self._highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
 
         self._regression = None
@@ -58,14 +61,15 @@ class LeadTimeModel:
         """Add `predicted_days`, which stays within the lead times that were seen."""
         if self._regression is None:
             return tasks.withColumn("predicted_days", F.expm1(F.lit(self._lowest or 0.0)))
-        scored = self._regression.transform(_with_features(tasks)).select(*tasks.columns, "prediction")
+        described = _with_features(tasks, self._longest_days)
+        scored = self._regression.transform(described).select(*tasks.columns, "prediction")
         prediction = F.col("prediction") + F.coalesce("pace", F.lit(0.0)) + self._to_median
         days = F.expm1(F.least(F.greatest(prediction, F.lit(self._lowest)), F.lit(self._highest)))
         return lookup(scored, self._paces, ["owner_id"], "left").select(*tasks.columns, days.alias("predicted_days"))
 
 
-def _with_features(tasks: DataFrame) -> DataFrame:
+def _with_features(tasks: DataFrame, longest_days: int) -> DataFrame:
     planned = F.datediff("due_date", utc_date("created_at"))
-    numbers = {"planned_days": log_days(planned), "has_plan": planned.isNotNull().cast("double")}
+    numbers = {"planned_days": log_days(planned, longest_days), "has_plan": planned.isNotNull().cast("double")}
     described = tasks.withColumns({"tokens": tokens("title"), **numbers})
     return vectorizer(list(numbers), _WORD_BUCKETS).transform(described).select(*tasks.columns, "features")

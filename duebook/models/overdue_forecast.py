@@ -1,6 +1,6 @@
 """Forecast each project's overdue count, with a likely range."""
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,25 +10,22 @@ from duebook.operators.days import LoadedDays
 from duebook.reports.trends import daily_project_totals
 from duebook.storage.scratch import materialize
 
-# When rates are fitted, no move counts for more than this many units, so that a bad load cannot bend them.
-_LARGEST_FITTED_MOVE = 3.0
-
 
 def forecast_overdue(
-    history: DataFrame, origin: date, days: int = 7, coverage: float = 0.8, lookback_days: int = 56
+    history: DataFrame, origin: date, days: int = 7, coverage: float = 0.8, largest_move: float = 3.0
 ) -> DataFrame:
     """The forecast and range for the `days` after `origin`, for each project with rows on that day.
 
     Over any span, a share of a project's other open tasks becomes overdue and a share of its overdue
     ones is cleared. One project's series is too short to tell those two rates, so they are fitted to all
     projects together, with moves measured in the square root of the level as befits counts. The
-    quantiles of what they leave unexplained give the range.
+    quantiles of what they leave unexplained give the range. Every day up to the origin is used. In the
+    fit no move counts for more than `largest_move` such units, so that a bad load cannot bend the rates.
     """
-    recent = history.where(F.col("snapshot_date").between(origin - timedelta(days=lookback_days), origin))
-    totals = materialize(daily_project_totals(recent))
+    totals = materialize(daily_project_totals(history.where(F.col("snapshot_date") <= origin)))
     moves = materialize(_scaled_moves(totals, LoadedDays.of(totals, "snapshot_date"), days))
 
-    rates = _by_span(_fitted_rates(moves), days, width=2)
+    rates = _by_span(_fitted_rates(moves, largest_move), days, width=2)
     expected_move = sum(rates[index] * stock for index, stock in enumerate(_stocks()))
     shares = [(1 - coverage) / 2, 0.5, (1 + coverage) / 2]
     errors = moves.groupBy("ahead").agg(F.percentile_approx(F.col("move") - expected_move, shares))
@@ -70,9 +67,9 @@ def _scaled_moves(totals: DataFrame, loaded: LoadedDays, days: int) -> DataFrame
     )
 
 
-def _fitted_rates(moves: DataFrame) -> dict[int, list[float]]:
+def _fitted_rates(moves: DataFrame, largest_move: float) -> dict[int, list[float]]:
     """Least squares for each span, solved from six sums."""
-    move = F.least(F.greatest("move", F.lit(-_LARGEST_FITTED_MOVE)), F.lit(_LARGEST_FITTED_MOVE))
+    move = F.least(F.greatest("move", F.lit(-largest_move)), F.lit(largest_move))
     equations = [F.array(*[F.sum(stock * term) for term in (*_stocks(), move)]) for stock in _stocks()]
     sums = {ahead: np.array(rows) for ahead, *rows in moves.groupBy("ahead").agg(*equations).collect()}
     return {ahead: np.linalg.lstsq(rows[:, :-1], rows[:, -1], rcond=1e-9)[0].tolist() for ahead, rows in sums.items()}

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook import defaults
-from duebook.models.finish_forecast import forecast_finish
+from duebook.models.finish_forecast import backtest_finish, forecast_finish
 from duebook.models.lead_time import predict_lead_times
 from duebook.models.overdue_forecast import forecast_overdue
 from duebook.models.risk import score_overdue_risk
@@ -42,3 +42,8 @@ def owner_segments(spark: SparkSession, data_dir: str, as_of: date = defaults.AS
 def project_finish_forecast(spark: SparkSession, data_dir: str, as_of: date = defaults.LATEST_LANDING) -> DataFrame:
     """A likely date range for finishing each project's open tasks."""
     return forecast_finish(folder.landings(spark, data_dir), folder.history(spark, data_dir), as_of)
+
+
+def finish_forecast_backtest(spark: SparkSession, data_dir: str, as_of: date = defaults.BACKTEST_DAY) -> DataFrame:
+    """Whether the forecast date ranges held, on weekly landings that follow projects to their end."""
+    return backtest_finish(folder.weekly_landings(spark, data_dir), as_of)

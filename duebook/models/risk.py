@@ -1,6 +1,6 @@
 """Score the open tasks that are due this week by their risk of ending up overdue."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -10,10 +10,10 @@ from duebook.functions.dates import utc_date
 from duebook.functions.tasks import is_done, is_open, is_overdue
 from duebook.models.features import log_days, vectorizer
 from duebook.models.lead_time import INPUTS, LeadTimeModel
-from duebook.operators.days import distinct_days
+from duebook.operators.days import LoadedDays
 from duebook.operators.documents import current_state_rows, sightings
-from duebook.session import small_splits
-from duebook.storage.scratch import materialize
+from duebook.operators.ranking import top_per_group
+from duebook.storage.scratch import materialize, materialize_measuring
 
 _STATUS_BUCKETS = 128
 
@@ -21,44 +21,51 @@ _STATUS_BUCKETS = 128
 _PRIOR_PRECISION = 3.0
 
 
-def score_overdue_risk(landings: DataFrame, scoring_day: date, days: int = 7) -> DataFrame:
+def score_overdue_risk(landings: DataFrame, scoring_day: date, days: int = 7, longest_days: int = 365) -> DataFrame:
     """The `risk` that each task open on `scoring_day` and due within `days` is overdue when they are over.
 
-    A logistic regression learns from the landing that many days earlier, whose outcomes are known by the
-    scoring day; later landings are never read. It weighs a task's status, its age, how long it has lain
-    untouched and how long such tasks take. Tasks that were due later serve as further examples, by whether
-    they stayed open. With nothing to learn from, every risk is one half.
+    A logistic regression learns from every earlier landing; later ones are never read. An example's outcome
+    is read from the landing `days` later, or from that of the scoring day if it comes first, and the span
+    is a feature. The others are a task's status, its age, how long it has lain untouched and how long such
+    tasks take, where no duration counts for more than `longest_days`. Tasks that were due later serve as
+    further examples, by whether they stayed open. With nothing to learn from, every risk is one half.
     """
-    earlier_days = distinct_days(landings.where(F.col("run_date") < scoring_day), "run_date")
-    training_day = min(earlier_days, key=lambda day: abs(scoring_day - day - timedelta(days=days)), default=None)
-    is_then, is_now = F.col("run_date") == F.lit(training_day), F.col("run_date") == scoring_day
-    both_days = current_state_rows(landings.where(is_then | is_now), keep=["run_date", "read_no"])
-    with small_splits(landings.sparkSession):
-        tasks = materialize(sightings(both_days, *INPUTS, "status", "updated_at"))
+    known = current_state_rows(landings.where(F.col("run_date") <= scoring_day), keep=["run_date", "read_no"])
+    tasks, found = materialize_measuring(
+        sightings(known, *INPUTS, "status", "updated_at"), days=F.collect_set("run_date")
+    )
+    loaded, is_now = LoadedDays(found["days"]), F.col("run_date") == scoring_day
+    judged_on = F.coalesce(loaded.after(F.date_add("run_date", days - 1)), loaded.last())
+    judged_on = F.when(is_now, F.date_add("run_date", days)).otherwise(judged_on)
 
-    lead_times = LeadTimeModel(tasks.where(is_then & is_done()))
-    not_yet_due = tasks.where(is_open() & (F.col("due_date") >= F.col("run_date")))
-    described = materialize(_with_features(lead_times.predict(not_yet_due), days))
+    lead_times = LeadTimeModel(top_per_group(tasks.where(is_done()), ["id"], ["run_date"], 1), longest_days)
+    not_yet_due = tasks.where(is_open() & (F.col("due_date") >= F.col("run_date"))).withColumn("judged_on", judged_on)
+    not_yet_due = not_yet_due.where(F.col("judged_on") > F.col("run_date"))
+    described = materialize(_with_features(lead_times.predict(not_yet_due), longest_days))
     scored = described.where(is_now & F.col("due_soon"))
 
-    still_open = tasks.where(is_now & is_open()).select("id", is_overdue(scoring_day).alias("overdue_now"))
-    went_wrong = F.isnotnull("overdue_now") & (F.col("overdue_now") | ~F.col("due_soon"))
-    examples = described.where(is_then).join(still_open, "id", "left")
-    examples = materialize(examples.select("features", went_wrong.cast("double").alias("label")))
-    if examples.agg(F.avg("label")).first()[0] in (None, 0, 1):
+    outcome = "id", F.col("run_date").alias("judged_on"), is_overdue("run_date").alias("overdue_then")
+    went_wrong = F.isnotnull("overdue_then") & (F.col("overdue_then") | ~F.col("due_soon"))
+    examples = described.where(~is_now).join(tasks.where(is_open()).select(*outcome), ["id", "judged_on"], "left")
+    examples, labels = materialize_measuring(
+        examples.select("features", went_wrong.cast("double").alias("label")), count=F.count("*"), mean=F.avg("label")
+    )
+    if labels["mean"] in (None, 0, 1):
         return scored.select("id", "due_date", F.lit(0.5).alias("risk"))
 
-    regression = GeneralizedLinearRegression(family="binomial", regParam=_PRIOR_PRECISION / examples.count(), tol=0.01)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=_PRIOR_PRECISION / labels["count"], tol=0.01)
     return regression.fit(examples).transform(scored).select("id", "due_date", F.col("prediction").alias("risk"))
 
 
-def _with_features(tasks: DataFrame, days: int) -> DataFrame:
-    numbers = {
-        "age_days": log_days(F.datediff("run_date", utc_date("created_at"))),
-        "idle_days": log_days(F.datediff("run_date", utc_date("updated_at"))),
-        "usual_days": log_days(F.col("predicted_days")),
-        "due_soon": F.datediff("due_date", "run_date") < days,
+def _with_features(tasks: DataFrame, longest_days: int) -> DataFrame:
+    durations = {
+        "age_days": F.datediff("run_date", utc_date("created_at")),
+        "idle_days": F.datediff("run_date", utc_date("updated_at")),
+        "usual_days": F.col("predicted_days"),
+        "span_days": F.datediff("judged_on", "run_date"),
     }
+    numbers = {name: log_days(duration, longest_days) for name, duration in durations.items()}
+    numbers["due_soon"] = F.col("due_date") < F.col("judged_on")
     described = tasks.withColumns({"tokens": F.array("status"), **numbers})
     vectors = vectorizer(list(numbers), _STATUS_BUCKETS).transform(described)
-    return vectors.select("id", "run_date", "due_date", "due_soon", "features")
+    return vectors.select("id", "run_date", "judged_on", "due_date", "due_soon", "features")

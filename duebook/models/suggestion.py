@@ -21,24 +21,27 @@ def suggest_projects(tasks: DataFrame, cutoff: date) -> DataFrame:
     The model is a decision list (Yarowsky, ACL 1994). Each clue, which is a word of the title or
     description or the owner, points to the project it was most often seen with, and a task follows its
     most reliable clue. A classifier would need a weight for every clue and project; this needs one row
-    per clue, so it is trained and applied by joins for any number of projects.
+    per clue, so it is trained and applied by joins for any number of projects. The largest project is the
+    last resort.
     """
     is_filed = F.isnotnull("project_id") & (F.col("created_at") < utc_midnight(F.lit(cutoff)))
     filed = tasks.where(is_filed)
-    seen = filed.select("project_id", _clue()).groupBy("clue", "project_id").agg(F.count("*").alias("times"))
+    times = F.count("*").alias("times")
     confidence = (F.max("times") / (F.sum("times") + _PRIOR_MISSES)).alias("confidence")
-    usual = F.max(F.struct("times", "project_id"))["project_id"].alias("suggested_project_id")
-    rules = materialize(seen.groupBy("clue").agg(confidence, usual))
+    rule = F.struct(confidence, F.max(F.struct("times", "project_id"))["project_id"].alias("project_id")).alias("rule")
+    seen = filed.select("project_id", _clue()).where(F.isnotnull("clue")).groupBy("clue", "project_id").agg(times)
+    rules = materialize(seen.groupBy("clue").agg(rule))
+    largest = filed.groupBy("project_id").agg(times).agg(rule).first().rule
+    last_resort = F.struct(*map(F.lit, largest)).cast(rules.schema["rule"].dataType)
 
     evidence = ["owner_id", "title", "description"]
     candidates = latest_per_key(tasks.where(~is_filed).select("id", *evidence), ["id"], evidence)
     unfiled = candidates.join(filed.select("id").distinct(), "id", "left_anti")
     votes = lookup(unfiled.select("id", _clue()), rules, ["clue"], "left")
-    best = votes.groupBy("id").agg(F.max(F.struct("confidence", "suggested_project_id")).alias("best"))
-    return best.select("id", "best.suggested_project_id", "best.confidence")
+    best = votes.groupBy("id").agg(F.greatest(F.max("rule"), last_resort).alias("best"))
+    return best.select("id", F.col("best.project_id").alias("suggested_project_id"), "best.confidence")
 
 
 def _clue() -> Column:
-    """A task's clues, one per row. All tasks share one, so that the largest project is the last resort."""
-    clues = tokens(F.concat_ws(" ", "title", "description"), owner="owner_id", any=F.lit("task"))
-    return F.explode(clues).alias("clue")
+    """A task's clues, one per row; null if it has none."""
+    return F.explode_outer(tokens(F.concat_ws(" ", "title", "description"), owner="owner_id")).alias("clue")

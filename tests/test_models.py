@@ -17,8 +17,8 @@ from duebook.models.segments import segment_owners
 from duebook.models.suggestion import suggest_projects
 from duebook.sources import folder
 from duebook.sql import with_shared_tables
-from tests.builders import at, frame, july, landings, stored_task, task
-from tests.comparison import assert_same_table, run_sql
+from tests.builders import at, frame, group, july, landings, stored_task, task
+from tests.comparison import assert_same_table, run_sql, tuples
 
 CUTOFF = "TIMESTAMPTZ '2026-06-16 00:00:00+00'"
 
@@ -123,10 +123,37 @@ def test_a_finish_forecast_follows_from_steady_rates(spark):
     steady, idle = sorted(forecast_finish(landed, frame(spark, [], schemas.SNAPSHOT), july(9)).collect())
     assert (steady.as_of, steady.open_tasks, steady.arrivals_per_day, steady.completions_per_day) == (july(6), 25, 1, 2)
     assert steady.finish_earliest < steady.finish_likely == july(19) < steady.finish_latest
-    assert (steady.outlook, steady.backlog_empty) == ("shrinking", july(31))
+    assert steady.backlog_empty_earliest < steady.backlog_empty_likely == july(31) < steady.backlog_empty_latest
+    assert steady.outlook == "shrinking"
     assert (idle.outlook, idle.finish_likely) == ("stalled", None)
 
 
+def test_the_finish_ranges_hold_for_projects_that_were_followed_to_their_end(spark, data):
+    decided = table(queries.finish_forecast_backtest(spark, data)).query("outcome != 'undecided'")
+    held = (decided.outcome == "within").groupby(decided.target)
+    assert len(held) == 2 and held.size().min() >= 30
+    assert held.mean().between(0.7, 0.95).all()
+
+
+def test_days_long_ago_inform_every_model(spark):
+    long_ago = [date(2025, 1, day) for day in (1, 2, 9)]
+
+    def history(count: int, **fields):
+        rows = [group(day, task_count=1 + count * n, overdue_count=count * n, **fields) for n, day in enumerate(long_ago)]
+        return frame(spark, [*rows, group(july(1), task_count=9, overdue_count=2)], schemas.SNAPSHOT)
+
+    def risks(finished: int):
+        due = [task(number, due_date="2025-01-03") for number in range(10)]
+        days = {long_ago[1]: due, long_ago[2]: due[finished:], july(1): [task(20, due_date="2026-07-02")]}
+        return tuples(score_overdue_risk(landings(spark, days | {july(8): [task(due_date="2026-07-09")]}), july(8)))
+
+    assert tuples(forecast_overdue(history(0), july(1))) != tuples(forecast_overdue(history(2), july(1)))
+    open_task = landings(spark, {july(1): [task()]})
+    slow, fast = (forecast_finish(open_task, history(count, status="done"), july(1)).first() for count in (1, 50))
+    assert fast.finish_likely < slow.finish_likely
+    assert risks(finished=8) < risks(finished=2)
+
+
 def test_forecast_completion_rates_match_the_following_week(spark, data):
     as_of = date(2026, 7, 8)
     later = facts(
