@@ -41,7 +41,7 @@ class Training:
     smoothing: float = 1.0
     least_evidence: float = 12.0
     max_features: int = 4096
-    penalty: float = 10.0
+    penalty: float = 3.0
     shard_documents: int = 8192
 
 
