@@ -3,6 +3,7 @@
 import io
 import threading
 import zipfile
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
@@ -98,8 +99,9 @@ def map_joined_groups(
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in the application's tasks, unless it was submitted as an archive already."""
-    package = Path(duebook.__file__).parent
-    path = f"{application_folder(spark)}/duebook-library.zip"
+    package, folder = Path(duebook.__file__).parent, application_folder(spark)
+    # Spark refuses a second file of the same name, as there would be if the shared folder were changed.
+    path = f"{folder}/duebook-{zlib.crc32(folder.encode()):08x}.zip"
     with _shipping:
         if not package.is_dir() or files.exists(spark, path):
             return

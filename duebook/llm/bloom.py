@@ -36,7 +36,8 @@ def might_occur(
 
     hashes = rows.select(F.xxhash64(key).alias("hash"))
     hits = map_batches(hashes, partial(_hit_cells, cells_per_shard, times), "shard int, cells binary")
-    full = map_batches(hits.repartition("shard"), partial(_full_cells, cells_per_shard, times), "shard int, bits binary")
+    count_hits = partial(_full_cells, cells_per_shard, times)
+    full = map_batches(hits.repartition("shard"), count_hits, "shard int, bits binary")
     bits = np.zeros((_SHARDS, cells_per_shard // 8), np.uint8)
     for shard, shard_bits in full.collect():
         bits[shard] = np.frombuffer(shard_bits, np.uint8)

@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duebook.llm.arrays import as_binary, bounds_of, from_binary, owners_of, ranges
 from duebook.llm.batches import Batches, Columns, map_batches, map_groups, text_slices

@@ -20,7 +20,7 @@ _BLOCK_CELLS = 1 << 21
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """For each text the sorted 64-bit hashes of its distinct shingles. A shorter text is one shingle, if it has words."""
+    """The sorted 64-bit hashes of each text's distinct shingles. A shorter text with words is one shingle."""
     words = Words.of(texts, _LOWERED)
     # Zeros follow each text, and fill up the only shingle of a short one.
     firsts = bounds_of(words.counts + width)

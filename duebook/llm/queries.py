@@ -1,4 +1,4 @@
-"""The corpus operators with their production settings, on the `documents`, `labels` and `benchmark` of a data folder."""
+"""The corpus operators with their production settings, on the tables of a data folder."""
 
 import zlib
 

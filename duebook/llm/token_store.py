@@ -82,7 +82,7 @@ class TokenStore:
         return _positioned(self._tokens(), self._shards())
 
     def token_range(self, start: int, stop: int) -> DataFrame:
-        """The ids from position `start` up to `stop` of the whole corpus, as `doc_id`, `start` and `ids` per document."""
+        """The corpus's ids from position `start` up to `stop`, as `doc_id`, `start` and `ids` per document."""
         shards = self._shards().where((F.col("shard_end") > start) & (F.col("shard_start") < stop))
         place = F.struct("shard", "shard_start")
         first, last = shards.agg(F.min(place), F.max(place)).first()

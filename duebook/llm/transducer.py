@@ -118,7 +118,7 @@ class CountingTransducer:
         return number
 
     def _step_front(self, special: str, kind: str, held: str, symbol: int) -> tuple[tuple, list[str], int]:
-        """Step the matcher and the splitter: their next state, the bytes and cuts released, and special tokens found."""
+        """Step the matcher and the splitter: their next state, the bytes and cuts released, and the specials found."""
         ordinary, special = ([*special, _CUT], "") if symbol == END else ([], special + chr(symbol))
         while special and special not in self._special_starts:
             ordinary.append(special[0])

@@ -40,7 +40,7 @@ _CLASS_BITS = byte_table(_class_bit)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Words are what lies between ASCII white space, with their case and punctuation. Frequent ones get small tokens."""
+    """Words lie between ASCII white space and keep their case and punctuation. Frequent ones get small tokens."""
 
     ranks: KeyTable
 

@@ -16,6 +16,7 @@ from tests.comparison import tuples
 from tests.llm.corpus import ODD_TEXTS, Writer, documents
 
 CARD = "4111111111111111"
+FRAGMENTS = [*"a@.+- ()é0", "1.2", ".25", "256", "007", "b.c", "+1 555", "5550123", CARD]
 
 
 def digits(text: str) -> list[int]:
@@ -36,7 +37,7 @@ PLAIN_PATTERNS = {
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)
-@given(st.lists(st.sampled_from([*"a@.+- ()é0", "1.2", ".25", "256", "007", "b.c", "+1 555", "5550123", CARD]), max_size=24))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=24))
 def test_matches_are_those_of_the_plain_patterns(parts):
     text = "".join(parts)
     expected = [

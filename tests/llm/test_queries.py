@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from duebook import sql
 from duebook.llm import queries
+from duebook.llm.__main__ import main
 from tests.comparison import assert_same_table, run_sql
 
 ON_SAMPLE = [
@@ -117,3 +118,10 @@ def test_the_pipeline_packs_what_every_stage_keeps(result):
     assert result(queries.exact_duplicate_groups).text_sha256[packed.index].is_unique
     assert set(components[packed.index]) >= set(components[passes.groupby(components).transform("all")])
     assert components[packed.index].is_unique
+
+
+def test_the_command_line_writes_a_querys_rows(spark, data, docs, tmp_path):
+    main(["token_counts", "--data", data, "--output", f"{tmp_path}/counts"])
+    counts = pd.read_parquet(tmp_path / "counts").set_index("doc_id")
+    assert counts.n_bytes.to_dict() == docs.text.str.encode("utf-8").str.len().to_dict()
+    assert (counts.over_limit == (counts.n_tokens > 512)).all()

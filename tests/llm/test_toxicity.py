@@ -15,7 +15,8 @@ LABELS = "doc_id long, toxic int"
 
 def test_insults_are_found_in_new_texts_in_new_forms_and_at_the_end_of_long_ones(spark):
     writer = Writer()
-    texts = [f"{writer.text(20)} {'' if number % 4 else INSULTS[number % 3]} {writer.text(20)}" for number in range(600)]
+    insults = ["" if number % 4 else INSULTS[number % 3] for number in range(600)]
+    texts = [f"{writer.text(20)} {insult} {writer.text(20)}" for insult in insults]
     labels = [(number, int(number % 4 == 0)) for number in range(600)] + [(0, 0), (1, None), (None, 1), (999, 1)]
     model = train_toxicity(documents(spark, texts), from_tuples(spark, labels, LABELS), Training(shard_documents=200))
     # An insult's n-grams are in 50 of the 150 toxic documents and in none of the others.
