@@ -280,7 +280,8 @@ def _parser() -> argparse.ArgumentParser:
     bulk.add_argument("--days", nargs="+", help="the history days to export; by default all", **day)
     daily = command("load-database", _load_database, warehouse, landings, database)
     daily.add_argument("--run-date", required=True, **day)
-    for name, run, tables in (("dashboard", _dashboard, warehouse), ("database-dashboard", _database_dashboard, database)):
+    dashboards = ("dashboard", _dashboard, warehouse), ("database-dashboard", _database_dashboard, database)
+    for name, run, tables in dashboards:
         command(name, run, tables, output).add_argument("--project", help="a value of the project filter")
     stream = command("stream", _stream, warehouse, output)
     stream.add_argument("job", choices=STREAMS)

@@ -67,12 +67,15 @@ def backtest_finish(landings: DataFrame, as_of: date, half_life_days: int = 14)
     """Forecast from the landings up to `as_of`, and hold each project's ranges against the later ones.
 
     There is a row per project and `target` with a range. The target was reached after `not_before` and by
-    `reached_by`, which is null if it never was. `outcome` is `early`, `within` or `late`, or `undecided`
-    if the landings end before the range does.
+    `reached_by`, which is null if it never was. `outcome` says whether the middle of those days is `early`,
+    `within` or `late`. It is `undecided` if the landings end before the range does.
     """
     forecast = forecast_finish(landings, no_rows(landings.sparkSession, schemas.SNAPSHOT), as_of, half_life_days)
     ends = ("earliest", "likely", "latest")
-    ranges = [F.struct(F.lit(one).alias("target"), *[F.col(f"{one}_{end}").alias(end) for end in ends]) for one in TARGETS]
+    ranges = [
+        F.struct(F.lit(target).alias("target"), *[F.col(f"{target}_{end}").alias(end) for end in ends])
+        for target in TARGETS
+    ]
     targets = forecast.select("project_id", "as_of", F.col("open_tasks").alias("backlog"), F.inline(F.array(*ranges)))
 
     done = F.sum("completions").over(Window.partitionBy("project_id").orderBy("day"))
@@ -84,10 +87,11 @@ def backtest_finish(landings: DataFrame, as_of: date, half_life_days: int = 14)
         F.coalesce(last_miss, F.max("day"), "as_of").alias("not_before"),
         F.min(F.when(is_reached, F.col("day"))).alias("reached_by"),
     )
+    middle = F.date_add("not_before", F.ceil(F.datediff("reached_by", "not_before") / 2).cast("int"))
     outcome = (
-        F.when(F.col("not_before") >= F.col("latest"), "late")
-        .when(F.col("reached_by") < F.col("earliest"), "early")
-        .when(F.isnotnull("reached_by"), "within")
+        F.when(F.coalesce(middle, "not_before") > F.col("latest"), "late")
+        .when(middle < F.col("earliest"), "early")
+        .when(middle.isNotNull(), "within")
     )
     return compared.withColumn("outcome", outcome.otherwise("undecided"))
 

@@ -62,7 +62,8 @@ def page(*records: dict, next_url: str | None = None, **envelope) -> str:
 
 def response(response_id: int, url: str, body: str | None, http_status: int | None = 200, **fields) -> dict:
     request = {"response_id": response_id, "listing_id": 1, "resource": "tasks", "url": url}
-    return {**request, "fetched_at": at(seconds=response_id), "http_status": http_status, "body": body, **fields}
+    answer = {"fetched_at": at(seconds=response_id % 86_400), "http_status": http_status, "body": body}
+    return {**request, **answer, **fields}
 
 
 def arrow_table(rows: list[dict], schema: StructType) -> pa.Table:

@@ -184,7 +184,8 @@ def test_recorded_sweeps_land_the_lasting_tasks_of_every_listing_that_is_not_rep
             SELECT listing_id, sweep_no, unnest(json_extract(body, '$.results[*]')) AS record
             FROM api_sweeps WHERE http_status = 200 AND json_valid(body))
         SELECT listing_id, (record->>'id')::BIGINT AS id FROM records
-        WHERE sweep_no = (SELECT max(sweep_no) FROM api_sweeps) AND (record->>'created_at') BETWEEN '2' AND '2026-07-16'"""
+        WHERE sweep_no = (SELECT max(sweep_no) FROM api_sweeps)
+            AND (record->>'created_at') BETWEEN '2' AND '2026-07-16'"""
     expected = {task_id for listing_id, task_id in tuples(run_sql(data, lasting)) if listing_id not in doubted}
     landed = landed_ids(warehouse)
     assert expected and expected <= set(landed) and len(landed) == len(set(landed))

@@ -139,7 +139,8 @@ def test_days_long_ago_inform_every_model(spark):
     long_ago = [date(2025, 1, day) for day in (1, 2, 9)]
 
     def history(count: int, **fields):
-        rows = [group(day, task_count=1 + count * n, overdue_count=count * n, **fields) for n, day in enumerate(long_ago)]
+        counts = zip(long_ago, (0, count, 2 * count))
+        rows = [group(day, task_count=1 + so_far, overdue_count=so_far, **fields) for day, so_far in counts]
         return frame(spark, [*rows, group(july(1), task_count=9, overdue_count=2)], schemas.SNAPSHOT)
 
     def risks(finished: int):

@@ -58,7 +58,8 @@ def test_a_dropped_day_is_gone_for_readers_of_the_folder_too(spark, warehouse):
         history.drop_days([day])
     assert history.days() == [july(14)]
     assert not any(Path(f"{history.path}/snapshot_date={DAY}").iterdir())
-    assert history.read().count() == spark.read.parquet(history.path).count() == pq.read_table(history.path).num_rows == 1
+    assert history.read().count() == spark.read.parquet(history.path).count() == 1
+    assert pq.read_table(history.path).num_rows == 1
 
 
 def test_a_failed_landing_keeps_the_earlier_one_and_never_reads_as_empty(spark, warehouse):

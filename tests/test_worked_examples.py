@@ -78,8 +78,10 @@ def an_unlisted_status_is_other():
 
 @example(reports.filtered_status_matrix)
 def each_filter_has_its_own_axes():
-    filters = [{"filter_id": number, "selected_project": name} for number, name in enumerate(["(no project)", "web", ""])]
-    everything = [("(no project)", "done", 0, 1), ("(no project)", "todo", 1, 2), ("Web", "done", 1, 3), ("Web", "todo", 1, 4)]
+    selections = ["(no project)", "web", ""]
+    filters = [{"filter_id": number, "selected_project": name} for number, name in enumerate(selections)]
+    everything = [("(no project)", "done", 0, 1), ("(no project)", "todo", 1, 2)]
+    everything += [("Web", "done", 1, 3), ("Web", "todo", 1, 4)]
     expected = [(0, "(no project)", "todo", 1, 1), *[(2, *cell) for cell in everything]]
     return three_tasks() | {"project_filters": filters}, expected
 
@@ -96,8 +98,8 @@ def three_datasets():
 
 @example(reports.project_overdue_trend)
 def a_renamed_project_stays_one_series():
-    first = [group(july(1), project_name="A", task_count=4, overdue_count=1), group(july(1), project_name="B", status="done")]
-    return history(*first, group(july(3), project_name="C", status="done")), [
+    finished = [group(july(day), project_name=name, status="done") for day, name in {1: "B", 3: "C"}.items()]
+    return history(group(july(1), project_name="A", task_count=4, overdue_count=1), *finished), [
         (0, july(1), "B", 5, 4, 1, 0.25, None, None),
         (0, july(3), "C", 1, 0, 0, None, july(1), -1),
     ]
@@ -172,7 +174,8 @@ def the_edges_of_overdue_soon_and_stale():
 def shares_count_the_owners_below_the_top_too():
     sums = {4: 4, 3: 2, 2: 2, 1: 2, 5: 0}
     rows = [group(july(1), owner_id=owner_id, owner_email="e", overdue_count=count) for owner_id, count in sums.items()]
-    return history(*rows), [(july(1), 0, *top) for top in [(1, 4, "e", 4, 0.4), (2, 1, "e", 2, 0.2), (3, 2, "e", 2, 0.2)]]
+    expected = [(july(1), 0, *top) for top in [(1, 4, "e", 4, 0.4), (2, 1, "e", 2, 0.2), (3, 2, "e", 2, 0.2)]]
+    return history(*rows), expected
 
 
 @example(reports.owner_overdue_streaks)
@@ -190,7 +193,10 @@ def handoffs_skip_unknown_owners():
 @example(reports.owner_project_clusters)
 def only_open_tasks_connect_owners():
     links = [(1, 9, "todo"), (2, 9, "todo"), (2, 3, "todo"), (3, 3, "done"), (3, 1, "todo"), (4, None, "todo")]
-    tasks = [stored_task(owner_id=who, project_id=where, status=status, due_date=june(28 + who % 3)) for who, where, status in links]
+    tasks = [
+        stored_task(owner_id=owner_id, project_id=project_id, status=status, due_date=june(28 + owner_id % 3))
+        for owner_id, project_id, status in links
+    ]
     return stored(*tasks), [(1, 1, 2, 2, 3, 1), (2, 1, 2, 2, 3, 1), (3, 3, 1, 1, 1, 1)]
 
 
@@ -219,7 +225,8 @@ def a_name_that_comes_back_starts_a_period():
 def weeks_begin_on_monday_in_utc():
     sunday, monday = at(days=-2, seconds=-1), at(days=-2)
     tasks = [stored_task(created_at=sunday, status=status, due_date=june(29)) for status in ("todo", "done")]
-    return stored(*tasks, stored_task(created_at=monday)), [(june(22), 0, 2, 1, 1, 0.5, 2), (june(29), 0, 1, 0, 0, 0.0, 3)]
+    expected = [(june(22), 0, 2, 1, 1, 0.5, 2), (june(29), 0, 1, 0, 0, 0.0, 3)]
+    return stored(*tasks, stored_task(created_at=monday)), expected
 
 
 @example(reports.overdue_aging)
@@ -238,7 +245,8 @@ def a_repeated_task_counts_by_its_latest_row():
 
 @example(reports.overdue_outlook)
 def a_task_is_overdue_from_the_day_after_it_falls_due():
-    tasks = stored(*[stored_task(due_date=due) for due in (june(1), july(2), None)], stored_task(status="done", due_date=july(2)))
+    unfinished = [stored_task(due_date=due) for due in (june(1), july(2), None)]
+    tasks = stored(*unfinished, stored_task(status="done", due_date=july(2)))
     return tasks, [(0, july(1), 0, 1), (0, july(2), 1, 1), *[(0, july(day), 0, 2) for day in range(3, 31)]]
 
 
@@ -253,7 +261,8 @@ def every_way_on_and_off_the_overdue_count():
 @example(reports.due_date_slippage)
 def a_postponement_rescues_an_overdue_task():
     dues = {1: "2026-07-01", 2: "soon", 3: "2026-07-09", 4: "2026-7-9", 5: "2026-07-06"}
-    return landed({day: [task(1, due_date=due), late(2)] for day, due in dues.items()}), [(1, 1, 1, 1, july(1), july(6), 5)]
+    expected = [(1, 1, 1, 1, july(1), july(6), 5)]
+    return landed({day: [task(1, due_date=due), late(2)] for day, due in dues.items()}), expected
 
 
 @example(reports.status_transitions)
@@ -269,7 +278,8 @@ def moved_completed_and_reopened():
 @example(reports.weekly_throughput)
 def lead_times_are_counted_in_utc_days():
     def done(task_id: int, updated_at: str) -> dict:
-        return task(task_id, status="done", due_date="2026-07-01", created_at="2026-06-21T09:00:00Z", updated_at=updated_at)
+        times = {"created_at": "2026-06-21T09:00:00Z", "updated_at": updated_at}
+        return task(task_id, status="done", due_date="2026-07-01", **times)
 
     after = [done(1, "2026-07-02T01:00:00+02:00"), done(2, "2026-07-02T00:00:00Z"), done(3, "?"), done(4, "?")]
     return landed({1: [task(1), task(2), task(3)], 3: after}), [(june(29), 0, 3, 1, 10, 11)]
@@ -285,8 +295,11 @@ def a_stay_ends_at_the_next_status_or_a_delete():
         change(5, "delete", at(hours=4)),
         change(6, "create", at(), 2, status="done"),
     ]
-    expected = [(0, "blocked", 1, 0, 0.0, 0.0, 0.0), (0, "done", 0, 1, None, None, None), (0, "todo", 2, 0, 4.0, 2.0, 3.0)]
-    return {"task_changes": changes}, expected
+    return {"task_changes": changes}, [
+        (0, "blocked", 1, 0, 0.0, 0.0, 0.0),
+        (0, "done", 0, 1, None, None, None),
+        (0, "todo", 2, 0, 4.0, 2.0, 3.0),
+    ]
 
 
 @example(reports.completion_survival)
@@ -333,7 +346,8 @@ def absent_null_and_unknown_fields():
     texts = [(name, "string", True, 2, 1) for name in ("created_at", "description", "status", "title", "updated_at")]
     others = [("id", "number", True, 2, 1), ("owner", "object", True, 2, 1), ("project", "null", True, 2, 1)]
     drift = [("ID", "array", False, 1, 2), ("due_date", "absent", True, 1, 2), ("due_date", "null", True, 1, 1)]
-    return {"api_pages": [response(1, "a", page(task())), response(2, "b", page(drifted))]}, sorted(texts + others + drift)
+    expected = sorted(texts + others + drift)
+    return {"api_pages": [response(1, "a", page(task())), response(2, "b", page(drifted))]}, expected
 
 
 @example(audits.landing_profile)
@@ -350,7 +364,8 @@ def nulls_empty_invalid_and_distinct_values():
 @example(audits.paging_drift_audit)
 def repeated_conflicting_and_skipped():
     days = {1: [task(1), task(1), task(2), task(2, project={})], 2: [task(2)], 5: [task(1)]}
-    return landed(days), [(july(1), 1, "repeated", 2, 1), (july(1), 2, "conflicting", 2, 2), (july(2), 1, "skipped", 0, 0)]
+    expected = [(july(1), 1, "repeated", 2, 1), (july(1), 2, "conflicting", 2, 2), (july(2), 1, "skipped", 0, 0)]
+    return landed(days), expected
 
 
 @example(audits.quarantine_preview)
@@ -375,7 +390,8 @@ def a_late_change_is_overtaken_by_one_of_the_next_day():
 
 @example(audits.feed_landing_reconciliation)
 def only_changes_before_midnight_are_expected():
-    changes = [change(number, op, at(), number) for number, op in enumerate(["create", "create", "delete", "update"], 1)]
+    ops = ["create", "create", "delete", "update"]
+    changes = [change(number, op, at(), number) for number, op in enumerate(ops, start=1)]
     changes.append(change(5, "delete", at(days=1), 1))
     tables = landed({2: [task(1), task(3), task(4, status="done")]}) | {"task_changes": changes}
     return tables, [(july(2), 2, "not_landed", 2), (july(2), 3, "not_deleted", 3), (july(2), 4, "differs", 4)]
