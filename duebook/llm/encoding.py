@@ -1,6 +1,8 @@
 """Token ids from the `tokenizers` library, which is asked about each distinct word only once."""
 
 import os
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -19,9 +21,12 @@ from duebook.llm.arrays import as_binary, bounds_of, from_binary
 ENCODING_SLICE_BYTES = 1 << 22
 
 _MAX_REMEMBERED_BYTES = 1 << 26
+_MAX_REMEMBERED_CHUNKS = 256
 _WORDS_PER_CALL = 256
-_WORD_SEPARATOR = "\x01"
-_SPACING_PROBE = " One  two\tthree,\nit's\r\n4\x0b5\x0c(é) !\n\n"
+
+# A word's closing punctuation is remembered apart from it, which leaves a third fewer distinct words.
+_CLOSING_PUNCTUATION = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!#$%&*,.:;?]+)$"
+_PROBE = " One  two\tthree,\nit's\r\n4\x0b5\x0c(é) là?! A#$% a&*: b.; !\n\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -51,7 +56,7 @@ class Encoding:
 
 
 class _Encoder:
-    """Encodes word by word if the tokenizer drops white space, so that words are independent, and else text by text."""
+    """Encodes word by word if the tokenizer treats words independently, and else text by text."""
 
     def __init__(self, definition: str, dtype: np.dtype) -> None:
         # Spark already runs a task on every core.
@@ -59,46 +64,65 @@ class _Encoder:
         self._tokenizer, self._dtype = Tokenizer.from_str(definition), dtype
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
-        whole, by_word = self._encode_each([_SPACING_PROBE]), self._encode_each(_SPACING_PROBE.split())
-        self._drops_white_space = np.array_equal(whole[0], by_word[0])
-        self._separator_ids, _ = self._encode_each([_WORD_SEPARATOR])
+        self._remembered = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+
+        words = [part for word in _PROBE.split() for part in re.sub(_CLOSING_PUNCTUATION, r"\1 \2", word).split()]
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        cuts_added_token = any(re.search(rf"\s|{_CLOSING_PUNCTUATION}", token) for token in added)
+        whole, by_word = (self._encode_each(texts)[0] for texts in ([_PROBE], words))
+        self._goes_by_words = np.array_equal(whole, by_word) and not cuts_added_token
+
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._drops_white_space:
+        if not self._goes_by_words:
             return self._encode_each(texts.to_pylist())
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        ids, word_bounds = from_binary(self._recall(coded.dictionary).take(coded.indices), self._dtype)
-        return ids, word_bounds[bounds_of(words.value_lengths().to_numpy())]
+
+        def encode_words(words: pa.Array) -> pa.Array:
+            parted = pc.replace_substring_regex(words, _CLOSING_PUNCTUATION, r"\1 \2")
+            return as_binary(*self._encode_by_parts(parted, self._recall))
+
+        return self._encode_by_parts(texts, encode_words)
+
+    def _encode_by_parts(
+        self, texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.Array]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Split texts at white space, get each distinct part's ids as a binary value, and put them together again."""
+        parts = pc.ascii_split_whitespace(texts)
+        coded = parts.flatten().dictionary_encode()
+        ids, part_bounds = from_binary(encode_distinct(coded.dictionary).take(coded.indices), self._dtype)
+        return ids, part_bounds[bounds_of(parts.value_lengths().to_numpy())]
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words as binary values. New words are encoded and remembered."""
-        while len(self._words) and self._words.nbytes + self._word_ids.nbytes > _MAX_REMEMBERED_BYTES:
+        """The ids of distinct words. New words are encoded and remembered."""
+        places = pc.index_in(self._remembered["word"], value_set=words)
+        known, known_ids = places.drop_null().to_numpy(), self._remembered["ids"].filter(places.is_valid())
+        new = np.delete(np.arange(len(words)), known)
+        is_plain = pc.utf8_is_alpha(words.take(new)).to_numpy(zero_copy_only=False)
+        plain, others = new[is_plain], new[~is_plain]
+
+        calls = (plain[first : first + _WORDS_PER_CALL] for first in range(0, len(plain), _WORDS_PER_CALL))
+        encoded = [self._encode_plain(words.take(call).to_pylist()) for call in calls]
+        encoded.append(self._encode_each(words.take(others).to_pylist()))
+        new_ids = pa.concat_arrays([as_binary(*ids_and_bounds) for ids_and_bounds in encoded])
+        self._remember(pa.table({"word": words.take(np.append(plain, others)), "ids": new_ids}))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.argsort(np.concatenate([known, plain, others])))
+
+    def _remember(self, new: pa.Table) -> None:
+        remembered = pa.concat_tables([self._remembered, new])
+        if remembered.nbytes > _MAX_REMEMBERED_BYTES:
             # Frequent words were met early, so the later half is forgotten.
-            kept = len(self._words) // 2
-            self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
-        wanted = pc.index_in(self._words, value_set=words)
-        places = np.full(len(words), -1)
-        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
-
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        new_words = words.take(new)
-        calls = (new_words[first : first + _WORDS_PER_CALL] for first in range(0, len(new), _WORDS_PER_CALL))
-        new_ids = [as_binary(*self._encode_words(call.to_pylist())) for call in calls]
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
-        return self._word_ids.take(places)
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words as one text with separators, which is faster, unless a word yields the separator's id too."""
-        if len(self._separator_ids) == 1:
-            ids, _ = self._encode_each([f" {_WORD_SEPARATOR} ".join(["", *words, ""])])
-            separators = np.flatnonzero(ids == self._separator_ids[0])
-            if len(separators) == len(words) + 1:
-                return np.delete(ids, separators), separators - np.arange(len(separators))
-        return self._encode_each(words)
+            remembered = remembered[: len(remembered) // 2]
+        is_scattered = remembered["word"].num_chunks > _MAX_REMEMBERED_CHUNKS
+        self._remembered = remembered.combine_chunks() if is_scattered else remembered
+
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words of letters as one text, which is faster, if their ends can be told from the ids."""
+        ids, _ = self._encode_each([" ".join(words)])
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_each(words)
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
