@@ -60,7 +60,10 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     arrow_schema = to_arrow_schema(as_schema(schema))
 
     def run(batches):
-        return (_as_batch(columns, arrow_schema) for columns in work(batches))
+        for columns in work(batches):
+            yield _as_batch(columns, arrow_schema)
+        # The worker lives on, and its next task may need its memory outside Arrow's pool.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -105,21 +105,19 @@ def inverse_frequencies(texts: DataFrame, passage_words: int) -> np.ndarray:
 
 def singular_vectors(texts: DataFrame, idf: np.ndarray, passage_words: int, dimensions: int) -> np.ndarray:
     """The leading right singular vectors, as columns. A passage's row has its text's `weight` as squared length."""
-    product = np.random.default_rng(0).standard_normal((TERMS + 1, dimensions + _OVERSAMPLING), np.float32)
+    basis = np.random.default_rng(0).standard_normal((TERMS + 1, dimensions + _OVERSAMPLING), np.float32)
     for _ in range(_POWER_STEPS):
-        basis, _ = _orthonormal(product)
-        product = _gram_product(texts, idf, passage_words, basis)
-    vectors, _ = _orthonormal(product)
-    return np.ascontiguousarray(vectors[:, :dimensions])
+        basis = _gram_product(texts, idf, passage_words, _orthonormal(basis))
+    return np.ascontiguousarray(_orthonormal(basis)[:, :dimensions])
 
 
-def _orthonormal(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The left singular vectors and the singular values of a tall matrix, without those that are rounding noise."""
-    matrix = matrix.astype(float)
-    squares, rotation = np.linalg.eigh(matrix.T @ matrix)
+def _orthonormal(matrix: np.ndarray) -> np.ndarray:
+    """The left singular vectors of a tall matrix from the strongest on, without those that are rounding noise."""
+    blocks = np.array_split(matrix, _ROW_BLOCKS)
+    squares, rotation = np.linalg.eigh(sum(block.T @ block.astype(float) for block in blocks))
     kept = np.flatnonzero(squares > 1e-10 * squares.max(initial=0))[::-1]
-    values = np.sqrt(squares[kept])
-    return (matrix @ (rotation[:, kept] / values)).astype(np.float32), values
+    rotation = rotation[:, kept] / np.sqrt(squares[kept])
+    return np.concatenate([(block @ rotation).astype(np.float32) for block in blocks])
 
 
 def _gram_product(texts: DataFrame, idf: np.ndarray, passage_words: int, basis: np.ndarray) -> np.ndarray:
