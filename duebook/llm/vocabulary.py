@@ -16,7 +16,7 @@ from duebook.llm.text import Words, byte_table
 # The token before a text's first word and after its last.
 BOUNDARY = 0
 
-# A word that is said for the fourth time in a row, or more. Left as it is, "the the the ..." would be likely text.
+# A word that is said for the third time in a row, or more. Left as it is, "the the the ..." would be likely text.
 STUTTER = 1
 
 # An unknown word's token is FIRST_SHAPE plus a bit for each class of bytes that it has.
@@ -26,7 +26,7 @@ FIRST_WORD = FIRST_SHAPE + 64
 TOKEN_BITS = 16
 COUNTING_SLICE_BYTES = 1 << 22
 
-_MOST_REPEATS = 3
+_MOST_REPEATS = 2
 _KEY_BITS = 48
 
 

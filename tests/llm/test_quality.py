@@ -53,7 +53,7 @@ def test_sharded_joins_give_the_textbook_perplexities(spark):
     known = trigrams("ka")[0][2]
     assert known >= FIRST_WORD and trigrams(None) == [(BOUNDARY,) * 3]
     tokens = [gram[2] for gram in trigrams("ka ka ka ka Xy", "ka")]
-    assert tokens == [known, known, known, STUTTER, FIRST_SHAPE + 3, BOUNDARY, known, BOUNDARY]
+    assert tokens == [known, known, STUTTER, STUTTER, FIRST_SHAPE + 3, BOUNDARY, known, BOUNDARY]
 
     textbook = TextbookModel(trigrams(*trusted), len(model.vocabulary))
     assert FALLBACK_DISCOUNTS not in (textbook.discounts[2], textbook.discounts[3])
