@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from duebook.llm.arrays import KeyTable, bounds_of, groups_of, mix, owners_of, ranges, run_starts, tally
 from duebook.llm.batches import Batches, Columns, map_batches, map_joined_groups, map_texts, texts_of
 from duebook.llm.tallies import TALLY, pack, partial_tallies, read_tallies, summed, unpack
-from duebook.llm.vocabulary import COUNTING_SLICE_BYTES, FIRST_SHAPE, FIRST_WORD, STUTTER, TOKEN_BITS, Vocabulary
+from duebook.llm.vocabulary import COUNTING_SLICE_BYTES, FIRST_WORD, STUTTER, TOKEN_BITS, Vocabulary
 from duebook.storage.scratch import materialize
 
 # The discounts of counts 0, 1, 2 and more where the text is too small to estimate them.
@@ -106,8 +106,8 @@ def perplexities(docs: DataFrame, model: LanguageModel, lane_tokens: int = 1 <<
     """`doc_id`, `n_tokens` and `log_perplexity`, the mean surprisal in nats, for each distinct non-null id.
 
     The end of a text is a token, so an empty one has a perplexity too. Rows that share an id are pooled.
-    An unknown word gets the probability of its shape divided by the size of the vocabulary. A shard that
-    is asked about more than `lane_tokens` trigrams is copied into several lanes, which share the work.
+    A token that stands for many words, a shape or a stutter, has its probability divided by the size of the
+    vocabulary. A shard that is asked about more than `lane_tokens` trigrams is copied into several lanes.
     """
     vocabulary, placement = model.vocabulary, model.placement
     texts = texts_of(docs).where(F.isnotnull("doc_id"))
@@ -239,7 +239,7 @@ def _answer(unigrams: np.ndarray, discounts: dict[int, np.ndarray], requests: pa
         id_gaps, sizes, first, middle, last = map(unpack, request.values())
         probabilities = bigrams.interpolate(_key(middle, last), unigrams[last.view(np.int64)])
         probabilities = trigrams.interpolate(_key(middle, first, last), probabilities)
-        probabilities[(FIRST_SHAPE <= last) & (last < FIRST_WORD)] /= len(unigrams)
+        probabilities[(STUTTER <= last) & (last < FIRST_WORD)] /= len(unigrams)
         surprisals = np.rint(-_UNITS_PER_NAT * np.log(probabilities)).astype(np.int64)
         sums = np.add.reduceat(surprisals, bounds_of(sizes)[:-1])
         answers.append(np.stack([np.cumsum(id_gaps).view(np.int64), sizes.view(np.int64), sums]))

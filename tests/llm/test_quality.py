@@ -39,7 +39,7 @@ class TextbookModel:
         return (count - discounts[min(count, 3)] + freed * lower) / sum(followers.values())
 
     def surprisal(self, gram: tuple) -> float:
-        return -math.log(self.probability(gram) / (self.size if FIRST_SHAPE <= gram[-1] < FIRST_WORD else 1))
+        return -math.log(self.probability(gram) / (self.size if STUTTER <= gram[-1] < FIRST_WORD else 1))
 
 
 def test_sharded_joins_give_the_textbook_perplexities(spark):
