@@ -30,6 +30,7 @@ from duebook.sources.rest import Api
 from duebook.sources.transports import ReplayTransport, SweepReplayTransport
 from duebook.storage.database import Database
 from duebook.storage.landing import PROJECTS, TASKS
+from duebook.storage.sql_catalog import quoted
 from duebook.storage.warehouse import CURRENT_STATE, HISTORY, Warehouse
 
 _PROJECT_FIELDS = "id bigint, name string, is_active boolean, owner_id bigint, created_at string, archived_at string"
@@ -264,6 +265,7 @@ def catalog_tables(
     """Register both tables once, load days and drop one, and return what SQL reads by name after each step."""
     warehouse, landings = scratch_warehouse(spark, data_dir, HISTORY, CURRENT_STATE), folder.landings(spark, data_dir)
     database = f"duebook_{secrets.token_hex(8)}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {quoted(f'{warehouse.root}/database')}")
     steps = [
         partial(warehouse.register, database),
         *[partial(loads.load_both, warehouse, landings, run_date) for run_date in run_dates],

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # These settings only affect speed and display. Results are the same on any session.
@@ -35,8 +37,11 @@ def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessio
     if not settings:
         return spark
     session = spark.newSession()
-    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
-    for key, value in {**dict(inherited), **settings}.items():
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A builder can leave settings of the whole application in a running session, where they have no effect.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, value in settings.items():
         session.conf.set(key, value)
     return session
 

@@ -9,6 +9,11 @@ from duebook.storage.journal import Journal
 from duebook.storage.tables import DayTable, WholeTable
 
 
+def quoted(text: str) -> str:
+    """A text as a SQL literal, for the clauses that take no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class Registrations:
     """The catalog databases that a warehouse is registered in. They are stored with it, so every job updates them."""
 
@@ -44,11 +49,10 @@ class Registrations:
 
     def _point(self, database: str, name: str, schema: StructType, location: str, partitioning: str = "") -> str:
         entry = f"{database}.{name}"
-        quoted = "'" + location.replace("\\", "\\\\").replace("'", "\\'") + "'"
         if self.spark.catalog.tableExists(entry):
-            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {quoted}", {"name": entry})
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {quoted(location)}", {"name": entry})
         else:
             self._create_database(database)
             create = f"CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()}) USING parquet {partitioning}"
-            self.spark.sql(f"{create} LOCATION {quoted}", {"name": entry})
+            self.spark.sql(f"{create} LOCATION {quoted(location)}", {"name": entry})
         return entry
