@@ -21,9 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.numbers import integer_array
 from duebook.llm.arrays import KeyTable, bounds_of, groups_of, mix, owners_of, ranges, run_starts, tally
 from duebook.llm.batches import Batches, Columns, map_batches, map_joined_groups, map_texts, texts_of
-from duebook.llm.tallies import TALLY, pack, partial_tallies, read_tallies, summed, unpack
+from duebook.llm.tallies import TALLY, pack, pack_gaps, partial_tallies, read_tallies, summed, unpack
 from duebook.llm.vocabulary import COUNTING_SLICE_BYTES, FIRST_WORD, STUTTER, TOKEN_BITS, Vocabulary
 from duebook.storage.scratch import materialize
 
@@ -121,7 +122,7 @@ def perplexities(docs: DataFrame, model: LanguageModel, lane_tokens: int = 1 <<
     lane_bounds = bounds_of((loads // lane_tokens + 1).astype(np.int64))
 
     requests = map_texts(texts, partial(_requests, vocabulary, placement, lane_bounds), _REQUEST, COUNTING_SLICE_BYTES)
-    first_lanes = F.from_json(F.lit(str(lane_bounds.tolist())), "array<int>")
+    first_lanes = integer_array(lane_bounds.tolist(), "int")
     lanes = F.sequence(F.get(first_lanes, "shard"), F.get(first_lanes, F.col("shard") + 1) - 1)
     counts = model.counts.withColumn("lane", F.explode(lanes))
     answer = partial(_answer, model.unigram_probabilities, model.discounts)
@@ -200,8 +201,7 @@ def _copy_bigrams(placement: Placement, batches: Batches) -> Iterator[Columns]:
         spans = placement.spans[_token(keys, 1)]
         copies = owners_of(spans)
         for shard, places in groups_of(ranges(placement.first_shards[_token(keys, 1)], spans)):
-            gaps = np.diff(keys[copies[places]], prepend=np.uint64(0))
-            yield [shard], [pack(gaps)], [pack(counts[copies[places]])]
+            yield [shard], [pack_gaps(keys[copies[places]])], [pack(counts[copies[places]])]
 
 
 def _small_counts(counts: np.ndarray) -> np.ndarray:
@@ -225,8 +225,8 @@ def _requests(vocabulary: Vocabulary, placement: Placement, lane_bounds: np.ndar
     rows = []
     for shard, places in groups_of(placement.shard_of(trigrams.first, trigrams.middle)):
         starts = run_starts(doc_ids[places])
-        id_gaps, sizes = np.diff(doc_ids[places[starts]], prepend=np.uint64(0)), np.diff(starts, append=len(places))
-        rows.append((lanes[shard], pack(id_gaps), pack(sizes), *(pack(tokens[places]) for tokens in trigrams)))
+        owners = pack_gaps(doc_ids[places[starts]]), pack(np.diff(starts, append=len(places)))
+        rows.append((lanes[shard], *owners, *(pack(tokens[places]) for tokens in trigrams)))
     return list(zip(*rows))
 
 

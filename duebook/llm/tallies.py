@@ -30,6 +30,11 @@ def pack(values: np.ndarray) -> bytes:
     return b"".join([len(values).to_bytes(4, "little"), bytes([width]), *blocks, deflate.flush()])
 
 
+def pack_gaps(values: np.ndarray) -> bytes:
+    """Compress mostly ascending unsigned 64-bit integers as the steps between them, whose running sum restores them."""
+    return pack(np.diff(values, prepend=np.uint64(0)))
+
+
 def unpack(packed: bytes) -> np.ndarray:
     """The integers that `pack` compressed."""
     size, width = int.from_bytes(packed[:4], "little"), packed[4]
@@ -45,7 +50,7 @@ def partial_tallies(occurrences: np.ndarray, shard_of: Callable[[np.ndarray], np
     """Count unsigned 64-bit keys, giving a TALLY row for each shard that they fall into."""
     keys, counts = tally(occurrences)
     shards = dict(groups_of(shard_of(keys)))
-    return list(shards), [_pack_keys(keys[at]) for at in shards.values()], [pack(counts[at]) for at in shards.values()]
+    return list(shards), [pack_gaps(keys[at]) for at in shards.values()], [pack(counts[at]) for at in shards.values()]
 
 
 def summed(tallies: DataFrame) -> DataFrame:
@@ -53,7 +58,7 @@ def summed(tallies: DataFrame) -> DataFrame:
 
     def add_up(rows: pa.Table) -> Columns:
         keys, counts = read_tallies(rows)
-        return rows["shard"][:1], [_pack_keys(keys)], [pack(counts)]
+        return rows["shard"][:1], [pack_gaps(keys)], [pack(counts)]
 
     return map_groups(tallies, "shard", add_up, TALLY)
 
@@ -66,7 +71,3 @@ def read_tallies(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarra
     order = np.argsort(keys, kind="stable")
     starts = run_starts(keys[order])
     return keys[order[starts]], np.add.reduceat(counts[order], starts)
-
-
-def _pack_keys(ascending: np.ndarray) -> bytes:
-    return pack(np.diff(ascending, prepend=np.uint64(0)))
