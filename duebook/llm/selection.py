@@ -10,21 +10,27 @@ from duebook.storage.scratch import materialize_counting
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def with_ids(docs: DataFrame, ids: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """The documents whose `doc_id` occurs in `ids`. A null id matches nothing."""
+def split_by_ids(
+    docs: DataFrame, ids: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS
+) -> tuple[DataFrame, DataFrame]:
+    """The documents whose `doc_id` occurs in `ids`, and the others. A null id matches nothing."""
     ids, count = materialize_counting(ids.select(_id().alias("doc_id")))
     if count <= max_broadcast:
-        return _joined(docs, F.broadcast(ids), "left_semi")
-    return _joined(docs.where(might_occur(ids, _id(), count)), ids, "left_semi")
+        ids = F.broadcast(ids)
+        return _joined(docs, ids, "left_semi"), _joined(docs, ids, "left_anti")
+    is_suspect = might_occur(ids, _id(), count)
+    suspects = docs.where(is_suspect)
+    return _joined(suspects, ids, "left_semi"), docs.where(~is_suspect).union(_joined(suspects, ids, "left_anti"))
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """The documents whose `doc_id` does not occur in `ids`. A null id matches nothing."""
-    ids, count = materialize_counting(ids.select(_id().alias("doc_id")))
-    if count <= max_broadcast:
-        return _joined(docs, F.broadcast(ids), "left_anti")
-    suspect = might_occur(ids, _id(), count)
-    return docs.where(~suspect).union(_joined(docs.where(suspect), ids, "left_anti"))
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` occurs in `ids`."""
+    return split_by_ids(docs, ids)[0]
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` does not occur in `ids`."""
+    return split_by_ids(docs, ids)[1]
 
 
 def _id() -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from duebook.llm.arrays import KeyTable
 from duebook.llm.batches import text_slices
 from duebook.llm.bloom import might_occur
-from duebook.llm.selection import with_ids, without_ids
+from duebook.llm.selection import split_by_ids
 from duebook.llm.tallies import pack, partial_tallies, read_tallies, unpack
 from duebook.llm.text import Words, code_points
 from tests.llm.corpus import ODD_TEXTS, documents, ids_of
@@ -77,6 +77,6 @@ def test_the_filter_passes_every_repeated_key_and_few_others(spark):
 @pytest.mark.parametrize("max_broadcast", [0, 10])
 def test_selection_by_ids_is_the_same_with_and_without_a_broadcast(spark, max_broadcast):
     docs, ids = documents(spark, ["x"] * 5, [1, 2, 2, 3, None]), documents(spark, ["x"] * 4, [2, 2, 9, None])
-    inside, outside = with_ids(docs, ids, max_broadcast), without_ids(docs, ids, max_broadcast)
+    inside, outside = split_by_ids(docs, ids, max_broadcast)
     assert (ids_of(inside), ids_of(outside)) == ([2, 2], [None, 1, 3])
     assert inside.columns == outside.columns == docs.columns
