@@ -18,6 +18,7 @@ import duebook
 from duebook.frames import as_schema
 from duebook.functions import ColumnOrName
 from duebook.llm.arrays import bounds_of
+from duebook.llm.worker_memory import end_task
 from duebook.storage import files
 from duebook.storage.scratch import application_folder
 
@@ -62,8 +63,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     def run(batches):
         for columns in work(batches):
             yield _as_batch(columns, arrow_schema)
-        # The worker lives on, and its next task may need its memory outside Arrow's pool.
-        pa.default_memory_pool().release_unused()
+        end_task()
 
     return rows.mapInArrow(run, schema)
 

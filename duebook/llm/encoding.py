@@ -4,7 +4,6 @@ import os
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -16,6 +15,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from duebook.llm.arrays import as_binary, bounds_of, from_binary
+from duebook.llm.worker_memory import kept_between_tasks
 
 # Every slice is matched against all remembered words, so slices are large.
 ENCODING_SLICE_BYTES = 1 << 22
@@ -51,7 +51,7 @@ class Encoding:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of the texts among them."""
-        ids, bounds = _encoder(self.definition.value, self.dtype).encode(texts.cast(pa.string()))
+        ids, bounds = kept_between_tasks(_Encoder, self.definition.value, self.dtype).encode(texts.cast(pa.string()))
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
@@ -127,9 +127,3 @@ class _Encoder:
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(ids), self._dtype), bounds_of(np.fromiter(map(len, ids), np.int64))
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str, dtype: np.dtype) -> _Encoder:
-    """A Python worker keeps its encoder, and with it the remembered words, from one task to the next."""
-    return _Encoder(definition, dtype)

@@ -6,7 +6,6 @@ Composing maps is associative, so a parallel prefix scan totals a text in a loga
 steps. See Mytkowicz, Musuvathi and Schulte, "Data-parallel finite-state machines" (ASPLOS 2014).
 """
 
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +17,7 @@ from duebook.llm.arrays import KeyTable, bounds_of, distinct, ranges
 from duebook.llm.batches import Columns, map_texts, texts_of
 from duebook.llm.text import code_points
 from duebook.llm.transducer import END, START, CountingTransducer, check_supported
+from duebook.llm.worker_memory import kept_between_tasks
 
 CHUNK_WIDTH = 128
 
@@ -40,7 +40,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def count(batch: pa.RecordBatch) -> Columns:
-        transducer = _transducer(shared.value)
+        transducer = kept_between_tasks(CountingTransducer, shared.value)
         if len(transducer) > _MAX_TRANSITIONS:
             transducer.forget()
         return batch["doc_id"], pc.binary_length(batch["text"]), scan_texts(transducer, batch["text"])
@@ -104,8 +104,3 @@ def _run(transducer: CountingTransducer, states: np.ndarray, chunks: np.ndarray)
         states, emitted = transducer.step(states, symbols)
         counts += emitted
     return states, counts
-
-
-@lru_cache(maxsize=1)
-def _transducer(definition: str) -> CountingTransducer:
-    return CountingTransducer(definition)

@@ -15,6 +15,7 @@ from duebook.llm.bloom import might_occur
 from duebook.llm.selection import split_by_ids
 from duebook.llm.tallies import pack, partial_tallies, read_tallies, unpack
 from duebook.llm.text import Words, code_points
+from duebook.llm.worker_memory import end_task, kept_between_tasks
 from tests.llm.corpus import ODD_TEXTS, documents, ids_of
 
 repeatable = settings(deadline=None, database=None, derandomize=True)
@@ -80,3 +81,12 @@ def test_selection_by_ids_is_the_same_with_and_without_a_broadcast(spark, max_br
     inside, outside = split_by_ids(docs, ids, max_broadcast)
     assert (ids_of(inside), ids_of(outside)) == ([2, 2], [None, 1, 3])
     assert inside.columns == outside.columns == docs.columns
+
+
+def test_a_worker_keeps_a_thing_only_while_every_task_asks_for_it():
+    first = kept_between_tasks(list, "ab")
+    end_task()
+    assert kept_between_tasks(list, "ab") is first
+    end_task()
+    end_task()
+    assert kept_between_tasks(list, "ab") is not first
