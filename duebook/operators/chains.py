@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import lookup
-from duebook.storage.scratch import materialize, materialize_counting
+from duebook.storage.scratch import materialize, materialize_counting, materialize_measuring
 
 COMPLETE = "complete"
 
@@ -98,10 +98,11 @@ def _reached_runs(runs: DataFrame, chain: Sequence[str]) -> DataFrame:
     """Give each reachable run its `distance` from the start.
 
     After k passes, `jump` is the run 2^k links ahead, `span` is the way there, and the first 2^k runs
-    have a distance. A pass that reaches no new run ends the walk, which also ends loops.
+    have a distance. The walk ends when every jump leads past an end or, in a loop, reaches no new run.
     """
-    runs = materialize(runs)
-    while True:
+    is_open_end = F.isnotnull("distance") & F.isnotnull("jump")
+    runs, going_on = materialize_counting(runs, is_open_end)
+    while going_on:
         arrivals = (
             runs.where(F.isnotnull("distance") & F.isnotnull("jump"))
             .groupBy(*chain, F.col("jump").alias("run"))
@@ -118,6 +119,6 @@ def _reached_runs(runs: DataFrame, chain: Sequence[str]) -> DataFrame:
             F.coalesce("distance", "arrival").alias("distance"),
             (F.isnull("distance") & F.isnotnull("arrival")).alias("is_new"),
         )
-        runs, newly_reached = materialize_counting(doubled, F.col("is_new"))
-        if newly_reached == 0:
-            return runs.where(F.isnotnull("distance"))
+        runs, counts = materialize_measuring(doubled, new=F.count_if("is_new"), open_ends=F.count_if(is_open_end))
+        going_on = counts["new"] and counts["open_ends"]
+    return runs.where(F.isnotnull("distance"))

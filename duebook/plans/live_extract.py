@@ -7,8 +7,8 @@ pages, with three effects:
 - A task is read twice. Only its newest state is landed.
 - The listing grows beyond the planned pages. The last of them links onward, and the read goes on from there.
 - A task slides onto a page that was already read. Counts need not show that, since a deletion and a
-  creation cancel out. So a listing is swept again, and counts as complete only once a whole sweep has
-  found no older task that the sweeps before it missed. Any listing that never gets there is reported.
+  creation cancel out. So a listing is swept again, and counts as complete only once a second whole sweep
+  has found no older task that the sweeps before it missed. Any listing that never gets there is reported.
 """
 
 import logging
@@ -58,7 +58,7 @@ def land_live(
         log.info("The extract %s is already landed", name)
         return landed
 
-    pending, swept, verdicts = materialize(starts.select(*PAGE_KEY)), [], []
+    pending, swept, verdicts = materialize(starts.select(*PAGE_KEY, F.lit(0).alias("whole_sweeps"))), [], []
     for sweep_no in range(1, sweeps + 1):
         service = replace(api, transport=api.transport.for_sweep(sweep_no))
         sweep = service.crawl(first_requests(pending, follow=False), schemas.TASK_DOCUMENT, _next_requests)
@@ -129,19 +129,21 @@ def _judged_sweep(fetched: DataFrame, listings: DataFrame, sweep_no: int) -> Dat
         F.min("page.count").alias("least_declared"),
         F.max("page.count").alias("most_declared"),
     )
-    judged = listings.select(*PAGE_KEY).join(reads, "listing_id")
+    judged = listings.select(*PAGE_KEY, "whole_sweeps").join(reads, "listing_id")
     judged = judged.join(_discoveries(fetched, sweep_no), "listing_id", "left").fillna(0, ["new_tasks", "missed_tasks"])
 
     # Without a declared count, nothing shows that a page which was not found lay past the end.
     is_short = F.coalesce(F.col("records_read") < F.col("least_declared"), F.col("missing_pages") > 0)
     gap = F.when(F.col("failed_pages") > 0, "failed_page").when(is_short, "short")
-    is_unconfirmed = F.lit(sweep_no == 1) | (F.col("missed_tasks") > 0)
     is_unmoved = F.coalesce(F.col("least_declared") == F.col("most_declared"), F.lit(False))
+    is_still = gap.isNull() & is_unmoved & (F.col("new_tasks") == 0)
+    is_confirmed = is_still | ((F.col("whole_sweeps") > 0) & (F.col("missed_tasks") == 0))
     verdict = {
         "sweep": F.lit(sweep_no),
-        "doubt": F.coalesce(gap, F.when(is_unconfirmed, "unconfirmed")),
+        "doubt": F.coalesce(gap, F.when(~is_confirmed, "unconfirmed")),
+        "whole_sweeps": F.col("whole_sweeps") + gap.isNull().cast("int"),
         "is_whole": gap.isNull(),
-        "is_still": gap.isNull() & is_unmoved & (F.col("new_tasks") == 0),
+        "is_still": is_still,
     }
     return judged.withColumns(verdict)
 
