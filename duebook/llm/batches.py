@@ -61,9 +61,13 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     arrow_schema = to_arrow_schema(as_schema(schema))
 
     def run(batches):
+        has_worked = False
         for columns in work(batches):
             yield _as_batch(columns, arrow_schema)
-        end_task()
+            has_worked = True
+        # An empty partition must not cost the worker what it keeps between tasks.
+        if has_worked:
+            end_task()
 
     return rows.mapInArrow(run, schema)
 
