@@ -132,13 +132,14 @@ class _Join:
             leaves.append(members.where(~is_large).select(F.col("path").alias("cell"), "doc_id"))
             if not in_large_nodes:
                 break
-            large = members.where(is_large).join(self.sets.select("doc_id", "minima", "sketch"), "doc_id")
+            large = members.where(is_large)
             is_dense = (F.col("likeness") >= 1 / _BRANCHES) | F.lit(depth == _MAX_DEPTH)
-            large, in_dense_nodes = materialize_counting(lookup(large, _likeness(large), ["path"]), is_dense)
-            if in_dense_nodes:
-                dense.append(large.where(is_dense).select("path", "node_weight", "doc_id", "weight"))
+            likeness, dense_count = materialize_counting(_likeness(self._with(large, "sketch")), is_dense)
+            if dense_count:
+                dense.append(lookup(large, likeness.where(is_dense), ["path"], "left_semi"))
+            branching = self._with(lookup(large, likeness.where(~is_dense), ["path"], "left_semi"), "minima")
             choices = [F.xxhash64("path", F.lit(branch)) for branch in range(_BRANCHES)]
-            members = _children(large.where(~is_dense), [(one, F.pmod(one, F.lit(minwise.HASHES))) for one in choices])
+            members = _children(branching, [(choice, F.pmod(choice, F.lit(minwise.HASHES))) for choice in choices])
         return reduce(DataFrame.union, leaves), reduce(DataFrame.union, dense) if dense else None
 
     def blocks(self, dense: DataFrame) -> DataFrame:
@@ -171,8 +172,8 @@ class _Join:
     def links(self, cells: DataFrame) -> DataFrame:
         """Edges `a`, `b` that span the links within each cell, but for those within one known `component`."""
         least = minwise.least_agreement(self.similarity.percent / 100, self.similarity.miss_chance)
-        sketched = cells.join(self.sets.select("doc_id", "sketch"), "doc_id")
-        sketched = sketched.groupBy("cell").agg(F.collect_list(F.struct("doc_id", "component", "sketch")))
+        members = F.collect_list(F.struct("doc_id", "component", "sketch"))
+        sketched = self._with(cells, "sketch").groupBy("cell").agg(members)
         groups = map_batches(sketched, partial(_suspect_groups, least), "ids array<long>").distinct()
         suspects = materialize(groups.select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("doc_id")))
 
@@ -180,6 +181,9 @@ class _Join:
         texts = texts.repartition("group").sortWithinPartitions("group")
         return map_batches(texts, partial(_confirm, self.similarity), "a long, b long")
 
+    def _with(self, members: DataFrame, signature_part: str) -> DataFrame:
+        return members.join(self.sets.select("doc_id", signature_part), "doc_id")
+
 
 def _sign(shingle_words: int, batch: pa.RecordBatch) -> Columns:
     sets = minwise.shingle_sets(batch["text"], shingle_words)
