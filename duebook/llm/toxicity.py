@@ -1,8 +1,9 @@
 """A toxicity classifier: logistic regression on character n-grams that are scaled by naive Bayes log-count ratios.
 
-The method follows Wang and Manning, "Baselines and bigrams" (ACL 2012). A feature is the presence of
-a hashed n-gram of the lower-cased text. Every labelled document is used. The ratios come from counts
-over all of them, and the weights are the average of models fitted on random shards of bounded size.
+The method follows Wang and Manning, "Baselines and bigrams" (ACL 2012). A feature is a hashed n-gram
+of the lower-cased text. Its strength is log2(1 + occurrences), which tells a stem that a text keeps using
+from one that turns up by chance. Every labelled document is used. The ratios come from counts over all
+of them, and the weights are the average of models fitted on random shards of bounded size.
 """
 
 import math
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import as_binary, bounds_of, distinct, from_binary, owners_of
+from duebook.llm.arrays import as_binary, bounds_of, distinct, from_binary, owners_of, tally
 from duebook.llm.batches import Batches, Columns, map_batches, map_groups, map_texts, text_slices, texts_of
 from duebook.llm.descent import minimize
 from duebook.llm.selection import with_ids
@@ -29,6 +30,8 @@ _BUCKET_BITS = 21
 _BUCKETS = 1 << _BUCKET_BITS
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
+_FEATURE = np.dtype([("number", np.int32), ("strength", np.float32)])
+
 
 @dataclass(frozen=True)
 class Training:
@@ -88,7 +91,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         numbers, coefficients = _feature_numbers(model), model.ratios * model.weights
         for batch in text_slices(batches):
             rows, features = _features(batch["text"], numbers)
-            yield batch["doc_id"], _sigmoid(np.bincount(rows, coefficients[features], len(batch)) + model.bias)
+            margins = np.bincount(rows, coefficients[features["number"]] * features["strength"], len(batch))
+            yield batch["doc_id"], _sigmoid(margins + model.bias)
 
     return map_batches(texts_of(docs), score, "doc_id long, score double")
 
@@ -130,7 +134,7 @@ def _with_features(examples: DataFrame, model: ToxicityModel) -> DataFrame:
     def describe(batch: pa.RecordBatch) -> Columns:
         rows, features = _features(batch["text"], numbers.value)
         bounds = bounds_of(np.bincount(rows, minlength=len(batch)))
-        return batch["doc_id"], batch["toxic"], as_binary(features.astype(np.int32), bounds)
+        return batch["doc_id"], batch["toxic"], as_binary(features, bounds)
 
     return map_texts(examples, describe, "doc_id long, toxic int, features binary")
 
@@ -138,13 +142,14 @@ def _with_features(examples: DataFrame, model: ToxicityModel) -> DataFrame:
 def _fit_shard(model: ToxicityModel, penalty: float, examples: pa.Table) -> Columns:
     """The weights, followed by the bias, that minimize the shard's log loss plus a squared penalty on the weights."""
     examples = examples.sort_by([("doc_id", "ascending"), ("features", "ascending")])
-    features, bounds = from_binary(examples["features"].combine_chunks(), np.int32)
-    rows, features, toxic = owners_of(np.diff(bounds)), features.astype(np.int64), examples["toxic"].to_numpy()
+    features, bounds = from_binary(examples["features"].combine_chunks(), _FEATURE)
+    rows, numbers, toxic = owners_of(np.diff(bounds)), features["number"].astype(np.int64), examples["toxic"].to_numpy()
+    values = model.ratios[numbers] * features["strength"]
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         weights, bias = parameters[:-1], parameters[-1]
-        errors = _sigmoid(np.bincount(rows, (model.ratios * weights)[features], len(toxic)) + bias) - toxic
-        slopes = model.ratios * np.bincount(features, errors[rows], len(weights)) + penalty * weights
+        errors = _sigmoid(np.bincount(rows, weights[numbers] * values, len(toxic)) + bias) - toxic
+        slopes = np.bincount(numbers, errors[rows] * values, len(weights)) + penalty * weights
         return np.append(slopes, errors.sum())
 
     fitted = minimize(gradient, np.append(model.weights, model.bias), steps=200, rate=0.05)
@@ -159,11 +164,15 @@ def _feature_numbers(model: ToxicityModel) -> np.ndarray:
 
 
 def _features(texts: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and a feature that it has, ordered by row."""
+    """The distinct pairs of a row and a feature that it has, with its strength there, ordered by row."""
     keys = _gram_keys(texts)
     found = numbers.take(keys & (_BUCKETS - 1))
     hits = np.flatnonzero(found)
-    return _rows_and_values(distinct(keys[hits] >> _BUCKET_BITS << _BUCKET_BITS | (found[hits] - 1)))
+    pairs, occurrences = tally(keys[hits] >> _BUCKET_BITS << _BUCKET_BITS | (found[hits] - 1))
+    features = np.empty(len(pairs), _FEATURE)
+    rows, features["number"] = _rows_and_values(pairs)
+    features["strength"] = np.log2(1 + occurrences)
+    return rows, features
 
 
 def _gram_keys(texts: pa.Array) -> np.ndarray:

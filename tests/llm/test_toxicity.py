@@ -29,6 +29,19 @@ def test_insults_are_found_in_new_texts_in_new_forms_and_at_the_end_of_long_ones
     assert 0 < min(scores) and max(scores) <= 1
 
 
+def test_a_word_that_is_harmless_once_counts_against_a_text_that_keeps_using_it(spark):
+    writer = Writer()
+
+    def using(times: int) -> str:
+        return f"{writer.text(20)} {' '.join(['grubbox'] * times)} {writer.text(20)}"
+
+    uses = [0, 0, 1, 6] * 150
+    labels = from_tuples(spark, [(number, int(times > 1)) for number, times in enumerate(uses)], LABELS)
+    model = train_toxicity(documents(spark, list(map(using, uses))), labels)
+    scores = tuples(score_toxicity(documents(spark, list(map(using, [0, 1, 5, 40]))), model))
+    assert [score >= 0.5 for _, score in scores] == [False, False, True, True]
+
+
 def test_with_one_kind_of_label_every_row_gets_the_prior(spark):
     docs = documents(spark, ["fine", "fine", None], ids=[1, 1, None])
     scores = tuples(score_toxicity(docs, train_toxicity(docs, from_tuples(spark, [(1, 0)], LABELS))))
