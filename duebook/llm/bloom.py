@@ -1,5 +1,6 @@
 """Bloom filters that are built in shards and applied to rows where they lie."""
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm.arrays import as_binary, mix, run_starts, tally
 from duebook.llm.batches import Batches, Columns, map_batches
+from duebook.storage.scratch import materialize, scratch_path
 
 MAX_FILTER_BYTES = 1 << 28
 
@@ -21,6 +23,26 @@ _LEAST_CELLS_PER_KEY = 2
 _SHARDS = 128
 
 
+def mark_possible_repeats(rows: DataFrame, key: str, row_count: int, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+    """Add `may_repeat`, which holds for every row whose `key` is repeated, and for about one in 200 others.
+
+    That rate holds for any number of rows. The keys are divided by hash into as many parts as it takes for
+    a filter of `max_bytes` to hold each, and the parts are filtered in turn. No row is shuffled: sorted by
+    part within their files, the rows of other parts are skipped by Parquet's page indexes.
+    """
+    parts = max(math.ceil(row_count * _CELLS_PER_KEY / 8 / max(max_bytes, _SHARDS)), 1)
+    divided = rows.withColumn("part", F.pmod(F.hash(key), F.lit(parts)))
+    if parts > 1:
+        divided = materialize(divided.sortWithinPartitions("part"))
+    folder = scratch_path(rows.sparkSession, "marked")
+    for number in range(parts):
+        part = divided.where(F.col("part") == number).drop("part")
+        may_repeat = might_occur(part, F.col(key), math.ceil(row_count / parts), times=2, max_bytes=max_bytes)
+        marked = part.withColumn("may_repeat", may_repeat)
+        marked.write.parquet(f"{folder}/part={number}")
+    return rows.sparkSession.read.schema(marked.schema).parquet(folder).drop("part")
+
+
 def might_occur(
     rows: DataFrame, key: Column, row_count: int, times: int = 1, max_bytes: int = MAX_FILTER_BYTES
 ) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.batches import ship_library, texts_of, whole_text
-from duebook.llm.bloom import MAX_FILTER_BYTES, might_occur
+from duebook.llm.bloom import MAX_FILTER_BYTES, mark_possible_repeats
 from duebook.llm.selection import split_by_ids
 from duebook.operators.joins import lookup
 from duebook.operators.ranking import latest_per_key
@@ -28,7 +28,7 @@ def find_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BY
     Of equal texts the largest `doc_id` stays, and a null id is the smallest. Repeated rows each count
     towards the group's size, and are all marked as kept if theirs is the id that stays.
     """
-    digests, suspect = _first_pass(docs, max_filter_bytes)
+    digests, suspect = _marked_digests(docs, max_filter_bytes), F.col("may_repeat")
     unique = digests.where(~suspect).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
     suspects = digests.where(suspect)
     groups = suspects.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
@@ -42,17 +42,17 @@ def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BY
 
     Each task sends at most one row per text into the shuffle, however many copies it holds.
     """
-    digests, suspect = _first_pass(docs, max_filter_bytes)
-    suspects, unique = split_by_ids(docs.where(F.isnotnull("doc_id")), digests.where(suspect))
+    suspect_ids = _marked_digests(docs, max_filter_bytes).where("may_repeat")
+    suspects, unique = split_by_ids(docs.where(F.isnotnull("doc_id")), suspect_ids)
     suspects = suspects.union(docs.where(F.isnull("doc_id")))
     rows = suspects.select(F.struct("*").alias("row"), "doc_id", _digest(docs).alias("digest"))
     return unique.union(latest_per_key(rows, ["digest"], ["doc_id"]).select("row.*"))
 
 
-def _first_pass(docs: DataFrame, max_filter_bytes: int) -> tuple[DataFrame, Column]:
-    """Each row's `doc_id` and `digest`, and the condition under which a digest may be repeated."""
+def _marked_digests(docs: DataFrame, max_filter_bytes: int) -> DataFrame:
+    """Each row's `doc_id` and `digest`, and whether that digest `may_repeat`."""
     digests, count = materialize_counting(texts_of(docs).select("doc_id", _digest(docs).alias("digest")))
-    return digests, might_occur(digests, F.col("digest"), count, times=2, max_bytes=max_filter_bytes)
+    return mark_possible_repeats(digests, "digest", count, max_filter_bytes)
 
 
 def _digest(docs: DataFrame) -> Column:

@@ -25,7 +25,7 @@ def copies_of(text: str | None) -> list:
 
 
 @pytest.mark.parametrize("filter_bytes", [MAX_FILTER_BYTES, 1])
-def test_groups_are_exact_however_full_the_filter_is(spark, filter_bytes):
+def test_groups_are_exact_however_small_the_filter_is(spark, filter_bytes):
     expected = [
         (doc_id, max(copies), len(copies), doc_id == max(copies), hashlib.sha256(lowered(text)).digest())
         for doc_id, text, copies in zip(IDS, TEXTS, map(copies_of, TEXTS))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm.arrays import KeyTable
 from duebook.llm.batches import text_slices
-from duebook.llm.bloom import might_occur
+from duebook.llm.bloom import mark_possible_repeats, might_occur
 from duebook.llm.selection import split_by_ids
 from duebook.llm.tallies import pack, partial_tallies, read_tallies, unpack
 from duebook.llm.text import Words, code_points
@@ -75,6 +75,15 @@ def test_the_filter_passes_every_repeated_key_and_few_others(spark):
     assert len(passed) < 500 + 0.02 * 20_000
 
 
+def test_false_alarms_stay_rare_when_the_keys_outgrow_one_filter(spark):
+    rows = spark.range(20_000, numPartitions=3).union(spark.range(500, numPartitions=1))
+    marked = mark_possible_repeats(rows, "id", 20_500, max_bytes=12_000).collect()
+    passed = {row.id for row in marked if row.may_repeat}
+    assert sorted(row.id for row in marked) == sorted([*range(20_000), *range(500)])
+    assert passed >= set(range(500))
+    assert len(passed) < 500 + 0.02 * 20_000
+
+
 @pytest.mark.parametrize("max_broadcast", [0, 10])
 def test_selection_by_ids_is_the_same_with_and_without_a_broadcast(spark, max_broadcast):
     docs, ids = documents(spark, ["x"] * 5, [1, 2, 2, 3, None]), documents(spark, ["x"] * 4, [2, 2, 9, None])
