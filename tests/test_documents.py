@@ -35,10 +35,10 @@ def test_current_state_rows_are_flat_and_typed_and_keep_a_missing_project_null(s
     large = 2**53 + 1
     web = {"id": large, "name": "Web"}
     filed = task(2, project=web, due_date="2026-07-01", updated_at="2026-06-02T13:00:00.9+03:00")
-    created = datetime(2026, 6, 1, 10)
+    created, updated = datetime(2026, 5, 27, 8, 15), datetime(2026, 6, 3, 16, 40)
     assert tuples(current_state_rows(landings(spark, {DAY: [task(1), filed]}))) == [
-        (1, "Task 1", "", "todo", None, *OWNER, None, None, created, created),
-        (2, "Task 2", "", "todo", july(1), *OWNER, large, "Web", created, datetime(2026, 6, 2, 10)),
+        (1, "Chore number 1", "", "todo", None, *OWNER, None, None, created, updated),
+        (2, "Chore number 2", "", "todo", july(1), *OWNER, large, "Web", created, datetime(2026, 6, 2, 10)),
     ]
 
 
