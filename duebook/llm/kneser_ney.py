@@ -1,50 +1,73 @@
 """A word trigram model with interpolated modified Kneser-Ney smoothing, whose counts stay in shards.
 
 The estimates follow Chen and Goodman, "An empirical study of smoothing techniques for language
-modeling" (1998). Nothing is pruned, so the count tables grow with the training text and are never
-gathered. Only what the vocabulary bounds is broadcast. To score a corpus, each trigram is sent to the
-shard that holds its context, and the shards' sums are added up per document.
+modeling" (1998). No word and no n-gram is pruned, so the count tables of all three orders grow with the
+training text and are never gathered. To score a corpus, each trigram is sent to the shard that holds its
+context, and the shards' sums are added up per document.
 
 A middle token owns a share of the shards as large as its share of the training text, and its contexts
-are spread over them by the first token. Each of those shards gets a copy of that token's bigram counts.
+are spread over them by the first token. Each of those shards gets a copy of that token's bigram counts,
+and of the unigram counts of the tokens in those bigrams.
+
+Only a word that the training text lacks is judged by its shape. As in Good-Turing estimation, the rarest
+words stand for the unseen ones: a shape's unigram count is the number of its words whose own count is 1.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.numbers import integer_array
-from duebook.llm.arrays import KeyTable, bounds_of, groups_of, mix, owners_of, ranges, run_starts, tally
-from duebook.llm.batches import Batches, Columns, map_batches, map_joined_groups, map_texts, texts_of
-from duebook.llm.tallies import TALLY, pack, pack_gaps, partial_tallies, read_tallies, summed, unpack
-from duebook.llm.vocabulary import COUNTING_SLICE_BYTES, FIRST_WORD, STUTTER, TOKEN_BITS, Vocabulary
+from duebook.llm.arrays import KeyTable, bounds_of, distinct, groups_of, mix, owners_of, ranges, run_starts, tally
+from duebook.llm.batches import Batches, Columns, map_batches, map_groups, map_joined_groups, map_texts, texts_of
+from duebook.llm.tallies import pack, pack_gaps, unpack
+from duebook.llm.vocabulary import (
+    COUNTING_SLICE_BYTES,
+    FIRST_WORD,
+    SHORT_TOKENS,
+    STUTTER,
+    Vocabulary,
+    pack_tokens,
+    scatter,
+    shortened,
+    unpack_tokens,
+)
+from duebook.llm.worker_memory import end_task
+from duebook.session import own_session
 from duebook.storage.scratch import materialize
 
 # The discounts of counts 0, 1, 2 and more where the text is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-_TOKEN_MASK = (1 << TOKEN_BITS) - 1
 _LEAST_SHARDS = 32
 _REQUEST = "lane int, doc_ids binary, sizes binary, first binary, middle binary, last binary"
 
+# Counted n-grams, with a packed array for each of their tokens: the middle one, the first and the last.
+_GRAMS = "shard int, order int, tokens array<binary>, counts binary"
+_Counted = tuple[list[np.ndarray], np.ndarray]
+
 # Surprisals are added up as integers, so that a sum does not depend on how the corpus is partitioned.
 _UNITS_PER_NAT = 1000
 
 # The share of the documents from which the shards' loads are estimated. It affects no result.
 _LOAD_SAMPLE = 0.05
 
+# A large corpus is read so many times, each for a part of the shards, so that only that part's shuffle is on disk.
+_MOST_WAVES = 4
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Placement:
-    """For each middle token, the first of its shards and their number."""
+    """For each short middle token, the first of its shards and their number. A long token has one shard."""
 
     first_shards: np.ndarray
     spans: np.ndarray
@@ -55,52 +78,84 @@ class Placement:
         """Lay the tokens side by side over the shards."""
         shares = shards * frequencies / (frequencies.sum() + 1)
         first_shards = (np.cumsum(shares) - shares).astype(np.int64)
-        return cls(first_shards, np.clip(np.ceil(shares).astype(np.int64), 1, shards - first_shards), shards)
+        spans, narrow = np.clip(np.ceil(shares), 1, shards - first_shards), np.min_scalar_type(shards)
+        return cls(first_shards.astype(narrow), spans.astype(narrow), shards)
+
+    def shards_of(self, middle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first shard of each token, and how many it has."""
+        is_short = middle < len(self.spans)
+        short = np.where(is_short, middle, 0).view(np.int64)
+        first_shards = np.where(is_short, self.first_shards.take(short), scatter(middle, self.shards))
+        return first_shards, np.where(is_short, self.spans.take(short), np.int64(1))
 
     def shard_of(self, first: np.ndarray, middle: np.ndarray) -> np.ndarray:
         """The shard that holds each context."""
-        scatter = (mix(np.arange(len(self.spans))) >> 32).view(np.int64)
-        return self.first_shards.take(middle) + (scatter.take(first) * self.spans.take(middle) >> 32)
+        first_shards, spans = self.shards_of(middle)
+        return first_shards + scatter(first, spans)
+
+
+@dataclass(frozen=True)
+class Unigrams:
+    """What turns a unigram's count into its probability. `size` is the number of all tokens."""
+
+    size: int
+    total: int
+    discounts: np.ndarray
+    left_over: float
+    shape_counts: np.ndarray
+
+    def probabilities(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities of tokens with these counts."""
+        return (counts - self.discounts[np.minimum(counts, 3)]) / max(self.total, 1) + self.left_over / self.size
+
+    def of_unseen(self) -> np.ndarray:
+        """The probability of an unseen boundary, of a stutter and of an unseen word of each shape."""
+        return self.probabilities(self.shape_counts) / np.where(np.arange(FIRST_WORD) >= STUTTER, self.size, 1)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`counts` has TALLY rows of two `order`s: trigram counts, and how many tokens were seen before each bigram."""
+    """`counts` has rows of three `order`s: trigram counts, and how many tokens were seen before each shorter n-gram."""
 
     vocabulary: Vocabulary
     placement: Placement
     counts: DataFrame
-    unigram_probabilities: np.ndarray
+    unigrams: Unigrams
     discounts: dict[int, np.ndarray]
 
 
-def train_language_model(docs: DataFrame, vocabulary_size: int = 1 << 14, shard_bytes: int = 1 << 23) -> LanguageModel:
-    """Count all trigrams of trusted documents, in a shard for about every `shard_bytes` of their text.
+def train_language_model(
+    docs: DataFrame, short_tokens: int = SHORT_TOKENS, shard_bytes: int = 1 << 23
+) -> LanguageModel:
+    """Count all trigrams of all words of trusted documents, in a shard for about every `shard_bytes` of their text.
 
     Repeated rows count each time, and stutters are not learned. Without documents all tokens are equally likely.
+    `short_tokens` bounds what is broadcast and affects no result.
     """
-    texts = texts_of(docs)
+    texts = _freeing_shuffles(texts_of(docs))
     shards = max(math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes), _LEAST_SHARDS)
-    vocabulary = Vocabulary.learn(texts, vocabulary_size, shards)
-    middles = map_texts(texts, lambda batch: tally(vocabulary.trigrams(batch["text"]).middle), "index long, count long")
-    placement = Placement.by_frequency(_as_array(middles, len(vocabulary)), shards)
-
-    count = partial(_count_trigrams, vocabulary, placement)
-    trigrams = materialize(summed(map_texts(texts, count, TALLY, COUNTING_SLICE_BYTES)))
-    bigrams = materialize(summed(map_batches(trigrams, partial(_count_continuations, placement), TALLY)))
-
-    def of_both_orders(bigram_rows: DataFrame) -> DataFrame:
-        return trigrams.withColumn("order", F.lit(3)).union(bigram_rows.withColumn("order", F.lit(2)))
-
-    summaries = map_batches(of_both_orders(bigrams), partial(_summarize, len(vocabulary)), "index long, count long")
-    unigrams, *small_counts = np.split(_as_array(summaries, len(vocabulary) + 8), [-8, -4])
-    discounts = dict(zip((1, 2, 3), map(estimate_discounts, [_small_counts(unigrams), *small_counts])))
-    tokens = np.arange(len(vocabulary), dtype=np.uint64)
-    lowest = _Level(tokens[unigrams > 0], unigrams[unigrams > 0], discounts[1])
-    probabilities = lowest.interpolate(tokens, np.full(len(tokens), 1 / len(tokens)))
-
-    counts = of_both_orders(map_batches(bigrams, partial(_copy_bigrams, placement), TALLY))
-    return LanguageModel(vocabulary, placement, counts, probabilities, discounts)
+    vocabulary = Vocabulary.learn(texts, short_tokens, shards)
+    placement = Placement.by_frequency(_short_frequencies(texts, vocabulary), shards)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, placement))
+
+    trigrams = materialize(_summed(map_texts(texts, partial(_count_trigrams, shared), _GRAMS, COUNTING_SLICE_BYTES)))
+    bigrams = materialize(_summed(map_batches(trigrams, partial(_count_continuations, shared), _GRAMS)))
+    unigrams = materialize(_summed(map_batches(bigrams, partial(_count_continuations, shared), _GRAMS)))
+
+    summarize = partial(_summarize, shared)
+    summaries = map_batches(trigrams.union(bigrams).union(unigrams), summarize, "index long, count long")
+    histograms, (words, total), shape_counts = np.split(_as_array(summaries, 20 + FIRST_WORD), [18, 20])
+    histograms = histograms.reshape(3, 6)
+    histograms[0] += _histogram(shape_counts)
+    discounts = {order: estimate_discounts(histograms[order - 1, 1:5]) for order in (1, 2, 3)}
+    total += shape_counts.sum()
+    left_over = histograms[0] @ discounts[1][np.minimum(np.arange(6), 3)] / total if total else 1.0
+    lowest = Unigrams(FIRST_WORD + int(words), int(total), discounts[1], left_over, shape_counts)
+
+    wanted = map_batches(bigrams, partial(_wanted_unigrams, shared), "shard int, asker int, tokens binary")
+    unigram_copies = materialize(map_joined_groups(wanted, unigrams, "shard", _copy_unigrams, _GRAMS))
+    counts = trigrams.union(map_batches(bigrams, partial(_copy_bigrams, shared), _GRAMS)).union(unigram_copies)
+    return LanguageModel(vocabulary, placement, counts, lowest, discounts)
 
 
 def perplexities(docs: DataFrame, model: LanguageModel, lane_tokens: int = 1 << 23) -> DataFrame:
@@ -110,25 +165,35 @@ def perplexities(docs: DataFrame, model: LanguageModel, lane_tokens: int = 1 <<
     A token that stands for many words, a shape or a stutter, has its probability divided by the size of the
     vocabulary. A shard that is asked about more than `lane_tokens` trigrams is copied into several lanes.
     """
-    vocabulary, placement = model.vocabulary, model.placement
-    texts = texts_of(docs).where(F.isnotnull("doc_id"))
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.placement))
+    texts = _freeing_shuffles(texts_of(docs).where(F.isnotnull("doc_id")))
 
     def measure_load(batch: pa.RecordBatch) -> Columns:
+        vocabulary, placement = shared.value
         first, middle, _ = vocabulary.trigrams(batch["text"])
         return tally(placement.shard_of(first, middle))
 
     sample = texts_of(docs.sample(_LOAD_SAMPLE, seed=0))
-    loads = _as_array(map_texts(sample, measure_load, "index long, count long"), placement.shards) / _LOAD_SAMPLE
+    loads = _as_array(map_texts(sample, measure_load, "index long, count long"), model.placement.shards) / _LOAD_SAMPLE
     lane_bounds = bounds_of((loads // lane_tokens + 1).astype(np.int64))
 
-    requests = map_texts(texts, partial(_requests, vocabulary, placement, lane_bounds), _REQUEST, COUNTING_SLICE_BYTES)
+    waves = min(int(loads.sum() // lane_tokens) + 1, _MOST_WAVES)
     first_lanes = integer_array(lane_bounds.tolist(), "int")
     lanes = F.sequence(F.get(first_lanes, "shard"), F.get(first_lanes, F.col("shard") + 1) - 1)
-    counts = model.counts.withColumn("lane", F.explode(lanes))
-    answer = partial(_answer, model.unigram_probabilities, model.discounts)
-    sums = map_joined_groups(requests, counts, "lane", answer, "doc_id long, tokens long, surprisal long")
-    mean = F.sum("surprisal") / F.sum("tokens") / _UNITS_PER_NAT
-    return sums.groupBy("doc_id").agg(F.sum("tokens").alias("n_tokens"), mean.alias("log_perplexity"))
+    answer = partial(_freeing_memory, _answer, model.unigrams, model.discounts)
+    totals = [F.sum(name).alias(name) for name in ("n_tokens", "surprisal")]
+
+    def sums_of(wave: int) -> DataFrame:
+        ask = partial(_requests, shared, lane_bounds, wave, waves)
+        requests = map_texts(texts, ask, _REQUEST, COUNTING_SLICE_BYTES)
+        counts = model.counts.where(F.col("shard") % waves == wave).withColumn("lane", F.explode(lanes))
+        sums = map_joined_groups(requests, counts, "lane", answer, "doc_id long, n_tokens long, surprisal long")
+        return materialize(sums.groupBy("doc_id").agg(*totals), docs.sparkSession)
+
+    scores = reduce(DataFrame.union, map(sums_of, range(waves))).groupBy("doc_id").agg(*totals)
+    shared.destroy()
+    mean = F.col("surprisal") / F.col("n_tokens") / _UNITS_PER_NAT
+    return scores.select("doc_id", "n_tokens", mean.alias("log_perplexity"))
 
 
 def estimate_discounts(small_counts: np.ndarray) -> np.ndarray:
@@ -143,30 +208,80 @@ def estimate_discounts(small_counts: np.ndarray) -> np.ndarray:
 
 
 class _Level:
-    """The n-grams of one order for some contexts. A key is a context followed by a token, and keys ascend."""
+    """The n-grams of one order for some contexts. An n-gram is a context followed by a token, and they ascend."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
-        starts = run_starts(keys >> TOKEN_BITS)
+    def __init__(self, grams: Sequence[np.ndarray], counts: np.ndarray, discounts: np.ndarray) -> None:
+        contexts = _key(*grams[:-1])
+        starts = run_starts(contexts)
         discounted, totals = discounts[np.minimum(counts, 3)], np.add.reduceat(counts, starts)
-        self._grams, self._contexts = KeyTable.of_positions(keys), KeyTable.of_positions(keys[starts] >> TOKEN_BITS)
+        self._grams, self._contexts = KeyTable.of_positions(_key(*grams)), KeyTable.of_positions(contexts[starts])
         # The appended values are those of a missing key.
-        self._own_shares = np.append((counts - discounted) / np.repeat(totals, np.diff(starts, append=len(keys))), 0)
+        self._own_shares = np.append((counts - discounted) / np.repeat(totals, np.diff(starts, append=len(counts))), 0)
         self._left_over = np.append(np.add.reduceat(discounted, starts) / totals, 1)
 
-    def interpolate(self, keys: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
-        left_over = self._left_over[self._contexts.get(keys >> TOKEN_BITS)]
-        return self._own_shares[self._grams.get(keys)] + left_over * lower_order
+    def interpolate(self, contexts: np.ndarray, last: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
+        left_over = self._left_over[self._contexts.get(contexts)]
+        return self._own_shares[self._grams.get(_key(contexts, last))] + left_over * lower_order
+
+
+def _freeing_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows in a session where Spark drops each query's shuffle files as soon as that query has ended."""
+    session = own_session(rows.sparkSession, _FREE_SHUFFLES)
+    datasets = session._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(session._jsparkSession, rows._jdf.logicalPlan()), session)
+
+
+def _freeing_memory(work: Callable[..., Columns], *arguments: object) -> Columns:
+    """Work on a shard, then hand back the memory that its tables took."""
+    columns = work(*arguments)
+    end_task()
+    return columns
 
 
 def _key(*tokens: np.ndarray) -> np.ndarray:
-    key = tokens[0].astype(np.uint64)
+    """A single token itself, or a 64-bit hash of several."""
+    key = tokens[0]
     for token in tokens[1:]:
-        key = key << TOKEN_BITS | token
+        key = mix(key) + token
     return key
 
 
-def _token(keys: np.ndarray, from_end: int) -> np.ndarray:
-    return (keys >> from_end * TOKEN_BITS & _TOKEN_MASK).astype(np.uint16)
+def _tally_grams(grams: Sequence[np.ndarray], counts: np.ndarray, merge: np.ufunc = np.add) -> _Counted:
+    """The distinct n-grams in ascending order, and their merged counts."""
+    order = np.lexsort(grams[::-1])
+    starts = run_starts(_key(*grams)[order])
+    return [tokens[order[starts]] for tokens in grams], merge.reduceat(counts[order], starts)
+
+
+def _gram_row(shard: int, grams: Iterable[np.ndarray], counts: np.ndarray) -> tuple:
+    tokens = list(map(pack_tokens, grams))
+    return shard, len(tokens), tokens, pack(counts)
+
+
+def _gram_rows(shards: np.ndarray, grams: Sequence[np.ndarray], counts: np.ndarray) -> Columns:
+    rows = (_gram_row(shard, (tokens[at] for tokens in grams), counts[at]) for shard, at in groups_of(shards))
+    return list(zip(*rows))
+
+
+def _read_grams(rows: pa.Table | pa.RecordBatch, order: int, merge: np.ufunc = np.add) -> _Counted:
+    """The distinct n-grams of one order in some rows, ascending, and their merged counts."""
+    parts = [
+        [*map(unpack_tokens, row["tokens"]), unpack(row["counts"]).view(np.int64)]
+        for row in rows.filter(pc.equal(rows["order"], order)).to_pylist()
+    ]
+    if not parts:
+        return [np.zeros(0, np.uint64)] * order, np.zeros(0, np.int64)
+    *grams, counts = map(np.concatenate, zip(*parts))
+    return _tally_grams(grams, counts, merge) if len(parts) > 1 else (grams, counts)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    """Add up rows of one order to one per shard."""
+
+    def add_up(rows: pa.Table) -> Columns:
+        return [[value] for value in _gram_row(rows["shard"][0].as_py(), *_read_grams(rows, rows["order"][0].as_py()))]
+
+    return map_groups(counts, "shard", partial(_freeing_memory, add_up), _GRAMS)
 
 
 def _as_array(counts: DataFrame, size: int) -> np.ndarray:
@@ -181,66 +296,125 @@ def _each_row(batches: Batches) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
-def _count_trigrams(vocabulary: Vocabulary, placement: Placement, batch: pa.RecordBatch) -> Columns:
-    """A trigram's key begins with its middle token, which a shard has few of, so that sorted keys pack well."""
+def _short_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """How often each short token is the middle of a trigram."""
+
+    def count(batch: pa.RecordBatch) -> Columns:
+        middle = vocabulary.trigrams(batch["text"]).middle
+        return tally(middle[middle < len(vocabulary.shapes)].view(np.int64))
+
+    return _as_array(map_texts(texts, count, "index long, count long", COUNTING_SLICE_BYTES), len(vocabulary.shapes))
+
+
+def _count_trigrams(shared: Broadcast, batch: pa.RecordBatch) -> Columns:
+    """Trigrams are sorted by their middle token, which a shard has few of, so that they pack well."""
+    vocabulary, placement = shared.value
     first, middle, last = vocabulary.trigrams(batch["text"])
-    occurrences = _key(middle, first, last)[last != STUTTER]
-    return partial_tallies(occurrences, lambda keys: placement.shard_of(_token(keys, 1), _token(keys, 2)))
+    learned = np.flatnonzero(last != STUTTER)
+    grams, counts = _tally_grams([middle[learned], first[learned], last[learned]], np.ones_like(learned))
+    return _gram_rows(placement.shard_of(grams[1], grams[0]), grams, counts)
 
 
-def _count_continuations(placement: Placement, batches: Batches) -> Iterator[Columns]:
+def _count_continuations(shared: Broadcast, batches: Batches) -> Iterator[Columns]:
+    """How many of the n-grams end in each n-gram of the order below."""
+    _, placement = shared.value
     for row in _each_row(batches):
-        trigrams, _ = read_tallies(row)
-        bigrams = _key(_token(trigrams, 2), _token(trigrams, 0))
-        yield partial_tallies(bigrams, lambda keys: placement.shard_of(_token(keys, 0), _token(keys, 1)))
+        (middle, *first, last), counts = _read_grams(row, row["order"][0].as_py())
+        grams, counts = _tally_grams([middle, last] if first else [last], np.ones_like(counts))
+        shards = placement.shard_of(grams[1], grams[0]) if first else scatter(grams[0], placement.shards)
+        yield _gram_rows(shards, grams, counts)
 
 
-def _copy_bigrams(placement: Placement, batches: Batches) -> Iterator[Columns]:
-    for row in _each_row(batches):
-        keys, counts = read_tallies(row)
-        spans = placement.spans[_token(keys, 1)]
-        copies = owners_of(spans)
-        for shard, places in groups_of(ranges(placement.first_shards[_token(keys, 1)], spans)):
-            yield [shard], [pack_gaps(keys[copies[places]])], [pack(counts[copies[places]])]
+def _bigram_copies(placement: Placement, row: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Each bigram once for each shard of its middle token: that shard, the tokens and the count."""
+    grams, counts = _read_grams(row, 2)
+    first_shards, spans = placement.shards_of(grams[0])
+    copies = owners_of(spans)
+    return ranges(first_shards, spans), [tokens[copies] for tokens in grams], counts[copies]
 
 
-def _small_counts(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+def _copy_bigrams(shared: Broadcast, batches: Batches) -> Iterator[Columns]:
+    _, placement = shared.value
+    return (_gram_rows(*_bigram_copies(placement, row)) for row in _each_row(batches))
 
 
-def _summarize(vocabulary_size: int, batches: Batches) -> Iterator[Columns]:
-    """Index by index: how many tokens were seen before each token, then the small counts of bigrams and of trigrams."""
+def _wanted_unigrams(shared: Broadcast, batches: Batches) -> Iterator[Columns]:
+    """The tokens in each shard's bigrams, addressed to the shards that count them."""
+    _, placement = shared.value
     for row in _each_row(batches):
-        (keys, counts), order = read_tallies(row), row["order"][0].as_py()
-        yield vocabulary_size + 4 * (order - 2) + np.arange(4), _small_counts(counts)
-        if order == 2:
-            yield tally(_token(keys, 0))
+        askers, (middle, last), _ = _bigram_copies(placement, row)
+        for asker, places in groups_of(askers):
+            tokens = distinct(np.append(middle[places], last[places]))
+            shards = dict(groups_of(scatter(tokens, placement.shards)))
+            yield list(shards), [asker] * len(shards), [pack_tokens(tokens[at]) for at in shards.values()]
+
+
+def _copy_unigrams(wanted: pa.Table, unigrams: pa.Table) -> Columns:
+    (tokens,), counts = _read_grams(unigrams, 1)
+    # A stutter begins bigrams but has no count of its own.
+    places, counts, asked = KeyTable.of_positions(tokens), np.append(counts, 0), wanted["tokens"].to_pylist()
+    found = [pack(counts[places.get(unpack_tokens(packed))]) for packed in asked]
+    return wanted["asker"], [1] * len(asked), [[packed] for packed in asked], found
 
 
-def _requests(vocabulary: Vocabulary, placement: Placement, lane_bounds: np.ndarray, batch: pa.RecordBatch) -> Columns:
-    """A row per shard with the trigrams for it. The lane follows from the partition, so a rerun chooses the same."""
+def _histogram(counts: np.ndarray) -> np.ndarray:
+    """How many counts are 0, 1, 2, 3, 4 and more."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)
+
+
+def _summarize(shared: Broadcast, batches: Batches) -> Iterator[Columns]:
+    """Index by index: each order's histogram, the number of words, the unigrams' total, and each shape's count."""
+    vocabulary, _ = shared.value
+    for row in _each_row(batches):
+        order = row["order"][0].as_py()
+        (tokens, *_), counts = _read_grams(row, order)
+        yield 6 * (order - 1) + np.arange(6), _histogram(counts)
+        if order == 1:
+            is_word = tokens >= FIRST_WORD
+            shapes = np.bincount(vocabulary.shapes[shortened(tokens[is_word & (counts == 1)])], minlength=FIRST_WORD)
+            yield 18 + np.arange(2 + FIRST_WORD), np.append([is_word.sum(), counts.sum()], shapes)
+
+
+def _requests(shared: Broadcast, lane_bounds: np.ndarray, wave: int, waves: int, batch: pa.RecordBatch) -> Columns:
+    """A row of trigrams per shard of the wave. The lane follows from the partition, so a rerun chooses the same."""
+    vocabulary, placement = shared.value
     trigrams = vocabulary.trigrams(batch["text"])
     doc_ids = np.repeat(batch["doc_id"].to_numpy().view(np.uint64), trigrams.sizes)
     lanes = lane_bounds[:-1] + TaskContext.get().partitionId() % np.diff(lane_bounds)
-    rows = []
-    for shard, places in groups_of(placement.shard_of(trigrams.first, trigrams.middle)):
+    shards = placement.shard_of(trigrams.first, trigrams.middle)
+    rows, chosen = [], np.flatnonzero(shards % waves == wave)
+    for shard, at in groups_of(shards[chosen]):
+        places = chosen[at]
         starts = run_starts(doc_ids[places])
         owners = pack_gaps(doc_ids[places[starts]]), pack(np.diff(starts, append=len(places)))
-        rows.append((lanes[shard], *owners, *(pack(tokens[places]) for tokens in trigrams)))
-    return list(zip(*rows))
+        rows.append((lanes[shard], *owners, *(pack_tokens(tokens[places]) for tokens in trigrams)))
+    return list(zip(*rows)) or [[] for _ in _REQUEST.split(",")]
+
+
+def _answer(unigrams: Unigrams, discounts: dict[int, np.ndarray], requests: pa.Table, counts: pa.Table) -> Columns:
+    """A shard's part of each document's surprisal.
+
+    The shard may lack the unigram of a last token, but only if the bigram is unseen, and then the unigram's
+    probability is a mere factor. That factor is divided out and the middle token's is put in its place.
+    A text's sum stays the same, since its middle tokens are its last tokens in another order.
+    """
+    bigrams, trigrams = (_Level(*_read_grams(counts, order), discounts[order]) for order in (2, 3))
+    (known,), known_counts = _read_grams(counts, 1, np.maximum)
+    known, known_counts = known[known_counts > 0], known_counts[known_counts > 0]
+    places, table = KeyTable.of_positions(known), np.append(unigrams.of_unseen(), unigrams.probabilities(known_counts))
 
+    def alone(tokens: np.ndarray) -> np.ndarray:
+        found, unseen = places.get(tokens), np.minimum(shortened(tokens), FIRST_WORD - 1)
+        return table[np.where(found == KeyTable.MISSING, unseen, FIRST_WORD + found)]
 
-def _answer(unigrams: np.ndarray, discounts: dict[int, np.ndarray], requests: pa.Table, counts: pa.Table) -> Columns:
-    bigrams, trigrams = (
-        _Level(*read_tallies(counts.filter(pc.equal(counts["order"], order))), discounts[order]) for order in (2, 3)
-    )
     answers = [np.zeros((3, 0), np.int64)]
-    for request in requests.drop_columns("lane").to_pylist():
-        id_gaps, sizes, first, middle, last = map(unpack, request.values())
-        probabilities = bigrams.interpolate(_key(middle, last), unigrams[last.view(np.int64)])
-        probabilities = trigrams.interpolate(_key(middle, first, last), probabilities)
-        probabilities[(STUTTER <= last) & (last < FIRST_WORD)] /= len(unigrams)
-        surprisals = np.rint(-_UNITS_PER_NAT * np.log(probabilities)).astype(np.int64)
+    for row in _each_row(requests.to_batches()):
+        (request,) = row.to_pylist()
+        id_gaps, sizes = unpack(request["doc_ids"]), unpack(request["sizes"])
+        first, middle, last = (unpack_tokens(request[name]) for name in ("first", "middle", "last"))
+        lowest = alone(last)
+        probabilities = trigrams.interpolate(_key(middle, first), last, bigrams.interpolate(middle, last, lowest))
+        surprisals = np.rint(-_UNITS_PER_NAT * np.log(probabilities / lowest * alone(middle))).astype(np.int64)
         sums = np.add.reduceat(surprisals, bounds_of(sizes)[:-1])
         answers.append(np.stack([np.cumsum(id_gaps).view(np.int64), sizes.view(np.int64), sums]))
     return np.concatenate(answers, axis=1)

@@ -1,16 +1,21 @@
-"""The closed vocabulary of the language model: the most frequent words, and shapes that stand for all others."""
+"""The tokens of the language model. Every word has its own: a short one if it is frequent, or else a long one.
+
+A long token is made of the word's hash and shape, so no table of all words is needed to find it.
+Short tokens only save space. Which words have them affects no result.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import KeyTable, bounds_of, ranges, run_starts
+from duebook.llm.arrays import KeyTable, bounds_of, mix, owners_of, ranges, run_starts
 from duebook.llm.batches import Columns, map_groups, map_texts
-from duebook.llm.tallies import TALLY, partial_tallies, read_tallies
+from duebook.llm.tallies import TALLY, pack, partial_tallies, read_tallies, unpack
 from duebook.llm.text import Words, byte_table
 
 # The token before a text's first word and after its last.
@@ -19,15 +24,17 @@ BOUNDARY = 0
 # A word that is said for the third time in a row, or more. Left as it is, "the the the ..." would be likely text.
 STUTTER = 1
 
-# An unknown word's token is FIRST_SHAPE plus a bit for each class of bytes that it has.
+# A word's shape is FIRST_SHAPE plus a bit for each class of bytes that it has.
 FIRST_SHAPE = 2
 FIRST_WORD = FIRST_SHAPE + 64
 
-TOKEN_BITS = 16
+SHORT_TOKENS = 1 << 19
 COUNTING_SLICE_BYTES = 1 << 22
 
 _MOST_REPEATS = 2
 _KEY_BITS = 48
+_SHAPE_BITS = 8
+_LONG = np.uint64(1 << _KEY_BITS + _SHAPE_BITS)
 
 
 def _class_bit(byte: bytes) -> bytes:
@@ -40,18 +47,22 @@ _CLASS_BITS = byte_table(_class_bit)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Words lie between ASCII white space and keep their case and punctuation. Frequent ones get small tokens."""
+    """Words lie between ASCII white space and keep their case and punctuation.
+
+    `frequent` has the long tokens that short ones replace, and `shapes` the shape of each short token.
+    """
 
-    ranks: KeyTable
+    frequent: np.ndarray
+    shapes: np.ndarray
 
     @classmethod
     def learn(cls, texts: DataFrame, size: int, shards: int) -> "Vocabulary":
-        """Count all words and keep the most frequent, for at most `size` tokens. A hash breaks ties."""
-        if not FIRST_WORD < size <= 1 << TOKEN_BITS:
-            raise ValueError(f"A vocabulary has between {FIRST_WORD + 1} and {1 << TOKEN_BITS} tokens")
+        """Count all words and give the most frequent ones tokens below `size`. A hash breaks ties."""
+        if size <= FIRST_WORD:
+            raise ValueError(f"There must be more than {FIRST_WORD} short tokens")
 
         def count(batch: pa.RecordBatch) -> Columns:
-            return partial_tallies(_keys(Words.of(batch["text"])), lambda keys: (keys >> 16) * shards >> 32)
+            return partial_tallies(_long_tokens(Words.of(batch["text"])), lambda keys: scatter(keys, shards))
 
         def most_frequent(rows: pa.Table) -> Columns:
             keys, counts = read_tallies(rows)
@@ -61,28 +72,29 @@ class Vocabulary:
         counts = map_texts(texts, count, TALLY, COUNTING_SLICE_BYTES)
         leaders = map_groups(counts, "shard", most_frequent, "key long, count long")
         chosen = leaders.orderBy(F.desc("count"), "key").limit(size - FIRST_WORD).toArrow()
-        return cls(KeyTable.of_positions(chosen["key"].to_numpy().astype(np.uint64)))
-
-    def __len__(self) -> int:
-        return FIRST_WORD + len(self.ranks)
+        frequent = chosen["key"].to_numpy().astype(np.uint64)
+        return cls(frequent, np.append(np.arange(FIRST_WORD, dtype=np.uint8), _shapes(frequent)))
 
     def trigrams(self, texts: pa.Array) -> "Trigrams":
         """Every token of the texts with the two before it. Each text begins after two boundaries and ends in one."""
         words = Words.of(texts)
         sizes = words.counts + 1
         firsts = bounds_of(sizes + 1)[:-1] + 2
-        stream = np.full(sizes.sum() + len(sizes) + 1, BOUNDARY, np.uint16)
+        stream = np.full(sizes.sum() + len(sizes) + 1, BOUNDARY, np.uint64)
         stream[ranges(firsts, words.counts)] = self._tokens(words)
         places = ranges(firsts, sizes)
         return Trigrams(stream[places - 2], stream[places - 1], stream[places], sizes)
 
+    @cached_property
+    def _ranks(self) -> KeyTable:
+        return KeyTable.of_positions(self.frequent)
+
     def _tokens(self, words: Words) -> np.ndarray:
-        keys = _keys(words)
-        ranks = self.ranks.get(keys)
-        shapes = np.bitwise_or.reduceat(np.frombuffer(words.content.translate(_CLASS_BITS), np.uint8), words.starts)
-        tokens = np.where(ranks == KeyTable.MISSING, FIRST_SHAPE + shapes, FIRST_WORD + ranks)
+        keys = _long_tokens(words)
+        ranks = self._ranks.get(keys)
+        tokens = np.where(ranks == KeyTable.MISSING, keys, (FIRST_WORD + ranks).view(np.uint64))
 
-        starts = run_starts(keys | np.repeat(np.arange(len(words.counts), dtype=np.uint64) << _KEY_BITS, words.counts))
+        starts = run_starts(keys + owners_of(words.counts[words.counts > 0]).view(np.uint64) * _LONG)
         excess = np.diff(starts, append=len(keys)) - _MOST_REPEATS
         tokens[ranges(starts[excess > 0] + _MOST_REPEATS, excess[excess > 0])] = STUTTER
         return tokens
@@ -101,5 +113,35 @@ class Trigrams:
         return iter((self.first, self.middle, self.last))
 
 
-def _keys(words: Words) -> np.ndarray:
-    return words.hashes() >> (64 - _KEY_BITS)
+def scatter(tokens: np.ndarray, places: np.ndarray | int) -> np.ndarray:
+    """For each token an evenly spread number below `places`."""
+    return (mix(tokens) >> 32).view(np.int64) * places >> 32
+
+
+def shortened(tokens: np.ndarray) -> np.ndarray:
+    """Short tokens as they are, and the shapes of long ones."""
+    return np.where(tokens >= _LONG, _shapes(tokens), tokens).view(np.int64)
+
+
+def pack_tokens(tokens: np.ndarray) -> bytes:
+    """Compress tokens: all of them shortened, then the hashes of the long ones."""
+    short = pack(shortened(tokens))
+    return len(short).to_bytes(4, "little") + short + pack(tokens[tokens >= _LONG] & ((1 << _KEY_BITS) - 1))
+
+
+def unpack_tokens(packed: bytes) -> np.ndarray:
+    """The tokens that `pack_tokens` compressed."""
+    end = 4 + int.from_bytes(packed[:4], "little")
+    tokens = unpack(packed[4:end])
+    long = np.flatnonzero((FIRST_SHAPE <= tokens) & (tokens < FIRST_WORD))
+    tokens[long] = _LONG | tokens[long] << _KEY_BITS | unpack(packed[end:])
+    return tokens
+
+
+def _long_tokens(words: Words) -> np.ndarray:
+    classes = np.bitwise_or.reduceat(np.frombuffer(words.content.translate(_CLASS_BITS), np.uint8), words.starts)
+    return _LONG | (FIRST_SHAPE + classes).astype(np.uint64) << _KEY_BITS | words.hashes() >> (64 - _KEY_BITS)
+
+
+def _shapes(long_tokens: np.ndarray) -> np.ndarray:
+    return (long_tokens >> _KEY_BITS).astype(np.uint8)

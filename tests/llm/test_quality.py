@@ -3,22 +3,24 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from duebook.llm.kneser_ney import FALLBACK_DISCOUNTS, perplexities, train_language_model
 from duebook.llm.quality import Threshold, assess_quality
-from duebook.llm.vocabulary import BOUNDARY, FIRST_SHAPE, FIRST_WORD, STUTTER
+from duebook.llm.vocabulary import BOUNDARY, FIRST_SHAPE, FIRST_WORD, SHORT_TOKENS, STUTTER, shortened
 from tests.comparison import tuples
 from tests.llm.corpus import ODD_TEXTS, Writer, documents
 
 
 class TextbookModel:
-    def __init__(self, trigrams: list[tuple], size: int):
-        self.size = size
+    def __init__(self, trigrams: list[tuple], shapes: dict[int, int]):
+        self.size = FIRST_WORD + len(shapes)
         counts = {3: Counter(gram for gram in trigrams if gram[-1] != STUTTER)}
         for order in (2, 1):
             counts[order] = Counter(gram[1:] for gram in counts[order + 1])
+        counts[1].update([(shape,) for word, shape in shapes.items() if counts[1][(word,)] == 1])
         self.followers, self.discounts = defaultdict(dict), {}
         for order, grams in counts.items():
             for gram, count in grams.items():
@@ -42,22 +44,29 @@ class TextbookModel:
         return -math.log(self.probability(gram) / (self.size if STUTTER <= gram[-1] < FIRST_WORD else 1))
 
 
-def test_sharded_joins_give_the_textbook_perplexities(spark):
+@pytest.mark.parametrize("short_tokens", [FIRST_WORD + 1, 700, SHORT_TOKENS])
+def test_sharded_joins_give_the_textbook_perplexities(spark, short_tokens):
     writer = Writer()
     trusted = [*(writer.text(80) for _ in range(100)), *ODD_TEXTS, "ka " * 9]
-    model = train_language_model(documents(spark, trusted), vocabulary_size=700)
+    model = train_language_model(documents(spark, trusted), short_tokens)
+    seen = model.vocabulary.trigrams(pa.array([text or "" for text in trusted])).last
+    seen = seen[seen >= FIRST_WORD]
+    shapes = dict(zip(seen.tolist(), model.vocabulary.shapes[shortened(seen)].tolist()))
+    assert len(shapes) == len({word for text in trusted for word in (text or "").encode().split()})
 
     def trigrams(*texts: str | None) -> list[tuple]:
-        return list(zip(*(tokens.tolist() for tokens in model.vocabulary.trigrams(pa.array([t or "" for t in texts])))))
+        grams = model.vocabulary.trigrams(pa.array([text or "" for text in texts]))
+        return list(zip(*(np.where(np.isin(at, seen), at.view(np.int64), shortened(at)).tolist() for at in grams)))
 
     known = trigrams("ka")[0][2]
     assert known >= FIRST_WORD and trigrams(None) == [(BOUNDARY,) * 3]
     tokens = [gram[2] for gram in trigrams("ka ka ka ka Xy", "ka")]
     assert tokens == [known, known, STUTTER, STUTTER, FIRST_SHAPE + 3, BOUNDARY, known, BOUNDARY]
 
-    textbook = TextbookModel(trigrams(*trusted), len(model.vocabulary))
+    textbook = TextbookModel(trigrams(*trusted), shapes)
     assert FALLBACK_DISCOUNTS not in (textbook.discounts[2], textbook.discounts[3])
-    assert sum(textbook.probability((known, known, token)) for token in range(700)) == pytest.approx(1)
+    every_token = [*range(FIRST_WORD), *shapes]
+    assert sum(textbook.probability((known, known, token)) for token in every_token) == pytest.approx(1)
 
     texts = [*trusted[:5], *(writer.text(40) for _ in range(60)), *ODD_TEXTS, "ka " * 9]
     ids = [(-3) ** (number % 39) + number for number in range(len(texts))]
@@ -69,6 +78,20 @@ def test_sharded_joins_give_the_textbook_perplexities(spark):
     assert tuples(perplexities(documents(spark, texts, ids), model, lane_tokens=50)) == expected
 
 
+def test_every_trusted_word_is_likelier_than_an_unseen_one_of_its_shape(spark):
+    words = [f"w{number}" for number in range(70_000)]
+    model = train_language_model(documents(spark, [" ".join(words), " ".join(reversed(words)), "ka once1 ri"]))
+    *trusted, unseen = (row[2] for row in tuples(perplexities(documents(spark, [*words, "once1", "never1"]), model)))
+    assert max(trusted) < unseen
+    assert model.unigrams.size == FIRST_WORD + len(words) + 3
+
+
+def test_a_partition_may_have_nothing_for_a_wave(spark):
+    docs = documents(spark, [Writer().text(20)] * 200)
+    scores = perplexities(docs.union(documents(spark, [""], [-1])), train_language_model(docs), lane_tokens=500)
+    assert [row[:2] for row in tuples(scores)] == [(-1, 1), *((doc_id, 21) for doc_id in range(200))]
+
+
 def test_each_language_loses_its_junk_and_keeps_its_clean_documents(spark):
     ka, ol = Writer(1, "ka"), Writer(1, "ol")
     trusted = documents(spark, [ka.text(100) for _ in range(200)])
