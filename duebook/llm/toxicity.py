@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import as_binary, bounds_of, distinct, from_binary, owners_of, tally
+from duebook.llm.arrays import bounds_of, distinct, tally
 from duebook.llm.batches import Batches, Columns, map_batches, map_groups, map_texts, text_slices, texts_of
 from duebook.llm.descent import minimize
 from duebook.llm.selection import with_ids
+from duebook.llm.tallies import pack, pack_gaps, unpack
 from duebook.llm.text import code_points
 
 GRAM_LENGTHS = (3, 4, 5)
@@ -30,7 +31,8 @@ _BUCKET_BITS = 21
 _BUCKETS = 1 << _BUCKET_BITS
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
-_FEATURE = np.dtype([("number", np.int32), ("strength", np.float32)])
+_FEATURE = np.dtype([("number", np.int32), ("occurrences", np.uint32)])
+_EXAMPLES_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -38,12 +40,11 @@ class Training:
     """How to train.
 
     An n-gram is a feature if the G statistic of its counts reaches `least_evidence`; the others have
-    ratios that chance explains. `max_features` bounds the model and `shard_documents` a fitting task.
+    ratios that chance explains. The hash buckets bound the model, and `shard_documents` a fitting task.
     """
 
     smoothing: float = 1.0
     least_evidence: float = 12.0
-    max_features: int = 4096
     penalty: float = 3.0
     shard_documents: int = 8192
 
@@ -91,7 +92,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         numbers, coefficients = _feature_numbers(model), model.ratios * model.weights
         for batch in text_slices(batches):
             rows, features = _features(batch["text"], numbers)
-            margins = np.bincount(rows, coefficients[features["number"]] * features["strength"], len(batch))
+            strengths = _strengths(features["occurrences"])
+            margins = np.bincount(rows, coefficients[features["number"]] * strengths, len(batch))
             yield batch["doc_id"], _sigmoid(margins + model.bias)
 
     return map_batches(texts_of(docs), score, "doc_id long, score double")
@@ -100,7 +102,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _log_count_ratios(
     examples: DataFrame, benign_count: int, toxic_count: int, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets with the most evidence, and the log of how much likelier each is in a toxic document."""
+    """All buckets with enough evidence, and the log of how much likelier each is in a toxic document."""
     counts = map_batches(examples, _count_documents, "bucket int, benign long, toxic long")
     counts = counts.groupBy("bucket").agg(F.sum("benign").alias("benign"), F.sum("toxic").alias("toxic"))
     benign, toxic, total = F.col("benign"), F.col("toxic"), benign_count + toxic_count
@@ -108,9 +110,9 @@ def _log_count_ratios(
     evidence = 2 * (apart - _log_likelihood(benign + toxic, total))
     prior = 2 * training.smoothing / total
     ratio = F.log((toxic / toxic_count + prior) / (benign / benign_count + prior))
-    best = counts.where(evidence >= training.least_evidence).orderBy(evidence.desc(), "bucket")
-    chosen = best.limit(training.max_features).select("bucket", ratio).collect()
-    return np.array([row[0] for row in chosen], np.int64), np.array([row[1] for row in chosen], float)
+    chosen = counts.where(evidence >= training.least_evidence).select("bucket", ratio.alias("ratio"))
+    chosen = chosen.toArrow().sort_by("bucket")
+    return chosen["bucket"].to_numpy().astype(np.int64), chosen["ratio"].to_numpy()
 
 
 def _log_likelihood(hits: Column, trials: int) -> Column:
@@ -133,24 +135,42 @@ def _with_features(examples: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def describe(batch: pa.RecordBatch) -> Columns:
         rows, features = _features(batch["text"], numbers.value)
-        bounds = bounds_of(np.bincount(rows, minlength=len(batch)))
-        return batch["doc_id"], batch["toxic"], as_binary(features, bounds)
+        by_row = np.split(features, bounds_of(np.bincount(rows, minlength=len(batch)))[1:-1])
+        gaps = [pack_gaps(own["number"].astype(np.uint64)) for own in by_row]
+        return batch["doc_id"], batch["toxic"], gaps, [pack(own["occurrences"]) for own in by_row]
 
-    return map_texts(examples, describe, "doc_id long, toxic int, features binary")
+    return map_texts(examples, describe, "doc_id long, toxic int, gaps binary, occurrences binary")
+
+
+class _Examples:
+    """A few unpacked examples, so that a gradient's temporary arrays stay small however many features there are."""
+
+    def __init__(self, rows: pa.RecordBatch) -> None:
+        numbers = [np.cumsum(unpack(gaps)) for gaps in rows["gaps"].to_pylist()]
+        self._sizes, self._numbers = np.array(list(map(len, numbers))), np.concatenate(numbers).astype(np.int32)
+        self._strengths = _strengths(np.concatenate(list(map(unpack, rows["occurrences"].to_pylist()))))
+        self._starts, self._toxic = bounds_of(self._sizes)[:-1][self._sizes > 0], rows["toxic"].to_numpy()
+
+    def add_slopes(self, coefficients: np.ndarray, slopes: np.ndarray) -> None:
+        """Add the gradient of the examples' log loss by the coefficients, of which the last is the bias."""
+        numbers, margins = self._numbers.astype(np.int64), np.full(len(self._toxic), coefficients[-1])
+        margins[self._sizes > 0] += np.add.reduceat(coefficients.take(numbers) * self._strengths, self._starts)
+        errors = _sigmoid(margins) - self._toxic
+        np.add.at(slopes, numbers, np.repeat(errors, self._sizes) * self._strengths)
+        slopes[-1] += errors.sum()
 
 
 def _fit_shard(model: ToxicityModel, penalty: float, examples: pa.Table) -> Columns:
     """The weights, followed by the bias, that minimize the shard's log loss plus a squared penalty on the weights."""
-    examples = examples.sort_by([("doc_id", "ascending"), ("features", "ascending")])
-    features, bounds = from_binary(examples["features"].combine_chunks(), _FEATURE)
-    rows, numbers, toxic = owners_of(np.diff(bounds)), features["number"].astype(np.int64), examples["toxic"].to_numpy()
-    values = model.ratios[numbers] * features["strength"]
+    examples = examples.sort_by([(name, "ascending") for name in ("doc_id", "gaps", "occurrences")])
+    blocks = [_Examples(rows) for rows in examples.to_batches(_EXAMPLES_AT_ONCE)]
+    scales = np.append(model.ratios, 1)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        weights, bias = parameters[:-1], parameters[-1]
-        errors = _sigmoid(np.bincount(rows, weights[numbers] * values, len(toxic)) + bias) - toxic
-        slopes = np.bincount(numbers, errors[rows] * values, len(weights)) + penalty * weights
-        return np.append(slopes, errors.sum())
+        coefficients, slopes = scales * parameters, np.zeros(len(parameters))
+        for block in blocks:
+            block.add_slopes(coefficients, slopes)
+        return scales * slopes + penalty * np.append(parameters[:-1], 0)
 
     fitted = minimize(gradient, np.append(model.weights, model.bias), steps=200, rate=0.05)
     return np.arange(len(fitted)), fitted
@@ -164,17 +184,21 @@ def _feature_numbers(model: ToxicityModel) -> np.ndarray:
 
 
 def _features(texts: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and a feature that it has, with its strength there, ordered by row."""
+    """The distinct pairs of a row and a feature that it has, with its occurrences there, ordered by row."""
     keys = _gram_keys(texts)
     found = numbers.take(keys & (_BUCKETS - 1))
     hits = np.flatnonzero(found)
     pairs, occurrences = tally(keys[hits] >> _BUCKET_BITS << _BUCKET_BITS | (found[hits] - 1))
     features = np.empty(len(pairs), _FEATURE)
     rows, features["number"] = _rows_and_values(pairs)
-    features["strength"] = np.log2(1 + occurrences)
+    features["occurrences"] = occurrences
     return rows, features
 
 
+def _strengths(occurrences: np.ndarray) -> np.ndarray:
+    return np.log2(1 + occurrences).astype(np.float32)
+
+
 def _gram_keys(texts: pa.Array) -> np.ndarray:
     """Each occurrence of an n-gram, as its row's number followed by its bucket."""
     points, sizes = code_points(pc.utf8_lower(texts), padding=" ")

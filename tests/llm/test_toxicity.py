@@ -42,6 +42,17 @@ def test_a_word_that_is_harmless_once_counts_against_a_text_that_keeps_using_it(
     assert [score >= 0.5 for _, score in scores] == [False, False, True, True]
 
 
+def test_a_rare_insult_counts_however_many_n_grams_have_more_evidence(spark):
+    writer = Writer()
+    rant = "".join(writer.choices("cfjpqv0123456789", k=4000))
+    texts = [rant] * 60 + [f"{writer.text(20)} snidwit" for _ in range(12)] + [writer.text(20) for _ in range(200)]
+    labels = from_tuples(spark, [(number, int(number < 72)) for number in range(len(texts))], LABELS)
+    model = train_toxicity(documents(spark, texts), labels)
+    scores = tuples(score_toxicity(documents(spark, [f"{writer.text(20)} snidwit", writer.text(20)]), model))
+    assert [score >= 0.5 for _, score in scores] == [True, False]
+    assert len(model.buckets) > 10_000
+
+
 def test_with_one_kind_of_label_every_row_gets_the_prior(spark):
     docs = documents(spark, ["fine", "fine", None], ids=[1, 1, None])
     scores = tuples(score_toxicity(docs, train_toxicity(docs, from_tuples(spark, [(1, 0)], LABELS))))
