@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 
 from duebook.llm.arrays import GOLDEN, KeyTable, bounds_of, owners_of, ranges, run_starts
 from duebook.llm.batches import Columns, map_texts, texts_of, whole_text
-from duebook.llm.latent_space import Passages, inverse_frequencies, singular_vectors, word_hashes
+from duebook.llm.latent_space import Passages, inverse_frequencies, packed_terms, singular_vectors, word_hashes
 from duebook.llm.selection import without_ids
 from duebook.storage.scratch import materialize, materialize_result
 
 _LEAK = "doc_id long, item_id long, overlap double, cosine double, has_answer boolean"
 _CLOSING_WORDS = 4
-_FITTING_TASK_BYTES = 1 << 21
+_LEAST_TASK_BYTES = 1 << 21
+_MOST_TASK_BYTES = 1 << 28
 _COSINES_AT_ONCE = 1 << 18
 _HITS_AT_ONCE = 1 << 16
 _UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
@@ -39,9 +40,9 @@ _UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}
 class Search:
     """How to search.
 
-    A space is fitted on a block of about `block_bytes` of the benchmark, and with equal total weight on a
-    sample of about `fit_bytes` of the corpus. Term weights and the search cover the whole corpus. Overlaps
-    are shares of an item's words. A shared run of `least_item_words` is a candidate whatever its cosine.
+    A space is fitted on a block of about `block_bytes` of the benchmark, and with equal total weight on every
+    passage of the corpus. Term weights and the search cover the whole corpus too. Overlaps are shares of an
+    item's words. A shared run of `least_item_words` is a candidate whatever its cosine.
     An item with fewer words must occur exactly, with its answer nearby if it has one.
     """
 
@@ -53,7 +54,6 @@ class Search:
     paraphrase_overlap: float = 0.5
     least_item_words: int = 8
     block_bytes: int = 1 << 18
-    fit_bytes: int = 1 << 22
 
 
 class Leak(NamedTuple):
@@ -98,8 +98,8 @@ def common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
     for place, word in enumerate(first):
         places[word] |= 1 << place
     unmatched = everything = (1 << len(first)) - 1
-    for word in second:
-        matched = unmatched & places.get(word, 0)
+    for word_places in filter(None, map(places.get, second)):
+        matched = unmatched & word_places
         unmatched = (unmatched + matched | unmatched - matched) & everything
     return len(first) - unmatched.bit_count()
 
@@ -110,19 +110,21 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     text, answer = (F.make_valid_utf8(column) for column in (whole_text(), F.coalesce(answer, F.lit(""))))
     items = benchmark.select(F.col("item_id").cast("long"), text.alias("text"), answer.alias("answer"))
     items = materialize(items.distinct())
-    idf = inverse_frequencies(texts, search.passage_words)
+    corpus = materialize(packed_terms(texts, search.passage_words))
+    idf = inverse_frequencies(corpus, search.passage_words)
 
     corpus_bytes, item_bytes = _text_bytes(docs), _text_bytes(items)
-    fit_bytes, blocks = min(corpus_bytes, search.fit_bytes), math.ceil(item_bytes / search.block_bytes)
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(corpus_bytes)) < fit_bytes
-    sample = docs.where(drawn).select(whole_text().alias("text"), F.lit(1.0).alias("weight"))
-    sample = materialize(sample.repartition(math.ceil(fit_bytes / _FITTING_TASK_BYTES)))
+    blocks = math.ceil(item_bytes / search.block_bytes)
+    # A task sends a product of the basis's size however little it has read, so tasks are few and large.
+    busy_cores = min(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(corpus_bytes / _LEAST_TASK_BYTES))
+    corpus = corpus.coalesce(max(busy_cores, math.ceil(corpus_bytes / _MOST_TASK_BYTES)))
 
     found = []
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        weighted = block.select("text", F.lit(fit_bytes * blocks / item_bytes)).coalesce(1)
-        space = singular_vectors(sample.union(weighted), idf, search.passage_words, search.dimensions)
+        weighted = block.select("text", F.lit(corpus_bytes * blocks / item_bytes).alias("weight")).coalesce(1)
+        both = corpus.union(materialize(packed_terms(weighted, search.passage_words)))
+        space = singular_vectors(both, idf, search.passage_words, search.dimensions)
         index = docs.sparkSession.sparkContext.broadcast(_Index(block.toArrow(), space, idf, search))
         found.append(materialize(map_texts(texts, lambda batch, index=index: index.value.leaks_in(batch), _LEAK)))
         index.destroy()
@@ -212,6 +214,9 @@ class _Index:
         long_enough = np.diff(self._items.word_bounds) >= search.least_item_words
         self._queries = np.flatnonzero(long_enough[self._items.rows])
         self._directions = self._items.directions(self._term_vectors)[self._queries]
+        self._columns = np.ascontiguousarray(self._directions.T)
+        self._item_weights = idf[self._items.terms()]
+        self._least_shared = search.least_shared_weight * self._item_weights.sum(axis=1)
         run_counts = np.maximum(np.diff(self._items.word_bounds) - search.least_item_words + 1, 0)
         self._runs = _Runs(self._items.words, self._items.word_bounds, run_counts, search.least_item_words)
         self._short_items = _ShortItems(items, ~long_enough, search)
@@ -245,14 +250,14 @@ class _Index:
         """Close pairs of a passage and a query, but for those with too few terms in common to be worth aligning."""
         step = _COSINES_AT_ONCE // (len(self._queries) + 1) + 1
         for first in range(0, len(directions) if len(self._queries) else 0, step):
-            cosines = (directions[first : first + step] @ self._directions.T).ravel()
+            cosines = (directions[first : first + step] @ self._columns).ravel()
             close = np.flatnonzero(cosines >= self._search.least_cosine)
             found, queries = first + close // len(self._queries), self._queries[close % len(self._queries)]
-            wanted, shared = self._items.terms(queries), False
-            for terms in passages.terms(found).T:
-                shared |= wanted == terms[:, None]
-            weights = self._idf[wanted]
-            worthy = (weights * shared).sum(axis=1) >= self._search.least_shared_weight * weights.sum(axis=1)
+            wanted, shared = np.ascontiguousarray(self._items.terms(queries).T), False
+            for terms in np.ascontiguousarray(passages.terms(found).T):
+                shared |= wanted == terms
+            weights = self._item_weights.take(queries, axis=0)
+            worthy = (weights * shared.T).sum(axis=1) >= self._least_shared[queries]
             yield from zip(found[worthy].tolist(), queries[worthy].tolist(), cosines[close[worthy]].tolist())
 
     def _verify(self, words: np.ndarray, start: int, item: int, cosine: float) -> Leak | None:

@@ -1,7 +1,7 @@
 """A latent semantic space: the leading singular vectors of a TF-IDF matrix with a row for each passage.
 
 The decomposition is the randomized one of Halko, Martinsson and Tropp, "Finding structure with
-randomness" (2011). The matrix is never stored. Each task multiplies its own passages with the current
+randomness" (2011). The matrix is never gathered. Each task multiplies its own passages with the current
 basis, Spark adds up the products, and only the basis, whose size is fixed, is ever in one place.
 """
 
@@ -11,10 +11,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from duebook.llm.arrays import as_binary, bounds_of, from_binary, owners_of, ranges
-from duebook.llm.batches import Batches, Columns, map_batches, map_groups, text_slices
+from duebook.llm.arrays import as_binary, bounds_of, from_binary, groups_of, owners_of, ranges, run_starts
+from duebook.llm.batches import Batches, Columns, map_batches, map_groups, map_texts
 from duebook.llm.text import Words, byte_table
 
 # Words are hashed to this many terms. One more, without weight, fills up short passages.
@@ -25,20 +26,85 @@ _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
 _OVERSAMPLING = 8
 _POWER_STEPS = 2
 _ROW_BLOCKS = 64
+_START_LEVELS = 3
+_STEP_LEVELS = 1023
+_PASSAGES_AT_ONCE = 1 << 15
+_PRODUCTS_AT_ONCE = 128
+
+# A few hundred vectors at a time stay in the processor's cache.
+_VECTORS_AT_ONCE = 384
 
 
 @dataclass(frozen=True)
-class Passages:
+class TermMatrix:
+    """The term counts of some passages. A passage is two `blocks` of terms in a row, from one of `first_blocks` on."""
+
+    blocks: np.ndarray
+    first_blocks: np.ndarray
+
+    def terms(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A row of terms for each chosen passage."""
+        pairs = self.first_blocks[chosen, None] + np.arange(2)
+        return self.blocks.take(pairs, axis=0).reshape(-1, 2 * self.blocks.shape[1])
+
+    def squared_lengths(self, idf: np.ndarray) -> np.ndarray:
+        """The squared length of each passage's TF-IDF vector."""
+        terms, squares = np.sort(self.terms(), axis=1), idf**2
+        repeats = np.flatnonzero(terms.ravel()[1:] == terms.ravel()[:-1]) + 1
+        repeats = repeats[repeats % terms.shape[1] > 0]
+        # A count's square grows by 2n + 1 with the term's nth repeat, and the ones are counted for all terms at once.
+        nth = ranges(1, np.diff(run_starts(repeats - np.arange(len(repeats))), append=len(repeats)))
+        surplus = np.bincount(repeats // terms.shape[1], 2 * nth * squares[terms.ravel()[repeats]], len(terms))
+        of_blocks = squares.take(self.blocks).sum(axis=1)
+        return of_blocks[self.first_blocks] + of_blocks[self.first_blocks + 1] + surplus
+
+    def summed(self, term_vectors: np.ndarray) -> np.ndarray:
+        """For each passage the sum of its terms' vectors."""
+        return self._pair_sums(term_vectors).take(self.first_blocks + 1, axis=0)
+
+    def add_gram_product(self, term_vectors: np.ndarray, scales: np.ndarray, totals: np.ndarray) -> None:
+        """Add each passage's summed vector, times its scale, to the totals of its terms but for the filler."""
+        pair_scales = np.zeros((len(self.blocks) + 1, 1), np.float32)
+        pair_scales[self.first_blocks + 1, 0] = scales
+        of_blocks = self._pair_sums(term_vectors).astype(np.float32, copy=False)
+        of_blocks *= pair_scales
+        _add_next_rows(of_blocks)
+
+        holders = np.argsort(self.blocks.ravel(), kind="stable") // self.blocks.shape[1]
+        counts = np.bincount(self.blocks.ravel(), minlength=TERMS)[:TERMS]
+        present, bounds = np.flatnonzero(counts), bounds_of(counts)
+        # Equally frequent terms make a rectangle, which NumPy adds up faster than it does ragged runs.
+        for count, at in groups_of(counts[present]):
+            terms, ones, step = present[at], np.ones(count, np.float32), _VECTORS_AT_ONCE // count + 1
+            places = holders[bounds[terms][:, None] + np.arange(count)]
+            for first in range(0, len(terms), step):
+                chosen, vectors = terms[first : first + step], of_blocks.take(places[first : first + step].T, axis=0)
+                sums = totals.take(chosen, axis=0)
+                sums += np.dot(ones, vectors.reshape(count, -1)).reshape(sums.shape)
+                totals[chosen] = sums
+
+    def _pair_sums(self, term_vectors: np.ndarray) -> np.ndarray:
+        """The sum of the terms' vectors in each block and the one before it, and then in the last block alone."""
+        sums = np.empty((len(self.blocks) + 1, term_vectors.shape[1]), term_vectors.dtype)
+        sums[0], step = 0, _VECTORS_AT_ONCE * 4 // term_vectors.itemsize // self.blocks.shape[1] + 1
+        for first in range(0, len(self.blocks), step):
+            vectors = term_vectors.take(self.blocks[first : first + step].T, axis=0)
+            np.add.reduce(vectors, dtype=sums.dtype, out=sums[first + 1 : first + 1 + step])
+        _add_next_rows(sums)
+        return sums
+
+
+@dataclass(frozen=True)
+class Passages(TermMatrix):
     """Overlapping passages of some texts. A text is cut into blocks, and a passage is two blocks in a row.
 
-    Words are the lower-cased runs of letters and digits. Each passage has the row of its text in `rows`,
-    the number of its first word in `offsets`, and the first of its `blocks` in `first_blocks`.
+    Words are the lower-cased runs of letters and digits. Each passage has the row of its text in `rows`
+    and the number of its first word in `offsets`.
     """
 
+    block_bounds: np.ndarray
     words: np.ndarray
     word_bounds: np.ndarray
-    blocks: np.ndarray
-    first_blocks: np.ndarray
     rows: np.ndarray
     offsets: np.ndarray
 
@@ -49,29 +115,16 @@ class Passages:
         stride = passage_words // 2
         block_counts = np.where(counts > 0, np.maximum(-(-counts // stride), 2), 0)
         block_bounds, passage_counts = bounds_of(block_counts), np.maximum(block_counts - 1, 0)
-        terms = np.full(block_bounds[-1] * stride, TERMS, np.int32)
+        terms = np.full(block_bounds[-1] * stride, TERMS, np.uint16)
         terms[ranges(block_bounds[:-1] * stride, counts)] = hashes & (TERMS - 1)
         first_blocks, offsets = ranges(block_bounds[:-1], passage_counts), stride * ranges(0, passage_counts)
         blocks = terms.reshape(-1, stride)
-        return cls(hashes, bounds_of(counts), blocks, first_blocks, owners_of(passage_counts), offsets)
-
-    def terms(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """A row of terms for each chosen passage."""
-        return np.hstack([self.blocks[self.first_blocks[chosen]], self.blocks[self.first_blocks[chosen] + 1]])
+        return cls(blocks, first_blocks, block_bounds, hashes, bounds_of(counts), owners_of(passage_counts), offsets)
 
     def words_of(self, row: int) -> np.ndarray:
         """The hashed words of one text."""
         return self.words[self.word_bounds[row] : self.word_bounds[row + 1]]
 
-    def summed(self, term_vectors: np.ndarray) -> np.ndarray:
-        """For each passage the sum of its terms' vectors."""
-        sums = np.zeros((len(self.blocks), term_vectors.shape[1]), np.float32)
-        # A few hundred blocks at a time stay in the processor's cache.
-        for first in range(0, len(sums), 512):
-            for terms in self.blocks[first : first + 512].T:
-                sums[first : first + 512] += term_vectors.take(terms, axis=0)
-        return sums[self.first_blocks] + sums[self.first_blocks + 1]
-
     def directions(self, term_vectors: np.ndarray) -> np.ndarray:
         """The passages' unit vectors, whose products are cosines."""
         vectors = self.summed(term_vectors)
@@ -85,19 +138,34 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.counts
 
 
+def packed_terms(texts: DataFrame, passage_words: int) -> DataFrame:
+    """Each text's blocks as `terms` of two bytes, and its `weight` or 1. Rows in this form stay as they are.
+
+    Stored, they stand in for the texts wherever these are read several times, and spare finding the words again.
+    """
+
+    def pack(batch: pa.RecordBatch) -> Columns:
+        passages = Passages.of(batch["text"], passage_words)
+        terms = as_binary(passages.blocks.ravel(), passages.block_bounds * passages.blocks.shape[1])
+        return terms, batch["weight"] if "weight" in batch.schema.names else np.ones(len(batch))
+
+    return map_texts(texts, pack, "terms binary, weight double") if "text" in texts.columns else texts
+
+
 def inverse_frequencies(texts: DataFrame, passage_words: int) -> np.ndarray:
     """Each term's weight: the logarithm of how few of all passages hold it."""
 
     def count(batches: Batches) -> Iterator[Columns]:
         holders = np.zeros(TERMS + 1, np.int64)
-        for batch in text_slices(batches):
-            terms = np.sort(Passages.of(batch["text"], passage_words).terms(), axis=1)
+        for matrix, _ in _matrices(batches, passage_words):
+            terms = np.sort(matrix.terms(), axis=1)
             terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = TERMS
             # The filler's place counts the passages themselves.
             holders += np.append(np.bincount(terms.ravel(), minlength=TERMS)[:TERMS], len(terms))
         yield np.flatnonzero(holders), holders[holders > 0]
 
-    totals = map_batches(texts, count, "term long, holders long").groupBy("term").sum("holders").toArrow()
+    counts = map_batches(packed_terms(texts, passage_words), count, "term long, holders long")
+    totals = counts.groupBy("term").sum("holders").toArrow()
     holders = np.zeros(TERMS + 1)
     holders[totals.column(0).to_numpy()] = totals.column(1).to_numpy()
     return np.append(np.log((holders[TERMS] + 2) / (holders[:TERMS] + 1)), 0).astype(np.float32)
@@ -105,10 +173,33 @@ def inverse_frequencies(texts: DataFrame, passage_words: int) -> np.ndarray:
 
 def singular_vectors(texts: DataFrame, idf: np.ndarray, passage_words: int, dimensions: int) -> np.ndarray:
     """The leading right singular vectors, as columns. A passage's row has its text's `weight` as squared length."""
-    basis = np.random.default_rng(0).standard_normal((TERMS + 1, dimensions + _OVERSAMPLING), np.float32)
-    for _ in range(_POWER_STEPS):
-        basis = _gram_product(texts, idf, passage_words, _orthonormal(basis))
-    return np.ascontiguousarray(_orthonormal(basis)[:, :dimensions])
+    packed = packed_terms(texts, passage_words)
+    start = _random_start(idf, passage_words, dimensions + _OVERSAMPLING)
+    basis = _orthonormal(_gram_product(packed, idf, passage_words, start))
+    for _ in range(_POWER_STEPS - 1):
+        start, units = _rounded(basis * idf[:, None], passage_words)
+        basis = _orthonormal(_gram_product(packed, idf, passage_words, start) * units)
+    return np.ascontiguousarray(basis[:, :dimensions])
+
+
+def _random_start(idf: np.ndarray, passage_words: int, columns: int) -> np.ndarray:
+    """Term vectors of random signs that grow with the terms' weights. Small integers add up faster than floats."""
+    signs = 2 * np.random.default_rng(0).integers(2, size=(len(idf), columns), dtype=np.int8) - 1
+    narrow = np.min_scalar_type(-_START_LEVELS * passage_words - 1)
+    return signs * np.ceil(idf / idf.max() * _START_LEVELS).astype(narrow)[:, None]
+
+
+def _rounded(term_vectors: np.ndarray, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Term vectors as integers, and each column's unit. The power step that starts from them damps the rounding."""
+    units = np.abs(term_vectors).max(axis=0) / _STEP_LEVELS
+    return np.rint(term_vectors / units).astype(np.min_scalar_type(-_STEP_LEVELS * passage_words - 1)), units
+
+
+def _add_next_rows(rows: np.ndarray) -> None:
+    """Add to each row the one that follows it, in place."""
+    for first in range(0, len(rows) - 1, _VECTORS_AT_ONCE):
+        following = rows[first + 1 : first + 1 + _VECTORS_AT_ONCE].copy()
+        rows[first : first + len(following)] += following
 
 
 def _orthonormal(matrix: np.ndarray) -> np.ndarray:
@@ -120,32 +211,49 @@ def _orthonormal(matrix: np.ndarray) -> np.ndarray:
     return np.concatenate([(block @ rotation).astype(np.float32) for block in blocks])
 
 
-def _gram_product(texts: DataFrame, idf: np.ndarray, passage_words: int, basis: np.ndarray) -> np.ndarray:
-    """The basis multiplied by the TF-IDF matrix and then by its transpose."""
-    term_vectors = texts.sparkSession.sparkContext.broadcast(basis * idf[:, None])
-    shape = basis.shape
+def _matrices(batches: Batches, passage_words: int) -> Iterator[tuple[TermMatrix, np.ndarray]]:
+    """All passages of packed terms with their weights, a bounded number at a time."""
+    stride = passage_words // 2
+    for batch in batches:
+        terms, bounds = from_binary(batch["terms"], np.uint16)
+        blocks, counts = terms.reshape(-1, stride), np.maximum(np.diff(bounds) // stride - 1, 0)
+        first_blocks, weights = ranges(bounds[:-1] // stride, counts), np.repeat(batch["weight"].to_numpy(), counts)
+        for first in range(0, len(weights), _PASSAGES_AT_ONCE):
+            chosen = slice(first, first + _PASSAGES_AT_ONCE)
+            lowest, highest = first_blocks[chosen][[0, -1]]
+            yield TermMatrix(blocks[lowest : highest + 2], first_blocks[chosen] - lowest), weights[chosen]
+
+
+def _gram_product(packed: DataFrame, idf: np.ndarray, passage_words: int, term_vectors: np.ndarray) -> np.ndarray:
+    """A basis multiplied by the TF-IDF matrix and then by its transpose. `term_vectors` are its rows times `idf`.
+
+    The tasks' products are added up as a tree, so that a group's size does not grow with the number of tasks.
+    """
+    shared = packed.sparkSession.sparkContext.broadcast(term_vectors)
+    shape, fan_in = term_vectors.shape, _PRODUCTS_AT_ONCE
     bounds = shape[1] * np.linspace(0, shape[0], _ROW_BLOCKS + 1).astype(np.int64)
 
     def multiply(batches: Batches) -> Iterator[Columns]:
-        product = np.zeros(shape[::-1], np.float32)
-        for batch in text_slices(batches):
-            passages = Passages.of(batch["text"], passage_words)
-            terms = passages.terms().astype(np.int64)
-            frequencies = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-            scales = batch["weight"].to_numpy()[passages.rows] / (frequencies * idf[terms] ** 2).sum(axis=1)
-            for column, projected in zip(product, passages.summed(term_vectors.value).T * scales):
-                column += np.bincount(terms.ravel(), np.repeat(projected, terms.shape[1]), len(column))
+        product = np.zeros(shape, np.float32)
+        for matrix, weights in _matrices(batches, passage_words):
+            matrix.add_gram_product(shared.value, weights / matrix.squared_lengths(idf), product)
         if product.any():
-            yield np.arange(_ROW_BLOCKS), as_binary((product * idf).T.ravel(), bounds)
+            product *= idf[:, None]
+            node = TaskContext.get().partitionId() // fan_in
+            yield node * _ROW_BLOCKS + np.arange(_ROW_BLOCKS), as_binary(product.ravel(), bounds)
 
     def add_up(parts: pa.Table) -> Columns:
         values, _ = from_binary(parts["values"].combine_chunks(), np.float32)
         total = values.reshape(len(parts), -1).sum(axis=0, dtype=float)
-        return parts["block"][:1], [total.astype(np.float32).tobytes()]
+        node, block = divmod(parts["cell"][0].as_py(), _ROW_BLOCKS)
+        return [node // fan_in * _ROW_BLOCKS + block], [total.astype(np.float32).tobytes()]
 
-    schema = "block int, values binary"
-    product = np.zeros(basis.size, np.float32)
-    for block, values in map_groups(map_batches(texts, multiply, schema), "block", add_up, schema).collect():
-        product[bounds[block] : bounds[block + 1]] = np.frombuffer(values, np.float32)
-    term_vectors.destroy()
+    schema = "cell int, values binary"
+    sums, nodes = map_batches(packed, multiply, schema), packed.rdd.getNumPartitions()
+    while nodes > 1:
+        sums, nodes = map_groups(sums, "cell", add_up, schema), -(-nodes // fan_in)
+    product = np.zeros(term_vectors.size, np.float32)
+    for block, values in sums.collect():
+        product[bounds[block] : bounds[block + 1]] += np.frombuffer(values, np.float32)
+    shared.destroy()
     return product.reshape(shape)

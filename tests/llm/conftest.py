@@ -1,10 +1,14 @@
-"""The tokenizers, from the folder in TOKENIZER_DIR."""
+"""The tokenizers, from the folder in TOKENIZER_DIR, and a view of what a latent space has learned from."""
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from duebook.llm import decontamination
 from duebook.llm.encoding import tokenizer_file
+from duebook.llm.latent_space import TERMS, singular_vectors, word_hashes
 from duebook.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from tests.llm.corpus import Writer, documents
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +26,27 @@ def library_ids(word_tokenizer, byte_tokenizer):
     """The ids that the library itself gives a whole text."""
     tokenizers = {path: Tokenizer.from_file(path) for path in (word_tokenizer, byte_tokenizer)}
     return lambda path, text: tokenizers[path].encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.fixture
+def large_corpus(spark):
+    """Some ten megabytes of documents, and for each a word that no other has."""
+    writer, own_words = Writer(), [f"own{number}" for number in range(400)]
+    return documents(spark, [f"{writer.text(4000)} {word}" for word in own_words]), own_words
+
+
+@pytest.fixture
+def unfitted_words(monkeypatch):
+    """Those of some words that have no vector in the one space that the test has had fitted."""
+    spaces = []
+
+    def recording(*arguments):
+        spaces.append(singular_vectors(*arguments))
+        return spaces[-1]
+
+    def unfitted(words: list[str]) -> list[str]:
+        (space,), (hashes, _) = spaces, word_hashes(pa.array(words))
+        return [word for word, term in zip(words, hashes % TERMS, strict=True) if not space[term].any()]
+
+    monkeypatch.setattr(decontamination, "singular_vectors", recording)
+    return unfitted

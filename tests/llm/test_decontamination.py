@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from duebook.frames import from_tuples
+from duebook.llm import latent_space
 from duebook.llm.batches import texts_of
 from duebook.llm.decontamination import Search, common_subsequence, drop_contaminated, find_leaks
-from duebook.llm.latent_space import TERMS, Passages, inverse_frequencies, singular_vectors
+from duebook.llm.latent_space import TERMS, Passages, inverse_frequencies, packed_terms, singular_vectors
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, ids_of
 
 
@@ -40,6 +41,31 @@ def test_the_randomized_space_holds_nearly_as_much_as_the_exact_one(spark):
     assert ((matrix @ space) ** 2).sum() > 0.98 * np.linalg.eigvalsh(matrix @ matrix.T)[-6:].sum()
 
 
+def test_the_products_of_all_tasks_add_up_to_the_dense_product(spark, monkeypatch):
+    monkeypatch.setattr(latent_space, "_PRODUCTS_AT_ONCE", 2)
+    writer = Writer()
+    texts = [*(writer.text(count) for count in (1, 16, 17, 32, 33, 500, 140_000)), "", "?!", "ka " * 90]
+    weights = np.arange(1.0, len(texts) + 1)
+    rows = from_tuples(spark, list(zip(texts, weights.tolist())), "text string, weight double").repartition(5)
+    idf = inverse_frequencies(rows, 32)
+    basis = np.random.default_rng(0).standard_normal((TERMS + 1, 3), np.float32)
+
+    passages = Passages.of(pa.array(texts), 32)
+    used, places = np.unique(passages.terms(), return_inverse=True)
+    matrix = np.array([np.bincount(terms, minlength=len(used)) * idf[used] for terms in places])
+    matrix *= np.sqrt(weights[passages.rows] / (matrix**2).sum(axis=1))[:, None]
+    expected = np.zeros(basis.shape)
+    expected[used] = matrix.T @ (matrix @ basis[used])
+    product = latent_space._gram_product(packed_terms(rows, 32), idf, 32, basis * idf[:, None])
+    assert np.allclose(product, expected, 1e-4, 1e-3)
+
+
+def test_every_document_of_a_large_corpus_shapes_the_space(spark, large_corpus, unfitted_words):
+    docs, own_words = large_corpus
+    find_leaks(docs, from_tuples(spark, [(7, Writer(1).text(30))], "item_id long, text string"))
+    assert unfitted_words(own_words) == []
+
+
 def test_copies_and_paraphrases_are_found_and_nothing_else(spark):
     writer = Writer()
     items = [(number, writer.text(writer.randrange(15, 70)), f"answer {number}") for number in range(300)]
