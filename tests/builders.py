@@ -86,11 +86,15 @@ def failing(rows: DataFrame, column: str) -> DataFrame:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings that the session does not have for the length of a block."""
+    """Apply settings for the length of a block, and then give the session back those that it had."""
+    before = spark.conf.getAll
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key in settings:
-            spark.conf.unset(key)
+            if key in before:
+                spark.conf.set(key, before[key])
+            else:
+                spark.conf.unset(key)
