@@ -120,6 +120,12 @@ def test_the_pipeline_packs_what_every_stage_keeps(result):
     assert components[packed.index].is_unique
 
 
+def test_the_pipeline_fits_its_space_on_every_document_that_reaches_it(spark, data, large_corpus, unfitted_words):
+    docs, own_words = large_corpus
+    assert dict(corpus_pipeline.STAGES)["decontamination"](spark, docs, data).count() == len(own_words)
+    assert unfitted_words(own_words) == []
+
+
 def test_the_command_line_writes_a_querys_rows(spark, data, docs, tmp_path):
     main(["token_counts", "--data", data, "--output", f"{tmp_path}/counts"])
     counts = pd.read_parquet(tmp_path / "counts").set_index("doc_id")
