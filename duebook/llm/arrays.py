@@ -1,4 +1,4 @@
-"""NumPy idioms that the operators share: ragged arrays, hashing and a hash table."""
+"""NumPy idioms that the operators share: ragged arrays, hashing and hash tables."""
 
 from collections.abc import Iterator
 
@@ -10,6 +10,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
+_INSERTS_AT_ONCE = 1 << 16
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit hash of each integer. Different integers get different hashes."""
@@ -135,4 +137,44 @@ class KeyTable:
         self._values = np.full(1 << bits, self.MISSING, np.int64)
 
     def _first_slots(self, keys: np.ndarray) -> np.ndarray:
-        return (((keys ^ (keys >> 23)) * _FIRST_MULTIPLIER) >> (64 - self._bits)).view(np.int64)
+        return _home_slots(keys, self._bits)
+
+
+class KeyIndex:
+    """The positions of distinct unsigned 64-bit keys that never change.
+
+    A slot holds only a position among the given keys, which are not copied, so it is a quarter of a `KeyTable`'s.
+    """
+
+    MISSING = -1
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._keys, self._bits = keys, (2 * len(keys) + 1).bit_length()
+        self._positions = np.full(1 << self._bits, self.MISSING, np.int32)
+        for first in range(0, len(keys), _INSERTS_AT_ONCE):
+            slots = _home_slots(keys[first : first + _INSERTS_AT_ONCE], self._bits)
+            positions = np.arange(first, first + len(slots), dtype=np.int32)
+            while len(slots):
+                free = self._positions[slots] == self.MISSING
+                self._positions[slots[free]] = positions[free]
+                unplaced = self._positions[slots] != positions
+                positions, slots = positions[unplaced], (slots[unplaced] + 1) & (len(self._positions) - 1)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The position of each key, or MISSING."""
+        slots = _home_slots(keys, self._bits)
+        positions = self._positions[slots].astype(np.int64)
+        if not len(self._keys):
+            return positions
+        unsettled = np.flatnonzero((self._keys[positions] != keys) & (positions != self.MISSING))
+        slots = slots[unsettled]
+        while len(unsettled):
+            slots = (slots + 1) & (len(self._positions) - 1)
+            positions[unsettled] = found = self._positions[slots].astype(np.int64)
+            taken_by_other = (self._keys[found] != keys[unsettled]) & (found != self.MISSING)
+            unsettled, slots = unsettled[taken_by_other], slots[taken_by_other]
+        return positions
+
+
+def _home_slots(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (((keys ^ (keys >> 23)) * _FIRST_MULTIPLIER) >> (64 - bits)).view(np.int64)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import KeyTable, bounds_of, mix, owners_of, ranges, run_starts
+from duebook.llm.arrays import KeyIndex, bounds_of, mix, owners_of, ranges, run_starts
 from duebook.llm.batches import Columns, map_groups, map_texts
 from duebook.llm.tallies import TALLY, pack, partial_tallies, read_tallies, unpack
 from duebook.llm.text import Words, byte_table
@@ -86,13 +86,13 @@ class Vocabulary:
         return Trigrams(stream[places - 2], stream[places - 1], stream[places], sizes)
 
     @cached_property
-    def _ranks(self) -> KeyTable:
-        return KeyTable.of_positions(self.frequent)
+    def _ranks(self) -> KeyIndex:
+        return KeyIndex(self.frequent)
 
     def _tokens(self, words: Words) -> np.ndarray:
         keys = _long_tokens(words)
         ranks = self._ranks.get(keys)
-        tokens = np.where(ranks == KeyTable.MISSING, keys, (FIRST_WORD + ranks).view(np.uint64))
+        tokens = np.where(ranks == KeyIndex.MISSING, keys, (FIRST_WORD + ranks).view(np.uint64))
 
         starts = run_starts(keys + owners_of(words.counts[words.counts > 0]).view(np.uint64) * _LONG)
         excess = np.diff(starts, append=len(keys)) - _MOST_REPEATS

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import KeyTable
+from duebook.llm.arrays import KeyIndex, KeyTable
 from duebook.llm.batches import text_slices
 from duebook.llm.bloom import mark_possible_repeats, might_occur
 from duebook.llm.selection import split_by_ids
@@ -46,6 +46,13 @@ def test_the_key_table_is_a_dictionary(keys, others):
     assert table.get(np.array(keys + others, np.uint64)).tolist() == expected
 
 
+@repeatable
+@given(st.lists(unsigned, unique=True), st.lists(unsigned))
+def test_the_key_index_gives_each_keys_position(keys, others):
+    expected = [keys.index(key) if key in keys else KeyIndex.MISSING for key in keys + others]
+    assert KeyIndex(np.array(keys, np.uint64)).get(np.array(keys + others, np.uint64)).tolist() == expected
+
+
 def test_words_are_hashed_whole_and_never_run_across_texts():
     texts = [text or "" for text in ODD_TEXTS] + ["x" * 70 + "a", "x" * 70 + "b", "a" + "x" * 70, "a a\x00 one"]
     column = pa.array(["skipped", *texts])[1:]

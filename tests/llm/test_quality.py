@@ -1,15 +1,18 @@
 """The sharded language model against the textbook formulas, and the filter on junk that is made up for the tests."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from duebook.llm import kneser_ney
 from duebook.llm.kneser_ney import FALLBACK_DISCOUNTS, perplexities, train_language_model
 from duebook.llm.quality import Threshold, assess_quality
-from duebook.llm.vocabulary import BOUNDARY, FIRST_SHAPE, FIRST_WORD, SHORT_TOKENS, STUTTER, shortened
+from duebook.llm.tallies import pack
+from duebook.llm.vocabulary import BOUNDARY, FIRST_SHAPE, FIRST_WORD, SHORT_TOKENS, STUTTER, pack_tokens, shortened
 from tests.comparison import tuples
 from tests.llm.corpus import ODD_TEXTS, Writer, documents
 
@@ -92,6 +95,26 @@ def test_a_partition_may_have_nothing_for_a_wave(spark):
     assert [row[:2] for row in tuples(scores)] == [(-1, 1), *((doc_id, 21) for doc_id in range(200))]
 
 
+def test_a_shard_is_scored_within_a_hundred_bytes_per_trigram():
+    size = 1_100_000
+    numbers, ones = np.arange(size, dtype=np.uint64), np.ones(size, np.int64)
+    grams = [FIRST_WORD + tokens for tokens in (numbers // 1000, numbers % 1000, numbers % 7)]
+    counts = pa.table({"order": [3], "tokens": [list(map(pack_tokens, grams))], "counts": [pack(ones)]})
+    asked = {name: [pack_tokens(tokens[::1000])] for name, tokens in zip(("middle", "first", "last"), grams)}
+    requests = pa.table({"doc_ids": [pack(ones[::1000])], "sizes": [pack(ones[::1000])], **asked})
+    discounts = np.array(FALLBACK_DISCOUNTS)
+    unigrams = kneser_ney.Unigrams(size, 0, discounts, 1.0, np.zeros(FIRST_WORD, np.int64))
+
+    tracemalloc.start()
+    try:
+        _, _, surprisals = kneser_ney._answer(unigrams, {2: discounts, 3: discounts}, requests, counts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert surprisals.tolist() == [round(1000 * math.log(2))] * (size // 1000)
+    assert peak < 100 * size
+
+
 def test_each_language_loses_its_junk_and_keeps_its_clean_documents(spark):
     ka, ol = Writer(1, "ka"), Writer(1, "ol")
     trusted = documents(spark, [ka.text(100) for _ in range(200)])
