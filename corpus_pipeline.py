@@ -2,6 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept and the data folder. Its result
 is written as Parquet to the shared folder and read back, so a lost executor never repeats an earlier stage.
+An executor keeps much of the memory that earlier stages took, so all stages work in small batches.
 """
 
 from functools import partial
@@ -9,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.llm import tables
+from duebook.llm.batches import in_small_batches
 from duebook.llm.decontamination import drop_contaminated
 from duebook.llm.encoding import tokenizer_file
 from duebook.llm.exact_duplicates import drop_exact_duplicates
@@ -21,27 +23,27 @@ from duebook.storage.scratch import materialize_result
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the trusted ones finds too surprising for their language."""
-    return drop_low_quality(docs, tables.trusted_documents(spark, sf_dir))
+    return drop_low_quality(in_small_batches(docs), in_small_batches(tables.trusted_documents(spark, sf_dir)))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return drop_exact_duplicates(docs)
+    return drop_exact_duplicates(in_small_batches(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the benchmark."""
-    return drop_contaminated(docs, tables.benchmark(spark, sf_dir))
+    return drop_contaminated(in_small_batches(docs), tables.benchmark(spark, sf_dir))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place their pieces in sequences of 2048 tokens."""
-    return pack_pieces(docs, Packing(tokenizer_file(WORD_TOKENIZER), PACKING_END_ID))
+    return pack_pieces(in_small_batches(docs), Packing(tokenizer_file(WORD_TOKENIZER), PACKING_END_ID))
 
 
 STAGES = [

@@ -72,15 +72,17 @@ class TermMatrix:
 
         holders = np.argsort(self.blocks.ravel(), kind="stable") // self.blocks.shape[1]
         counts = np.bincount(self.blocks.ravel(), minlength=TERMS)[:TERMS]
-        present, bounds = np.flatnonzero(counts), bounds_of(counts)
+        present, bounds, ones = np.flatnonzero(counts), bounds_of(counts), np.ones(_VECTORS_AT_ONCE, np.float32)
         # Equally frequent terms make a rectangle, which NumPy adds up faster than it does ragged runs.
         for count, at in groups_of(counts[present]):
-            terms, ones, step = present[at], np.ones(count, np.float32), _VECTORS_AT_ONCE // count + 1
+            terms, step = present[at], _VECTORS_AT_ONCE // count + 1
             places = holders[bounds[terms][:, None] + np.arange(count)]
             for first in range(0, len(terms), step):
-                chosen, vectors = terms[first : first + step], of_blocks.take(places[first : first + step].T, axis=0)
+                chosen = terms[first : first + step]
                 sums = totals.take(chosen, axis=0)
-                sums += np.dot(ones, vectors.reshape(count, -1)).reshape(sums.shape)
+                for done in range(0, count, _VECTORS_AT_ONCE):
+                    vectors = of_blocks.take(places[first : first + step, done : done + _VECTORS_AT_ONCE].T, axis=0)
+                    sums += np.dot(ones[: len(vectors)], vectors.reshape(len(vectors), -1)).reshape(sums.shape)
                 totals[chosen] = sums
 
     def _pair_sums(self, term_vectors: np.ndarray) -> np.ndarray:
@@ -240,7 +242,9 @@ def _gram_product(packed: DataFrame, idf: np.ndarray, passage_words: int, term_v
         if product.any():
             product *= idf[:, None]
             node = TaskContext.get().partitionId() // fan_in
-            yield node * _ROW_BLOCKS + np.arange(_ROW_BLOCKS), as_binary(product.ravel(), bounds)
+            blocks = as_binary(product.ravel(), bounds)
+            for block in range(_ROW_BLOCKS):
+                yield [node * _ROW_BLOCKS + block], blocks[block : block + 1]
 
     def add_up(parts: pa.Table) -> Columns:
         values, _ = from_binary(parts["values"].combine_chunks(), np.float32)
