@@ -1,6 +1,6 @@
 """NumPy idioms that the operators share: ragged arrays, hashing and hash tables."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +63,17 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def lexical_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The order that sorts rows of unsigned integers by the first column, then the next. Equal rows come in any order.
+
+    The columns are folded into one number, which sorts several times faster than `np.lexsort` sorts them.
+    """
+    folded, *others = columns
+    for column in others:
+        folded = _narrowed(folded) << 32 | _narrowed(column)
+    return np.argsort(folded)
+
+
 def groups_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each non-negative label with the positions that carry it, in their order."""
     order = np.argsort(labels.astype(np.min_scalar_type(labels.max(initial=0))), kind="stable")
@@ -176,5 +187,12 @@ class KeyIndex:
         return positions
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Numbers of 32 bits that compare as the fewer than 2**31 values do: small ones stay, and large ones are ranked."""
+    narrow, large = values.astype(np.uint64), np.flatnonzero(values >= 1 << 31)
+    narrow[large] = (1 << 31) + np.unique(values[large], return_inverse=True)[1]
+    return narrow
+
+
 def _home_slots(keys: np.ndarray, bits: int) -> np.ndarray:
     return (((keys ^ (keys >> 23)) * _FIRST_MULTIPLIER) >> (64 - bits)).view(np.int64)

@@ -4,6 +4,7 @@ A long token is made of the word's hash and shape, so no table of all words is n
 Short tokens only save space. Which words have them affects no result.
 """
 
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import KeyIndex, bounds_of, mix, owners_of, ranges, run_starts
+from duebook.llm.arrays import KeyIndex, bounds_of, mix
 from duebook.llm.batches import Columns, map_groups, map_texts
-from duebook.llm.tallies import TALLY, pack, partial_tallies, read_tallies, unpack
+from duebook.llm.tallies import TALLY, partial_tallies, read_tallies
 from duebook.llm.text import Words, byte_table
 
 # The token before a text's first word and after its last.
@@ -31,11 +32,15 @@ FIRST_WORD = FIRST_SHAPE + 64
 SHORT_TOKENS = 1 << 19
 COUNTING_SLICE_BYTES = 1 << 22
 
-_MOST_REPEATS = 2
 _KEY_BITS = 48
 _SHAPE_BITS = 8
 _LONG = np.uint64(1 << _KEY_BITS + _SHAPE_BITS)
 
+# Packed tokens begin with their number and that of the long ones.
+_HEADER = struct.Struct("<II")
+_SHORT_BYTES = 4
+_KEY_BYTES = _KEY_BITS // 8
+
 
 def _class_bit(byte: bytes) -> bytes:
     classes = (byte.islower(), byte.isupper(), byte.isdigit(), byte in b".,;:?'\"()-", not byte.isascii(), True)
@@ -79,11 +84,12 @@ class Vocabulary:
         """Every token of the texts with the two before it. Each text begins after two boundaries and ends in one."""
         words = Words.of(texts)
         sizes = words.counts + 1
-        firsts = bounds_of(sizes + 1)[:-1] + 2
-        stream = np.full(sizes.sum() + len(sizes) + 1, BOUNDARY, np.uint64)
-        stream[ranges(firsts, words.counts)] = self._tokens(words)
-        places = ranges(firsts, sizes)
-        return Trigrams(stream[places - 2], stream[places - 1], stream[places], sizes)
+        stream = np.insert(self._tokens(words), bounds_of(words.counts), BOUNDARY)
+        repeats = (stream[1:] == stream[:-1]) & (stream[1:] != BOUNDARY)
+        stream[2:][repeats[1:] & repeats[:-1]] = STUTTER
+        first = np.roll(stream[:-1], 1)
+        first[bounds_of(sizes)[:-1]] = BOUNDARY
+        return Trigrams(first, stream[:-1], stream[1:], sizes)
 
     @cached_property
     def _ranks(self) -> KeyIndex:
@@ -92,12 +98,7 @@ class Vocabulary:
     def _tokens(self, words: Words) -> np.ndarray:
         keys = _long_tokens(words)
         ranks = self._ranks.get(keys)
-        tokens = np.where(ranks == KeyIndex.MISSING, keys, (FIRST_WORD + ranks).view(np.uint64))
-
-        starts = run_starts(keys + owners_of(words.counts[words.counts > 0]).view(np.uint64) * _LONG)
-        excess = np.diff(starts, append=len(keys)) - _MOST_REPEATS
-        tokens[ranges(starts[excess > 0] + _MOST_REPEATS, excess[excess > 0])] = STUTTER
-        return tokens
+        return np.where(ranks == KeyIndex.MISSING, keys, (FIRST_WORD + ranks).view(np.uint64))
 
 
 @dataclass(frozen=True)
@@ -124,17 +125,26 @@ def shortened(tokens: np.ndarray) -> np.ndarray:
 
 
 def pack_tokens(tokens: np.ndarray) -> bytes:
-    """Compress tokens: all of them shortened, then the hashes of the long ones."""
-    short = pack(shortened(tokens))
-    return len(short).to_bytes(4, "little") + short + pack(tokens[tokens >= _LONG] & ((1 << _KEY_BITS) - 1))
+    """Compress tokens: all of them shortened, by byte plane, then the hashes of the long ones."""
+    places, short = np.flatnonzero(tokens >= _LONG), tokens.astype(np.uint32)
+    long = tokens[places].astype("<u8")
+    short[places] = _shapes(long)
+    planes = [(short >> 8 * byte).astype(np.uint8) for byte in range(_SHORT_BYTES)]
+    keys = long.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].ravel()
+    # Each part is a frame with its own code. Zstandard reads and writes these several times faster than deflate.
+    return b"".join([_HEADER.pack(len(short), len(long)), *map(pa.Codec("zstd", 1).compress, [*planes, keys])])
 
 
 def unpack_tokens(packed: bytes) -> np.ndarray:
     """The tokens that `pack_tokens` compressed."""
-    end = 4 + int.from_bytes(packed[:4], "little")
-    tokens = unpack(packed[4:end])
-    long = np.flatnonzero((FIRST_SHAPE <= tokens) & (tokens < FIRST_WORD))
-    tokens[long] = _LONG | tokens[long] << _KEY_BITS | unpack(packed[end:])
+    size, long = _HEADER.unpack_from(packed)
+    end = size * _SHORT_BYTES
+    content = np.frombuffer(pa.decompress(packed[_HEADER.size :], end + long * _KEY_BYTES, "zstd"), np.uint8)
+    short = np.stack(content[:end].reshape(_SHORT_BYTES, size), axis=1).ravel().view("<u4")
+    keys = np.zeros((long, 8), np.uint8)
+    keys[:, :_KEY_BYTES] = content[end:].reshape(long, _KEY_BYTES)
+    tokens, places = short.astype(np.uint64), np.flatnonzero((FIRST_SHAPE <= short) & (short < FIRST_WORD))
+    tokens[places] = _LONG | tokens[places] << _KEY_BITS | keys.view("<u8").ravel()
     return tokens
 
 

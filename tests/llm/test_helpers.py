@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import KeyIndex, KeyTable
+from duebook.llm.arrays import KeyIndex, KeyTable, lexical_order
 from duebook.llm.batches import text_slices
 from duebook.llm.bloom import mark_possible_repeats, might_occur
 from duebook.llm.selection import split_by_ids
@@ -53,6 +53,14 @@ def test_the_key_index_gives_each_keys_position(keys, others):
     assert KeyIndex(np.array(keys, np.uint64)).get(np.array(keys + others, np.uint64)).tolist() == expected
 
 
+@repeatable
+@given(st.lists(st.tuples(*[unsigned | st.sampled_from([0, 2**31 - 1, 2**31, 2**32, 2**64 - 1])] * 3)))
+def test_the_lexical_order_is_that_of_tuples(rows):
+    for width in (1, 2, 3):
+        order = lexical_order(list(np.array(rows, np.uint64).reshape(-1, 3).T[:width]))
+        assert [rows[place][:width] for place in order] == sorted(row[:width] for row in rows)
+
+
 def test_words_are_hashed_whole_and_never_run_across_texts():
     texts = [text or "" for text in ODD_TEXTS] + ["x" * 70 + "a", "x" * 70 + "b", "a" + "x" * 70, "a a\x00 one"]
     column = pa.array(["skipped", *texts])[1:]

@@ -3,19 +3,33 @@
 import math
 import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from duebook.llm import kneser_ney
+from duebook.llm.arrays import KeyIndex
 from duebook.llm.kneser_ney import FALLBACK_DISCOUNTS, perplexities, train_language_model
 from duebook.llm.quality import Threshold, assess_quality
-from duebook.llm.tallies import pack
-from duebook.llm.vocabulary import BOUNDARY, FIRST_SHAPE, FIRST_WORD, SHORT_TOKENS, STUTTER, pack_tokens, shortened
+from duebook.llm.tallies import pack, unpack
+from duebook.llm.vocabulary import (
+    BOUNDARY,
+    FIRST_SHAPE,
+    FIRST_WORD,
+    SHORT_TOKENS,
+    STUTTER,
+    Vocabulary,
+    pack_tokens,
+    shortened,
+    unpack_tokens,
+)
 from tests.comparison import tuples
 from tests.llm.corpus import ODD_TEXTS, Writer, documents
 
+LONG_TOKENS_ONLY = Vocabulary(np.zeros(0, np.uint64), np.arange(FIRST_WORD, dtype=np.uint8))
+
 
 class TextbookModel:
     def __init__(self, trigrams: list[tuple], shapes: dict[int, int]):
@@ -115,6 +129,58 @@ def test_a_shard_is_scored_within_a_hundred_bytes_per_trigram():
     assert peak < 100 * size
 
 
+def test_packed_tokens_come_back_unchanged():
+    long = LONG_TOKENS_ONLY.trigrams(pa.array([" ".join([Writer().text(500), *ODD_TEXTS[1:]])])).last[:-1]
+    short = np.array([BOUNDARY, STUTTER, FIRST_WORD, 255, 256, 1 << 16, 1 << 24, (1 << 31) - 1], np.uint64)
+    for tokens in (short[:0], short, long, np.concatenate([long, short, long])[::3]):
+        assert unpack_tokens(pack_tokens(tokens)).tolist() == tokens.tolist()
+
+
+def test_neither_a_context_nor_a_stutter_runs_across_texts():
+    edge, (ka, ri, _) = BOUNDARY, LONG_TOKENS_ONLY.trigrams(pa.array(["ka ri"])).last.tolist()
+    texts = {"ka ka": [ka, ka], "ka": [ka], "": [], " ": [], "\t": [], "ka ka ka ka ri": [ka, ka, STUTTER, STUTTER, ri]}
+    streams = [[edge, edge, *tokens, edge] for tokens in texts.values()]
+    expected = [gram for stream in streams for gram in zip(stream, stream[1:], stream[2:])]
+    assert list(zip(*(tokens.tolist() for tokens in LONG_TOKENS_ONLY.trigrams(pa.array(list(texts)))))) == expected
+
+
+def test_the_waves_ask_for_all_trigrams_without_tokenizing_a_large_batch_at_once(monkeypatch):
+    monkeypatch.setattr(kneser_ney.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    writer, texts, words, shards, waves = Writer(), 1000, 499, 32, 4
+    batch = pa.record_batch({"doc_id": range(texts), "text": [writer.text(words) for _ in range(texts)]})
+    shared = SimpleNamespace(value=(LONG_TOKENS_ONLY, kneser_ney.Placement.by_frequency(np.ones(FIRST_WORD), shards)))
+
+    tracemalloc.start()
+    try:
+        requests = [kneser_ney._requests(shared, np.arange(shards + 1), wave, waves, batch) for wave in range(waves)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    asked = np.zeros(texts, np.uint64)
+    for _, doc_ids, sizes, *_ in (row for columns in requests for row in zip(*columns)):
+        asked[np.cumsum(unpack(doc_ids))] += unpack(sizes)
+    assert asked.tolist() == [words + 1] * texts
+    assert peak < 40 * texts * words
+
+
+def test_small_requests_share_their_lookups(monkeypatch):
+    size, rows = 200, 500
+    tokens, ones = pack_tokens(FIRST_WORD + np.arange(size, dtype=np.uint64)), np.ones(size, np.int64)
+    counts = pa.table({"order": [3], "tokens": [[tokens] * 3], "counts": [pack(ones)]})
+    doc_ids, sizes = [pack(np.array([doc_id])) for doc_id in range(rows)], [pack(np.array([size]))] * rows
+    asked = dict.fromkeys(("first", "middle", "last"), [tokens] * rows)
+    requests = pa.table({"doc_ids": doc_ids, "sizes": sizes, **asked})
+    discounts = np.array(FALLBACK_DISCOUNTS)
+    unigrams = kneser_ney.Unigrams(1_000_000, 0, discounts, 1.0, np.zeros(FIRST_WORD, np.int64))
+
+    lookups, get = [], KeyIndex.get
+    monkeypatch.setattr(KeyIndex, "get", lambda index, keys: lookups.append(len(keys)) or get(index, keys))
+    answers = kneser_ney._answer(unigrams, {2: discounts, 3: discounts}, requests, counts)
+    assert answers.T.tolist() == [[doc_id, size, size * round(1000 * math.log(2))] for doc_id in range(rows)]
+    # Six lookups for each of two blocks, not for each row.
+    assert len(lookups) == 2 * 6 and max(lookups) < size * rows
+
+
 def test_each_language_loses_its_junk_and_keeps_its_clean_documents(spark):
     ka, ol = Writer(1, "ka"), Writer(1, "ol")
     trusted = documents(spark, [ka.text(100) for _ in range(200)])
