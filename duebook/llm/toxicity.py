@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm.arrays import bounds_of, distinct, tally
 from duebook.llm.batches import Batches, Columns, map_batches, map_groups, map_texts, text_slices, texts_of
+from duebook.llm.count_matrix import CountMatrix
 from duebook.llm.descent import minimize
 from duebook.llm.selection import with_ids
 from duebook.llm.tallies import pack, pack_gaps, unpack
@@ -30,9 +31,12 @@ GRAM_LENGTHS = (3, 4, 5)
 _BUCKET_BITS = 21
 _BUCKETS = 1 << _BUCKET_BITS
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
+_BUCKET_RANGES = 256
 
 _FEATURE = np.dtype([("number", np.int32), ("occurrences", np.uint32)])
-_EXAMPLES_AT_ONCE = 128
+
+# An example this far on the side of its label has an error under 2**-54, which a probability near 1 loses in rounding.
+_CERTAIN_MARGIN = 38
 
 
 @dataclass(frozen=True)
@@ -81,7 +85,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     shards = math.ceil((benign_count + toxic_count) / training.shard_documents)
     featured = _with_features(examples, model).withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
     fits = map_groups(featured, "shard", partial(_fit_shard, model, training.penalty), "feature int, weight double")
-    averaged = np.array([weight for _, weight in sorted(fits.groupBy("feature").avg("weight").collect())])
+    averaged = _average(fits)
     return replace(model, weights=averaged[:-1], bias=float(averaged[-1]))
 
 
@@ -103,8 +107,8 @@ def _log_count_ratios(
     examples: DataFrame, benign_count: int, toxic_count: int, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
     """All buckets with enough evidence, and the log of how much likelier each is in a toxic document."""
-    counts = map_batches(examples, _count_documents, "bucket int, benign long, toxic long")
-    counts = counts.groupBy("bucket").agg(F.sum("benign").alias("benign"), F.sum("toxic").alias("toxic"))
+    packed = map_batches(examples, _count_documents, "bucket_range int, benign binary, toxic binary")
+    counts = map_batches(packed.repartition("bucket_range"), _add_counts, "bucket int, benign long, toxic long")
     benign, toxic, total = F.col("benign"), F.col("toxic"), benign_count + toxic_count
     apart = _log_likelihood(benign, benign_count) + _log_likelihood(toxic, toxic_count)
     evidence = 2 * (apart - _log_likelihood(benign + toxic, total))
@@ -121,10 +125,21 @@ def _log_likelihood(hits: Column, trials: int) -> Column:
 
 
 def _count_documents(batches: Batches) -> Iterator[Columns]:
+    """A task's documents per bucket, packed by range: a row per bucket would take far more room in the shuffle."""
     counts = np.zeros(2 * _BUCKETS, np.int32)
     for batch in text_slices(batches):
         rows, buckets = _rows_and_values(distinct(_gram_keys(batch["text"])))
         np.add.at(counts, batch["toxic"].to_numpy()[rows] * _BUCKETS + buckets, np.int32(1))
+    benign, toxic = counts.reshape(2, _BUCKET_RANGES, -1)
+    used = np.flatnonzero((benign | toxic).any(axis=1))
+    yield used, list(map(pack, benign[used])), list(map(pack, toxic[used]))
+
+
+def _add_counts(batches: Batches) -> Iterator[Columns]:
+    counts = np.zeros((2, _BUCKET_RANGES, _BUCKETS // _BUCKET_RANGES), np.int64)
+    for batch in batches:
+        for row in batch.to_pylist():
+            counts[:, row["bucket_range"]] += np.array([unpack(row["benign"]), unpack(row["toxic"])], np.int64)
     benign, toxic = counts.reshape(2, _BUCKETS)
     buckets = np.flatnonzero(benign | toxic)
     yield buckets, benign[buckets], toxic[buckets]
@@ -142,38 +157,50 @@ def _with_features(examples: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(examples, describe, "doc_id long, toxic int, gaps binary, occurrences binary")
 
 
-class _Examples:
-    """A few unpacked examples, so that a gradient's temporary arrays stay small however many features there are."""
+class _LogLoss:
+    """The log loss of a shard's examples, as a function of the weights followed by the bias.
+
+    An example with a certain margin adds nothing to the gradient. A step can move its margin by at most the
+    step's length times its own, so it is read again as soon as the steps could have used up its lead.
+    """
 
-    def __init__(self, rows: pa.RecordBatch) -> None:
-        numbers = [np.cumsum(unpack(gaps)) for gaps in rows["gaps"].to_pylist()]
-        self._sizes, self._numbers = np.array(list(map(len, numbers))), np.concatenate(numbers).astype(np.int32)
-        self._strengths = _strengths(np.concatenate(list(map(unpack, rows["occurrences"].to_pylist()))))
-        self._starts, self._toxic = bounds_of(self._sizes)[:-1][self._sizes > 0], rows["toxic"].to_numpy()
+    def __init__(self, strengths: CountMatrix, ratios: np.ndarray, toxic: np.ndarray) -> None:
+        self._strengths, self._ratios, self._signs = strengths, ratios, 2 * toxic - 1
+        self._norms, self._last = strengths.row_norms(ratios), np.zeros(len(ratios) + 1)
+        self._least_margins = np.zeros(len(toxic))
 
-    def add_slopes(self, coefficients: np.ndarray, slopes: np.ndarray) -> None:
-        """Add the gradient of the examples' log loss by the coefficients, of which the last is the bias."""
-        numbers, margins = self._numbers.astype(np.int64), np.full(len(self._toxic), coefficients[-1])
-        margins[self._sizes > 0] += np.add.reduceat(coefficients.take(numbers) * self._strengths, self._starts)
-        errors = _sigmoid(margins) - self._toxic
-        np.add.at(slopes, numbers, np.repeat(errors, self._sizes) * self._strengths)
-        slopes[-1] += errors.sum()
+    def gradient(self, parameters: np.ndarray) -> np.ndarray:
+        step, self._last, margins = parameters - self._last, parameters.copy(), self._least_margins
+        margins -= self._norms * np.linalg.norm(step[:-1]) + abs(step[-1])
+        doubtful = np.flatnonzero(margins < _CERTAIN_MARGIN)
+        sums = self._strengths.row_sums(doubtful, self._ratios * parameters[:-1])
+        margins[doubtful] = self._signs[doubtful] * (sums + parameters[-1])
+        uncertain = np.flatnonzero(margins < _CERTAIN_MARGIN)
+        errors = -self._signs[uncertain] * _sigmoid(-margins[uncertain])
+        return np.append(self._ratios * self._strengths.column_sums(uncertain, errors), errors.sum())
 
 
 def _fit_shard(model: ToxicityModel, penalty: float, examples: pa.Table) -> Columns:
-    """The weights, followed by the bias, that minimize the shard's log loss plus a squared penalty on the weights."""
+    """The weights, followed by the bias, that minimize the shard's log loss plus a squared penalty on the weights.
+
+    A feature that no example here has would keep a weight of zero, so it takes no part and gets no row.
+    """
     examples = examples.sort_by([(name, "ascending") for name in ("doc_id", "gaps", "occurrences")])
-    blocks = [_Examples(rows) for rows in examples.to_batches(_EXAMPLES_AT_ONCE)]
-    scales = np.append(model.ratios, 1)
+    numbers = (np.cumsum(unpack(gaps.as_py())) for gaps in examples["gaps"])
+    strengths = CountMatrix(numbers, (unpack(packed.as_py()) for packed in examples["occurrences"]), _strengths)
+    loss = _LogLoss(strengths, model.ratios[strengths.columns], examples["toxic"].to_numpy())
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        coefficients, slopes = scales * parameters, np.zeros(len(parameters))
-        for block in blocks:
-            block.add_slopes(coefficients, slopes)
-        return scales * slopes + penalty * np.append(parameters[:-1], 0)
+        return loss.gradient(parameters) + penalty * np.append(parameters[:-1], 0)
+
+    fitted = minimize(gradient, np.append(np.zeros(len(strengths.columns)), model.bias), steps=200, rate=0.05)
+    return np.append(strengths.columns, len(model.buckets)), fitted
+
 
-    fitted = minimize(gradient, np.append(model.weights, model.bias), steps=200, rate=0.05)
-    return np.arange(len(fitted)), fitted
+def _average(fits: DataFrame) -> np.ndarray:
+    """The mean of each weight over all shards, followed by that of the bias, for which every shard has a row."""
+    sums = fits.groupBy("feature").agg(F.sum("weight").alias("weight"), F.count("*").alias("shards")).toArrow()
+    return np.bincount(sums["feature"].to_numpy(), sums["weight"].to_numpy()) / pc.max(sums["shards"]).as_py()
 
 
 def _feature_numbers(model: ToxicityModel) -> np.ndarray:

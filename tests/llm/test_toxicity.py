@@ -2,10 +2,15 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from duebook.frames import from_tuples
-from duebook.llm.toxicity import Training, score_toxicity, train_toxicity
+from duebook.llm import toxicity
+from duebook.llm.descent import minimize
+from duebook.llm.tallies import pack, pack_gaps
+from duebook.llm.toxicity import ToxicityModel, Training, score_toxicity, train_toxicity
 from tests.comparison import tuples
 from tests.llm.corpus import ODD_TEXTS, Writer, documents
 
@@ -57,3 +62,67 @@ def test_with_one_kind_of_label_every_row_gets_the_prior(spark):
     docs = documents(spark, ["fine", "fine", None], ids=[1, 1, None])
     scores = tuples(score_toxicity(docs, train_toxicity(docs, from_tuples(spark, [(1, 0)], LABELS))))
     assert scores == [(doc_id, pytest.approx(0.2)) for doc_id in (None, 1, 1)]
+
+
+@pytest.fixture
+def shard() -> tuple[ToxicityModel, np.ndarray, pa.Table]:
+    """An unfitted model, and examples as counts and packed. They lack every second feature, and two are mislabelled."""
+    random, toxic = np.random.default_rng(0), (np.arange(200) % 4 == 0).astype(np.int32)
+    ratios, lengths = random.normal(0, 2, 2000), np.linspace(0, 1, 200)
+    counts = random.poisson(lengths[:, None] * np.exp(np.outer(toxic - 0.5, ratios))).astype(np.uint32)
+    counts[:, 1::2], toxic[1:3] = 0, 1
+    examples = {
+        "doc_id": np.arange(200),
+        "toxic": toxic,
+        "gaps": [pack_gaps(np.flatnonzero(own).astype(np.uint64)) for own in counts],
+        "occurrences": [pack(own[own > 0]) for own in counts],
+    }
+    return ToxicityModel(np.arange(2000), ratios, np.zeros(2000), -1.0), counts, pa.table(examples)
+
+
+def test_a_fit_spares_the_work_on_certain_examples_and_still_gives_the_weights_of_plain_descent(shard, monkeypatch):
+    model, counts, examples = shard
+    sigmoid, worked = toxicity._sigmoid, []
+    inputs = np.column_stack([np.log2(1 + counts).astype(np.float32) * model.ratios, np.ones(len(counts))])
+
+    def plain_gradient(parameters: np.ndarray) -> np.ndarray:
+        errors = sigmoid(inputs @ parameters) - examples["toxic"].to_numpy()
+        return errors @ inputs + 3 * np.append(parameters[:-1], 0)
+
+    monkeypatch.setattr(toxicity, "_sigmoid", lambda margins: worked.append(len(margins)) or sigmoid(margins))
+    expected = minimize(plain_gradient, np.append(model.weights, model.bias), steps=200, rate=0.05)
+    assert np.bincount(*toxicity._fit_shard(model, 3, examples)) == pytest.approx(expected, rel=0, abs=1e-9)
+    assert sum(worked) < 200 * len(examples) / 2
+
+
+def test_a_fit_handles_only_the_features_of_its_own_examples(shard):
+    model, _, examples = shard
+    features, _ = toxicity._fit_shard(model, 3, examples)
+    assert features.tolist() == [*range(0, 2000, 2), 2000]
+
+
+def test_a_feature_counts_as_zero_in_the_shards_that_lack_it(spark):
+    fits = from_tuples(spark, [(0, 1.0), (2, 4.0), (3, -1.0), (0, 2.0), (3, -2.0)], "feature int, weight double")
+    assert toxicity._average(fits).tolist() == [1.5, 0, 2, -1.5]
+
+
+def test_without_evidence_for_any_n_gram_every_row_gets_the_share_of_toxic_examples(spark):
+    docs = documents(spark, ["fine"] * 4)
+    model = train_toxicity(docs, from_tuples(spark, [(0, 1), (1, 0), (2, 0), (3, 0)], LABELS))
+    assert tuples(score_toxicity(docs, model)) == [(doc_id, pytest.approx(0.25, abs=1e-3)) for doc_id in range(4)]
+
+
+def test_document_counts_travel_in_a_few_bytes_each_and_add_up_exactly():
+    writer = Writer()
+    texts = ["".join(writer.choices("abcdefghijklmnop", k=150)) + " grubbox" for _ in range(900)]
+    examples = pa.record_batch({"text": texts, "toxic": [0, 0, 1] * 300})
+    expected = np.zeros((2, toxicity._BUCKETS), np.int64)
+    for example in examples.to_pylist():
+        expected[example["toxic"], np.unique(toxicity._gram_keys(pa.array([example["text"]])))] += 1
+
+    (columns,) = toxicity._count_documents([examples])
+    packed = pa.record_batch(list(columns), ["bucket_range", "benign", "toxic"])
+    assert packed.nbytes < 3 * np.count_nonzero(expected)
+    ((buckets, *counts),) = toxicity._add_counts([packed, packed])
+    assert np.array_equal(buckets, np.flatnonzero(expected.any(axis=0)))
+    assert np.array_equal(counts, 2 * expected[:, buckets])
