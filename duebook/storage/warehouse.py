strict_load_gate: judge and stage the landings in one pass

Symptom: The all-or-nothing load scanned the landings five times and parsed the dates of accepted documents twice.
Evidence: On 0.08 GB it read 11,597,196 rows for 1,472,973 documents, with separate scans to judge, count, sample sort ranges, stage and build the history.
Fix: One pass judges the documents and stages them by day; the quarantine, the counts (from Parquet footers) and each raw_tasks load come from that copy, and only the last accepted day, which stays, is also sorted across files.
Effect: at 1 GB of input CPU 761 -> 652 s, shuffle 1.89 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.70 GB, longest task 12 -> 22 s, peak JVM execution memory of a task 185 -> 168 MB; at 6 GB of input CPU 2634 -> 2620 s, shuffle 11.41 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 18.67 -> 10.81 GB, longest task 22 -> 34 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 824 -> 765 s, shuffle 1.87 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 1.66 GB, longest task 17 -> 28 s, peak JVM execution memory of a task 185 -> 168 MB.

@@ -101,8 +101,11 @@ class Warehouse:
         """The journal of the job's unfinished run, or of a new one."""
         return RunJournal(self.spark, f"{self.root}/journal/{job}")
 
-    def stage(self, table: str, load: str, rows: DataFrame, by_day: str | None = None) -> DataFrame:
-        """Write rows to a load's staging folder, optionally one folder per day, and return them read back."""
+    def stage(self, table: str, load: str, rows: DataFrame, by_day: str | list[str] | None = None) -> DataFrame:
+        """Write rows to a load's staging folder, optionally one folder per day, and return them read back.
+
+        Further columns in `by_day` divide each day's folder.
+        """
         path = self.staging_path(table, load)
         rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=by_day)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
