landing_diff: shuffle the documents once instead of twice

Symptom: Deriving the change log shuffled almost six times the size of the landings.
Evidence: On 0.07 GB all compared fields crossed two shuffles, 248 MB by task and day to choose the last read and 170 MB by task to compare the days.
Fix: Partition the reads by task once and run both steps on that; tasks with very many reads are found by a count of ids and still reduced first, so a hot id cannot fill a partition, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 409 -> 338 s, shuffle 4.87 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.78 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 1348 -> 1010 s, shuffle 30.75 -> 8.88 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 4.69 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 339 -> 388 s, shuffle 4.04 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.54 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.text import comparable
 from duebook.operators.days import LoadedDays, distinct_days
 from duebook.operators.documents import owner_columns, project_columns, sightings
+from duebook.operators.ranking import latest_per_key
 from duebook.plans.loads import landed_on
 from duebook.storage.scratch import materialize
 from duebook.storage.tables import DayTable
@@ -30,6 +31,10 @@ COMPARED_FIELDS = (
 
 _SCHEMA = "run_date date, id bigint, previous_date date, kind string, changed_fields string"
 
+# A task is busy if its reads would take more than a few megabytes of one partition.
+_BUSY_READS = 10_000
+_MOST_LISTED_TASKS = 1_000
+
 
 def change_log_table(warehouse: Warehouse) -> DayTable:
     """The stored log, by run date."""
@@ -56,7 +61,8 @@ def landing_differences(landings: DataFrame, loaded: LoadedDays) -> DataFrame:
     differing = [F.when(~F.col(name).eqNullSafe(F.lag(name).over(in_order)), name) for name in COMPARED_FIELDS]
     before, after = loaded.before("run_date"), loaded.after("run_date")
 
-    compared = sightings(landings, *texts, *as_landed).select(
+    reads = landings.select("id", "run_date", "read_no", *texts, *as_landed)
+    compared = sightings(_gathered_by_task(reads), *COMPARED_FIELDS).select(
         "id",
         "run_date",
         F.lag("run_date").over(in_order).eqNullSafe(before).alias("was_there"),
@@ -73,6 +79,24 @@ def landing_differences(landings: DataFrame, loaded: LoadedDays) -> DataFrame:
     return log.select("run_date", "id", "previous_date", "kind", "changed_fields")
 
 
+def _gathered_by_task(reads: DataFrame) -> DataFrame:
+    """Partition reads by `id`, so that choosing each day's last read and comparing the days share one shuffle."""
+    # A task's days mostly repeat each other. Where a split holds several, they compress once they lie together.
+    return _with_busy_tasks_reduced(reads).sortWithinPartitions("id", "run_date").repartition("id")
+
+
+def _with_busy_tasks_reduced(reads: DataFrame) -> DataFrame:
+    """Keep only each day's last read of the busy tasks, or of all tasks if too many are busy to list them."""
+    busy = reads.groupBy("id").count().where(F.col("count") > _BUSY_READS).take(_MOST_LISTED_TASKS + 1)
+    if not busy:
+        return reads
+    last_reads = latest_per_key(reads, ["id", "run_date"], ["read_no"])
+    if len(busy) > _MOST_LISTED_TASKS:
+        return last_reads
+    is_busy = F.isnull("id") | F.col("id").isin([task.id for task in busy if task.id is not None])
+    return reads.where(~is_busy).unionByName(last_reads.where(is_busy))
+
+
 def _entry(applies: Column, day: Column, previous: Column, kind: str, fields: Column | None = None) -> Column:
     fields = F.lit(fields).cast("string").alias("changed_fields")
     return F.when(
