op1_language_id: count n-grams from one sorted key per character

Symptom: Language identification spent most of its CPU in Python, in training and in prediction alike.
Evidence: On 0.51 GB Python took 181 of 216 CPU s per GB; a profile put most of it in building and sorting a key for every occurrence of every one-, two- and three-character n-gram.
Fix: Sort only the three-character windows, sum each n-gram's count from the distinct windows that begin with it, and build keys only for the n-grams that enter a document's profile; profiles and scores stay exactly the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 470 -> 279 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3312 -> 1562 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 49 -> 25 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 251 -> 253 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import KeyTable, distinct, ranges, tally
+from duebook.llm.arrays import KeyTable, bounds_of, distinct, ranges, run_starts, tally
 from duebook.llm.batches import Batches, Columns, map_batches, map_texts, text_slices, texts_of
 from duebook.llm.text import BLANK, code_points
 from duebook.operators.ranking import top_per_group
@@ -28,7 +28,8 @@ MAX_LANGUAGES = 500
 # Every letter's code point fits 18 bits, so a 64-bit key holds three of them and the row's number in its slice.
 _LETTER_BITS = 18
 _GRAM_BITS = 3 * _LETTER_BITS
-_HALF_BITS = _GRAM_BITS // 2
+# These keep the first one, two or three characters of a key.
+_PREFIXES = np.array([(1 << _GRAM_BITS) - (1 << dropped * _LETTER_BITS) for dropped in (2, 1, 0)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -74,52 +75,87 @@ def _count_by_language(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         for lang in batch["lang"].unique():
             for part in text_slices([batch.filter(pc.equal(batch["lang"], lang))]):
-                grams, counts = tally(_gram_keys(part["text"]) & ((1 << _GRAM_BITS) - 1))
+                grams, counts = _total_counts(part["text"])
                 yield pa.repeat(lang, len(grams)), grams.view(np.int64), counts
 
 
+def _total_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of all the texts together, and how often each occurs."""
+    windows, numbers, counts = _count_grams(_gram_keys(texts)[0])
+    return _grams_of(windows, numbers), counts
+
+
 def _nearest(texts: pa.Array, profiles: LanguageProfiles, document_grams: int) -> tuple[pa.Array, np.ndarray]:
     if not profiles.grams:
         return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
-    rows, grams, ranks = _document_profiles(texts, document_grams)
+    grams, sizes = _document_profiles(texts, document_grams)
+    ranks, starts = ranges(0, sizes), bounds_of(sizes[sizes > 0])[:-1]
     used = KeyTable.of_positions(distinct(grams))
     columns = used.get(grams)
 
-    distances = np.empty((len(profiles.grams), len(texts)))
+    distances = np.zeros((len(profiles.grams), len(texts)))
     for distance, profile in zip(distances, profiles.grams.values()):
         # The extra entry takes the ranks of the n-grams that no document of this slice has.
         language_ranks = np.full(len(used) + 1, -profiles.size)
         language_ranks[used.get(profile)] = np.arange(len(profile))
         out_of_place = np.minimum(np.abs(language_ranks[columns] - ranks), profiles.size)
-        distance[:] = np.bincount(rows, out_of_place, len(texts))
+        distance[sizes > 0] = np.add.reduceat(out_of_place, starts)
 
-    greatest = np.bincount(rows, minlength=len(texts)) * profiles.size
+    greatest = sizes * profiles.size
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & (greatest > 0)
     names = pa.array([UNDETERMINED, *profiles.grams]).take(np.where(has_letter, distances.argmin(axis=0) + 1, 0))
     return names, np.where(has_letter, 1 - distances.min(axis=0) / np.maximum(greatest, 1), 0)
 
 
-def _document_profiles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, the n-gram and the rank of each text's most frequent n-grams."""
-    keys, counts = tally(_gram_keys(texts))
-    rows, half = keys >> _GRAM_BITS, (1 << _HALF_BITS) - 1
-    # Sorting values that end in their own position is much faster than asking for the sorting order.
-    rarity = (half - np.minimum(counts, half)).view(np.uint64)
-    order = np.sort(rows << _GRAM_BITS | rarity << _HALF_BITS | np.arange(len(keys), dtype=np.uint64)) & half
-    ranks = ranges(0, np.bincount(rows.view(np.int64)))
-    top = order[ranks < size].view(np.int64)
-    return rows[top].view(np.int64), keys[top] & ((1 << _GRAM_BITS) - 1), ranks[ranks < size]
-
-
-def _gram_keys(texts: pa.Array) -> np.ndarray:
-    """Each occurrence of an n-gram, as its row's number followed by its characters."""
-    points, sizes = code_points(texts, padding=" ")
-    symbols = _symbols().take(points)
-    letter = symbols != BLANK
-    singles = np.repeat(np.arange(len(texts), dtype=np.uint64) << _GRAM_BITS, sizes) | symbols << 2 * _LETTER_BITS
-    pairs = singles[:-1] | symbols[1:] << _LETTER_BITS
-    triples = pairs[:-1] | symbols[2:]
-    return np.concatenate([singles[letter], pairs[letter[:-1] | letter[1:]], triples[letter[1:-1]]])
+def _document_profiles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent n-grams of one text after the other, by rank, and how many each text has."""
+    keys, lengths = _gram_keys(texts)
+    keys |= np.repeat(np.arange(len(texts), dtype=np.uint64) << _GRAM_BITS, lengths)[: len(keys)]
+    windows, numbers, counts = _count_grams(keys)
+    text_bounds = bounds_of(lengths)
+    text_ends = text_bounds[1:][(windows >> _GRAM_BITS).view(np.int64)]
+    # No count reaches its text's length, so counting back from the text's end orders by text and then by rarity.
+    # Sorting values that end in their own number is much faster than asking for the sorting order.
+    ordered = np.sort((text_ends[numbers // 3] - counts) << 32 | numbers)
+    bounds = np.searchsorted(ordered, text_bounds << 32)
+    sizes = np.minimum(np.diff(bounds), size)
+    return _grams_of(windows, ordered[ranges(bounds[:-1], sizes)] & ((1 << 32) - 1)), sizes
+
+
+def _gram_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each window of three characters in the padded texts, and the lengths of those texts."""
+    points, lengths = code_points(texts, padding="  ")
+    # The table has every code point, so clipping only saves the slower check of bounds.
+    symbols = _symbols().take(points, mode="clip")
+    keys = symbols[:-2] << _LETTER_BITS
+    keys |= symbols[1:-1]
+    keys <<= _LETTER_BITS
+    keys |= symbols[2:]
+    return keys, lengths
+
+
+def _count_grams(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct windows in ascending order, and the number and the count of each distinct n-gram.
+
+    Every occurrence of an n-gram begins one window, so its count is that of a run of these windows.
+    An n-gram whose run starts at `i` has the number `3 * i + n - 1`, so numbers rise in code point order.
+    """
+    windows, window_counts = tally(keys)
+    first, second = ((windows >> after * _LETTER_BITS) & ((1 << _LETTER_BITS) - 1) != BLANK for after in (2, 1))
+    triples = np.flatnonzero(second)
+    numbers, counts = [3 * triples + 2], [window_counts[triples]]
+    for n, is_gram in ((1, first), (2, first | second)):
+        starts = run_starts(windows >> (3 - n) * _LETTER_BITS)
+        kept = np.flatnonzero(is_gram[starts])
+        numbers.append(3 * starts[kept] + (n - 1))
+        counts.append(np.add.reduceat(window_counts, starts)[kept])
+    return windows, np.concatenate(numbers), np.concatenate(counts)
+
+
+def _grams_of(windows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The characters of the n-grams with the given numbers."""
+    starts = numbers // 3
+    return windows[starts] & _PREFIXES[numbers - 3 * starts]
 
 
 @cache

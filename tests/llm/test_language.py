@@ -2,12 +2,15 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import regex
 
+from duebook.llm import language
+from duebook.llm.arrays import tally
 from duebook.llm.language import identify_languages, train_profiles
 from tests.comparison import tuples
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, Writer, documents
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, Writer, documents, ids_of
 
 
 def profile(texts: list, size: int) -> dict[str, int]:
@@ -48,3 +51,30 @@ def test_predictions_follow_the_out_of_place_distance_and_are_right(spark):
 def test_without_a_learned_language_every_row_is_undetermined(spark):
     docs = documents(spark, ["some words"] * 3, ids=[1, 1, None])
     assert tuples(identify_languages(docs, train_profiles(docs))) == [(None, "und", 0), (1, "und", 0), (1, "und", 0)]
+
+
+def test_repeated_empty_and_odd_texts_give_the_exact_profiles_and_scores(spark):
+    texts = ["a", "b a", None, "ab", "", "aaaa", "a.b,c", *ODD_TEXTS, "z"] * 2
+    docs = documents(spark, texts, ids=[*range(len(texts) // 2)] * 2, langs=["odd"] * len(texts))
+    profiles = train_profiles(docs.union(documents(spark, [None, "", "42"], langs=["letterless"] * 3)), size=200)
+
+    by_hand = {"odd": profile(texts, 200)}
+    keys = [sum(ord(character) << 18 * (2 - at) for at, character in enumerate(gram)) for gram in by_hand["odd"]]
+    assert {lang: grams.tolist() for lang, grams in profiles.grams.items()} == {"odd": keys}
+    expected = [(number, *nearest(texts[number], by_hand, 200)) for number in ids_of(docs)]
+    assert tuples(identify_languages(docs, profiles, document_grams=100)) == expected
+
+
+def test_counting_sorts_one_key_per_character(monkeypatch):
+    sorted_keys = []
+
+    def watched(keys):
+        sorted_keys.append(len(keys))
+        return tally(keys)
+
+    monkeypatch.setattr(language, "tally", watched)
+    text = Writer().text(2000)
+    batch = pa.record_batch({"text": [text], "lang": ["ka"]})
+    list(language._count_by_language([batch]))
+    language._document_profiles(batch["text"], 300)
+    assert sorted_keys == pytest.approx([len(text)] * 2, rel=0.01)
